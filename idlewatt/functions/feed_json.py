@@ -16,7 +16,6 @@ RECORD_TYPE = "map<string, string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "idlewatt_end_of_body"
 _USUAL_PAGE = f"struct<response: struct<data: array<{RECORD_TYPE}>>, {_END_MARK}: boolean>"
-_ANY_PAGE = "response struct<data: array<string>>"
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
@@ -58,15 +57,16 @@ def is_well_formed(body: Column) -> Column:
     return F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1).eqNullSafe(_END_MARK)
 
 
-def _elements(body: Column) -> Column:
-    """Give the text of each element of ``response.data``; none if there is no such array."""
-    elements = F.from_json(body, _ANY_PAGE, _STRICT_JSON)["response"]["data"]
-    return F.coalesce(elements, F.array().cast("array<string>"))
+def _elements(body: Column, tag: str = "") -> Column:
+    """Give the text of each element of ``response.data``; none if there is no such array.
 
-
-def _tag_strings(body: Column) -> Column:
-    """Prefix every JSON string, so that once parsed to text it can't pass for another type."""
-    return F.regexp_replace(body, _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+    A tag is put at the start of every JSON string, names included, so that a string can't pass for
+    another type once it is text.
+    """
+    if tag:
+        body = F.regexp_replace(body, _STRING_LITERAL, f'"{tag}$1"')
+    page = F.from_json(body, f"{tag}response struct<{tag}data: array<string>>")
+    return F.coalesce(page[f"{tag}response"][f"{tag}data"], F.array().cast("array<string>"))
 
 
 def page_records(body: Column) -> Column:
@@ -77,7 +77,7 @@ def page_records(body: Column) -> Column:
     """
     one_by_one = F.zip_with(
         _elements(body),
-        _elements(_tag_strings(body)),
+        _elements(body, _STRING_TAG),
         lambda text, tagged: F.when(tagged.startswith("{"), F.from_json(text, RECORD_TYPE)),
     )
     return F.coalesce(_usual_records(body), F.when(is_well_formed(body), one_by_one))
@@ -122,8 +122,6 @@ def page_field_types(body: Column) -> Column:
             ),
         )
 
-    response, data = f"{_STRING_TAG}response", f"{_STRING_TAG}data"
-    tagged = F.from_json(_tag_strings(body), f"{response} struct<{data}: array<string>>")
-    objects = F.filter(tagged[response][data], lambda text: text.startswith("{"))
+    objects = F.filter(_elements(body, _STRING_TAG), lambda text: text.startswith("{"))
     fields = F.transform(objects, lambda text: _let(F.from_json(text, RECORD_TYPE), fields_of))
     return F.when(is_well_formed(body), F.flatten(fields))

@@ -73,18 +73,15 @@ def hours_rollup(outages: DataFrame, plants: DataFrame) -> DataFrame:
     )
 
 
-def _daily_active(intervals: DataFrame, name: str, sum_at_start: tuple[str, ...] = ()) -> DataFrame:
+def _daily_active(intervals: DataFrame, name: str) -> DataFrame:
     """Count the intervals that cover each day, from the first covered day to the last."""
-    is_boundary = F.col("calendar_date") == F.col("day")
-    return (
-        boundary_counts(intervals, [], sum_at_start)
-        .withColumn("calendar_date", F.explode(days_between(F.col("day"), F.col("next_day"))))
-        .select(
-            "calendar_date",
-            F.col("active").alias(name),
-            *[F.when(is_boundary, F.col(c)).otherwise(0).alias(c) for c in sum_at_start],
-        )
-    )
+    days = F.explode(days_between(F.col("day"), F.col("next_day"))).alias("calendar_date")
+    return boundary_counts(intervals, []).select(days, F.col("active").alias(name))
+
+
+def _daily_starts(outages: DataFrame) -> DataFrame:
+    by_day = outages.groupBy(F.col("outage_start").cast("date").alias("calendar_date"))
+    return by_day.agg(F.count("*").alias("events_started"))
 
 
 def units_out_by_day(outages: DataFrame) -> DataFrame:
@@ -97,26 +94,21 @@ def daily_outage_counts(outages: DataFrame, plants: DataFrame) -> DataFrame:
     spells = materialize(unit_spells(outages))
     site_spells = merge_intervals(with_facility(spells, plants), ["facility_id"])
     return (
-        _daily_active(spells, "units_out", ("event_count",))
+        _daily_active(spells, "units_out")
         .join(_daily_active(site_spells, "facilities_out"), "calendar_date", "left")
-        .select(
-            "calendar_date",
-            "units_out",
-            F.zeroifnull("facilities_out").alias("facilities_out"),
-            F.col("event_count").alias("events_started"),
-        )
+        .join(_daily_starts(outages), "calendar_date", "left")
+        .fillna(0)
     )
 
 
 def start_spikes(outages: DataFrame, baseline_days: int = 28) -> DataFrame:
     """Score each day's number of starts against the days before it, as a z-score."""
     starts = F.col("events_started")
-    daily = with_days(outages).groupBy(F.col("start_day").alias("calendar_date"))
     baseline = Window.orderBy("calendar_date").rowsBetween(-baseline_days, -1)
     varies = F.min(starts).over(baseline) < F.max(starts).over(baseline)
     mean = F.avg(starts).over(baseline)
     return (
-        fill_missing_days(daily.agg(F.count("*").alias("events_started")), "calendar_date")
+        fill_missing_days(_daily_starts(outages), "calendar_date")
         .withColumns(
             {
                 "baseline_mean": mean,
