@@ -1,0 +1,279 @@
+"""The command line. Each command runs one job and prints what it did as JSON."""
+
+import argparse
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from idlewatt import schemas
+from idlewatt.catalog import named_queries
+from idlewatt.errors import ConfigurationError, IdlewattError
+from idlewatt.functions.text import json_record
+from idlewatt.plans.feed.fetch import Landing, fetch_feed
+from idlewatt.plans.feed.pages import LandedFeed
+from idlewatt.plans.ingest import feed_loads
+from idlewatt.plans.model import build
+from idlewatt.plans.reports import fleet
+from idlewatt.plans.serving import exports, inspection
+from idlewatt.plans.serving.paging import DEFAULT_LIMIT
+from idlewatt.plans.serving.service import OutageService
+from idlewatt.plans.serving.view import OutageFilter
+from idlewatt.session import build_session
+from idlewatt.sources.feed import DEFAULT_SETTINGS, FeedSettings, live_feed
+from idlewatt.sources.http import DEFAULT_ENDPOINT
+from idlewatt.sources.raw_table import RawTable
+from idlewatt.sources.star import StarFolder
+from idlewatt.sources.tables import read_landing, read_table
+from idlewatt.sources.versioned import VersionedFolder
+from idlewatt.streaming.ingest import keep_raw_current, keep_star_current
+
+logger = logging.getLogger(__name__)
+
+Options = argparse.Namespace
+
+
+def _from_options(settings_class: type, options: Options) -> Any:
+    given = {field.name: getattr(options, field.name) for field in fields(settings_class)}
+    return settings_class(**given)
+
+
+def _records(few_rows: DataFrame) -> list[dict[str, Any]]:
+    return [json.loads(row[0]) for row in few_rows.select(json_record(few_rows.columns)).collect()]
+
+
+def _describe_load(load: feed_loads.LoadResult) -> dict[str, Any]:
+    return {"written": load.written, "dropped": load.dropped, "runs_ended_by": load.endings}
+
+
+def _describe_star(model: build.Model, counts: dict[str, int], preview: DataFrame | None) -> dict:
+    summary = {
+        **counts,
+        "invalid_raw_rows": model.dropped_rows,
+        "units_with_several_names": model.units_with_several_names,
+    }
+    if preview is not None:
+        summary["preview"] = {table: [] for table in counts}
+        for row in sorted(preview.collect()):
+            summary["preview"][row["table_name"]].append(json.loads(row["record"]))
+    return summary
+
+
+def _open_raw_table(spark: SparkSession, options: Options) -> RawTable:
+    if options.start_from:
+        return RawTable.working_copy(spark, options.start_from, options.raw)
+    return RawTable(spark, options.raw)
+
+
+def _obtain_pages(spark: SparkSession, options: Options) -> LandedFeed:
+    """Open the answers that have landed already, or else fetch one run from the remote feed."""
+    settings = _from_options(FeedSettings, options)
+    table = _open_raw_table(spark, options)
+    if options.answers:
+        answers = read_table(spark, options.answers, schemas.ANSWERS)
+        runs = read_table(spark, options.runs) if options.runs else answers.select("run_id").distinct()
+        return LandedFeed(answers, runs, settings)
+
+    feed = live_feed(settings, endpoint=options.endpoint, parallel_requests=options.parallel)
+    run_id = options.resume_run or Landing(spark, options.landing).next_run_id()
+    logger.info("fetching as run %d", run_id)
+    rule = feed_loads.load_rule(table, incremental=options.incremental)
+    return fetch_feed(feed, settings.single_run(spark, run_id), options.landing, rule)
+
+
+def ingest(spark: SparkSession, options: Options) -> Any:
+    """Load the feed into the raw table."""
+    load = feed_loads.load_incremental if options.incremental else feed_loads.load_full
+    pages = _obtain_pages(spark, options)
+    return _describe_load(load(pages, options.raw, strict=not options.keep_partial))
+
+
+def model(spark: SparkSession, options: Options) -> Any:
+    """Build the star from the raw table and publish it."""
+    built = build.rebuild_star(spark, options.raw, options.star, strict=options.strict)
+    tables = built.star.tables()
+    preview = inspection.preview(tables, options.preview) if options.preview else None
+    return _describe_star(built, inspection.row_counts(tables), preview)
+
+
+def refresh(spark: SparkSession, options: Options) -> Any:
+    """Load the feed, then rebuild and publish the star."""
+    done = build.refresh_star(
+        _obtain_pages(spark, options),
+        options.raw,
+        options.star,
+        incremental=options.incremental,
+        require_whole_feed=not options.keep_partial,
+        preview_rows=options.preview,
+    )
+    return _describe_load(done.load) | _describe_star(done.model, done.row_counts, done.preview)
+
+
+def follow(spark: SparkSession, options: Options) -> Any:
+    """Merge report files into the raw table as they land, and optionally republish the star."""
+    raw_path = _open_raw_table(spark, options).path
+    arrivals = read_landing(spark, options.arrivals, schemas.ARRIVALS)
+    if options.star:
+        stream = keep_star_current(arrivals, raw_path, options.star, options.every)
+    else:
+        stream = keep_raw_current(arrivals, raw_path, options.every)
+    stream.awaitTermination()
+    return {"raw_rows": RawTable(spark, raw_path).read().count()}
+
+
+def query(spark: SparkSession, options: Options) -> Any:
+    """Print one filtered page of outage events, newest first, with the total."""
+    service = OutageService(StarFolder(spark, options.star), cache=False)
+    page = service.query(_from_options(OutageFilter, options), options.page, options.limit)
+    return page.to_response(warehouse_names=options.warehouse_names)
+
+
+def export(spark: SparkSession, options: Options) -> Any:
+    """Write all events that meet the filters as JSON lines or as numbered pages."""
+    view = OutageService(StarFolder(spark, options.star), cache=False).view()
+    write = exports.export_json if options.format == "json" else exports.export_pages
+    return {"folder": write(_from_options(OutageFilter, options).apply(view), options.output)}
+
+
+def report(spark: SparkSession, options: Options) -> Any:
+    """Print the plants with the most outage hours, and the events of the latest months."""
+    star = StarFolder(spark, options.star).read()
+    return {
+        "top_plants": _records(fleet.plants_with_most_hours(star.fact_outage, star.dim_plant)),
+        "recent_months": _records(fleet.latest_months(star.fact_outage, star.dim_date)),
+    }
+
+
+def run(spark: SparkSession, options: Options) -> Any:
+    """Run a named query on a dataset folder. Without a name, list the queries."""
+    queries = named_queries()
+    if options.name is None:
+        return {name: function.__doc__.splitlines()[0] for name, function in queries.items()}
+    if options.name not in queries or not options.data:
+        raise ConfigurationError("name one of the queries that `run` lists, and give --data")
+    result = queries[options.name](spark, options.data)
+    if options.output is None:
+        return _records(result.limit(options.show))
+    result.write.parquet(options.output)
+    return {"folder": options.output}
+
+
+def superseded(spark: SparkSession, options: Options) -> Any:
+    """List the data folders that the newest versions of a table folder no longer use."""
+    return VersionedFolder(spark, options.folder).superseded_paths(options.keep)
+
+
+def _preview_length(text: str) -> int:
+    inspection.check_preview_length(int(text))
+    return int(text)
+
+
+def _raw_options(add: Callable) -> None:
+    add("--raw", required=True, help="folder of the raw table")
+    add("--start-from", metavar="PARQUET", help="existing rows that a new raw table starts with")
+
+
+def _star_options(add: Callable) -> None:
+    add("--star", required=True, help="folder from which the star is served")
+
+
+def _preview_options(add: Callable) -> None:
+    add("--preview", type=_preview_length, metavar="ROWS", help="show 1 to 100 rows of each table")
+
+
+def _feed_options(add: Callable) -> None:
+    defaults = DEFAULT_SETTINGS
+    add("--runs", help="Parquet table of the settings of the runs in --answers")
+    add("--endpoint", default=DEFAULT_ENDPOINT, help="address of the feed")
+    add("--parallel", type=int, default=8, help="requests in flight at once")
+    add("--resume-run", type=int, metavar="ID", help="go on with a run that was stopped")
+    add("--max-limit", type=int, default=defaults.max_limit, help="records per page")
+    add("--max-records", type=int, default=defaults.max_records, help="record cap; 0 for none")
+    add("--max-retries", type=int, default=defaults.max_retries, help="attempts per page")
+    add("--retry-delay", type=int, default=defaults.retry_delay, help="first wait in seconds")
+    add("--incremental", action="store_true", help="add unseen keys instead of replacing all rows")
+    add("--no-early-stop", dest="early_stop", action="store_false", help="read past old pages")
+    add("--keep-partial", action="store_true", help="load what was read even if a run broke off")
+
+
+def _filter_options(add: Callable) -> None:
+    add("--facility-id")
+    add("--generator")
+    add("--plant-key", type=int)
+    add("--plant-name", help="text that the name contains, in any case")
+    add("--name-is-regex", action="store_true", help="read --plant-name as a regular expression")
+    add("--start-date", metavar="YYYY-MM-DD", help="first day on which events may start")
+    add("--end-date", metavar="YYYY-MM-DD", help="last day on which events may start")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """Describe the commands and their options."""
+    parser = argparse.ArgumentParser(prog="idlewatt", description=__doc__)
+    parser.add_argument("--log-file", help="also append the log to this file")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(job: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        added.set_defaults(job=job)
+        for add_options in option_groups:
+            add_options(added.add_argument)
+        return added
+
+    for loading in (
+        command(ingest, _raw_options, _feed_options),
+        command(refresh, _raw_options, _star_options, _preview_options, _feed_options),
+    ):
+        add = loading.add_mutually_exclusive_group(required=True).add_argument
+        add("--landing", help="fetch the remote feed, keeping its answers in this folder")
+        add("--answers", help="read this Parquet table of answers instead of fetching")
+
+    add = command(model, _star_options, _preview_options).add_argument
+    add("--raw", required=True, help="the raw table, or any Parquet file or folder of reports")
+    add("--strict", action="store_true", help="fail if a unit has several names")
+
+    add = command(follow, _raw_options).add_argument
+    add("--arrivals", required=True, help="folder in which Parquet files of reports land")
+    add("--star", help="folder in which to republish the star after each batch")
+    add("--every", metavar="INTERVAL", help='keep running, for example every "10 minutes"')
+
+    add = command(query, _star_options, _filter_options).add_argument
+    add("--page", type=int, default=1)
+    add("--limit", type=int, default=DEFAULT_LIMIT, help="events per page, from 1 to 1000")
+    add("--warehouse-names", action="store_true", help="name fields PlantKey, DateKey and so on")
+
+    add = command(export, _star_options, _filter_options).add_argument
+    add("--output", required=True, help="folder of the export")
+    add("--format", choices=["json", "pages"], default="json")
+
+    command(report, _star_options)
+
+    add = command(run).add_argument
+    add("name", nargs="?")
+    add("--data", help="the dataset folder")
+    add("--output", help="write the whole result to this new Parquet folder")
+    add("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")
+
+    add = command(superseded).add_argument
+    add("folder")
+    add("--keep", type=int, default=2, metavar="VERSIONS", help="versions to keep readable")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status."""
+    options = build_parser().parse_args(arguments)
+    files = [logging.FileHandler(options.log_file)] if options.log_file else []
+    handlers = [logging.StreamHandler(), *files]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", handlers=handlers)
+    logging.getLogger("idlewatt").setLevel(logging.INFO)
+    try:
+        result = options.job(build_session(), options)
+    except IdlewattError as error:
+        print(f"idlewatt: {error}", file=sys.stderr)
+        return 1
+    print(json.dumps(result, indent=2, ensure_ascii=False))
+    return 0

@@ -4,6 +4,7 @@ Days are dates and instants are timestamps without a zone, so daylight saving ne
 shorter or longer than 24 hours.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -22,11 +23,12 @@ _PERIOD_PATTERN = r"\A *(?!0000)\d{4}(?:-\d\d-\d\d(?:[T ]|\z)|(?:-\d\d)? *\z)"
 
 def _is_laid_out_as_date(text: Column) -> Column:
     """Tell whether text is either exactly ``YYYY-MM-DD`` or something that a cast rejects."""
+    last_byte = F.substring(text.cast("binary"), 10, 1)
     return (
         (F.octet_length(text) == 10)
-        & (F.substring(text, 5, 1) == "-")
-        & (F.substring(text, 8, 1) == "-")
-        & F.ascii(F.substring(text, 10, 1)).between(ord("0"), ord("9"))
+        & (F.instr(text, "-") == 5)
+        & (F.locate("-", text, 6) == 8)
+        & last_byte.between(F.lit(b"0"), F.lit(b"9"))
         & ~text.startswith("0000")
     )
 
@@ -36,17 +38,19 @@ def exact_date(text: Column) -> Column:
     return F.when(_is_laid_out_as_date(text), text).try_cast("date")
 
 
-def parse_period(text: Column) -> Column:
+def parse_period(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """Read the day of a reported period, or null if it has none.
 
     ``YYYY-MM-DD`` may be followed by a time or zone, which never shifts the day. ``YYYY-MM`` and
-    ``YYYY`` mean their first day. Nearly all periods are plain dates and skip the pattern match.
+    ``YYYY`` mean their first day. Other spellings are ambiguous, and are read only by the given
+    patterns, such as ``MM/dd/yyyy``. Plain dates, which nearly all periods are, skip the matching.
     """
-    return (
+    day = (
         F.when(_is_laid_out_as_date(text), text)
         .when(text.rlike(_PERIOD_PATTERN), F.substring(F.trim(text), 1, 10))
         .try_cast("date")
     )
+    return F.coalesce(day, *[F.try_to_date(F.trim(text), pattern) for pattern in other_formats])
 
 
 def _day_of_epoch_ticks(ticks: Column, ticks_per_day: int) -> Column:
@@ -54,7 +58,7 @@ def _day_of_epoch_ticks(ticks: Column, ticks_per_day: int) -> Column:
     return F.date_from_unix_date(F.round(at_midnight / ticks_per_day).cast("int"))
 
 
-def day_of(period: Column, stored_as: DataType) -> Column:
+def day_of(period: Column, stored_as: DataType, other_formats: Sequence[str] = ()) -> Column:
     """Read the day of a period in whichever type a table stores it.
 
     A bigint holds nanoseconds since the epoch, which is how Spark reads the timestamps that
@@ -66,7 +70,7 @@ def day_of(period: Column, stored_as: DataType) -> Column:
         return _day_of_epoch_ticks(F.unix_micros(period), MICROSECONDS_PER_DAY)
     if isinstance(stored_as, LongType):
         return _day_of_epoch_ticks(period, MICROSECONDS_PER_DAY * 1000)
-    return parse_period(period.cast("string"))
+    return parse_period(period.cast("string"), other_formats)
 
 
 def date_literal(day: date) -> Column:

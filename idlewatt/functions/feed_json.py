@@ -15,9 +15,9 @@ RECORD_TYPE = "map<string, string>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "idlewatt_end_of_body"
-_USUAL_PAGE = f"struct<response: struct<data: array<{RECORD_TYPE}>>, {_END_MARK}: boolean>"
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# A JSON string, which a cut-off body may leave open.
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
 
 # The first character of a JSON value of each type but numbers, once strings are tagged.
@@ -35,18 +35,28 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _usual_records(body: Column) -> Column:
+def _tag_strings(body: Column, tag: str) -> Column:
+    """Start every JSON string, names included, with a tag. As text it can't pass for other types."""
+    return F.regexp_replace(body, _STRING_LITERAL, f'"{tag}$1') if tag else body
+
+
+def _envelope(element_type: str, tag: str) -> str:
+    return f"{tag}response: struct<{tag}data: array<{element_type}>>"
+
+
+def _usual_records(body: Column, tag: str) -> Column:
     """Read a sound page whose records are all objects in one pass; null for any other body."""
+    opening, closing = F.lit('{"parts":['), F.lit(f',{{"{_END_MARK}":true}}]}}')
     parsed = F.from_json(
-        F.concat(F.lit('{"parts":['), body, F.lit(f',{{"{_END_MARK}":true}}]}}')),
-        f"parts array<{_USUAL_PAGE}>, mismatch string",
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "mismatch"},
+        F.concat(opening, _tag_strings(body, tag), closing),
+        f"parts array<struct<{_envelope(RECORD_TYPE, tag)}, {_END_MARK}: boolean>>, misfit string",
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"},
     )
 
     def records(wrapper: Column) -> Column:
         parts = wrapper["parts"]
-        is_sound = wrapper["mismatch"].isNull() & F.get(parts, 1)[_END_MARK]
-        return F.when(is_sound, parts[0]["response"]["data"])
+        is_sound = wrapper["misfit"].isNull() & F.get(parts, 1)[_END_MARK]
+        return F.when(is_sound, parts[0][f"{tag}response"][f"{tag}data"])
 
     return _let(parsed, records)
 
@@ -57,30 +67,45 @@ def is_well_formed(body: Column) -> Column:
     return F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1).eqNullSafe(_END_MARK)
 
 
-def _elements(body: Column, tag: str = "") -> Column:
-    """Give the text of each element of ``response.data``; none if there is no such array.
-
-    A tag is put at the start of every JSON string, names included, so that a string can't pass for
-    another type once it is text.
-    """
-    if tag:
-        body = F.regexp_replace(body, _STRING_LITERAL, f'"{tag}$1"')
-    page = F.from_json(body, f"{tag}response struct<{tag}data: array<string>>")
+def _elements(body: Column, tag: str) -> Column:
+    """Give the text of each element of ``response.data``; none if there is no such array."""
+    page = F.from_json(_tag_strings(body, tag), f"struct<{_envelope('string', tag)}>")
     return F.coalesce(page[f"{tag}response"][f"{tag}data"], F.array().cast("array<string>"))
 
 
+def _records(body: Column, tag: str) -> Column:
+    one_by_one = F.zip_with(
+        _elements(body, tag),
+        _elements(body, _STRING_TAG),
+        lambda text, tagged: F.when(tagged.startswith("{"), F.from_json(text, RECORD_TYPE)),
+    )
+    return F.coalesce(_usual_records(body, tag), F.when(is_well_formed(body), one_by_one))
+
+
 def page_records(body: Column) -> Column:
     """Give a page's records as maps from field name to text, or null if the body is not JSON.
 
     Sound JSON without the envelope has no records. An element that is not an object keeps its
     place, as null.
     """
-    one_by_one = F.zip_with(
-        _elements(body),
-        _elements(body, _STRING_TAG),
-        lambda text, tagged: F.when(tagged.startswith("{"), F.from_json(text, RECORD_TYPE)),
-    )
-    return F.coalesce(_usual_records(body), F.when(is_well_formed(body), one_by_one))
+    return _records(body, tag="")
+
+
+def tagged_records(body: Column) -> Column:
+    """Give a page's records in a form that keeps their JSON types; see :func:`tagged_field`."""
+    return _records(body, _STRING_TAG)
+
+
+def tagged_field(record: Column, key: Column) -> list[Column]:
+    """Give the ``field_name`` and ``json_type`` for one of the keys of a tagged record."""
+    first_character = F.substring(record_field(record, key), 1, 1)
+    json_type = F.when(first_character.isNull(), "null")
+    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
+        json_type = json_type.when(first_character == character, name)
+    return [
+        F.substr(key, F.lit(len(_STRING_TAG) + 1)).alias("field_name"),
+        json_type.otherwise("number").alias("json_type"),
+    ]
 
 
 def quote_decimals(body: Column, fields: Iterable[str]) -> Column:
@@ -101,27 +126,3 @@ def other_fields(record: Column, known: Iterable[str]) -> Column:
     """Give the fields of a record beyond the known ones."""
     known = list(known)
     return F.map_filter(record, lambda name, _: ~name.isin(known))
-
-
-def _json_type(tagged_value: Column) -> Column:
-    json_type = F.when(tagged_value.isNull(), "null")
-    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
-        json_type = json_type.when(tagged_value.startswith(character), name)
-    return json_type.otherwise("number")
-
-
-def page_field_types(body: Column) -> Column:
-    """List ``(field_name, json_type)`` once for each top-level field of each record of a page."""
-
-    def fields_of(record: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(record)),
-            lambda name: F.struct(
-                F.substr(name, F.lit(len(_STRING_TAG) + 1)).alias("field_name"),
-                _let(record_field(record, name), _json_type).alias("json_type"),
-            ),
-        )
-
-    objects = F.filter(_elements(body, _STRING_TAG), lambda text: text.startswith("{"))
-    fields = F.transform(objects, lambda text: _let(F.from_json(text, RECORD_TYPE), fields_of))
-    return F.when(is_well_formed(body), F.flatten(fields))

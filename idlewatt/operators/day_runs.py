@@ -12,47 +12,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.operators.calendar import days_between
+from idlewatt.operators.joins import lookup, narrow_to
 
-_DAYS_PER_MASK = 64
+_BLOCK_BITS = 6
+
+
+def _block(day: Column | str) -> Column:
+    return F.shiftright(F.unix_date(day), _BLOCK_BITS)
+
+
+def _bit(day: Column | str) -> Column:
+    return F.unix_date(day).bitwiseAND(2**_BLOCK_BITS - 1)
 
 
 def pack_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Reduce rows to one per key and block of 64 days, with the days seen in ``packed_days``.
+    """Reduce rows to one per key and ``block`` of 64 days.
 
-    ``packed_days.last`` is the number of the block's latest day, counted from the epoch, and
-    ``packed_rows`` the number of rows that went into it.
+    ``packed_days`` holds the ``first`` and ``last`` day seen and a mask of them all, and
+    ``packed_rows`` counts the rows that went into it.
     """
-    numbered = rows.select(*keys, F.unix_date(day).alias("_number"))
-    number = F.col("_number")
-    bit = F.pmod(number, F.lit(_DAYS_PER_MASK))
     packed = F.struct(
-        F.min(number).alias("first"),
-        F.max(number).alias("last"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"),
+        F.min(day).alias("first"),
+        F.max(day).alias("last"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(day))).alias("mask"),
     )
-    return (
-        numbered.groupBy(*keys, (number - bit).alias("_block"))
-        .agg(packed.alias("packed_days"), F.count("*").alias("packed_rows"))
-        .drop("_block")
+    return rows.groupBy(*keys, _block(day).alias("block")).agg(
+        packed.alias("packed_days"), F.count("*").alias("packed_rows")
     )
 
 
-def collect_days() -> Column:
-    """Aggregate a group's ``packed_days`` into the sorted array of its distinct days."""
+def unpack_days(packed_days: Column) -> Column:
+    """Turn an array of ``packed_days`` into the sorted array of their distinct days."""
 
     def unpack(packed: Column) -> Column:
-        return F.filter(
-            F.sequence(packed["first"], packed["last"]),
-            lambda number: F.bit_get(packed["bits"], F.pmod(number, F.lit(_DAYS_PER_MASK))) == 1,
-        )
+        first, last, mask = packed["first"], packed["last"], packed["mask"]
+        stretch = F.sequence(first, last)
+        seen = F.filter(stretch, lambda day: F.bit_get(mask, _bit(day)) == 1)
+        return F.when(F.bit_count(mask) > F.datediff(last, first), stretch).otherwise(seen)
 
-    numbers = F.flatten(F.transform(F.collect_list("packed_days"), unpack))
-    return F.transform(F.sort_array(F.array_distinct(numbers)), F.date_from_unix_date)
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(packed_days, unpack))))
 
 
 def day_sets(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give one row per key, with its distinct days as the sorted array ``days``."""
-    return pack_days(rows, keys, day).groupBy(*keys).agg(collect_days().alias("days"))
+    days = unpack_days(F.collect_list("packed_days")).alias("days")
+    return pack_days(rows, keys, day).groupBy(*keys).agg(days)
+
+
+def mark_known_days(
+    batch: DataFrame, table: DataFrame, keys: Sequence[str], day: str, name: str
+) -> DataFrame:
+    """Add to each row of a batch whether a large table has a row with its key and day."""
+    nearby = narrow_to(table, batch, [*keys, day])
+    masks = pack_days(nearby, keys, day).select(
+        *keys, F.col("block").alias("_block"), F.col("packed_days.mask").alias("_mask")
+    )
+    masked = lookup(batch.withColumn("_block", _block(day)), masks, [*keys, "_block"])
+    is_known = F.bit_get("_mask", _bit(day)).eqNullSafe(1)
+    return masked.withColumn(name, is_known).drop("_block", "_mask")
 
 
 def split_runs(days: Column, max_gap: int = 0) -> Column:

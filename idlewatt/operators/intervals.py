@@ -1,7 +1,7 @@
 """Operators on intervals of days, held in ``start_day`` and an exclusive ``end_day``.
 
-None of them pairs intervals with each other. Each first reduces a key's intervals to one row per
-day, so a window holds at most a calendar's worth of rows however many intervals the key has.
+None of them pairs intervals with each other. Each first aggregates a key's intervals by their days,
+so the calendar bounds the size of a window however many intervals the key has.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,8 +9,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from idlewatt.operators.joins import lookup
-
 Reducer = Callable[[str], Column]
 
 _MONTHS_PER_PERIOD = {"month": 1, "year": 12}
@@ -45,62 +43,57 @@ def merge_intervals(
     )
 
 
+def _boundaries() -> Column:
+    """Generate an interval's two boundaries, as ``day`` and ``is_start``."""
+    start = F.struct(F.col("start_day").alias("day"), F.lit(True).alias("is_start"))
+    end = F.struct(F.col("end_day").alias("day"), F.lit(False).alias("is_start"))
+    return F.inline(F.array(start, end))
+
+
 def boundary_counts(
     intervals: DataFrame, keys: Sequence[str], sum_at_start: Sequence[str] = ()
 ) -> DataFrame:
     """Give one row per key and ``day`` on which an interval starts or ends.
 
-    ``started`` counts the intervals that start on the day. ``started_by`` and ``ended_by`` count
-    those that start or end on it or earlier, and ``active`` those that cover it, which stays so
-    until ``next_day``. Columns in ``sum_at_start`` are summed over the intervals that start.
+    ``active`` counts the intervals that cover the day, and stays so until ``next_day``. Columns in
+    ``sum_at_start`` are summed over the intervals that start on it.
     """
-
-    def boundary(day: str, is_start: bool) -> Column:
-        return F.struct(F.col(day).alias("day"), F.lit(is_start).alias("is_start"))
-
     is_start = F.col("is_start")
     by_day = Window.partitionBy(*keys).orderBy("day")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    both_ends = F.array(boundary("start_day", True), boundary("end_day", False))
     return (
-        intervals.select(*keys, *sum_at_start, F.inline(both_ends))
+        intervals.select(*keys, *sum_at_start, _boundaries())
         .groupBy(*keys, "day")
         .agg(
-            F.count_if(is_start).alias("started"),
-            F.count_if(~is_start).alias("ended"),
+            F.sum(F.when(is_start, 1).otherwise(-1)).alias("change"),
             *[F.sum(F.when(is_start, F.col(c)).otherwise(0)).alias(c) for c in sum_at_start],
         )
-        .withColumns(
-            {
-                "started_by": F.sum("started").over(so_far),
-                "ended_by": F.sum("ended").over(so_far),
-                "next_day": F.lead("day").over(by_day),
-            }
-        )
-        .withColumn("active", F.col("started_by") - F.col("ended_by"))
+        .withColumn("active", F.sum("change").over(by_day))
+        .withColumn("next_day", F.lead("day").over(by_day))
+        .drop("change")
     )
 
 
-def count_overlaps(
-    intervals: DataFrame, among: DataFrame, keys: Sequence[str], overlapping: str, same_start: str
-) -> DataFrame:
-    """Count for each interval those of ``among`` with its key that overlap it or start with it.
+def overlap_counts(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, for each distinct interval, those of its key that overlap it or start with it.
 
-    The overlapping ones are those that start before it ends, less those that end by its start.
-    ``among`` must include the intervals themselves, and each counts itself.
+    ``overlapping`` is the number that start before it ends, less the number that end by its start.
+    Both it and ``same_start`` include the interval itself. Equal intervals are counted before the
+    window, which therefore holds at most two rows for each pair of days.
     """
-    counts = boundary_counts(among, keys)
-    at_start = counts.select(
-        *keys, F.col("day").alias("start_day"), "ended_by", F.col("started").alias(same_start)
-    )
-    at_end = counts.select(
-        *keys,
-        F.col("day").alias("end_day"),
-        (F.col("started_by") - F.col("started")).alias("started_before"),
-    )
-    counted = lookup(lookup(intervals, at_start, [*keys, "start_day"]), at_end, [*keys, "end_day"])
-    return counted.withColumn(overlapping, F.col("started_before") - F.col("ended_by")).drop(
-        "started_before", "ended_by"
+    is_start = F.col("is_start")
+    starting, ending = F.when(is_start, F.col("count")), F.when(~is_start, F.col("count"))
+    # Ends are exclusive, so on one day they come before the starts.
+    so_far = Window.partitionBy(*keys).orderBy("day", is_start)
+    same_moment = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    passed = F.when(is_start, -F.sum(ending).over(so_far)).otherwise(F.sum(starting).over(so_far))
+    return (
+        intervals.groupBy(*keys, "start_day", "end_day")
+        .count()
+        .repartition(*keys)
+        .select("*", _boundaries())
+        .withColumns({"passed": passed, "same_start": F.sum(starting).over(same_moment)})
+        .groupBy(*keys, "start_day", "end_day")
+        .agg(F.sum("passed").alias("overlapping"), F.max("same_start").alias("same_start"))
     )
 
 

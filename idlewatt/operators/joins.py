@@ -46,16 +46,6 @@ def narrow_to(
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
-def keys_near(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give distinct keys of a large table, among them all those that it shares with a batch."""
-    return narrow_to(table.select(*keys), batch, keys).distinct()
-
-
-def unseen(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows of a batch whose key a large table doesn't hold."""
-    return lookup(batch, keys_near(table, batch, keys), keys, "left_anti")
-
-
 def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the keys that several rows have, with their number of ``copies``."""
     return table.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

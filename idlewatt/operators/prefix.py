@@ -1,8 +1,8 @@
 """Aggregates over the earlier rows of a group that may be too long for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 65_536
@@ -12,58 +12,64 @@ def _fold_before(
     rows: DataFrame,
     keys: Sequence[str],
     position: str,
-    value: Column,
-    aggregate: Callable[[Column], Column],
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[str, str], Column],
     block_size: int,
 ) -> DataFrame:
-    """Aggregate earlier rows of the same block as ``_within``, and earlier blocks as ``_carry``.
+    """Combine the aggregate of a row's earlier rows in its block with that of all earlier blocks.
 
-    One window sees a single block of a group, the other one row per block.
+    One window sees a single block of a group, and the other one row per block.
     """
 
-    def earlier(partition: Sequence[str], order: str) -> Window:
+    def earlier(partition: Sequence[str], order: str) -> WindowSpec:
         ordered = Window.partitionBy(*partition).orderBy(order)
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", F.floor(F.col(position) / block_size))
+    earlier_blocks, earlier_rows = earlier(keys, "_block"), earlier(block, position)
+    blocked = rows.withColumns({"_block": F.floor(F.col(position) / block_size), **values})
+    carried = F.struct(*[aggregate(name).over(earlier_blocks).alias(name) for name in values])
     carries = (
         blocked.groupBy(*block)
-        .agg(aggregate(value).alias("_total"))
-        .select(*block, aggregate(F.col("_total")).over(earlier(keys, "_block")).alias("_carry"))
+        .agg(*[aggregate(name).alias(name) for name in values])
+        .select(*block, carried.alias("_carried"))
+    )
+    return (
+        blocked.withColumns({name: aggregate(name).over(earlier_rows) for name in values})
+        .join(carries, block)
+        .withColumns({name: combine(name, f"_carried.{name}") for name in values})
+        .drop("_block", "_carried")
     )
-    within = blocked.withColumn("_within", aggregate(value).over(earlier(block, position)))
-    return within.join(carries, block).drop("_block")
 
 
 def sum_before(
     rows: DataFrame,
     keys: Sequence[str],
     position: str,
-    value: Column,
-    name: str,
+    values: Mapping[str, Column],
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Add the sum of a value over the group's rows at lower positions; 0 for its first row.
+    """Add the sum of each named value over the group's rows at lower positions; 0 for the first.
 
     Positions are integers that don't repeat within a group.
     """
-    folded = _fold_before(rows, keys, position, value, F.sum, block_size)
-    total = F.zeroifnull("_carry") + F.zeroifnull("_within")
-    return folded.withColumn(name, total).drop("_carry", "_within")
+
+    def add(left: str, right: str) -> Column:
+        return F.zeroifnull(left) + F.zeroifnull(right)
+
+    return _fold_before(rows, keys, position, values, F.sum, add, block_size)
 
 
 def max_before(
     rows: DataFrame,
     keys: Sequence[str],
     position: str,
-    value: Column,
-    name: str,
+    values: Mapping[str, Column],
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Add the greatest value among the group's rows at lower positions; null for its first row.
+    """Add the greatest of each named value over the group's rows at lower positions, if any.
 
     With a struct that begins with the position, this gives the previous row.
     """
-    folded = _fold_before(rows, keys, position, value, F.max, block_size)
-    return folded.withColumn(name, F.greatest("_carry", "_within")).drop("_carry", "_within")
+    return _fold_before(rows, keys, position, values, F.max, F.greatest, block_size)

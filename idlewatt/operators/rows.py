@@ -20,6 +20,11 @@ def require_columns(table: DataFrame, required: Iterable[str], table_name: str)
     return table
 
 
+def drop_incomplete(rows: DataFrame, required: Iterable[str]) -> DataFrame:
+    """Drop rows with a null in any of the required columns that the table has."""
+    return rows.dropna(subset=[name for name in required if name in rows.columns])
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that one of them lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

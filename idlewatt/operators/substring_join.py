@@ -1,19 +1,25 @@
 """Finding which texts contain which search terms, without comparing every pair."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.operators.joins import lookup
 from idlewatt.session import materialize
 
-# A term is looked up by one of its pieces, of the greatest of these lengths that it reaches.
+# A term is looked up by one of its pieces, of the greatest of these byte lengths that it reaches.
 PIECE_LENGTHS = (1, 2, 4, 8)
 
 
-def _pieces(text: Column, length: Column) -> Column:
-    """List the distinct substrings of a given length, which the text must reach."""
-    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, length)))
+def _pieces(texts: DataFrame, text: str) -> DataFrame:
+    """Cut each text's UTF-8 bytes into all their pieces of the row's ``_length``."""
+    starts = F.octet_length(text) - F.col("_length") + 1
+    piece = F.substring(F.col("_bytes"), F.col("_start"), F.col("_length"))
+    return (
+        texts.where(starts > 0)
+        .withColumn("_bytes", F.col(text).cast("binary"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), starts)))
+        .select(text, F.xxhash64(piece).alias("_piece"))
+    )
 
 
 def substring_join(texts: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
@@ -22,24 +28,14 @@ def substring_join(texts: DataFrame, text: str, terms: DataFrame, term: str) ->
     Whole texts are indexed by their substrings. A text that contains a term contains all its
     pieces, so each term is compared only with the texts that have its rarest piece.
     """
-    reached = F.filter(F.lit(list(PIECE_LENGTHS)), lambda length: length <= F.length(term))
-    term_pieces = (
-        terms.select(term)
-        .where(F.length(term) > 0)
-        .distinct()
-        .select(term, F.explode(_pieces(F.col(term), F.array_max(reached))).alias("_piece"))
-    )
-    lengths_used = term_pieces.agg(F.collect_set(F.length("_piece"))).scalar()
-    text_pieces = (
-        texts.select(text)
-        .distinct()
-        .withColumn("_lengths", lengths_used)
-        .select(text, F.explode("_lengths").alias("_length"))
-        .where(F.length(text) >= F.col("_length"))
-        .select(text, F.explode(_pieces(F.col(text), F.col("_length"))).alias("_piece"))
-    )
+    reached = F.filter(F.lit(list(PIECE_LENGTHS)), lambda length: length <= F.octet_length(term))
+    sized_terms = terms.select(term, F.array_max(reached).alias("_length"))
+    term_pieces = _pieces(sized_terms, term)
+    lengths = F.lit(sized_terms.agg(F.collect_set("_length")).first()[0]).cast("array<int>")
+    sized_texts = texts.select(text).distinct().withColumn("_length", F.explode(lengths))
+    text_pieces = _pieces(sized_texts, text)
     wanted = term_pieces.select("_piece").distinct()
-    index = materialize(lookup(text_pieces, wanted, ["_piece"], "left_semi"))
+    index = materialize(lookup(text_pieces, wanted, ["_piece"], "left_semi").distinct())
     rarest = (
         lookup(term_pieces, index.groupBy("_piece").count(), ["_piece"])
         .groupBy(term)

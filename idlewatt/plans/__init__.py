@@ -1,5 +1,6 @@
 """The batch jobs, one package for each stage from the feed to the reports.
 
 In each package, ``queries`` holds the named queries, which take a session and a dataset folder.
-``duckdb_sql`` states their results a second time, by other methods, for the tests to compare with.
+``steps`` offers single steps of those jobs in the same form, for tracing where a row changed.
+``duckdb_sql`` states the results a second time, by other methods, for the tests to compare with.
 """

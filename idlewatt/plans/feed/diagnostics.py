@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatt.functions.feed_json import page_field_types
+from idlewatt.functions.feed_json import tagged_field, tagged_records
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.prefix import max_before
-from idlewatt.plans.feed.loads import RUN_PAGE, find_novelty
-from idlewatt.plans.feed.pages import LandedFeed
+from idlewatt.plans.feed.loads import find_novelty
+from idlewatt.plans.feed.pages import RUN_PAGE, LandedFeed, end_reason, is_delivered
 from idlewatt.schemas import FEED_FIELDS, REPORT_KEY
 from idlewatt.session import materialize
 from idlewatt.sources.http import STATUS_OK
@@ -18,7 +18,9 @@ def feed_fields(answers: DataFrame) -> DataFrame:
     """Count, for each top-level record field and JSON type, the records and runs that have it."""
     return (
         answers.where(F.col("status") == STATUS_OK)
-        .select("run_id", "fetched_at", F.inline(page_field_types(F.col("body"))))
+        .withColumn("record", F.explode(tagged_records(F.col("body"))))
+        .withColumn("key", F.explode(F.array_distinct(F.map_keys("record"))))
+        .select("run_id", "fetched_at", *tagged_field(F.col("record"), F.col("key")))
         .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("record_count"),
@@ -29,47 +31,42 @@ def feed_fields(answers: DataFrame) -> DataFrame:
     )
 
 
+def _for_every_run(feed: LandedFeed, *tables: DataFrame) -> DataFrame:
+    """Put tables with a row for some of the runs side by side, with a row for all of them."""
+    joined = feed.runs.select("run_id")
+    for table in tables:
+        joined = joined.join(table, "run_id", "left")
+    return joined
+
+
 def feed_end_report(feed: LandedFeed) -> DataFrame:
-    """Tell where and why each run's feed ended, with the records before and beyond that page."""
-    pages = lookup(feed.delivered_pages(), feed.ends.select("run_id", "end_page"), ["run_id"])
-    is_beyond = F.col("page_number") > F.col("end_page")
-    counts = pages.groupBy("run_id").agg(
-        F.sum(F.when(~is_beyond, F.col("record_count"))).alias("record_count"),
-        F.sum(F.when(is_beyond, F.col("record_count"))).alias("records_beyond"),
-    )
-    return feed.ends.join(counts, "run_id", "left").select(
-        "run_id",
-        (F.col("end_page") * F.col("max_limit")).alias("end_offset"),
-        "reason",
-        F.zeroifnull("record_count").alias("record_count"),
-        F.zeroifnull("records_beyond").alias("records_beyond"),
+    """Tell where and why each run's feed ended, with the records up to and beyond that page."""
+    is_reached, size = F.col("is_reached"), F.col("record_count")
+    ends = feed.pages.groupBy("run_id").agg(
+        F.sum(F.when(is_reached & F.col("is_full"), F.col("max_limit"))).alias("end_offset"),
+        F.max(F.when(is_reached, end_reason())).alias("reason"),
+        F.sum(F.when(is_reached, size)).alias("record_count"),
+        F.sum(F.when(~is_reached, size)).alias("records_beyond"),
     )
+    return _for_every_run(feed, ends).fillna(0).fillna({"reason": "missing"})
 
 
 def early_stop_effects(feed: LandedFeed, stored: DataFrame) -> DataFrame:
     """Show where early stop would end each run, the pages it saves and the new keys it loses."""
     novelty = find_novelty(feed, stored)
-    stops = novelty.first_old_pages()
-    is_after_stop = F.coalesce(F.col("page_number") > F.col("stop_page"), F.lit(False))
-
-    def count_around_stop(rows: DataFrame, before: str, after: str) -> DataFrame:
-        return (
-            lookup(rows, stops, ["run_id"])
-            .groupBy("run_id")
-            .agg(F.count_if(~is_after_stop).alias(before), F.count_if(is_after_stop).alias(after))
-        )
-
-    new_keys = novelty.records.where("is_new").select(*RUN_PAGE, *REPORT_KEY).distinct()
-    return (
-        feed.ends.join(stops, "run_id", "left")
-        .join(count_around_stop(new_keys, "keys_found", "keys_missed"), "run_id", "left")
-        .join(count_around_stop(feed.pages_to_end(), "pages_read", "pages_saved"), "run_id", "left")
-        .select(
-            "run_id",
-            (F.col("stop_page") * F.col("max_limit")).alias("stop_offset"),
-            *[F.zeroifnull(c).alias(c) for c in ("keys_found", "pages_saved", "keys_missed")],
+    new_keys = novelty.new.groupBy(*RUN_PAGE).agg(F.count_distinct(*REPORT_KEY).alias("new_keys"))
+    is_skipped = F.col("old_before") > 0
+    effects = (
+        novelty.pages.join(new_keys, RUN_PAGE, "left")
+        .groupBy("run_id")
+        .agg(
+            F.min(F.when(F.col("is_old_news"), F.col("page_offset"))).alias("stop_offset"),
+            F.sum(F.when(~is_skipped, F.col("new_keys"))).alias("keys_found"),
+            F.count_if(is_skipped & is_delivered()).alias("pages_saved"),
+            F.sum(F.when(is_skipped, F.col("new_keys"))).alias("keys_missed"),
         )
     )
+    return _for_every_run(feed, effects).fillna(0, ["keys_found", "pages_saved", "keys_missed"])
 
 
 def pages_to_refetch(feed: LandedFeed) -> DataFrame:
@@ -79,7 +76,7 @@ def pages_to_refetch(feed: LandedFeed) -> DataFrame:
     end, and neither has the last stretch: its ``page_count`` is null.
     """
     number = F.col("page_number")
-    delivered = feed.delivered_pages().select(*RUN_PAGE, "is_full")
+    delivered = feed.pages.where(is_delivered()).select(*RUN_PAGE, "is_full")
     extents = delivered.groupBy("run_id").agg(
         F.min(F.when(~F.col("is_full"), number)).alias("first_short"),
         F.max(number).alias("last_delivered"),
@@ -94,7 +91,7 @@ def pages_to_refetch(feed: LandedFeed) -> DataFrame:
             (until_page - first).alias("page_count"),
         ]
 
-    chained = max_before(delivered, ["run_id"], "page_number", number, "previous")
+    chained = max_before(delivered, ["run_id"], "page_number", {"previous": number})
     holes = (
         lookup(chained, runs, ["run_id"], "inner")
         .where(F.isnull("first_short") | (number <= F.col("first_short")))
@@ -107,8 +104,8 @@ def pages_to_refetch(feed: LandedFeed) -> DataFrame:
 
 def paging_assumptions(feed: LandedFeed) -> DataFrame:
     """Count, per run, the records that break newest-first order and the keys on several pages."""
-    pages = feed.delivered_pages().select("fetch_id", *RUN_PAGE)
-    records = valid_reports(materialize(feed.records(pages).select(*RUN_PAGE, "pos", *REPORT_KEY)))
+    records = feed.records(feed.pages, *RUN_PAGE).select(*RUN_PAGE, "pos", *REPORT_KEY)
+    records = materialize(valid_reports(records))
 
     days = F.col("days")
     rises = F.filter(days, lambda day, index: day > F.get(days, index - 1))
@@ -123,10 +120,10 @@ def paging_assumptions(feed: LandedFeed) -> DataFrame:
             F.element_at(days, -1).alias("last_day"),
         )
     )
-    page_end = F.struct("page_number", "last_day")
+    page_end = {"previous": F.struct("page_number", "last_day")}
     breaks_between_pages = F.count_if(F.col("first_day") > F.col("previous.last_day"))
     order = (
-        max_before(materialize(page_summaries), ["run_id"], "page_number", page_end, "previous")
+        max_before(materialize(page_summaries), ["run_id"], "page_number", page_end)
         .groupBy("run_id")
         .agg(
             F.sum("records").alias("valid_records"),

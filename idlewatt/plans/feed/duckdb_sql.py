@@ -188,3 +188,27 @@ SELECT run_id, count(*) AS valid_records, count(*) FILTER (rises) AS order_break
        count(DISTINCT (period, facility, generator)) FILTER (on_several) AS overlap_keys
 FROM ordered GROUP BY run_id
 """
+
+ATTEMPTS = f"""
+WITH {PAGES} SELECT run_id, page_offset, attempt::INT AS attempt, status, body FROM tries
+"""
+
+RETRIES_BY_RUN = f"""
+SELECT run_id, count(*) AS pages, sum(attempts - 1)::BIGINT AS retries,
+       sum(wait_seconds)::BIGINT AS wait_seconds
+FROM ({PAGE_OUTCOMES}) GROUP BY run_id
+"""
+
+RECORDS_WITHIN_CAP = f"""
+WITH {COLLECTED}
+SELECT run_id, page_offset, pos, period, facility, facility_name, generator FROM collected
+"""
+
+RUNS_STOPPED_EARLY = f"""
+WITH {NOVELTY}
+SELECT run_id, stop_offset,
+       (SELECT count(*) FROM marked m
+        WHERE m.run_id = s.run_id AND is_new AND page_offset < stop_offset) AS collected
+FROM stops s JOIN ingest_runs USING (run_id)
+WHERE early_stop AND (max_records = 0 OR collected < max_records)
+"""

@@ -30,17 +30,16 @@ class Landing:
         self._folder = VersionedFolder(spark, path)
         self._version = self._folder.latest()
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether no wave has landed yet."""
-        return not self._version.number
-
     def answers(self) -> DataFrame:
         """Read every landed answer."""
-        if self.is_empty:
+        if not self._version.number:
             return empty_table(self._folder.spark, schemas.ANSWERS)
         return self._folder.read(_TABLE, self._version)
 
+    def next_run_id(self) -> int:
+        """Give an id that no landed run has."""
+        return (self.answers().agg(F.max("run_id")).first()[0] or 0) + 1
+
     def add(self, attempts: DataFrame) -> None:
         """Land attempts under fetch ids that follow their order and all earlier ids."""
         last_id = self.answers().agg(F.max("fetch_id")).first()[0] or 0
@@ -51,7 +50,7 @@ class Landing:
 
 
 def _next_pages(open_runs: DataFrame, page_count: Column) -> DataFrame:
-    numbers = F.sequence("end_page", F.col("end_page") + page_count - 1)
+    numbers = F.sequence("next_page", F.col("next_page") + page_count - 1)
     return (
         open_runs.withColumn("_number", F.explode(numbers))
         .withColumn("page_offset", F.col("_number") * F.col("max_limit"))
@@ -84,7 +83,7 @@ def fetch_feed(
         return load_rule(landed_for(some_runs)).runs.where(F.col("reason") == "missing")
 
     if landed_for(runs).answers.isEmpty():
-        open_runs = runs.withColumn("end_page", F.lit(0).cast("long"))
+        open_runs = runs.withColumn("next_page", F.lit(0).cast("long"))
     else:
         open_runs = still_open(runs)
 

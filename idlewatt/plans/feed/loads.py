@@ -1,7 +1,7 @@
 """Deciding how far each run reads its feed, and which records it keeps.
 
 A connector that reads page after page stops at the end of the feed, at its record cap, or at the
-first page of old news. Here all pages are judged at once, and those stops become aggregates and
+first page of old news. Here all pages are read at once, and those stops become aggregates and
 running totals over the pages.
 """
 
@@ -11,15 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from idlewatt.operators.joins import keys_near, lookup
+from idlewatt.operators.joins import lookup
 from idlewatt.operators.prefix import sum_before
-from idlewatt.plans.feed.pages import LandedFeed
+from idlewatt.operators.rows import union_by_name
+from idlewatt.plans.feed.pages import RUN_PAGE, LandedFeed, end_reason
 from idlewatt.schemas import REPORT_COLUMNS, REPORT_KEY
 from idlewatt.session import materialize
-from idlewatt.sources.raw_table import is_valid, valid_reports
+from idlewatt.sources.feed import PAGE
+from idlewatt.sources.raw_table import is_valid, unseen_reports
 
-RUN_PAGE = ["run_id", "page_number"]
-RECORD_COLUMNS = ("run_id", "page_offset", "pos", *REPORT_COLUMNS, "extra_fields")
+RECORD_COLUMNS = (*PAGE, "pos", *REPORT_COLUMNS, "extra_fields")
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,9 @@ class Load:
     """What some runs take from their feeds.
 
     Attributes:
-        runs: One row per run, with its ``end_page``, the records that it ``collected`` and the
-            ``reason`` why it stopped: ``cap``, ``early_stop`` or the reason why its feed ended.
+        runs: One row per run, with the ``next_page`` that it didn't read, the number of records
+            that it ``collected``, and the ``reason`` why it stopped: ``cap``, ``early_stop``,
+            ``missing`` or the reason why its last page ended the feed.
         records: The collected records, and the invalid ones met on the way. A run that reached a
             denied page has none.
     """
@@ -40,97 +42,90 @@ class Load:
 LoadRule = Callable[[LandedFeed], Load]
 
 
-def _cap() -> Column:
-    """Give a run's record cap, or null if it has none."""
-    return F.when(F.col("max_records") > 0, F.col("max_records"))
+def _is_below_cap(count: Column) -> Column:
+    """Tell whether a run that holds this many records takes another."""
+    return (F.col("max_records") == 0) | (count < F.col("max_records"))
 
 
-def _apply_caps(runs: DataFrame, pages: DataFrame, offered: str) -> tuple[DataFrame, DataFrame]:
-    """Stop each run once it has its cap of the records that its pages offer.
-
-    Returns the runs, and the pages that they read with the ``room`` left before each.
-    """
-    totals = pages.groupBy("run_id").agg(F.sum(offered).alias("_offered"))
-    total = F.zeroifnull("_offered")
-    reason = F.when(total >= _cap(), "cap").otherwise(F.col("reason"))
-    collected = F.when(reason == "denied", 0).otherwise(F.least(total, _cap()))
-    stopped = materialize(
-        runs.join(totals, "run_id", "left")
-        .withColumns({"reason": reason, "collected": collected})
-        .drop("_offered")
+def _run_endings(runs: DataFrame, pages_read: DataFrame, offered: str, stop: Column) -> DataFrame:
+    """Sum up each run from the pages that it read, their ``offered`` records and reasons to stop."""
+    totals = pages_read.groupBy("run_id").agg(
+        F.count("*").alias("next_page"), F.sum(offered).alias("collected"), F.max(stop).alias("reason")
     )
-    caps = stopped.where(F.col("reason") != "denied").select("run_id", _cap().alias("_cap"))
-    counted = sum_before(pages, ["run_id"], "page_number", F.col(offered), "_before")
-    read = (
-        lookup(counted, caps, ["run_id"], "inner")
-        .withColumn("room", F.col("_cap") - F.col("_before"))
-        .where(_fits(F.lit(0)))
+    total = F.zeroifnull("collected")
+    return runs.join(totals, "run_id", "left").withColumns(
+        {
+            "next_page": F.zeroifnull("next_page"),
+            "collected": F.when(F.col("reason") == "denied", 0)
+            .when(_is_below_cap(total), total)
+            .otherwise(F.col("max_records")),
+            "reason": F.coalesce(F.when(~_is_below_cap(total), "cap"), "reason", F.lit("missing")),
+        }
     )
-    return stopped, read
 
 
-def _fits(place: Column) -> Column:
-    """Tell whether the record at a place in its page, from 0, is within the run's cap."""
-    return F.col("room").isNull() | (place < F.col("room"))
+def _unless_denied(pages_read: DataFrame) -> DataFrame:
+    denied = pages_read.where(F.col("outcome") == "denied").select("run_id")
+    return lookup(pages_read, denied, ["run_id"], "left_anti")
 
 
 def full_load(feed: LandedFeed) -> Load:
     """Take each run's records up to its cap. Invalid ones use up the cap, and repeats stay."""
-    runs, pages = _apply_caps(feed.ends, feed.pages_to_end(), "record_count")
-    records = feed.records(pages.select("fetch_id", "run_id", "page_offset", "room"))
-    return Load(runs, records.where(_fits(F.col("pos"))).select(*RECORD_COLUMNS))
+    before = F.col("records_before")
+    pages = feed.pages.where(F.col("is_reached") & _is_below_cap(before))
+    records = feed.records(_unless_denied(pages), *PAGE, "records_before", "max_records")
+    return Load(
+        _run_endings(feed.runs, pages, "record_count", end_reason()),
+        records.where(_is_below_cap(before + F.col("pos"))).select(*RECORD_COLUMNS),
+    )
 
 
 def whole_feed_records(feed: LandedFeed) -> DataFrame:
     """Give each run's records up to the end of its feed, whatever its cap, unless it was denied."""
-    denied = feed.ends.where(F.col("reason") == "denied").select("run_id")
-    pages = lookup(feed.pages_to_end(), denied, ["run_id"], "left_anti")
-    return feed.records(pages.select("fetch_id", "run_id", "page_offset")).select(*RECORD_COLUMNS)
+    pages = _unless_denied(feed.pages.where("is_reached"))
+    return feed.records(pages, *PAGE).select(*RECORD_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Novelty:
-    """What each run's feed holds that the stored table doesn't.
-
-    A valid record is new if its key is neither stored nor on an earlier page of the run.
+    """What each run's feed, up to its end, holds that the stored table doesn't.
 
     Attributes:
-        records: Every record up to the end of the feed, with ``is_new``.
-        pages: Their pages, with the number of ``new_records``. A page ``is_old_news`` if it has
-            valid records, none new and none after the newest stored day.
+        new: The valid records whose key is neither stored nor on an earlier page of the run.
+        invalid: The records that have no key.
+        pages: The pages, with their number of ``new_records`` and those ``new_before`` them. A page
+            ``is_old_news`` if it has valid records, none new and none after the newest stored day.
+            ``old_before`` counts such pages earlier in the run.
     """
 
-    records: DataFrame
+    new: DataFrame
+    invalid: DataFrame
     pages: DataFrame
 
-    def first_old_pages(self) -> DataFrame:
-        """Give the ``stop_page`` at which early stop would end each run that has one."""
-        old = self.pages.where("is_old_news")
-        return old.groupBy("run_id").agg(F.min("page_number").alias("stop_page"))
-
 
 def find_novelty(feed: LandedFeed, stored: DataFrame) -> Novelty:
     """Compare each run's feed with the stored rows. Runs don't affect each other."""
-    pages = feed.pages_to_end().select("fetch_id", "page_offset", *RUN_PAGE)
-    records = materialize(feed.records(pages).drop("fetch_id"))
-    known = keys_near(valid_reports(stored), records, REPORT_KEY)
-    debuts = (
-        lookup(valid_reports(records), known, REPORT_KEY, "left_anti")
-        .groupBy("run_id", *REPORT_KEY)
-        .agg(F.min("page_number").alias("_debut"))
-    )
-    marked = materialize(
-        lookup(records, debuts, ["run_id", *REPORT_KEY])
-        .withColumn("is_new", F.col("page_number").eqNullSafe(F.col("_debut")))
-        .drop("_debut")
+    reached = feed.pages.where("is_reached")
+    records = materialize(feed.records(reached, "page_offset", *RUN_PAGE))
+
+    # Spark applies the limit on the rank before the shuffle too, so a key's copies never pile up.
+    page_rank = F.rank().over(Window.partitionBy("run_id", *REPORT_KEY).orderBy("page_number"))
+    ranked = unseen_reports(records, stored).withColumn("_rank", page_rank)
+    new = materialize(ranked.where(F.col("_rank") == 1).drop("_rank"))
+
+    contents = (
+        union_by_name([records.where(is_valid()), new.withColumn("is_new", F.lit(True))])
+        .groupBy(*RUN_PAGE)
+        .agg(F.count("is_new").alias("new_records"), F.max("period").alias("newest_day"))
     )
-    high_water_mark = F.lit(stored.agg(F.max("period")).first()[0]).cast("date")
-    newest_day = F.max(F.when(is_valid(), F.col("period")))
-    page_news = marked.groupBy(*RUN_PAGE).agg(
-        F.count_if("is_new").alias("new_records"),
-        (~F.bool_or("is_new") & (newest_day <= high_water_mark)).alias("is_old_news"),
+    high_water_mark = stored.agg(F.max("period")).scalar()
+    is_old_news = (F.col("new_records") == 0) & (F.col("newest_day") <= high_water_mark)
+    compared = materialize(
+        reached.join(contents, RUN_PAGE, "left").withColumn("is_old_news", is_old_news)
     )
-    return Novelty(marked, materialize(page_news))
+    sums = {"new_before": F.col("new_records"), "old_before": F.col("is_old_news").cast("int")}
+    pages = materialize(sum_before(compared, ["run_id"], "page_number", sums))
+    return Novelty(new, records.where(~is_valid()), pages)
 
 
 def incremental_load(feed: LandedFeed, stored: DataFrame) -> Load:
@@ -140,22 +135,17 @@ def incremental_load(feed: LandedFeed, stored: DataFrame) -> Load:
     however old its day is.
     """
     novelty = find_novelty(feed, stored)
-    stops = novelty.first_old_pages().join(feed.ends.where("early_stop"), "run_id", "left_semi")
-    runs = feed.ends.join(stops, "run_id", "left").withColumn(
-        "reason", F.when(F.isnotnull("stop_page"), "early_stop").otherwise(F.col("reason"))
-    )
-    until_stop = lookup(novelty.pages, stops, ["run_id"]).where(
-        F.isnull("stop_page") | (F.col("page_number") <= F.col("stop_page"))
-    )
-    runs, pages = _apply_caps(runs.drop("stop_page"), until_stop, "new_records")
+    stopped_early = F.col("early_stop") & (F.col("old_before") > 0)
+    pages = novelty.pages.where(~stopped_early & _is_below_cap(F.col("new_before")))
+    stop = F.when(F.col("early_stop") & F.col("is_old_news"), "early_stop").otherwise(end_reason())
 
     earlier_in_page = (
         Window.partitionBy(*RUN_PAGE).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     )
     records = (
-        novelty.records.where(F.col("is_new") | ~is_valid())
-        .join(pages.select(*RUN_PAGE, "room"), RUN_PAGE)
-        .withColumn("_new_before", F.count_if("is_new").over(earlier_in_page))
-        .where(_fits(F.col("_new_before")))
+        novelty.new.unionByName(novelty.invalid)
+        .withColumn("new_in_page", F.count_if(is_valid()).over(earlier_in_page))
+        .join(_unless_denied(pages).select(*RUN_PAGE, "new_before", "max_records"), RUN_PAGE)
+        .where(_is_below_cap(F.col("new_before") + F.col("new_in_page")))
     )
-    return Load(runs, records.select(*RECORD_COLUMNS))
+    return Load(_run_endings(feed.runs, pages, "new_records", stop), records.select(*RECORD_COLUMNS))

@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 from idlewatt.functions import feed_json
 from idlewatt.operators.joins import lookup
+from idlewatt.operators.prefix import sum_before
 from idlewatt.schemas import FEED_FIELDS, UNIT
 from idlewatt.session import materialize
 from idlewatt.sources.feed import DEFAULT_SETTINGS, PAGE, FeedSettings, first_answers
 from idlewatt.sources.http import STATUS_OK, STATUSES_DENIED
 from idlewatt.sources.raw_table import normalize
 
+RUN_PAGE = ["run_id", "page_number"]
+
+_LOAD_SETTINGS = ("max_limit", "max_records", "early_stop")
+
 
 def answer_records() -> Column:
     """Give the records of a good answer, and null for any other answer."""
@@ -64,7 +69,8 @@ def page_outcomes(answers: DataFrame, runs: DataFrame) -> DataFrame:
     """Apply each run's retry rules to the answers that landed for each of its pages.
 
     Gives the ``outcome``, the ``attempts`` used, the last one's ``fetch_id`` and ``status``, the
-    ``wait_seconds`` between them and, for a delivered page, its ``record_count``.
+    ``wait_seconds`` between them and, for a delivered page, its ``record_count``. The settings
+    that a load goes by come along.
     """
 
     def decides(answer: Column) -> Column:
@@ -77,7 +83,7 @@ def page_outcomes(answers: DataFrame, runs: DataFrame) -> DataFrame:
 
     sized = answers.withColumn("record_count", answer_size())
     earliest = first_answers(sized, runs, "status", "record_count")
-    settings = runs.select("run_id", "max_limit", "max_retries", "retry_delay")
+    settings = runs.select("run_id", "max_retries", "retry_delay", *_LOAD_SETTINGS)
     pages = lookup(earliest, settings, ["run_id"], "inner")
     deciding = F.nullifzero(F.array_position(F.transform("answers", decides), True))
     used = F.least(deciding, F.size("answers"), F.col("max_retries")).cast("int")
@@ -99,33 +105,20 @@ def page_outcomes(answers: DataFrame, runs: DataFrame) -> DataFrame:
             F.aggregate(waits, F.lit(0).cast("long"), lambda a, b: a + b).alias("wait_seconds"),
             last["record_count"].alias("record_count"),
             (F.zeroifnull(last["record_count"]) >= F.col("max_limit")).alias("is_full"),
+            *_LOAD_SETTINGS,
         )
     )
 
 
-def feed_ends(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add to each run the ``end_page`` at which its feed ends and the ``reason``.
+def end_reason() -> Column:
+    """Tell why a page ends its feed: ``short``, ``empty``, ``denied`` or ``failed``; else null."""
+    by_size = F.when(F.col("record_count") == 0, "empty").when(F.col("record_count") > 0, "short")
+    return F.when(~F.col("is_full"), F.coalesce(by_size, "outcome"))
 
-    A feed can only end at page 0 or right after a full page. The least such place that isn't itself
-    a full page is found by a join and an aggregate, so no run's pages are ever sorted together.
-    """
-    candidates = runs.select("run_id", F.lit(0).cast("long").alias("page_number")).union(
-        pages.where("is_full").select("run_id", F.col("page_number") + 1)
-    )
-    reason = (
-        F.when(F.col("record_count") == 0, "empty")
-        .when(F.col("record_count") > 0, "short")
-        .otherwise(F.coalesce("outcome", F.lit("missing")))
-    )
-    ends = (
-        candidates.join(pages, ["run_id", "page_number"], "left")
-        .where(~F.col("is_full").eqNullSafe(True))
-        .groupBy("run_id")
-        .agg(
-            F.min("page_number").alias("end_page"), F.min_by(reason, "page_number").alias("reason")
-        )
-    )
-    return runs.join(ends, "run_id")
+
+def is_delivered() -> Column:
+    """Tell whether a page has records to read, even if none."""
+    return F.col("outcome") == "delivered"
 
 
 class LandedFeed:
@@ -146,27 +139,21 @@ class LandedFeed:
 
     @cached_property
     def pages(self) -> DataFrame:
-        """The page outcomes, computed once."""
-        return materialize(self.outcomes().drop("attempts", "status", "wait_seconds"))
-
-    @cached_property
-    def ends(self) -> DataFrame:
-        """The runs with the ends of their feeds, computed once; see :func:`feed_ends`."""
-        return materialize(feed_ends(self.pages, self.runs))
-
-    def delivered_pages(self) -> DataFrame:
-        """Give the delivered pages, also those beyond the end of their feed."""
-        return self.pages.where(F.col("outcome") == "delivered").drop("outcome")
-
-    def pages_to_end(self) -> DataFrame:
-        """Give the delivered pages up to and including the one where their feed ends."""
-        ends = self.ends.select("run_id", "end_page")
-        pages = lookup(self.delivered_pages(), ends, ["run_id"], "inner")
-        return pages.where(F.col("page_number") <= F.col("end_page")).drop("end_page")
-
-    def records(self, pages: DataFrame) -> DataFrame:
-        """Give the normalized records, valid or not, of delivered pages, with the pages' columns."""
+        """The page outcomes, computed once, with each page's standing in its run.
+
+        A page ``is_reached`` if all pages before it are full, which is so exactly when the full
+        ones among them number as many as its place. ``records_before`` counts their records.
+        """
+        outcomes = materialize(self.outcomes().drop("attempts", "status", "wait_seconds"))
+        sums = {"_full": F.col("is_full").cast("int"), "records_before": F.col("record_count")}
+        counted = sum_before(outcomes, ["run_id"], "page_number", sums)
+        is_reached = F.col("_full") == F.col("page_number")
+        return materialize(counted.withColumn("is_reached", is_reached).drop("_full"))
+
+    def records(self, pages: DataFrame, *page_columns: str) -> DataFrame:
+        """Give the normalized records, valid or not, of some pages, with columns of their page."""
         bodies = self.answers.select("fetch_id", "status", "body")
+        wanted = pages.where(is_delivered()).select("fetch_id", *page_columns)
         # Bodies compress so well that Spark would take them for small enough to broadcast.
-        wanted = bodies.join(pages.hint("shuffle_hash"), "fetch_id")
-        return normalize(flatten_answers(wanted))
+        answers = bodies.join(wanted.hint("shuffle_hash"), "fetch_id").drop("fetch_id")
+        return normalize(flatten_answers(answers))

@@ -1,6 +1,6 @@
 """What the ingest queries return, stated in DuckDB SQL."""
 
-from idlewatt.plans.feed.duckdb_sql import COLLECTED, NOVELTY, PAGES
+from idlewatt.plans.feed.duckdb_sql import ANSWERS, COLLECTED, NOVELTY, PAGES
 from idlewatt.sources.duckdb_sql import ARRIVED, IS_VALID, STORED
 
 # Defines the new records that an incremental load takes, and the rows that it adds.
@@ -48,7 +48,7 @@ QUALIFY row_number()
 
 RUN_AUDIT = f"""
 WITH {COLLECTED}, {STORED},
-judged AS (
+classified AS (
     SELECT run_id, (period, facility, generator) AS report_key, {IS_VALID} AS is_valid,
            EXISTS (FROM stored_keys s WHERE s.period = c.period AND s.facility = c.facility
                    AND s.generator = c.generator) AS is_stored
@@ -59,7 +59,7 @@ SELECT run_id, count(is_valid) AS collected, count(*) FILTER (NOT is_valid) AS d
        valid - count(DISTINCT report_key) FILTER (is_valid) AS repeats,
        count(DISTINCT report_key) FILTER (is_stored) AS stored_keys,
        count(DISTINCT report_key) FILTER (is_valid AND NOT is_stored) AS new_keys
-FROM ingest_runs LEFT JOIN judged USING (run_id) GROUP BY run_id
+FROM ingest_runs LEFT JOIN classified USING (run_id) GROUP BY run_id
 """
 
 VALIDATED_ROWS = f"""
@@ -140,3 +140,36 @@ SELECT arrival_date, count(*) AS new_keys, avg(arrival_date - period) AS mean_la
        count(*) FILTER (period <= (SELECT max(period) FROM raw_rows)) AS behind_mark
 FROM unseen GROUP BY arrival_date
 """
+
+ROWS_AS_STORED = "SELECT * FROM raw_outages"
+
+REPORT_COLUMNS_AS_STORED = "SELECT period, facility, facility_name, generator FROM raw_outages"
+
+PERIOD_SPELLINGS = f"""
+SELECT period_text, period, count(*) AS row_count FROM ({VALIDATED_ROWS}) GROUP BY ALL
+"""
+
+RECORDS_BY_UNIT = f"""
+WITH {ANSWERS} SELECT facility, generator, count(*) AS record_count FROM sent GROUP BY ALL
+"""
+
+NORMALIZED_ROWS = f"WITH {STORED} SELECT * FROM raw_rows"
+
+VALID_ROWS = f"WITH {STORED} SELECT * FROM reports"
+
+STORED_KEYS = f"WITH {STORED} SELECT * FROM stored_keys"
+
+NEWEST_STORED_DAY = f"SELECT high_water_mark FROM ({STORED_STATE})"
+
+MERGED_KEYS = f"SELECT period, facility, generator FROM ({COMPACTED_TABLE})"
+
+UNSEEN_ARRIVALS = f"""
+WITH {STORED}, {ARRIVED}
+SELECT * FROM arrivals ANTI JOIN stored_keys USING (period, facility, generator)
+"""
+
+LAST_STORED_ROWS = f"""
+{VALID_ROWS} QUALIFY row_id = max(row_id) OVER (PARTITION BY period, facility, generator)
+"""
+
+VALID_ARRIVALS = f"WITH {ARRIVED} SELECT * FROM arrivals"

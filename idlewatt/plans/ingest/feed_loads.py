@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.errors import AccessDeniedError, IncompleteFeedError
-from idlewatt.operators.joins import keys_near, lookup
 from idlewatt.operators.rows import keep_last, lowest_last, union_by_name
 from idlewatt.plans.feed import loads
 from idlewatt.plans.feed.pages import LandedFeed
 from idlewatt.plans.ingest.merges import stored_order
 from idlewatt.schemas import REPORT_KEY
 from idlewatt.session import materialize
-from idlewatt.sources.raw_table import RawTable, is_valid, valid_reports
+from idlewatt.sources.raw_table import RawTable, is_valid, mark_stored, valid_reports
 from idlewatt.sources.versioned import replace_table
 
 logger = logging.getLogger(__name__)
@@ -124,17 +123,16 @@ def backfill(feed: LandedFeed, raw_path: str) -> DataFrame:
 def audit_runs(feed: LandedFeed, stored: DataFrame, audit_path: str) -> DataFrame:
     """Write one row per run that accounts for the records that a full load collects from it."""
     copies = materialize(loads.full_load(feed).records.groupBy("run_id", *REPORT_KEY).count())
-    known = keys_near(valid_reports(stored), copies, REPORT_KEY).withColumn("known", F.lit(True))
     counts = (
-        lookup(copies, known, REPORT_KEY)
+        mark_stored(copies, stored)
         .groupBy("run_id")
         .agg(
             F.sum("count").alias("collected"),
             F.sum(F.when(~is_valid(), F.col("count"))).alias("dropped"),
             F.sum(F.when(is_valid(), F.col("count"))).alias("valid"),
             F.sum(F.when(is_valid(), F.col("count") - 1)).alias("repeats"),
-            F.count("known").alias("stored_keys"),
-            F.count_if(is_valid() & F.isnull("known")).alias("new_keys"),
+            F.count_if("is_stored").alias("stored_keys"),
+            F.count_if(is_valid() & ~F.col("is_stored")).alias("new_keys"),
         )
     )
     audit = feed.runs.select("run_id").join(counts, "run_id", "left").fillna(0)

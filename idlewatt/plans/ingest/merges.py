@@ -8,11 +8,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlewatt.operators.joins import lookup, narrow_to, unseen
+from idlewatt.operators.joins import lookup, narrow_to
 from idlewatt.operators.rows import keep_last, lowest_last, union_by_name
 from idlewatt.schemas import REPORT_KEY
 from idlewatt.session import materialize
-from idlewatt.sources.raw_table import RawTable, valid_reports
+from idlewatt.sources.raw_table import RawTable, unseen_reports, valid_reports
 
 logger = logging.getLogger(__name__)
 
@@ -29,8 +29,8 @@ def stored_order(stored: DataFrame) -> list[str]:
 
 
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Keep one valid arrival per key: that of the earliest batch, and in it the last record."""
-    return keep_last(valid_reports(arrivals), REPORT_KEY, [lowest_last("batch_id"), "record_id"])
+    """Keep one arrival per key: that of the earliest batch, and in it the last record."""
+    return keep_last(arrivals, REPORT_KEY, [lowest_last("batch_id"), "record_id"])
 
 
 def insert_unseen(arrivals: DataFrame, raw_path: str) -> DataFrame:
@@ -40,8 +40,7 @@ def insert_unseen(arrivals: DataFrame, raw_path: str) -> DataFrame:
     is written if no key is new, so merging the same batches again has no effect.
     """
     table = RawTable(arrivals.sparkSession, raw_path)
-    fresh = unseen(valid_reports(arrivals), valid_reports(table.read()), REPORT_KEY)
-    added = materialize(first_arrivals(fresh))
+    added = materialize(first_arrivals(unseen_reports(arrivals, table.read())))
     if added.isEmpty():
         logger.info("no key is new; %s is unchanged", raw_path)
         return added
@@ -83,7 +82,7 @@ def lag_by_arrival_date(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     high_water_mark = stored.agg(F.max("period")).scalar()
     lag = F.datediff("arrival_date", "period")
     return (
-        unseen(valid_reports(arrivals), valid_reports(stored), REPORT_KEY)
+        unseen_reports(arrivals, stored)
         .groupBy(*REPORT_KEY)
         .agg(F.min("arrived_at").cast("date").alias("arrival_date"))
         .withColumn("is_behind", F.col("period") <= high_water_mark)

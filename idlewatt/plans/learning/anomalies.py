@@ -1,7 +1,7 @@
 """Ranking outages by how far they depart from their unit's normal pattern.
 
 Short trips and long planned outages follow different patterns, so each unit has one for each kind.
-An event is judged against the unit's *other* events of its kind, so that it can't hide by shaping
+An event is compared with the unit's *other* events of its kind, so that it can't hide by shaping
 the pattern itself. The fleet's pattern fills in for units with a short record.
 """
 

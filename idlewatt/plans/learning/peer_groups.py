@@ -48,7 +48,7 @@ def peer_groups(outages: DataFrame, group_count: int = 4) -> DataFrame:
         )
         .sortWithinPartitions("cell")
     )
-    if cells.isEmpty():
+    if cells.count() < 2:
         return units.withColumn("peer_group", F.lit(0))
 
     k_means = KMeans(

@@ -75,8 +75,8 @@ def long_outage_chances(outages: DataFrame, first_day: date, last_day: date) ->
 def _with_outlook(running: DataFrame) -> DataFrame:
     """Describe running outages by an ``outlook`` and their ``progress`` within it.
 
-    An outage that looks long is judged by how far it is from its unit's usual long outage, if the
-    unit has had one. Any other is judged by its age.
+    An outage that looks long goes by how far it is from its unit's usual long outage, if the
+    unit has had one. Any other goes by its age.
     """
     age = F.col("days_so_far")
     looks_long = F.col("looked_long") | (age >= LONG_DAYS)

@@ -8,15 +8,19 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.session import materialize
 
 # The ridge penalty weighs about as much as this many examples, which tames rarely seen bins.
-PRIOR_EXAMPLES = 10
+PRIOR_EXAMPLES = 30
+MAX_ITERATIONS = 20
+
+# The combinations of bins are bounded, so this many tasks suit any amount of data.
+FIT_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -46,18 +50,22 @@ class Scorecard:
     def fit(cls, examples: DataFrame, features: Sequence[Feature], label: Column) -> "Scorecard":
         """Learn the chance of a boolean label. Without both outcomes, it is a smoothed constant."""
         bins = [feature.bin.alias(f"bin_{index}") for index, feature in enumerate(features)]
-        cells = materialize(examples.groupBy(label.cast("double").alias("label"), *bins).count())
+        one_hot = [_one_hot(f"bin_{index}", feature.size) for index, feature in enumerate(features)]
+        cells = materialize(
+            examples.groupBy(label.cast("double").alias("label"), *bins)
+            .count()
+            .repartition(FIT_PARTITIONS)
+            .select("label", "count", array_to_vector(F.concat(*one_hot)).alias("features"))
+        )
         outcomes = dict(cells.groupBy("label").sum("count").collect())
         if len(outcomes) < 2:
             return cls([], math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)), [])
 
-        one_hot = [_one_hot(f"bin_{index}", feature.size) for index, feature in enumerate(features)]
-        model = GeneralizedLinearRegression(
-            family="binomial",
+        model = LogisticRegression(
             weightCol="count",
             regParam=PRIOR_EXAMPLES / sum(outcomes.values()),
-            tol=1e-2,
-        ).fit(materialize(cells.withColumn("features", array_to_vector(F.concat(*one_hot)))))
+            maxIter=MAX_ITERATIONS,
+        ).fit(cells)
         weights = iter(model.coefficients.toArray().tolist())
         points = [[next(weights) for _ in range(feature.size)] for feature in features]
         return cls(features, model.intercept, points)
@@ -71,4 +79,6 @@ class Scorecard:
 
 
 def _one_hot(bin_column: str, size: int) -> Column:
-    return F.array_insert(F.array_repeat(F.lit(0.0), size - 1), F.col(bin_column) + 1, 1.0)
+    """Slide a window over zeros with a single one in their middle."""
+    zeros = F.array_repeat(F.lit(0.0), size - 1)
+    return F.slice(F.concat(zeros, F.lit([1.0]), zeros), size - F.col(bin_column), size)

@@ -11,7 +11,7 @@ from idlewatt.operators.joins import fail_on_keys
 from idlewatt.plans.feed.pages import LandedFeed
 from idlewatt.plans.ingest.feed_loads import LoadResult, load_full, load_incremental
 from idlewatt.plans.model import dimensions, events
-from idlewatt.plans.serving.inspection import check_preview_length, preview, table_sizes
+from idlewatt.plans.serving.inspection import check_preview_length, preview, row_counts
 from idlewatt.schemas import UNIT
 from idlewatt.sources.raw_table import RawTable, valid_reports
 from idlewatt.sources.star import Star, StarFolder
@@ -110,6 +110,6 @@ def refresh_star(
         raw.require()
     model = publish_model(raw.read(), star_path)
     tables = model.star.tables()
-    row_counts = dict(table_sizes(tables).select("table_name", "row_count").collect())
-    logger.info("published %s", row_counts)
-    return Refresh(load, model, row_counts, preview(tables, preview_rows) if preview_rows else None)
+    counts = row_counts(tables)
+    logger.info("published %s", counts)
+    return Refresh(load, model, counts, preview(tables, preview_rows) if preview_rows else None)

@@ -9,10 +9,10 @@ from idlewatt.operators.numbering import number_rows
 from idlewatt.schemas import UNIT
 
 
-def latest_name(day_number: Column) -> Column:
+def latest_name(day: str) -> Column:
     """Aggregate to the name on the latest day that has one; among several that day, the least."""
     name = F.col("facility_name")
-    named = F.when(name.isNotNull(), F.struct((-day_number).alias("age"), name))
+    named = F.when(name.isNotNull(), F.struct((-F.unix_date(day)).alias("age"), name))
     return F.min(named)["facility_name"].alias("plant_name")
 
 
@@ -33,7 +33,7 @@ def unit_dimension(reports: DataFrame) -> DataFrame:
         reports.groupBy(*UNIT, "facility_name")
         .agg(F.max("period").alias("last_used"))
         .groupBy(*UNIT)
-        .agg(latest_name(F.unix_date("last_used")))
+        .agg(latest_name("last_used"))
     )
     return plant_attributes(number_rows(units, UNIT, "plant_key"))
 

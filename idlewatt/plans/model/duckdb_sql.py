@@ -33,6 +33,19 @@ def plants_of(reports: str) -> str:
     """
 
 
+def star_sizes_of(reports: str) -> str:
+    """Give the SQL for the size and key range of each table in the star of valid reports."""
+    return f"""
+    SELECT 'dim_plant' AS table_name, count(*) AS row_count, min(plant_key) AS min_key,
+           max(plant_key) AS max_key
+    FROM ({plants_of(reports)})
+    UNION ALL SELECT 'dim_date', count(*), min(date_key), max(date_key)
+    FROM (SELECT DISTINCT strftime(period, '%Y%m%d')::BIGINT AS date_key FROM {reports})
+    UNION ALL SELECT 'fact_outage', count(*), min(outage_key), max(outage_key)
+    FROM ({events_of(reports)})
+    """
+
+
 _FACT = "outage_key, plant_key, date_key, outage_start, outage_end, duration_hours, outage_id"
 
 UNIT_DIMENSION = f"WITH {STORED} {plants_of('reports')}"
@@ -47,13 +60,7 @@ FROM reports
 
 OUTAGE_FACT = f"WITH {STORED} SELECT {_FACT} FROM ({events_of('reports')})"
 
-STAR_SIZES = f"""
-SELECT 'dim_plant' AS table_name, count(*) AS row_count, min(plant_key) AS min_key,
-       max(plant_key) AS max_key
-FROM ({UNIT_DIMENSION})
-UNION ALL SELECT 'dim_date', count(*), min(date_key), max(date_key) FROM ({DATE_DIMENSION})
-UNION ALL SELECT 'fact_outage', count(*), min(outage_key), max(outage_key) FROM ({OUTAGE_FACT})
-"""
+STAR_SIZES = f"WITH {STORED} {star_sizes_of('reports')}"
 
 SERVED_SIZES_BY_STAGE = f"""
 WITH published AS (
@@ -204,3 +211,71 @@ reach(facility, reached) AS (
 )
 SELECT facility, min(reached) AS site_id, count(*) AS group_size FROM reach GROUP BY facility
 """
+
+_EVENTS = f"(WITH {STORED} {events_of('reports')})"
+
+REPORTED_UNITS = f"WITH {STORED} SELECT DISTINCT facility, facility_name, generator FROM reports"
+
+RENAMED_UNITS = f"SELECT * FROM ({REPORTED_UNITS}) units(facility_id, plant_name, generator)"
+
+PLANT_KEYS = f"SELECT facility_id AS facility, generator, plant_key FROM ({UNIT_DIMENSION})"
+
+UNIT_NAMES = f"SELECT facility_id, generator, unit_name FROM ({UNIT_DIMENSION})"
+
+WAREHOUSE_UNITS = f"""
+SELECT * FROM ({UNIT_DIMENSION}) units(PlantKey, EIA_FacilityID, PlantName, UnitName, Generator)
+"""
+
+REPORTED_DAYS = f"SELECT calendar_date AS period FROM ({DATE_DIMENSION})"
+
+DATE_KEYS = f"SELECT calendar_date, date_key FROM ({DATE_DIMENSION})"
+
+YEARS_AND_MONTHS = f"SELECT calendar_date, year, month FROM ({DATE_DIMENSION})"
+
+DAY_NAMES = f"SELECT calendar_date, day_of_week FROM ({DATE_DIMENSION})"
+
+WEEKEND_FLAGS = f"SELECT calendar_date, is_weekend FROM ({DATE_DIMENSION})"
+
+WAREHOUSE_DATES = f"""
+SELECT * FROM ({DATE_DIMENSION}) dates(DateKey, "Date", "Year", "Month", DayOfWeek, IsWeekend)
+"""
+
+REPORTS_WITH_PLANT_KEYS = f"""
+WITH {STORED}
+SELECT row_id, period, plant_key
+FROM reports r JOIN star_plants p ON p.facility_id = r.facility AND p.generator = r.generator
+"""
+
+EVENTS_WITH_UNIT_IDS = """
+SELECT outage_key, facility_id, generator FROM star_outages LEFT JOIN star_plants USING (plant_key)
+"""
+
+PREVIOUS_PERIODS = f"SELECT row_id, period, previous_period FROM ({LABELLED_REPORTS})"
+
+GAPS = f"SELECT row_id, gap_days FROM ({LABELLED_REPORTS})"
+
+EVENT_NUMBERS = f"SELECT row_id, facility, generator, event_number FROM ({LABELLED_REPORTS})"
+
+EVENT_BOUNDS = f"SELECT facility, generator, first_day, last_day FROM {_EVENTS}"
+
+EVENT_ENDS = f"SELECT facility, generator, outage_start, outage_end FROM {_EVENTS}"
+
+EVENT_DURATIONS = f"SELECT facility, generator, outage_start, duration_hours FROM {_EVENTS}"
+
+EVENT_IDS = f"SELECT facility, generator, outage_start, outage_id FROM {_EVENTS}"
+
+EVENT_KEYS = f"SELECT facility, generator, first_day AS start_day, outage_key FROM {_EVENTS}"
+
+WAREHOUSE_FACT = f"""
+SELECT * FROM ({OUTAGE_FACT}) fact(OutageKey, PlantKey, DateKey, OutageStartTimestamp,
+                                   OutageEndTimestamp, OutageDurationHours, EIA_OutageID)
+"""
+
+REFRESHED_STAR_SIZES = f"""
+WITH {COLLECTED}, {STORED},
+loaded AS (
+    FROM collected WHERE {IS_VALID}
+    UNION ALL BY NAME FROM reports WHERE NOT EXISTS (FROM collected)
+)
+{star_sizes_of("loaded")}
+"""

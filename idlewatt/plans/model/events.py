@@ -36,19 +36,20 @@ def keyed_intervals(reports: DataFrame) -> DataFrame:
     """
     name = F.struct("facility_name")
     facts = F.struct(
-        latest_name(F.col("packed_days.last")),
+        latest_name("packed_days.last"),
         (F.min(name) != F.max(name)).alias("has_several_names"),
         F.sum("packed_rows").alias("report_count"),
     )
     units = (
         day_runs.pack_days(reports, [*UNIT, "facility_name"], "period")
         .groupBy(*UNIT)
-        .agg(facts.alias("unit_facts"), day_runs.collect_days().alias("days"))
-        .select(*UNIT, "unit_facts", day_runs.run_bounds(F.col("days")).alias("runs"))
+        .agg(facts.alias("unit_facts"), F.collect_list("packed_days").alias("packed_days"))
     )
+    runs = F.posexplode(day_runs.run_bounds(F.col("days"))).alias("index", "run")
     events = (
         stamp_order(units.orderBy(*UNIT), "plant_key")
-        .select("plant_key", *UNIT, "unit_facts", F.posexplode("runs").alias("index", "run"))
+        .withColumn("days", day_runs.unpack_days(F.col("packed_days")))
+        .select("plant_key", *UNIT, "unit_facts", runs)
         .select(
             "plant_key",
             *UNIT,

@@ -9,7 +9,6 @@ from idlewatt.operators.joins import lookup
 from idlewatt.operators.numbering import top_rows
 from idlewatt.plans.reports.spells import unit_spells, with_facility
 from idlewatt.session import materialize
-from idlewatt.sources.star import with_days
 
 
 def _unit_totals(outages: DataFrame) -> DataFrame:

@@ -18,6 +18,18 @@ def recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.latest_months(data.outages(), data.dates())
 
 
+def hours_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the outage hours of every plant."""
+    data = Dataset(spark, data_dir)
+    return fleet.plant_hours(data.outages(), data.plants())
+
+
+def events_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the number of events in every month that has any."""
+    data = Dataset(spark, data_dir)
+    return fleet.monthly_events(data.outages(), data.dates())
+
+
 def outage_hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report hours and events for every facility and year, with subtotals and a fleet total."""
     data = Dataset(spark, data_dir)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from idlewatt.functions.dates import as_hours
 from idlewatt.operators.intervals import (
     boundary_counts,
-    count_overlaps,
     length_in_days,
+    overlap_counts,
     split_by_period,
 )
+from idlewatt.operators.joins import lookup
 from idlewatt.operators.rows import union_by_name
 from idlewatt.plans.reports.spells import unit_spells, with_facility
 from idlewatt.session import materialize
@@ -105,11 +106,15 @@ def sister_overlaps(outages: DataFrame, plants: DataFrame) -> DataFrame:
     """
     days = with_days(outages).select("outage_key", "plant_key", "start_day", "end_day")
     events = materialize(with_facility(days, plants))
-    in_unit = count_overlaps(events, events, ["plant_key"], "unit_overlaps", "unit_starts")
-    in_site = count_overlaps(in_unit, events, ["facility_id"], "site_overlaps", "site_starts")
-    return in_site.select(
+
+    def count_within(rows: DataFrame, key: str, name: str) -> DataFrame:
+        interval = [key, "start_day", "end_day"]
+        counts = F.struct("overlapping", "same_start").alias(name)
+        return lookup(rows, overlap_counts(events, [key]).select(*interval, counts), interval)
+
+    return count_within(count_within(events, "plant_key", "unit"), "facility_id", "site").select(
         "outage_key",
         "facility_id",
-        (F.col("site_overlaps") - F.col("unit_overlaps")).alias("overlapping_events"),
-        (F.col("site_starts") - F.col("unit_starts")).alias("same_start_events"),
+        (F.col("site.overlapping") - F.col("unit.overlapping")).alias("overlapping_events"),
+        (F.col("site.same_start") - F.col("unit.same_start")).alias("same_start_events"),
     )

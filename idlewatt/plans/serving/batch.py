@@ -6,8 +6,6 @@ Counting a scope's events per day, newest first, turns date bounds into *ranks*
 served order. A total is then a difference of two ranks, and a page is a range of them.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +24,6 @@ _EVENT_COLUMNS = ("outage_key", "outage_id", "outage_start", "duration_hours")
 # Days are counted from the epoch here. This many lie beyond any date, for an unset bound.
 _NO_BOUND = 10**9
 
-# Pages and days are matched through the blocks of ranks that they touch.
-_RANKS_PER_BLOCK = 128
-
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Give each call its ``verdict``, and its parameters with defaults and without empty text."""
@@ -61,10 +56,16 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _scope_of(*filters: Column | str) -> Column:
-    """Name a combination of unit filters by a digest, which stays short however long they are."""
-    as_json = F.to_json(F.struct(*filters), {"ignoreNullFields": "true"})
-    return F.unhex(F.sha2(as_json, 256))
+def _with_scopes(calls: DataFrame) -> DataFrame:
+    """Name each call's ``scope`` after the first call that has the same unit filters."""
+    calls = calls.withColumn("filters", F.to_json(F.struct(*_UNIT_FILTERS)))
+    scopes = calls.groupBy("filters").agg(F.min("request_id").alias("scope"))
+    return lookup(calls, scopes, ["filters"]).drop("filters")
+
+
+def _has_no_unit_filter() -> Column:
+    """Tell whether a scope asks nothing of the unit dimension."""
+    return F.coalesce("facility_id", "generator", "search").isNull()
 
 
 def _scope_units(scopes: DataFrame, plants: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def _scope_units(scopes: DataFrame, plants: DataFrame) -> DataFrame:
         & (F.isnull("search") | F.col("unit.name").contains(F.col("search")))
     )
     # A key on its own also selects events whose unit has no row in the dimension.
-    by_key_only = key.isNotNull() & F.coalesce(facility, generator, "search").isNull()
+    by_key_only = key.isNotNull() & _has_no_unit_filter()
     return (
         matched.where(~by_key_only)
         .select("scope", "unit.plant_key")
@@ -114,88 +115,87 @@ def _scope_units(scopes: DataFrame, plants: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _RankedCalls:
-    """Calls placed in the served order of their scopes.
+class _Batch:
+    """A table of calls, placed in the served order of their scopes.
 
     Attributes:
         calls: Every call. Its matches have ranks above ``before``, up to and including ``through``.
-        events: One row per scope and event that it selects, with the event's start ``day``.
-        days: One row per scope and day, with its ``events`` and the rank ``through`` its last one.
+        days: One row per scope and start day, with its ``events`` and the rank ``through`` them.
     """
 
-    calls: DataFrame
-    events: DataFrame
-    days: DataFrame
-
-
-def _rank_calls(requests: DataFrame, outages: DataFrame, plants: DataFrame) -> _RankedCalls:
-    calls = materialize(validate_requests(requests).withColumn("scope", _scope_of(*_UNIT_FILTERS)))
-    accepted = calls.where(F.col("verdict") == "ok")
-    members = materialize(_scope_units(accepted.select("scope", *_UNIT_FILTERS).distinct(), plants))
-
-    start_day = F.unix_date(F.col("outage_start").cast("date"))
-    dated = outages.select("plant_key", *_EVENT_COLUMNS, start_day.alias("day"))
-    events = lookup(dated, members, ["plant_key"], "inner").unionByName(
-        dated.withColumn("scope", _scope_of())
-    )
-
-    # The days that calls ask about join the counts with no events, and so get their ranks too.
-    bounds = F.explode(F.array("first_day", F.col("last_day") + 1)).alias("day")
-    newest_first = Window.partitionBy("scope").orderBy(F.desc("day"))
-    days = materialize(
-        events.select("scope", "day", F.lit(1).alias("events"))
-        .union(accepted.select("scope", bounds, F.lit(0)))
-        .groupBy("scope", "day")
-        .agg(F.sum("events").alias("events"))
-        .withColumn("through", F.sum("events").over(newest_first))
-    )
-    at_first = days.select("scope", F.col("day").alias("first_day"), "through")
-    after_last = days.select(
-        "scope", (F.col("day") - 1).alias("last_day"), F.col("through").alias("before")
-    )
-    bounded = lookup(calls, at_first, ["scope", "first_day"])
-    return _RankedCalls(lookup(bounded, after_last, ["scope", "last_day"]), events, days)
+    def __init__(self, requests: DataFrame, outages: DataFrame, plants: DataFrame):
+        calls = materialize(_with_scopes(validate_requests(requests)))
+        accepted = calls.where(F.col("verdict") == "ok")
+        scopes = calls.where(F.col("scope") == F.col("request_id")).select("scope", *_UNIT_FILTERS)
+
+        start_day = F.unix_date(F.col("outage_start").cast("date"))
+        self._events = outages.select("plant_key", *_EVENT_COLUMNS, start_day.alias("day"))
+        self._members = materialize(_scope_units(scopes, plants))
+        self._unfiltered = scopes.where(F.col("plant_key").isNull() & _has_no_unit_filter())
+
+        # The days that calls ask about join the counts with no events, and so get their ranks too.
+        bounds = F.explode(F.array("first_day", F.col("last_day") + 1)).alias("day")
+        newest_first = Window.partitionBy("scope").orderBy(F.desc("day"))
+        self.days = materialize(
+            self.scoped_events()
+            .select("scope", "day", F.lit(1).alias("events"))
+            .union(accepted.select("scope", bounds, F.lit(0)))
+            .groupBy("scope", "day")
+            .agg(F.sum("events").alias("events"))
+            .withColumn("through", F.sum("events").over(newest_first))
+        )
+        at_first = self.days.select("scope", F.col("day").alias("first_day"), "through")
+        after_last = self.days.select(
+            "scope", (F.col("day") - 1).alias("last_day"), F.col("through").alias("before")
+        )
+        bounded = lookup(calls, at_first, ["scope", "first_day"])
+        self.calls = lookup(bounded, after_last, ["scope", "last_day"])
+
+    def scoped_events(self, scopes: DataFrame | None = None) -> DataFrame:
+        """Pair events with the scopes that select them: all, or some that bring their columns."""
+        members, unfiltered = self._members, self._unfiltered.select("scope")
+        if scopes is not None:
+            members = lookup(members, scopes, ["scope"], "inner")
+            unfiltered = unfiltered.join(scopes, "scope")
+        # At most one scope sets no filter, and it selects every event.
+        everything = self._events.withColumn("_all", unfiltered.select(F.struct("*")).scalar())
+        return lookup(self._events, members, ["plant_key"], "inner").unionByName(
+            everything.select(*self._events.columns, F.inline(F.array("_all"))).dropna(subset="scope")
+        )
 
 
 def request_totals(requests: DataFrame, outages: DataFrame, plants: DataFrame) -> DataFrame:
     """Give each call its ``verdict`` and, if it is accepted, the ``total`` of matching events."""
     matches = F.greatest(F.col("through") - F.col("before"), F.lit(0))
-    return _rank_calls(requests, outages, plants).calls.select(
+    return _Batch(requests, outages, plants).calls.select(
         "request_id", "verdict", F.when(F.col("verdict") == "ok", matches).alias("total")
     )
 
 
-def _rank_blocks(first_rank: Column, last_rank: Column) -> Column:
-    first, last = (F.floor(rank / _RANKS_PER_BLOCK) for rank in (first_rank, last_rank))
-    return F.explode(F.sequence(first, last)).alias("block")
-
-
-def _rank_events(ranked: _RankedCalls, pages: DataFrame) -> DataFrame:
-    """Rank the events of each scope, sorting only the days that lie near one of its pages."""
-    newer = F.col("through") - F.col("events")
-    wanted = pages.select("scope", _rank_blocks(F.col("first_rank"), F.col("last_rank"))).distinct()
-    blocks = ranked.days.where(F.col("events") > 0).select(
-        "scope", "day", newer.alias("newer"), _rank_blocks(newer + 1, F.col("through"))
+def _days_with_pages(days: DataFrame, pages: DataFrame) -> DataFrame:
+    """Give each scope the days between which its pages lie, and its events that are ``newer``."""
+    wanted = pages.groupBy("scope").agg(
+        F.min("first_rank").alias("first_rank"), F.max("last_rank").alias("last_rank")
     )
-    days = lookup(blocks, wanted, ["scope", "block"], "left_semi").drop("block").distinct()
-    near = materialize(lookup(ranked.events, days, ["scope", "day"], "inner"))
-
-    # One day of one scope may be huge, so its events are numbered by a range sort, not a window.
-    numbered = number_rows(near, ["scope", *served_order()], "number")
-    day_starts = numbered.groupBy("scope", "day").agg(F.min("number").alias("day_start"))
-    rank = F.col("newer") + F.col("number") - F.col("day_start") + 1
-    return lookup(numbered, day_starts, ["scope", "day"], "inner").select(
-        "scope", rank.alias("rank"), *_EVENT_COLUMNS
+    newer = F.col("through") - F.col("events")
+    return (
+        days.join(wanted, "scope")
+        .where((newer < F.col("last_rank")) & (F.col("through") >= F.col("first_rank")))
+        .groupBy("scope")
+        .agg(F.min("day").alias("oldest"), F.max("day").alias("newest"), F.min(newer).alias("newer"))
     )
 
 
 def request_pages(requests: DataFrame, outages: DataFrame, plants: DataFrame) -> DataFrame:
-    """Give each accepted call the events of its page, with their ``place`` among its matches."""
-    ranked = _rank_calls(requests, outages, plants)
+    """Give each accepted call the events of its page, with their ``place`` among its matches.
+
+    One scope, or even one day of it, may be huge. So the events on the days that pages need are
+    numbered by one range sort across all scopes, and a page becomes a range of those numbers.
+    """
+    batch = _Batch(requests, outages, plants)
     page_end = F.col("before") + F.col("page") * F.col("page_limit")
     pages = materialize(
-        ranked.calls.where(F.col("verdict") == "ok")
+        batch.calls.where(F.col("verdict") == "ok")
         .select(
             "request_id",
             "scope",
@@ -205,7 +205,17 @@ def request_pages(requests: DataFrame, outages: DataFrame, plants: DataFrame) ->
         )
         .where(F.col("first_rank") <= F.col("last_rank"))
     )
-    slots = pages.withColumn("rank", F.explode(F.sequence("first_rank", "last_rank")))
-    return lookup(slots, _rank_events(ranked, pages), ["scope", "rank"], "inner").select(
-        "request_id", (F.col("rank") - F.col("before")).alias("place"), *_EVENT_COLUMNS
+    needed = batch.scoped_events(materialize(_days_with_pages(batch.days, pages))).where(
+        F.col("day").between(F.col("oldest"), F.col("newest"))
+    )
+    numbered = number_rows(needed.drop("day", "oldest", "newest"), ["scope", *served_order()], "slot")
+    shifts = numbered.groupBy("scope").agg(F.min(F.col("slot") - F.col("newer") - 1).alias("shift"))
+
+    rank = F.col("rank")
+    slots = (
+        lookup(pages, shifts, ["scope"], "inner")
+        .withColumn("rank", F.explode(F.sequence("first_rank", "last_rank")))
+        .withColumns({"place": rank - F.col("before"), "slot": rank + F.col("shift")})
     )
+    events = numbered.select("slot", *_EVENT_COLUMNS)
+    return lookup(slots, events, ["slot"]).select("request_id", "place", *_EVENT_COLUMNS)

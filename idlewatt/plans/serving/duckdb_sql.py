@@ -90,3 +90,51 @@ SELECT request_id, row_number() OVER (PARTITION BY request_id {SERVED_ORDER}) AS
        outage_key, outage_id, outage_start, duration_hours
 FROM matches QUALIFY place > (page - 1) * page_limit AND place <= page * page_limit
 """
+
+STACKED_STAR = """
+SELECT 'dim_plant' AS table_name, * FROM star_plants
+UNION ALL BY NAME SELECT 'dim_date' AS table_name, * FROM star_dates
+UNION ALL BY NAME SELECT 'fact_outage' AS table_name, * FROM star_outages
+"""
+
+PUBLISHED_SIZES = """
+SELECT 'dim_plant' AS table_name, count(*) AS row_count, min(plant_key) AS min_key,
+       max(plant_key) AS max_key
+FROM star_plants
+UNION ALL SELECT 'dim_date', count(*), min(date_key), max(date_key) FROM star_dates
+UNION ALL SELECT 'fact_outage', count(*), min(outage_key), max(outage_key) FROM star_outages
+"""
+
+WAREHOUSE_VIEW = f"""
+SELECT * FROM ({JOINED_VIEW}) served(
+    OutageKey, EIA_OutageID, PlantKey, EIA_FacilityID, PlantName, Generator, UnitName, DateKey,
+    "Date", OutageStartTimestamp, OutageEndTimestamp, OutageDurationHours
+)
+"""
+
+EVENTS_OF_FACILITY = f"{JOINED_VIEW} WHERE facility_id = '7305'"
+
+EVENTS_OF_GENERATOR = f"{JOINED_VIEW} WHERE generator = '2'"
+
+EVENTS_OF_UNIT = f"{JOINED_VIEW} WHERE plant_key = 4"
+
+EVENTS_AT_CREEKS = f"{JOINED_VIEW} WHERE plant_name ILIKE '%creek%'"
+
+EVENTS_FROM_JULY_2019 = f"{JOINED_VIEW} WHERE outage_start >= '2019-07-01'"
+
+EVENTS_BEFORE_JULY_2019 = f"{JOINED_VIEW} WHERE outage_start < '2019-07-01'"
+
+DATE_BOUNDS = f"WITH {_MATCHES} SELECT request_id, first_day, last_day FROM calls"
+
+CREEK_TOTAL = f"SELECT count(*) AS total FROM ({CREEK_FIRST_UNITS})"
+
+PLACES = f"SELECT outage_key, plant_key, outage_start, place FROM ({NUMBERED_PAGES})"
+
+THIRD_PAGE = f"SELECT * EXCLUDE (page) FROM ({NUMBERED_PAGES}) WHERE place BETWEEN 201 AND 300"
+
+JSON_RECORDS = f"""
+SELECT outage_key, to_json(served)::VARCHAR AS record
+FROM (SELECT * REPLACE (strftime(outage_start, '%Y-%m-%dT%H:%M:%S') AS outage_start,
+                        strftime(outage_end, '%Y-%m-%dT%H:%M:%S') AS outage_end)
+      FROM ({JOINED_VIEW})) served
+"""

@@ -1,6 +1,6 @@
 """Writing the served events out for bulk download. A rerun replaces the earlier export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from idlewatt.functions.text import JSON_FORMAT
 from idlewatt.plans.serving.paging import MAX_LIMIT, number_pages
@@ -28,3 +28,10 @@ def export_pages(events: DataFrame, export_path: str, page_size: int = MAX_LIMIT
     The files are in page order, so a reader that asks for one page skips nearly all of them.
     """
     return _export(number_pages(events, page_size), export_path, "parquet")
+
+
+def current_export(spark: SparkSession, export_path: str) -> str:
+    """Give the folder that holds the files of the latest finished export."""
+    folder = VersionedFolder(spark, export_path)
+    (part,) = folder.parts(_TABLE)
+    return folder.path_of(part)

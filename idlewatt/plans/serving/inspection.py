@@ -26,6 +26,11 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Count the rows of each table."""
+    return dict(table_sizes(tables).select("table_name", "row_count").collect())
+
+
 def check_preview_length(length: int) -> None:
     """Reject a preview length outside 1 to 100."""
     if not 1 <= length <= MAX_PREVIEW_ROWS:

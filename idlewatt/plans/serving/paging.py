@@ -66,7 +66,8 @@ def paginate(
             days.append(day)
         total += count
     if not days:
-        return Page(page, limit, total, events.withColumn("place", F.lit(0).cast("long")).limit(0))
+        no_place = F.lit(None).cast("long").alias("place")
+        return Page(page, limit, total, events.select(no_place, "*").limit(0))
 
     oldest, newest = (F.date_from_unix_date(F.lit(day)) for day in (days[-1], days[0]))
     nearby = events.where(start_day.between(oldest, newest))
@@ -74,7 +75,7 @@ def paginate(
         placed = top_rows(nearby, served_order(), last_place - newer)
     else:
         placed = number_rows(nearby, served_order(), "place")
-    rows = placed.withColumn("place", F.col("place").cast("long") + newer)
+    rows = placed.select((F.col("place").cast("long") + newer).alias("place"), *events.columns)
     return Page(page, limit, total, rows.where(F.col("place").between(skipped + 1, last_place)))
 
 

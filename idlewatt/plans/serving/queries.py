@@ -42,8 +42,7 @@ def query_outages(
         F.lit(answer.page).alias("page"),
         F.lit(answer.limit).alias("page_limit"),
         F.lit(answer.total).cast("long").alias("total"),
-        "place",
-        *answer.rows.drop("place").columns,
+        "*",
     )
 
 

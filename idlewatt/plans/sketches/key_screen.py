@@ -24,7 +24,7 @@ def save_key_summary(stored: DataFrame, summary_path: str) -> None:
 
 
 def screen_keys(arrivals: DataFrame, summary_path: str) -> DataFrame:
-    """Give each distinct valid key ``maybe_stored``, judged from the saved summary alone."""
+    """Give each distinct valid key ``maybe_stored``, from the saved summary alone."""
     saved = VersionedFolder(arrivals.sparkSession, summary_path).read(_TABLE)
     any_word = saved.first()
     summary = BloomFilter(saved, any_word["word_count"] if any_word else 1, REPORT_KEY)

@@ -11,17 +11,6 @@ from idlewatt.sources.raw_table import RawTable, normalize, valid_reports
 from idlewatt.sources.star import Star, StarFolder
 from idlewatt.sources.tables import read_landing, read_table
 
-TABLE_NAMES = (
-    "raw_outages",
-    "outage_arrivals",
-    "ingest_runs",
-    "feed_pages",
-    "star_plants",
-    "star_dates",
-    "star_outages",
-    "data_requests",
-)
-
 _STAR_FILES = {
     "dim_plant": "star_plants.parquet",
     "dim_date": "star_dates.parquet",

@@ -8,8 +8,10 @@ from pyspark.sql.types import StructType
 
 from idlewatt.errors import ConfigurationError, TableNotFoundError
 from idlewatt.functions.dates import day_of
-from idlewatt.operators.rows import require_columns, union_by_name
-from idlewatt.schemas import FEED_FIELDS, REPORT_COLUMNS, REPORT_KEY, REPORTS
+from idlewatt.functions.text import quoted
+from idlewatt.operators.day_runs import mark_known_days
+from idlewatt.operators.rows import drop_incomplete, require_columns, union_by_name
+from idlewatt.schemas import FEED_FIELDS, REPORT_COLUMNS, REPORT_KEY, REPORTS, UNIT
 from idlewatt.sources.tables import empty_table, read_table
 from idlewatt.sources.versioned import Part, VersionedFolder
 
@@ -23,17 +25,22 @@ def _with_column_names(rows: DataFrame) -> DataFrame:
 
 
 def normalize(
-    rows: DataFrame, required: Sequence[str] = REPORT_KEY, *, keep_period_text: bool = False
+    rows: DataFrame,
+    required: Sequence[str] = REPORT_KEY,
+    *,
+    keep_period_text: bool = False,
+    period_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Give reports their standard types: ``period`` as its day, ids and name as text.
 
     A period without a day becomes null, null ids stay null, and other columns pass through.
+    ``period_formats`` are patterns for text periods that aren't written in ISO 8601.
     """
     rows = require_columns(_with_column_names(rows), required, "the raw table")
     period = F.col("period")
     name = F.col("facility_name") if "facility_name" in rows.columns else F.lit(None)
     columns = {
-        "period": day_of(period, rows.schema["period"].dataType),
+        "period": day_of(period, rows.schema["period"].dataType, period_formats),
         "facility": F.col("facility").cast("string"),
         "facility_name": name.cast("string"),
         "generator": F.col("generator").cast("string"),
@@ -50,7 +57,20 @@ def is_valid() -> Column:
 
 def valid_reports(reports: DataFrame) -> DataFrame:
     """Drop the normalized reports that lack a day, a facility or a generator."""
-    return reports.where(is_valid())
+    # A filter can't be pushed below a generator, where it would parse each period a second time.
+    parsed_once = F.explode(F.array("period"))
+    return drop_incomplete(reports.withColumn("period", parsed_once), REPORT_KEY)
+
+
+def mark_stored(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``is_stored``: whether a valid stored row has the report's day, facility and generator."""
+    return mark_known_days(reports, valid_reports(stored), UNIT, "period", "is_stored")
+
+
+def unseen_reports(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep the valid reports whose key is not stored."""
+    unseen = mark_stored(reports, stored).where(~F.col("is_stored") & is_valid())
+    return unseen.select(*map(quoted, reports.columns))
 
 
 class RawTable:

@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from idlewatt.errors import ConcurrentWriteError, TableNotFoundError
+from idlewatt.errors import ConcurrentWriteError, ConfigurationError, TableNotFoundError
 from idlewatt.operators.rows import union_by_name
 from idlewatt.sources.files import Location
 
@@ -82,12 +82,16 @@ class VersionedFolder:
         staged = {table: [self.stage(table, rows)] for table, rows in tables.items()}
         return self.commit(current, staged)
 
-    def read(self, table: str, version: Version | None = None) -> DataFrame:
-        """Read a table of the given version, by default the latest."""
+    def parts(self, table: str, version: Version | None = None) -> Sequence[Part]:
+        """Give a table's parts in the given version, by default the latest."""
         parts = (version or self.latest()).tables.get(table)
         if not parts:
             raise TableNotFoundError(f"no table {table} is published in {self.root}")
-        return self.read_parts(parts)
+        return parts
+
+    def read(self, table: str, version: Version | None = None) -> DataFrame:
+        """Read a table of the given version, by default the latest."""
+        return self.read_parts(self.parts(table, version))
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         """Read Parquet parts as one table."""
@@ -112,6 +116,8 @@ class VersionedFolder:
 
         Removing them is left to whoever knows that no reader or writer is still at work.
         """
+        if versions_kept < 1:
+            raise ConfigurationError("at least the newest version must be kept")
         newest = self.latest().number
         in_use = {
             part.path

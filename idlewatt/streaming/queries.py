@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from idlewatt.plans.model.build import rebuild_star
 from idlewatt.plans.model.history import event_table
 from idlewatt.plans.reports.fleet import facilities_with_most_hours
 from idlewatt.schemas import REPORT_KEY
@@ -24,9 +25,10 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the star as reports land, and rank the facilities of the newest snapshot."""
     data, star_path = Dataset(spark, data_dir), scratch_path(spark, "star")
-    stream = ingest.keep_star_current(data.arrival_stream(), data.raw_working_copy(), star_path)
-    stream.awaitTermination()
-    star = StarFolder(spark, star_path).read()
+    raw_path, folder = data.raw_working_copy(), StarFolder(spark, star_path)
+    ingest.keep_star_current(data.arrival_stream(), raw_path, star_path).awaitTermination()
+    # With no file landed there was no batch, and so nothing has been published.
+    star = folder.read() if folder.exists else rebuild_star(spark, raw_path, star_path).star
     return facilities_with_most_hours(star.fact_outage, star.dim_plant)
 
 

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.messy_data import messy_tables
+from tests.support import write_dataset
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,6 +16,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -22,6 +27,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample datasets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """A realistic dataset of some hundred units."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})

@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from idlewatt import schemas
+from idlewatt.plans.feed.pages import LandedFeed
 from idlewatt.schemas import LONG, TEXT, schema_of
+from idlewatt.sources.raw_table import RawTable
 
 RAW = schema_of(row_id=LONG, period=TEXT, facility=TEXT, facility_name=TEXT, generator=TEXT)
 
@@ -90,6 +92,21 @@ def answer_rows(*answers: tuple[int, int, int | None, str | None]) -> list[tuple
     ]
 
 
+def landed(spark: SparkSession, pages: Sequence[str | int], **settings) -> LandedFeed:
+    """Build one run of two records to a page, from each page's body or its error status."""
+    answers = [(sent, None) if isinstance(sent, int) else (200, sent) for sent in pages]
+    rows = answer_rows(*[(1, 2 * number, *answer) for number, answer in enumerate(answers)])
+    runs = frame(spark, [run_row(**settings)], schemas.RUNS)
+    return LandedFeed(frame(spark, rows, schemas.ANSWERS), runs)
+
+
+def stored_table(spark: SparkSession, folder: Path, days: Sequence[int]) -> str:
+    """Start a raw table with one unit's reports on the given days, and give its path."""
+    rows = [(row_id, *record(number).values()) for row_id, number in enumerate(days, 1)]
+    source = write_table(folder / "stored.parquet", rows, RAW)
+    return RawTable.working_copy(spark, source, str(folder / "raw")).path
+
+
 def plant_row(plant_key: int, facility: str, generator="1", name="Alder Point") -> tuple:
     return (plant_key, facility, name, f"Unit {generator}", generator)
 

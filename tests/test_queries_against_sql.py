@@ -4,18 +4,21 @@ import pytest
 
 from idlewatt.plans.feed import duckdb_sql as feed_sql
 from idlewatt.plans.feed import queries as feed
+from idlewatt.plans.feed import steps as feed_steps
 from idlewatt.plans.ingest import duckdb_sql as ingest_sql
 from idlewatt.plans.ingest import queries as ingest
+from idlewatt.plans.ingest import steps as ingest_steps
 from idlewatt.plans.model import duckdb_sql as model_sql
 from idlewatt.plans.model import queries as model
+from idlewatt.plans.model import steps as model_steps
 from idlewatt.plans.reports import duckdb_sql as reports_sql
 from idlewatt.plans.reports import queries as reports
 from idlewatt.plans.serving import duckdb_sql as serving_sql
 from idlewatt.plans.serving import queries as serving
+from idlewatt.plans.serving import steps as serving_steps
 from idlewatt.streaming import duckdb_sql as streaming_sql
 from idlewatt.streaming import queries as streaming
-from tests.messy_data import messy_tables
-from tests.support import assert_matches_sql, write_dataset
+from tests.support import assert_matches_sql
 
 QUERIES = {
     feed.fetch_live_feed: feed_sql.FETCHED_RUNS,
@@ -64,6 +67,8 @@ QUERIES = {
     serving.answer_request_pages: serving_sql.REQUEST_PAGES,
     reports.top_plants: reports_sql.TOP_PLANTS,
     reports.recent_months: reports_sql.RECENT_MONTHS,
+    reports.hours_by_plant: reports_sql.PLANT_HOURS,
+    reports.events_by_month: reports_sql.MONTHLY_EVENTS,
     reports.outage_hours_rollup: reports_sql.HOURS_ROLLUP,
     reports.daily_units_out: reports_sql.DAILY_COUNTS,
     reports.outage_start_spikes: reports_sql.START_SPIKES,
@@ -85,15 +90,78 @@ QUERIES = {
     streaming.stream_fetch_health: streaming_sql.HOURLY_HEALTH,
 }
 
+STEPS = {
+    feed_steps.paged_source: feed_sql.ATTEMPTS,
+    feed_steps.paged_source_retry: feed_sql.RETRIES_BY_RUN,
+    feed_steps.record_cap: feed_sql.RECORDS_WITHIN_CAP,
+    feed_steps.early_stop_page: feed_sql.RUNS_STOPPED_EARLY,
+    ingest_steps.scan_raw: ingest_sql.ROWS_AS_STORED,
+    ingest_steps.require_columns: ingest_sql.REPORT_COLUMNS_AS_STORED,
+    ingest_steps.parse_period: ingest_sql.PERIOD_SPELLINGS,
+    ingest_steps.id_to_string: ingest_sql.RECORDS_BY_UNIT,
+    ingest_steps.normalize_raw: ingest_sql.NORMALIZED_ROWS,
+    ingest_steps.drop_invalid_rows: ingest_sql.VALID_ROWS,
+    ingest_steps.scan_existing_state: ingest_sql.STORED_KEYS,
+    ingest_steps.high_water_mark: ingest_sql.NEWEST_STORED_DAY,
+    ingest_steps.key_set: ingest_sql.MERGED_KEYS,
+    ingest_steps.anti_join_new_rows: ingest_sql.UNSEEN_ARRIVALS,
+    ingest_steps.dedup_keep_last: ingest_sql.LAST_STORED_ROWS,
+    ingest_steps.write_raw: ingest_sql.VALID_ARRIVALS,
+    model_steps.distinct_units: model_sql.REPORTED_UNITS,
+    model_steps.project_rename: model_sql.RENAMED_UNITS,
+    model_steps.plant_key: model_sql.PLANT_KEYS,
+    model_steps.unit_name: model_sql.UNIT_NAMES,
+    model_steps.dim_plant: model_sql.WAREHOUSE_UNITS,
+    model_steps.distinct_dates: model_sql.REPORTED_DAYS,
+    model_steps.date_key: model_sql.DATE_KEYS,
+    model_steps.year_month: model_sql.YEARS_AND_MONTHS,
+    model_steps.day_name: model_sql.DAY_NAMES,
+    model_steps.is_weekend: model_sql.WEEKEND_FLAGS,
+    model_steps.dim_date: model_sql.WAREHOUSE_DATES,
+    model_steps.join_surrogate_key: model_sql.REPORTS_WITH_PLANT_KEYS,
+    model_steps.join_natural_key: model_sql.EVENTS_WITH_UNIT_IDS,
+    model_steps.previous_period: model_sql.PREVIOUS_PERIODS,
+    model_steps.gap_days: model_sql.GAPS,
+    model_steps.event_numbers: model_sql.EVENT_NUMBERS,
+    model_steps.event_bounds: model_sql.EVENT_BOUNDS,
+    model_steps.exclusive_end: model_sql.EVENT_ENDS,
+    model_steps.duration_hours: model_sql.EVENT_DURATIONS,
+    model_steps.outage_id: model_sql.EVENT_IDS,
+    model_steps.outage_key: model_sql.EVENT_KEYS,
+    model_steps.fact_outage: model_sql.WAREHOUSE_FACT,
+    model_steps.write_star: serving_sql.PUBLISHED_SIZES,
+    model_steps.refresh: model_sql.REFRESHED_STAR_SIZES,
+    serving_steps.scan_star: serving_sql.STACKED_STAR,
+    serving_steps.table_counts: serving_sql.PUBLISHED_SIZES,
+    serving_steps.join_star_view: serving_sql.JOINED_VIEW,
+    serving_steps.project_view: serving_sql.WAREHOUSE_VIEW,
+    serving_steps.cached_view: serving_sql.JOINED_VIEW,
+    serving_steps.filter_combined: serving_sql.CREEK_FIRST_UNITS,
+    serving_steps.filter_facility: serving_sql.EVENTS_OF_FACILITY,
+    serving_steps.filter_generator: serving_sql.EVENTS_OF_GENERATOR,
+    serving_steps.filter_plant_key: serving_sql.EVENTS_OF_UNIT,
+    serving_steps.filter_plant_name: serving_sql.EVENTS_AT_CREEKS,
+    serving_steps.filter_start_date: serving_sql.EVENTS_FROM_JULY_2019,
+    serving_steps.filter_end_date: serving_sql.EVENTS_BEFORE_JULY_2019,
+    serving_steps.parse_date_bound: serving_sql.DATE_BOUNDS,
+    serving_steps.filtered_total: serving_sql.CREEK_TOTAL,
+    serving_steps.sort_events: serving_sql.PLACES,
+    serving_steps.paginate: serving_sql.THIRD_PAGE,
+    serving_steps.json_records: serving_sql.JSON_RECORDS,
+}
+
 
-@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
-def data_dir(request, data_root, tmp_path_factory):
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
-    tables = messy_tables(seed=1) if request.param == "messy" else {}
-    return write_dataset(tmp_path_factory.mktemp(request.param), tables)
+def name_of(query):
+    return query.__name__
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
+@pytest.mark.parametrize("query", QUERIES, ids=name_of)
+@pytest.mark.parametrize("dataset", ["sample_dir", "messy_dir", "empty_dir"])
+def test_query_matches_its_sql(spark, request, dataset, query):
+    data_dir = request.getfixturevalue(dataset)
     assert_matches_sql(query(spark, data_dir), QUERIES[query], data_dir)
+
+
+@pytest.mark.parametrize("step", STEPS, ids=name_of)
+def test_step_matches_its_sql(spark, messy_dir, step):
+    assert_matches_sql(step(spark, messy_dir), STEPS[step], messy_dir)
