@@ -75,7 +75,8 @@ def _obtain_pages(spark: SparkSession, options: Options) -> LandedFeed:
     table = _open_raw_table(spark, options)
     if options.answers:
         answers = read_table(spark, options.answers, schemas.ANSWERS)
-        runs = read_table(spark, options.runs) if options.runs else answers.select("run_id").distinct()
+        all_runs = answers.select("run_id").distinct()
+        runs = read_table(spark, options.runs) if options.runs else all_runs
         return LandedFeed(answers, runs, settings)
 
     feed = live_feed(settings, endpoint=options.endpoint, parallel_requests=options.parallel)

@@ -36,7 +36,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _tag_strings(body: Column, tag: str) -> Column:
-    """Start every JSON string, names included, with a tag. As text it can't pass for other types."""
+    """Start every JSON string, names included, with a tag, which sets it apart once it is text."""
     return F.regexp_replace(body, _STRING_LITERAL, f'"{tag}$1') if tag else body
 
 

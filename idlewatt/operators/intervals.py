@@ -103,8 +103,9 @@ def split_by_period(intervals: DataFrame, period: str) -> DataFrame:
     first = F.trunc("start_day", period)
     last = F.trunc(F.date_sub("end_day", 1), period)
     months_apart = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    steps = F.sequence(F.lit(0), months_apart, F.lit(months))
     return (
-        intervals.withColumn("_months", F.explode(F.sequence(F.lit(0), months_apart, F.lit(months))))
+        intervals.withColumn("_months", F.explode(steps))
         .withColumn("period_start", F.add_months(first, "_months"))
         .withColumns(
             {

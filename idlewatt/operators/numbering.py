@@ -53,6 +53,6 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """Give the first rows in an order, with their ``place`` from 1. Each task keeps only its own."""
+    """Give the first rows in an order, with their ``place`` from 1."""
     place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")

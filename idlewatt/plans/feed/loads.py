@@ -48,9 +48,11 @@ def _is_below_cap(count: Column) -> Column:
 
 
 def _run_endings(runs: DataFrame, pages_read: DataFrame, offered: str, stop: Column) -> DataFrame:
-    """Sum up each run from the pages that it read, their ``offered`` records and reasons to stop."""
+    """Sum up each run from the pages it read, their ``offered`` records and reasons to stop."""
     totals = pages_read.groupBy("run_id").agg(
-        F.count("*").alias("next_page"), F.sum(offered).alias("collected"), F.max(stop).alias("reason")
+        F.count("*").alias("next_page"),
+        F.sum(offered).alias("collected"),
+        F.max(stop).alias("reason"),
     )
     total = F.zeroifnull("collected")
     return runs.join(totals, "run_id", "left").withColumns(
@@ -147,5 +149,6 @@ def incremental_load(feed: LandedFeed, stored: DataFrame) -> Load:
         .withColumn("new_in_page", F.count_if(is_valid()).over(earlier_in_page))
         .join(_unless_denied(pages).select(*RUN_PAGE, "new_before", "max_records"), RUN_PAGE)
         .where(_is_below_cap(F.col("new_before") + F.col("new_in_page")))
+        .select(*RECORD_COLUMNS)
     )
-    return Load(_run_endings(feed.runs, pages, "new_records", stop), records.select(*RECORD_COLUMNS))
+    return Load(_run_endings(feed.runs, pages, "new_records", stop), records)

@@ -104,7 +104,9 @@ QUALIFY row_number() OVER (PARTITION BY period, facility, generator
 
 DISCARDED_REVISIONS = f"""
 WITH {STORED}, {ARRIVED},
-latest AS (FROM reports QUALIFY row_id = max(row_id) OVER (PARTITION BY period, facility, generator))
+latest AS (
+    FROM reports QUALIFY row_id = max(row_id) OVER (PARTITION BY period, facility, generator)
+)
 SELECT DISTINCT record_id, period, facility, generator, row_id,
        latest.facility_name AS stored_name, arrivals.facility_name AS arrived_name
 FROM arrivals JOIN latest USING (period, facility, generator)

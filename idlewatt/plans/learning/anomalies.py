@@ -65,7 +65,7 @@ def _with_patterns(events: DataFrame) -> DataFrame:
 
 
 def _usual_and_deviation(measure: str) -> tuple[Column, Column]:
-    """Give a measure's mean and deviation over the unit's other events, blended with the fleet's."""
+    """Give a measure's mean and deviation over the unit's other events and the fleet."""
     value = F.col(measure)
     others = F.col(f"unit.{measure}_count") - value.isNotNull().cast("int")
 

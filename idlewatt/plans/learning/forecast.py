@@ -47,7 +47,7 @@ def units_out_forecast(outages: DataFrame, first_day: date, last_day: date) -> D
     history, ahead = days.where(day < first), days.where(day >= first)
     level, spread = history.agg(F.avg("units_out"), F.stddev_pop("units_out")).first()
     if spread:
-        # Spark divides the penalty by the label's deviation, which would tie it to the fleet's size.
+        # Spark divides the penalty by the label's deviation, which grows with the fleet.
         regression = LinearRegression(
             labelCol="units_out", regParam=RIDGE_PENALTY * spread, standardization=False
         )

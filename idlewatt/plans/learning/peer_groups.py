@@ -52,8 +52,13 @@ def peer_groups(outages: DataFrame, group_count: int = 4) -> DataFrame:
         return units.withColumn("peer_group", F.lit(0))
 
     k_means = KMeans(
-        k=group_count, weightCol="units", predictionCol="peer_group", maxIter=MAX_ITERATIONS, tol=5e-3
+        k=group_count,
+        weightCol="units",
+        predictionCol="peer_group",
+        maxIter=MAX_ITERATIONS,
+        tol=CELL_SIZE / 4,
     )
     models = [k_means.fit(cells, {k_means.seed: seed}) for seed in SEEDS]
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(units.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
+    placed = units.withColumn("features", array_to_vector(F.array(*point)))
+    return best.transform(placed).drop("features")

@@ -37,15 +37,14 @@ def _start_rate() -> Feature:
 
 def _month_starts(first_day: date, last_day: date, months_before: int = 0) -> Column:
     """List the first days of months between two days, and of some months before."""
-    first = F.add_months(F.trunc(F.date_sub(date_literal(first_day), 1), "month"), 1 - months_before)
-    months = (last_day.year - first_day.year) * 12 + last_day.month - first_day.month
-    offsets = F.sequence(F.lit(0), F.lit(max(months + months_before, 0)))
-    starts = F.transform(offsets, lambda offset: F.add_months(first, offset))
-    return F.filter(starts, lambda start: start <= date_literal(last_day))
+    first = first_day.year * 12 + first_day.month - (first_day.day == 1) - months_before
+    months = range(first, last_day.year * 12 + last_day.month)
+    starts = [date(month // 12, month % 12 + 1, 1).isoformat() for month in months]
+    return F.lit(starts).cast("array<date>")
 
 
 def _with_long_probability(outages: DataFrame, first_day: date) -> DataFrame:
-    """Add to every event its unit's record at its start, and the ``probability`` that it is long."""
+    """Give every event its unit's record at its start, and the ``probability`` that it is long."""
     events = with_days(outages).withColumn("as_of", F.col("start_day"))
     narrow = events.select("outage_key", "plant_key", "as_of", "end_day", "duration_hours")
     described = materialize(
@@ -112,9 +111,12 @@ def _median_days_left(events: DataFrame, first_day: date) -> DataFrame:
     return materialize(
         _with_outlook(mornings)
         .groupingSets([["outlook", "progress"], ["outlook"]], "outlook", "progress")
-        .agg(F.percentile(days_left, 0.5, F.col("count")).alias("median"), F.sum("count").alias("n"))
-        .where((F.col("n") >= MIN_DAYS_PER_MEDIAN) | F.isnull("progress"))
-        .drop("n")
+        .agg(
+            F.percentile(days_left, 0.5, F.col("count")).alias("median"),
+            F.sum("count").alias("examples"),
+        )
+        .where((F.col("examples") >= MIN_DAYS_PER_MEDIAN) | F.isnull("progress"))
+        .drop("examples")
     )
 
 
@@ -160,9 +162,8 @@ def monthly_outage_risk(
         F.trunc(F.col("outage_start").cast("date"), "month").alias("as_of"),
         F.lit(True).alias("had_outage"),
     ).distinct()
-    described = materialize(
-        unit_records(outages, moments).join(struck, unit_month, "left").fillna({"had_outage": False})
-    )
+    records = unit_records(outages, moments).join(struck, unit_month, "left")
+    described = materialize(records.fillna({"had_outage": False}))
 
     since_long = F.col("days_since_long")
     features = [

@@ -41,7 +41,7 @@ def unit_records(outages: DataFrame, moments: DataFrame) -> DataFrame:
     Its columns are the ``starts`` so far, counting days; ``days_observed`` since the first start;
     ``days_since_end`` of the last event; whether it ``is_out``; ``days_since_long``, from the start
     of the last long event; ``long_cycle_days`` between the starts of the last two; and the mean
-    length ``long_days`` of the long events that are over. Each is null if there is nothing to go by.
+    length ``long_days`` of the long events that are over. Each is null with nothing to go by.
     """
     kind, day, as_of = F.col("kind"), F.col("day"), F.col("as_of")
     so_far = (
@@ -53,7 +53,8 @@ def unit_records(outages: DataFrame, moments: DataFrame) -> DataFrame:
     start_day = F.when(F.col("started") > 0, day)
     long_start = F.when(F.col("turned_long") > 0, F.date_sub(day, LONG_DAYS - 1))
 
-    eves = moments.select("plant_key", F.date_sub(as_of, 1).alias("day"), F.lit("eve").alias("kind"))
+    eve = F.date_sub(as_of, 1).alias("day")
+    eves = moments.select("plant_key", eve, F.lit("eve").alias("kind"))
     return (
         union_by_name([_facts(outages), eves])
         .groupBy("plant_key", day)

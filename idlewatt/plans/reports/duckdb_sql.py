@@ -36,7 +36,8 @@ SELECT CASE WHEN facility_id IS NULL AND year IS NULL THEN 'fleet'
             ELSE 'facility_year' END AS grain,
        facility_id, year, count(*) AS outage_events, count(DISTINCT plant_key) AS unit_count,
        sum(duration_hours) AS total_hours
-FROM (SELECT *, year(outage_start)::INT AS year FROM star_outages JOIN star_plants USING (plant_key))
+FROM (SELECT *, year(outage_start)::INT AS year FROM star_outages)
+JOIN star_plants USING (plant_key)
 GROUP BY CUBE (facility_id, year) HAVING outage_events > 0
 """
 
@@ -53,7 +54,8 @@ FROM calendar LEFT JOIN event_days USING (day) GROUP BY day
 
 START_SPIKES = """
 WITH calendar AS (
-    SELECT unnest(generate_series(min(outage_start), max(outage_start), INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(min(outage_start), max(outage_start), INTERVAL 1 DAY))::DATE
+           AS day
     FROM star_outages
 ),
 daily AS (
@@ -102,7 +104,8 @@ FROM event_days WHERE facility_id IS NOT NULL GROUP BY ALL
 LONGEST_EVENTS = """
 SELECT facility_id,
        row_number() OVER (PARTITION BY facility_id
-                          ORDER BY duration_hours DESC, outage_start DESC, outage_key)::INT AS place,
+                          ORDER BY duration_hours DESC, outage_start DESC, outage_key)::INT
+           AS place,
        outage_key, generator, outage_start, duration_hours,
        duration_hours / sum(duration_hours) OVER (PARTITION BY facility_id) AS hours_share
 FROM star_outages JOIN star_plants USING (plant_key) QUALIFY place <= 3

@@ -158,10 +158,12 @@ class _Batch:
             members = lookup(members, scopes, ["scope"], "inner")
             unfiltered = unfiltered.join(scopes, "scope")
         # At most one scope sets no filter, and it selects every event.
-        everything = self._events.withColumn("_all", unfiltered.select(F.struct("*")).scalar())
-        return lookup(self._events, members, ["plant_key"], "inner").unionByName(
-            everything.select(*self._events.columns, F.inline(F.array("_all"))).dropna(subset="scope")
+        everything = (
+            self._events.withColumn("_scope", unfiltered.select(F.struct("*")).scalar())
+            .select(*self._events.columns, F.inline(F.array("_scope")))
+            .dropna(subset="scope")
         )
+        return lookup(self._events, members, ["plant_key"], "inner").unionByName(everything)
 
 
 def request_totals(requests: DataFrame, outages: DataFrame, plants: DataFrame) -> DataFrame:
@@ -182,7 +184,9 @@ def _days_with_pages(days: DataFrame, pages: DataFrame) -> DataFrame:
         days.join(wanted, "scope")
         .where((newer < F.col("last_rank")) & (F.col("through") >= F.col("first_rank")))
         .groupBy("scope")
-        .agg(F.min("day").alias("oldest"), F.max("day").alias("newest"), F.min(newer).alias("newer"))
+        .agg(
+            F.min("day").alias("oldest"), F.max("day").alias("newest"), F.min(newer).alias("newer")
+        )
     )
 
 
@@ -208,7 +212,8 @@ def request_pages(requests: DataFrame, outages: DataFrame, plants: DataFrame) ->
     needed = batch.scoped_events(materialize(_days_with_pages(batch.days, pages))).where(
         F.col("day").between(F.col("oldest"), F.col("newest"))
     )
-    numbered = number_rows(needed.drop("day", "oldest", "newest"), ["scope", *served_order()], "slot")
+    order = ["scope", *served_order()]
+    numbered = number_rows(needed.drop("day", "oldest", "newest"), order, "slot")
     shifts = numbered.groupBy("scope").agg(F.min(F.col("slot") - F.col("newer") - 1).alias("shift"))
 
     rank = F.col("rank")

@@ -60,7 +60,8 @@ calls AS (
     FROM given
 ),
 units AS (
-    SELECT * FROM (SELECT DISTINCT plant_key FROM star_outages) LEFT JOIN star_plants USING (plant_key)
+    SELECT * FROM (SELECT DISTINCT plant_key FROM star_outages)
+    LEFT JOIN star_plants USING (plant_key)
 ),
 selected AS MATERIALIZED (
     SELECT request_id, page, page_limit, first_day, last_day, u.plant_key

@@ -35,7 +35,7 @@ def query_outages(
     page: int = 2,
     limit: int = 10,
 ) -> DataFrame:
-    """Answer one call: filter the events, sort them newest first, and give a page with the total."""
+    """Answer one call: filter, sort newest first, and give a page of events with the total."""
     service = OutageService(Dataset(spark, data_dir).star_folder(), cache=False)
     answer = service.query(where, page, limit)
     return answer.rows.select(

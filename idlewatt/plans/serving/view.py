@@ -26,7 +26,7 @@ def joined_view(star: Star) -> DataFrame:
 
 
 def served_order() -> list[Column]:
-    """Give the order of served events: newest first. The keys make it total, so pages are stable."""
+    """Give the served order: newest first. The keys make it total, so pages are stable."""
     return [F.desc("outage_start"), F.asc("plant_key"), F.asc("outage_key")]
 
 

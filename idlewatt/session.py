@@ -17,6 +17,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh has more generated classes than the default cache holds, and its waves reuse them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

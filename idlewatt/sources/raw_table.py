@@ -63,7 +63,7 @@ def valid_reports(reports: DataFrame) -> DataFrame:
 
 
 def mark_stored(reports: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``is_stored``: whether a valid stored row has the report's day, facility and generator."""
+    """Add ``is_stored``: whether a valid stored row has the report's key."""
     return mark_known_days(reports, valid_reports(stored), UNIT, "period", "is_stored")
 
 

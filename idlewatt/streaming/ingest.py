@@ -19,7 +19,9 @@ def _merge_batch(arrivals: DataFrame, batch_id: int, raw_path: str) -> None:
     logger.info("batch %d added %d rows and dropped %d invalid ones", batch_id, added, dropped)
 
 
-def keep_raw_current(arrivals: DataFrame, raw_path: str, every: str | None = None) -> StreamingQuery:
+def keep_raw_current(
+    arrivals: DataFrame, raw_path: str, every: str | None = None
+) -> StreamingQuery:
     """Add the unseen keys of each arriving batch to the raw table.
 
     The table itself is the only state, so a replayed batch finds its keys stored and adds nothing.

@@ -12,21 +12,22 @@ from tests.support import NOON, date_row, midnight, outage_rows, page, run_row
 FACILITIES = ["7305", "7305", "7305", "1203", "87", " 412", "1.0", "", "None", "é", "😀", "～"]
 GENERATORS = ["1", "1", "2", "10", "1.0", "", "g-1"]
 NAMES = [None, "", " ", "Elm Creek", "ELM CREEK ", "St. Ives", "Stone Station", 'Озеро "2" \\']
-UNREADABLE_PERIODS = [None, "", "n/a", "20240105", "01/05/2024", "2023-02-29", "2024-1-5", "2024-13"]
+BAD_PERIODS = [None, "", "n/a", "20240105", "01/05/2024", "2023-02-29", "2024-1-5", "2024-13"]
 FIRST_DAY = date(2023, 12, 20)
 
 
 def _period(rng: random.Random, days: int) -> str | None:
     when = FIRST_DAY + timedelta(days=rng.randrange(days))
     spellings = [f"{when}T23:30-05:00", f" {when} ", f"{when} 7am", f"{when:%Y-%m}", f"{when:%Y}"]
-    odd = rng.choice([*spellings, *UNREADABLE_PERIODS])
+    odd = rng.choice([*spellings, *BAD_PERIODS])
     return odd if rng.random() < 0.12 else str(when)
 
 
 def _unit(rng: random.Random) -> tuple[str | None, str | None, str | None]:
     """Pick a facility, name and generator. Names link only some of the facilities."""
     index = rng.randrange(len(FACILITIES))
-    name = rng.choice(NAMES[:3]) if rng.random() < 0.3 else f"Site {(index + rng.randrange(2)) // 3}"
+    is_blank = rng.random() < 0.3
+    name = rng.choice(NAMES[:3]) if is_blank else f"Site {(index + rng.randrange(2)) // 3}"
     facility = None if rng.random() < 0.03 else FACILITIES[index]
     return facility, name, None if rng.random() < 0.03 else rng.choice(GENERATORS)
 
@@ -75,7 +76,8 @@ def _feed(rng: random.Random, stored: list[tuple]) -> tuple[list[tuple], list[tu
                 size = rng.choice([0, limit - 1, limit + 2, limit + 1, *[limit] * 18])
                 body = _body(rng, size, stored, earlier)
                 no_records = json.dumps(rng.choice([{}, [], {"response": {"data": None}}]))
-                mishaps = [(None, None), (500, body), (200, body[:-2]), (200, None), (200, "<html>")]
+                unreadable = [(200, body[:-2]), (200, None), (200, "<html>")]
+                mishaps = [(None, None), (500, body), *unreadable]
                 rare = [(401, None), (403, body), (200, no_records)]
                 status, sent = rng.choice([*mishaps, *mishaps, *rare, *[(200, body)] * 30])
                 answers.append((rng.choice([run_id] * 60 + [999]), offset, status, sent))
@@ -113,6 +115,7 @@ def _requests(rng: random.Random) -> list[tuple]:
 
     dates = ["2017-12-15", "2018-10-20", "2020-02-29", "2016-01-01", "9999-12-31", "1900-01-01"]
     bad_dates = ["", "2019-02-29", "2019-1-5", " 2019-01-05", "2019-01-5T"]
+    searches = ["", " ", "e", "st.", "ST", "CREEK", "ОЗЕРО", "%", "one station", "elm x"]
     return [
         (
             request_id,
@@ -123,7 +126,7 @@ def _requests(rng: random.Random) -> list[tuple]:
             sometimes(0.4, *FACILITIES, "412"),
             sometimes(0.3, *GENERATORS),
             sometimes(0.25, 0, 1, 2, 3, 4, 6, 8, 20, 999),
-            sometimes(0.4, "", " ", "e", "st.", "ST", "CREEK", "ОЗЕРО", "%", "one station", "elm x"),
+            sometimes(0.4, *searches),
         )
         for request_id in range(700)
     ]

@@ -67,7 +67,8 @@ def test_other_period_formats_are_read_on_request(spark):
 
 
 def test_calendar_attributes(spark):
-    attributes = F.struct(dates.date_key(value()), dates.day_name(value()), dates.is_weekend(value()))
+    when = value()
+    attributes = F.struct(dates.date_key(when), dates.day_name(when), dates.is_weekend(when))
     days = [date(2025, 3, 28), date(2025, 3, 29), date(2025, 3, 30), date(2025, 3, 31)]
     assert evaluate(spark, attributes, days, "date") == [
         (20250328, "Friday", False),
@@ -128,7 +129,8 @@ def damaged_bodies():
     bodies += [f"[{plain}]", '{"response":[]}', '{"response":{"data":{}}}', '{"response":""}']
     for body in (sound, plain):
         bodies += [body[:length] for length in range(len(body) + 1)]
-        bodies += [body + tail for tail in (" \n", "}", "]", "]}", ",", ",1", "{}", '],"a":[1', "x")]
+        tails = (" \n", "}", "]", "]}", ",", ",1", "{}", '],"a":[1', "x")
+        bodies += [body + tail for tail in tails]
         for _ in range(600):
             at = rng.randrange(len(body))
             bodies.append(body[:at] + rng.choice('{}[]",:\\\t0 ') + body[at + rng.randrange(2) :])
@@ -139,7 +141,8 @@ def damaged_bodies():
 def test_only_well_formed_bodies_have_records(spark, read):
     bodies = damaged_bodies()
     counts = evaluate(spark, F.array_size(read(value())), bodies)
-    assert dict(zip(bodies, counts, strict=True)) == {b: record_count_by_the_rules(b) for b in bodies}
+    for body, count in zip(bodies, counts, strict=True):
+        assert count == record_count_by_the_rules(body), body
 
 
 def test_fields_keep_their_text_as_sent(spark):

@@ -114,7 +114,8 @@ def test_the_mixture_equals_expectation_maximisation_on_every_event(spark, messy
             deviation = math.sqrt(np.average((x - mean) ** 2, weights=share))
             components.append((share.mean(), mean, max(deviation, 0.1)))
     expected = [("long", *components[0]), ("short", *components[1])]
-    assert rows_of(queries.fit_duration_mixture(spark, messy_dir)) == [*map(pytest.approx, expected)]
+    fitted = queries.fit_duration_mixture(spark, messy_dir)
+    assert rows_of(fitted) == [pytest.approx(component) for component in expected]
 
 
 def test_a_mixture_of_equal_durations_keeps_its_least_deviation(spark):
@@ -200,7 +201,8 @@ def test_there_are_predictions_without_any_history(spark):
     outages = outages_of(spark, [(1, day(20), 30)])
     plants = frame(spark, [plant_row(1, "A"), plant_row(2, "B")], schemas.DIM_PLANT)
     assert rows_of(predictions.long_outage_chances(outages, day(1), day(59))) == [(1, True, 0.5)]
-    assert rows_of(predictions.days_to_return(outages, day(1), day(59))) == [(day(32), 1, 12, 18, 1)]
+    returns = predictions.days_to_return(outages, day(1), day(59))
+    assert rows_of(returns) == [(day(32), 1, 12, 18, 1)]
     (risks,) = columns_of(
         predictions.monthly_outage_risk(outages, plants, day(1), day(59)), "probability"
     )

@@ -84,7 +84,8 @@ def test_strict_mode_names_units_with_several_names(spark, job, other_name):
 
 def test_a_rebuild_replaces_the_star_and_a_failed_one_leaves_it(spark, tmp_path):
     def rebuild(name, rows, schema=RAW):
-        build.rebuild_star(spark, write_table(tmp_path / name, rows, schema), str(tmp_path / "star"))
+        raw = write_table(tmp_path / name, rows, schema)
+        build.rebuild_star(spark, raw, str(tmp_path / "star"))
 
     rebuild("first.parquet", [(1, "2025-01-01", "A", "x", "1"), (2, "2025-01-01", "B", "y", "1")])
     rebuild("second.parquet", [(1, "2025-01-09", "C", "z", "1")])

@@ -20,6 +20,7 @@ from idlewatt.session import temporary_settings
 from tests.support import day, frame, rows_of
 
 few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
+keys = st.integers(0, 2)
 
 ONE_DAY = timedelta(days=1)
 DAYS = "key string, day date"
@@ -57,7 +58,7 @@ def test_known_days_are_marked_exactly(spark):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 60), st.integers(1, 9)), min_size=25))
+@given(st.lists(st.tuples(keys, st.integers(0, 60), st.integers(1, 9)), min_size=25))
 def test_intervals_merge_and_overlap_as_their_days_do(spark, drawn):
     spans = [(key, day(start), day(start + length)) for key, start, length in drawn]
     table, covered = frame(spark, spans, INTERVALS), defaultdict(set)
@@ -77,8 +78,8 @@ def test_intervals_merge_and_overlap_as_their_days_do(spark, drawn):
 
 def test_an_interval_that_ends_with_a_month_stays_out_of_the_next(spark):
     table = frame(spark, [(1, date(2023, 12, 31), date(2024, 3, 1))], INTERVALS)
-    pieces = intervals.split_by_period(table, "month").withColumn("days", intervals.length_in_days())
-    assert rows_of(pieces, "period_start", "days") == [
+    pieces = intervals.split_by_period(table, "month")
+    assert rows_of(pieces.select("period_start", intervals.length_in_days())) == [
         (date(2023, 12, 1), 1),
         (date(2024, 1, 1), 31),
         (date(2024, 2, 1), 29),
@@ -91,9 +92,10 @@ def test_missing_days_are_filled_with_zeros(spark):
 
 
 @few_examples
-@given(st.dictionaries(st.tuples(st.integers(0, 2), st.integers(0, 40)), st.integers(-9, 9), min_size=30))
+@given(st.dictionaries(st.tuples(keys, st.integers(0, 40)), st.integers(-9, 9), min_size=30))
 def test_running_aggregates_carry_across_blocks(spark, values):
-    table = frame(spark, [(*at, value) for at, value in values.items()], "key int, at int, value int")
+    placed = [(*at, value) for at, value in values.items()]
+    table = frame(spark, placed, "key int, at int, value int")
     summed = prefix.sum_before(table, ["key"], "at", {"sum": F.col("value")}, block_size=4)
     both = prefix.max_before(summed, ["key"], "at", {"max": F.col("value")}, block_size=4)
 
@@ -174,7 +176,8 @@ def test_substring_join_finds_exactly_the_containing_texts(spark):
         frame(spark, zip([*terms, "", None]), "term string"),
         "term",
     )
-    assert rows_of(found) == sorted({(text, term) for text in texts for term in terms if term in text})
+    expected = {(text, term) for text in texts for term in terms if term in text}
+    assert rows_of(found) == sorted(expected)
 
 
 def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):

@@ -58,7 +58,12 @@ def test_filters(service, filters, outage_keys):
 
 @pytest.mark.parametrize(
     "filters",
-    [{"plant_key": 0}, {"start_date": "2025-02-30"}, {"end_date": "20250105"}, {"end_date": "soon"}],
+    [
+        {"plant_key": 0},
+        {"start_date": "2025-02-30"},
+        {"end_date": "20250105"},
+        {"end_date": "soon"},
+    ],
 )
 def test_bad_filters_are_rejected(filters):
     with pytest.raises(errors.InvalidRequestError):
