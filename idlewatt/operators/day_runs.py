@@ -62,8 +62,14 @@ def day_sets(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
 def mark_known_days(
     batch: DataFrame, table: DataFrame, keys: Sequence[str], day: str, name: str
 ) -> DataFrame:
-    """Add to each row of a batch whether a large table has a row with its key and day."""
-    nearby = narrow_to(table, batch, [*keys, day])
+    """Add to each row of a batch whether a large table has a row with its key and day.
+
+    The table is read only within the batch's range of days, so files of other times are skipped.
+    """
+    numbers = F.unix_date(day)
+    size, *bounds = batch.agg(F.count("*"), F.min(numbers), F.max(numbers)).first()
+    in_range = F.col(day).between(*[F.date_from_unix_date(F.lit(bound)) for bound in bounds])
+    nearby = narrow_to(table.where(in_range), batch, [*keys, day], size)
     masks = pack_days(nearby, keys, day).select(
         *keys, F.col("block").alias("_block"), F.col("packed_days.mask").alias("_mask")
     )

@@ -30,17 +30,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def narrow_to(
-    table: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    max_broadcast: int = MAX_BROADCAST_HASHES,
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
 ) -> DataFrame:
     """Drop, at the scan, rows of a large table that can't join a batch. Others may remain.
 
-    This spares a small batch the shuffle of the whole table. The batch is counted first; one too
-    large to broadcast leaves the table as it is, for the join to shuffle.
+    This spares a small batch the shuffle of the whole table. A batch with too many rows to
+    broadcast leaves the table as it is, for the join to shuffle.
     """
-    if batch.count() > max_broadcast:
+    if batch_rows > MAX_BROADCAST_HASHES:
         return table
     hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")

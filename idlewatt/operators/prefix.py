@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_SIZE = 65_536
+BLOCK_SIZE = 4096
 
 
 def _fold_before(

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt import schemas
+from idlewatt.operators.joins import lookup
 from idlewatt.plans.feed.loads import LoadRule, full_load
 from idlewatt.plans.feed.pages import LandedFeed
+from idlewatt.session import materialize
 from idlewatt.sources.feed import PAGE, PagedFeed
 from idlewatt.sources.tables import empty_table
 from idlewatt.sources.versioned import VersionedFolder
@@ -76,11 +78,12 @@ def fetch_feed(
     landing = Landing(runs.sparkSession, landing_path)
 
     def landed_for(some_runs: DataFrame) -> LandedFeed:
-        answers = landing.answers().join(some_runs.select("run_id"), "run_id", "left_semi")
+        answers = lookup(landing.answers(), some_runs.select("run_id"), ["run_id"], "left_semi")
         return LandedFeed(answers, some_runs.select(*runs.columns))
 
     def still_open(some_runs: DataFrame) -> DataFrame:
-        return load_rule(landed_for(some_runs)).runs.where(F.col("reason") == "missing")
+        endings = load_rule(landed_for(some_runs)).runs
+        return materialize(endings.where(F.col("reason") == "missing"))
 
     if landed_for(runs).answers.isEmpty():
         open_runs = runs.withColumn("next_page", F.lit(0).cast("long"))

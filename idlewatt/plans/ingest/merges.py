@@ -63,7 +63,7 @@ def discarded_revisions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     arrived = valid_reports(arrivals).select(
         "record_id", *REPORT_KEY, F.col("facility_name").alias("arrived_name")
     )
-    nearby = narrow_to(valid_reports(stored), arrived, REPORT_KEY)
+    nearby = narrow_to(valid_reports(stored), arrived, REPORT_KEY, arrivals.count())
     order = stored_order(stored)
     latest = keep_last(nearby.select(*REPORT_KEY, *order), REPORT_KEY, order)
     return (

@@ -57,5 +57,5 @@ def units_out_forecast(outages: DataFrame, first_day: date, last_day: date) -> D
     return ahead.select(
         day,
         F.col("units_out").alias("actual_units"),
-        F.greatest("prediction", F.lit(0.0)).alias("forecast_units"),
+        F.greatest(F.round("prediction", 3), F.lit(0.0)).alias("forecast_units"),
     )

@@ -18,6 +18,7 @@ from idlewatt.session import materialize
 # The ridge penalty weighs about as much as this many examples, which tames rarely seen bins.
 PRIOR_EXAMPLES = 30
 MAX_ITERATIONS = 20
+DECIMALS = 4
 
 # The combinations of bins are bounded, so this many tasks suit any amount of data.
 FIT_PARTITIONS = 8
@@ -66,9 +67,10 @@ class Scorecard:
             regParam=PRIOR_EXAMPLES / sum(outcomes.values()),
             maxIter=MAX_ITERATIONS,
         ).fit(cells)
-        weights = iter(model.coefficients.toArray().tolist())
+        # The last digits depend on the order in which tasks finish; without them reruns agree.
+        weights = iter(model.coefficients.toArray().round(DECIMALS).tolist())
         points = [[next(weights) for _ in range(feature.size)] for feature in features]
-        return cls(features, model.intercept, points)
+        return cls(features, round(model.intercept, DECIMALS), points)
 
     def probability(self) -> Column:
         """Give the chance of the label, for rows that have the columns behind the features."""

@@ -43,7 +43,7 @@ def merged_history(outages: DataFrame, plants: DataFrame, reports: DataFrame) ->
 
 def _events_of_units(events: DataFrame, intervals: DataFrame) -> DataFrame:
     """Give, as intervals, the stored events of the units that some other intervals belong to."""
-    nearby = narrow_to(events, intervals, UNIT)
+    nearby = narrow_to(events, intervals, UNIT, intervals.count())
     touched = nearby.join(intervals.select(*UNIT).distinct(), list(UNIT), "left_semi")
     return with_days(touched).select(*UNIT, "start_day", "end_day", "outage_id")
 

@@ -7,16 +7,10 @@ from idlewatt.operators.calendar import days_between, fill_missing_days
 from idlewatt.operators.intervals import boundary_counts, merge_intervals
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.numbering import top_rows
-from idlewatt.plans.reports.spells import unit_spells, with_facility
+from idlewatt.plans.reports.spells import unit_spells, unit_totals, with_facility
 from idlewatt.session import materialize
 
 
-def _unit_totals(outages: DataFrame) -> DataFrame:
-    return outages.groupBy("plant_key").agg(
-        F.sum("duration_hours").alias("total_hours"), F.count("*").alias("outage_events")
-    )
-
-
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
@@ -24,7 +18,7 @@ def _sums(*names: str) -> list[Column]:
 def plant_hours(outages: DataFrame, plants: DataFrame) -> DataFrame:
     """Sum the outage hours of each facility and name. Units without a name are left out."""
     named = plants.where(F.isnotnull("plant_name"))
-    units = with_facility(_unit_totals(outages), named, "plant_name")
+    units = with_facility(unit_totals(outages), named, "plant_name")
     return units.groupBy("facility_id", "plant_name").agg(*_sums("total_hours"))
 
 
@@ -36,7 +30,7 @@ def plants_with_most_hours(outages: DataFrame, plants: DataFrame, count: int = 1
 
 def facilities_with_most_hours(outages: DataFrame, plants: DataFrame, count: int = 10) -> DataFrame:
     """Rank facilities by outage hours, whatever their units call them."""
-    units = with_facility(_unit_totals(outages), plants)
+    units = with_facility(unit_totals(outages), plants)
     totals = units.groupBy("facility_id").agg(*_sums("total_hours", "outage_events"))
     return top_rows(totals, [F.desc("total_hours"), "facility_id"], count)
 

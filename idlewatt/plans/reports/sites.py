@@ -45,16 +45,25 @@ def monthly_hours(outages: DataFrame, plants: DataFrame) -> DataFrame:
 def longest_events(outages: DataFrame, plants: DataFrame, count: int = 3) -> DataFrame:
     """List each facility's longest events, the newer first, with their share of its hours.
 
-    Spark applies the limit on ``place`` before the shuffle as well as after it.
+    Only each unit's own longest events can be among them, so only those are joined to their
+    facility. Spark applies each limit on ``place`` before the shuffle as well as after it.
     """
-    events = with_facility(outages, plants, "generator")
-    totals = events.groupBy("facility_id").agg(F.sum("duration_hours").alias("facility_hours"))
-    longest_first = Window.partitionBy("facility_id").orderBy(
-        F.desc("duration_hours"), F.desc("outage_start"), "outage_key"
+
+    def longest_of_each(events: DataFrame, group: str) -> DataFrame:
+        longest_first = Window.partitionBy(group).orderBy(
+            F.desc("duration_hours"), F.desc("outage_start"), "outage_key"
+        )
+        placed = events.withColumn("place", F.row_number().over(longest_first))
+        return placed.where(F.col("place") <= count)
+
+    candidates = with_facility(longest_of_each(outages, "plant_key"), plants, "generator")
+    totals = (
+        with_facility(unit_totals(outages), plants)
+        .groupBy("facility_id")
+        .agg(F.sum("total_hours").alias("facility_hours"))
     )
     return (
-        events.withColumn("place", F.row_number().over(longest_first))
-        .where(F.col("place") <= count)
+        longest_of_each(candidates, "facility_id")
         .join(totals, "facility_id")
         .select(
             "facility_id",

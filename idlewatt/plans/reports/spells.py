@@ -13,6 +13,13 @@ def with_facility(rows: DataFrame, plants: DataFrame, *more: str) -> DataFrame:
     return lookup(rows, plants.select("plant_key", "facility_id", *more), ["plant_key"], "inner")
 
 
+def unit_totals(outages: DataFrame) -> DataFrame:
+    """Give each unit's ``total_hours`` and ``outage_events``."""
+    return outages.groupBy("plant_key").agg(
+        F.sum("duration_hours").alias("total_hours"), F.count("*").alias("outage_events")
+    )
+
+
 def unit_spells(outages: DataFrame) -> DataFrame:
     """Merge each unit's events that overlap or touch into *spells*, with their ``event_count``.
 

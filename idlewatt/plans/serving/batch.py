@@ -21,6 +21,16 @@ from idlewatt.session import materialize
 _UNIT_FILTERS = ("facility_id", "generator", "plant_key", "search")
 _EVENT_COLUMNS = ("outage_key", "outage_id", "outage_start", "duration_hours")
 
+# The columns by which a scope can look up its units, the most selective first.
+_LOOKUPS = (
+    ("plant_key",),
+    ("facility_id", "generator"),
+    ("facility_id",),
+    ("name", "generator"),
+    ("name",),
+    ("generator",),
+)
+
 # Days are counted from the epoch here. This many lie beyond any date, for an unset bound.
 _NO_BOUND = 10**9
 
@@ -68,50 +78,38 @@ def _has_no_unit_filter() -> Column:
     return F.coalesce("facility_id", "generator", "search").isNull()
 
 
+def _handles() -> list[Column]:
+    """Hash each combination of columns by which units are looked up; null if it is incomplete."""
+    return [
+        F.when(F.concat(*columns).isNotNull(), F.xxhash64(F.lit(number), *columns))
+        for number, columns in enumerate(_LOOKUPS)
+    ]
+
+
 def _scope_units(scopes: DataFrame, plants: DataFrame) -> DataFrame:
     """Pair each scope that sets a filter with the ``plant_key`` of each unit that it selects.
 
-    A scope finds its candidates through its most selective filters, and then checks them all.
+    A scope finds its candidates through its most selective filters, and then checks them all. If
+    it names neither a unit nor a facility, its search is first resolved to the names that match.
     """
-    key, facility, generator = F.col("plant_key"), F.col("facility_id"), F.col("generator")
-
-    def handle(kind: str, first: Column, second: Column | None = None) -> Column:
-        parts = [F.lit(kind), first.cast("string"), *([] if second is None else [second])]
-        return F.when(F.forall(F.array(*parts), F.isnotnull), F.array(*parts))
-
-    def handles(name: Column) -> list[Column]:
-        return [
-            handle("key", key),
-            handle("unit", facility, generator),
-            handle("facility", facility),
-            handle("name and generator", name, generator),
-            handle("name", name),
-            handle("generator", generator),
-        ]
-
-    units = plants.select(key, facility, generator, F.lower("plant_name").alias("name"))
-    by_name_only = key.isNull() & facility.isNull() & F.isnotnull("search")
-    names = substring_join(units, "name", scopes.where(by_name_only), "search")
-    wanted = union_by_name(
-        [
-            scopes.where(~by_name_only),
-            lookup(names, scopes.where(by_name_only), ["search"], "inner"),
-        ]
-    ).select("scope", *_UNIT_FILTERS, F.coalesce(*handles(F.col("name"))).alias("handle"))
-    offered = units.select(
-        F.struct("*").alias("unit"), F.explode(F.array(*handles(F.col("name")))).alias("handle")
-    )
-    matched = lookup(offered, wanted, ["handle"], "inner").where(
-        (facility.isNull() | (facility == F.col("unit.facility_id")))
-        & (generator.isNull() | (generator == F.col("unit.generator")))
-        & (F.isnull("search") | F.col("unit.name").contains(F.col("search")))
-    )
+    key = F.col("plant_key")
+    units = plants.select(key, "facility_id", "generator", F.lower("plant_name").alias("name"))
+    by_name = key.isNull() & F.isnull("facility_id") & F.isnotnull("search")
     # A key on its own also selects events whose unit has no row in the dimension.
-    by_key_only = key.isNotNull() & _has_no_unit_filter()
-    return (
-        matched.where(~by_key_only)
-        .select("scope", "unit.plant_key")
-        .union(scopes.where(by_key_only).select("scope", key))
+    by_key_alone = key.isNotNull() & _has_no_unit_filter()
+
+    names = substring_join(units, "name", scopes.where(by_name), "search")
+    with_names = lookup(names, scopes.where(by_name), ["search"], "inner")
+    wanted = union_by_name([scopes.where(~by_name & ~by_key_alone), with_names])
+    every_handle = F.explode(F.array_distinct(F.array(_handles()))).alias("handle")
+    offered = units.select(F.struct("*").alias("unit"), every_handle)
+    matched = lookup(
+        offered, wanted.withColumn("handle", F.coalesce(*_handles())), ["handle"], "inner"
+    ).where(F.isnull("search") | F.col("unit.name").contains(F.col("search")))
+    for column in units.columns:
+        matched = matched.where(F.isnull(column) | (F.col(column) == F.col(f"unit.{column}")))
+    return matched.select("scope", "unit.plant_key").union(
+        scopes.where(by_key_alone).select("scope", key)
     )
 
 

@@ -49,7 +49,7 @@ def preview(tables: Mapping[str, DataFrame], length: int = DEFAULT_PREVIEW_ROWS)
             .select(
                 F.lit(name).alias("table_name"),
                 F.row_number().over(Window.orderBy(key)).alias("place"),
-                key.cast("string").try_cast("long").alias("row_key"),
+                key.alias("row_key"),
                 rows.agg(F.count("*")).scalar().alias("table_rows"),
                 json_record(rows.columns).alias("record"),
             )

@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from idlewatt import schemas
 from idlewatt.errors import ConfigurationError
+from idlewatt.operators.joins import narrow_to
+from idlewatt.session import materialize
 from idlewatt.sources import http
 
 cloudpickle.register_pickle_by_value(http)
@@ -143,10 +145,11 @@ class RecordedFeed(PagedFeed):
         self._answers = answers
 
     def request(self, pages: DataFrame, *, stop_at_end: bool = True) -> DataFrame:
-        pages = self.settings.fill_in(pages)
-        recorded = first_answers(self._answers, pages, "status", "body")
+        pages = materialize(self.settings.fill_in(pages))
+        asked = narrow_to(self._answers, pages, PAGE, pages.count())
+        recorded = first_answers(asked, pages, "status", "body")
         available = F.coalesce(F.array_size("answers"), F.lit(1))
-        replayable = pages.join(recorded, list(PAGE), "left").withColumn(
+        replayable = pages.join(recorded.hint("merge"), list(PAGE), "left").withColumn(
             "max_retries", F.least("max_retries", available)
         )
         return super().request(replayable, stop_at_end=stop_at_end)

@@ -11,12 +11,15 @@ from idlewatt.functions.dates import day_of
 from idlewatt.functions.text import quoted
 from idlewatt.operators.day_runs import mark_known_days
 from idlewatt.operators.rows import drop_incomplete, require_columns, union_by_name
-from idlewatt.schemas import FEED_FIELDS, REPORT_COLUMNS, REPORT_KEY, REPORTS, UNIT
+from idlewatt.schemas import FEED_FIELDS, REPORT_COLUMNS, REPORT_KEY, REPORTS, TEXT, UNIT
 from idlewatt.sources.tables import empty_table, read_table
 from idlewatt.sources.versioned import Part, VersionedFolder
 
 _TABLE = "raw"
 
+# Column metadata that marks a day which is computed from text rather than read as stored.
+_FROM_TEXT = "parsed_from_text"
+
 
 def _with_column_names(rows: DataFrame) -> DataFrame:
     """Accept a table that was stored under the feed's field names."""
@@ -37,17 +40,18 @@ def normalize(
     ``period_formats`` are patterns for text periods that aren't written in ISO 8601.
     """
     rows = require_columns(_with_column_names(rows), required, "the raw table")
-    period = F.col("period")
+    period, stored_as = F.col("period"), rows.schema["period"].dataType
     name = F.col("facility_name") if "facility_name" in rows.columns else F.lit(None)
     columns = {
-        "period": day_of(period, rows.schema["period"].dataType, period_formats),
+        "period": day_of(period, stored_as, period_formats),
         "facility": F.col("facility").cast("string"),
         "facility_name": name.cast("string"),
         "generator": F.col("generator").cast("string"),
     }
     if keep_period_text:
         columns["period_text"] = period.cast("string")
-    return rows.withColumns(columns)
+    marks = {_FROM_TEXT: True} if stored_as == TEXT else {}
+    return rows.withColumns(columns).withMetadata("period", marks)
 
 
 def is_valid() -> Column:
@@ -57,9 +61,11 @@ def is_valid() -> Column:
 
 def valid_reports(reports: DataFrame) -> DataFrame:
     """Drop the normalized reports that lack a day, a facility or a generator."""
-    # A filter can't be pushed below a generator, where it would parse each period a second time.
-    parsed_once = F.explode(F.array("period"))
-    return drop_incomplete(reports.withColumn("period", parsed_once), REPORT_KEY)
+    if _FROM_TEXT in reports.schema["period"].metadata:
+        # Spark would push each filter on the day below the parsing, and parse again for it. It
+        # can't push one below a generator.
+        reports = reports.withColumn("period", F.explode(F.array("period")))
+    return drop_incomplete(reports, REPORT_KEY)
 
 
 def mark_stored(reports: DataFrame, stored: DataFrame) -> DataFrame:

@@ -114,8 +114,12 @@ class StarFolder:
         return Star(**{table: self._read_table(table, version) for table in TABLE_SCHEMAS})
 
     def publish(self, star: Star) -> Star:
-        """Replace the three served tables together, and return them as written."""
+        """Replace the three served tables together, and return them as written.
+
+        Each file of the fact is sorted by start, so a date filter skips most of its pages.
+        """
         typed = {table: rows.to(TABLE_SCHEMAS[table]) for table, rows in star.tables().items()}
+        typed["fact_outage"] = typed["fact_outage"].sortWithinPartitions("outage_start")
         version = self.versions.publish(typed)
         return Star(**{table: self._read_table(table, version) for table in TABLE_SCHEMAS})
 

@@ -116,8 +116,8 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, count):
 
 def test_narrowing_keeps_every_match_and_leaves_the_table_alone_for_a_large_batch(spark):
     table, batch = spark.range(1000), spark.range(990, 1010)
-    assert rows_of(joins.narrow_to(table, batch, ["id"])) == [(n,) for n in range(990, 1000)]
-    assert joins.narrow_to(table, batch, ["id"], max_broadcast=19) is table
+    assert rows_of(joins.narrow_to(table, batch, ["id"], 20)) == [(n,) for n in range(990, 1000)]
+    assert joins.narrow_to(table, batch, ["id"], joins.MAX_BROADCAST_HASHES + 1) is table
 
 
 def test_repeated_keys_are_named(spark):

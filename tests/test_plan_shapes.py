@@ -12,7 +12,10 @@ from idlewatt.plans.feed import queries as feed
 from idlewatt.plans.model import queries as model
 from idlewatt.plans.reports import queries as reports
 from idlewatt.plans.serving import queries as serving
+from idlewatt.schemas import REPORTS
 from idlewatt.session import temporary_settings
+from idlewatt.sources.raw_table import RawTable, unseen_reports
+from tests.support import day, frame
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -32,6 +35,16 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
     assert "ReadSchema: struct<plant_key:bigint,duration_hours:double>" in plan
 
 
+def test_a_merge_reads_only_the_stored_days_that_its_batch_spans(spark, tmp_path):
+    def reports(*days):
+        return frame(spark, [(day(number), "A", None, "1") for number in days], REPORTS)
+
+    table = RawTable(spark, str(tmp_path))
+    table.replace(reports(1, 5))
+    plan = plan_of(unseen_reports(reports(5, 6), table.read()), "formatted")
+    assert "GreaterThanOrEqual(period,2025-01-05), LessThanOrEqual(period,2025-01-06)" in plan
+
+
 def test_periods_and_bodies_are_parsed_once(spark, sample_dir):
     assert plan_of(model.bridged_outages(spark, sample_dir)).count("RLIKE") == 1
     for query in (feed.flatten_pages, feed.fetch_pages_with_retry, feed.discover_feed_fields):
