@@ -191,7 +191,7 @@ def _feed_options(add: Callable) -> None:
     add("--runs", help="Parquet table of the settings of the runs in --answers")
     add("--endpoint", default=DEFAULT_ENDPOINT, help="address of the feed")
     add("--parallel", type=int, default=8, help="requests in flight at once")
-    add("--resume-run", type=int, metavar="ID", help="go on with a run that was stopped")
+    add("--resume-run", type=int, metavar="ID", help="finish a stopped run, with its settings")
     add("--max-limit", type=int, default=defaults.max_limit, help="records per page")
     add("--max-records", type=int, default=defaults.max_records, help="record cap; 0 for none")
     add("--max-retries", type=int, default=defaults.max_retries, help="attempts per page")

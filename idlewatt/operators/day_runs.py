@@ -56,7 +56,8 @@ def unpack_days(packed_days: Column) -> Column:
 def day_sets(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give one row per key, with its distinct days as the sorted array ``days``."""
     days = unpack_days(F.collect_list("packed_days")).alias("days")
-    return pack_days(rows, keys, day).groupBy(*keys).agg(days)
+    # Collecting reduces nothing, so it waits until after the shuffle.
+    return pack_days(rows, keys, day).repartition(*keys).groupBy(*keys).agg(days)
 
 
 def mark_known_days(

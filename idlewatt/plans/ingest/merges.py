@@ -40,7 +40,8 @@ def insert_unseen(arrivals: DataFrame, raw_path: str) -> DataFrame:
     is written if no key is new, so merging the same batches again has no effect.
     """
     table = RawTable(arrivals.sparkSession, raw_path)
-    added = materialize(first_arrivals(unseen_reports(arrivals, table.read())))
+    candidates = materialize(first_arrivals(valid_reports(arrivals)))
+    added = materialize(unseen_reports(candidates, table.read()))
     if added.isEmpty():
         logger.info("no key is new; %s is unchanged", raw_path)
         return added
@@ -65,7 +66,8 @@ def discarded_revisions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     )
     nearby = narrow_to(valid_reports(stored), arrived, REPORT_KEY, arrivals.count())
     order = stored_order(stored)
-    latest = keep_last(nearby.select(*REPORT_KEY, *order), REPORT_KEY, order)
+    revisited = lookup(nearby, arrived.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
+    latest = keep_last(revisited.select(*REPORT_KEY, *order), REPORT_KEY, order)
     return (
         lookup(arrived, latest, REPORT_KEY, "inner")
         .withColumnRenamed("facility_name", "stored_name")
@@ -81,10 +83,10 @@ def lag_by_arrival_date(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """
     high_water_mark = stored.agg(F.max("period")).scalar()
     lag = F.datediff("arrival_date", "period")
+    arrival_date = F.min("arrived_at").cast("date").alias("arrival_date")
+    keys = materialize(valid_reports(arrivals).groupBy(*REPORT_KEY).agg(arrival_date))
     return (
-        unseen_reports(arrivals, stored)
-        .groupBy(*REPORT_KEY)
-        .agg(F.min("arrived_at").cast("date").alias("arrival_date"))
+        unseen_reports(keys, stored)
         .withColumn("is_behind", F.col("period") <= high_water_mark)
         .groupBy("arrival_date")
         .agg(

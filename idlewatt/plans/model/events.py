@@ -42,12 +42,13 @@ def keyed_intervals(reports: DataFrame) -> DataFrame:
     )
     units = (
         day_runs.pack_days(reports, [*UNIT, "facility_name"], "period")
+        .repartitionByRange(*UNIT)
         .groupBy(*UNIT)
         .agg(facts.alias("unit_facts"), F.collect_list("packed_days").alias("packed_days"))
     )
     runs = F.posexplode(day_runs.run_bounds(F.col("days"))).alias("index", "run")
     events = (
-        stamp_order(units.orderBy(*UNIT), "plant_key")
+        stamp_order(units.sortWithinPartitions(*UNIT), "plant_key")
         .withColumn("days", day_runs.unpack_days(F.col("packed_days")))
         .select("plant_key", *UNIT, "unit_facts", runs)
         .select(

@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder in which jobs keep their intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings. Master and sizing are left to spark-submit."""
@@ -33,17 +36,18 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put back what was there."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

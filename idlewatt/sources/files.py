@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -30,10 +31,10 @@ class Location:
         """Tell whether this is a single file."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """List a folder's entries; none if it is absent."""
+    def names(self) -> Iterator[str]:
+        """Name a folder's entries; none if it is absent."""
         statuses = self._fs.listStatus(self._path) if self.exists() else []
-        return sorted(status.getPath().getName() for status in statuses)
+        return (status.getPath().getName() for status in statuses)
 
     def last_name(self, pattern: str) -> str | None:
         """Give the greatest of a folder's entries that match a glob pattern, if any."""
@@ -42,10 +43,12 @@ class Location:
 
     def fingerprint(self) -> str:
         """Summarise what is stored here, in a way that changes when it is rewritten."""
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
+        # Object stores have no time for a folder, so that of its last file stands in.
+        last_name = None if self.is_file() else self.last_name("*")
+        dated = self / last_name if last_name else self
+        modified = self._fs.getFileStatus(dated._path).getModificationTime()
         content = self._fs.getContentSummary(self._path)
-        last_file = None if self.is_file() else self.last_name("*")
-        return f"{modified}:{content.getLength()}:{content.getFileCount()}:{last_file}"
+        return f"{last_name}:{modified}:{content.getLength()}:{content.getFileCount()}"
 
     def read_text(self) -> str:
         """Read a small UTF-8 file."""

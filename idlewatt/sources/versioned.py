@@ -53,7 +53,8 @@ class VersionedFolder:
 
     def has_foreign_files(self) -> bool:
         """Tell whether the root holds anything that another tool wrote."""
-        return not {DATA_FOLDER, MANIFEST_FOLDER, PROGRESS_FOLDER}.issuperset(self.root.names())
+        own = (DATA_FOLDER, MANIFEST_FOLDER, PROGRESS_FOLDER)
+        return any(name not in own for name in self.root.names())
 
     def latest(self) -> Version:
         """Give the version that readers are served."""
@@ -126,7 +127,7 @@ class VersionedFolder:
             for part in parts
         }
         stored = (f"{DATA_FOLDER}/{name}" for name in (self.root / DATA_FOLDER).names())
-        return [str(self.root / path) for path in stored if path not in in_use]
+        return [str(self.root / path) for path in sorted(stored) if path not in in_use]
 
     def _manifest(self, number: int) -> Location:
         return self.root / f"{MANIFEST_FOLDER}/{number:010d}.json"

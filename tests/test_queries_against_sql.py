@@ -1,5 +1,7 @@
 """Each named query gives the rows, names and types that its SQL gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from idlewatt.plans.feed import duckdb_sql as feed_sql
@@ -150,18 +152,28 @@ STEPS = {
     serving_steps.json_records: serving_sql.JSON_RECORDS,
 }
 
+CASES = [
+    *[(query, data) for data in ("sample_dir", "messy_dir", "empty_dir") for query in QUERIES],
+    *[(step, "messy_dir") for step in STEPS],
+]
+
 
-def name_of(query):
-    return query.__name__
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected cases several at a time. On small tables, one job leaves most cores idle."""
 
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), (QUERIES | STEPS)[query], data_dir)
 
-@pytest.mark.parametrize("query", QUERIES, ids=name_of)
-@pytest.mark.parametrize("dataset", ["sample_dir", "messy_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, dataset, query):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(query(spark, data_dir), QUERIES[query], data_dir)
+    tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            (query, data): pool.submit(compare, query, request.getfixturevalue(data))
+            for query, data in (test.callspec.params["case"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("step", STEPS, ids=name_of)
-def test_step_matches_its_sql(spark, messy_dir, step):
-    assert_matches_sql(step(spark, messy_dir), STEPS[step], messy_dir)
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0].__name__}-{case[1]}")
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
