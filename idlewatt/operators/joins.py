@@ -10,7 +10,7 @@ from idlewatt.errors import RepeatedKeyError
 # Hashes take 8 bytes each however long the keys are, so this many make 16 MB of data.
 MAX_BROADCAST_HASHES = 2_000_000
 
-KEYS_NAMED_IN_ERRORS = 20
+KEYS_NAMED_IN_MESSAGES = 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -48,13 +48,17 @@ def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
+def name_keys(offenders: DataFrame, keys: Sequence[str]) -> str:
+    """Write out the first few keys of a table for a message; empty if it has no rows."""
+    found = offenders.select(*keys).orderBy(*keys).take(KEYS_NAMED_IN_MESSAGES + 1)
+    named = ", ".join(str(row.asDict()) for row in found[:KEYS_NAMED_IN_MESSAGES])
+    return named + (" and more" if len(found) > KEYS_NAMED_IN_MESSAGES else "")
+
+
 def fail_on_keys(offenders: DataFrame, keys: Sequence[str], problem: str) -> None:
     """Raise :class:`RepeatedKeyError` if there are any offenders, naming the first few."""
-    found = offenders.select(*keys).orderBy(*keys).take(KEYS_NAMED_IN_ERRORS + 1)
-    if found:
-        named = ", ".join(str(row.asDict()) for row in found[:KEYS_NAMED_IN_ERRORS])
-        more = " and more" if len(found) > KEYS_NAMED_IN_ERRORS else ""
-        raise RepeatedKeyError(f"{problem}: {named}{more}")
+    if named := name_keys(offenders, keys):
+        raise RepeatedKeyError(f"{problem}: {named}")
 
 
 def require_unique(table: DataFrame, keys: Sequence[str], table_name: str) -> None:

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt import schemas
 from idlewatt.operators.joins import lookup
 from idlewatt.plans.feed.loads import LoadRule, full_load
-from idlewatt.plans.feed.pages import LandedFeed
+from idlewatt.plans.feed.pages import LandedFeed, with_record_counts
 from idlewatt.session import materialize
 from idlewatt.sources.feed import PAGE, PagedFeed
 from idlewatt.sources.tables import empty_table
@@ -43,28 +43,29 @@ class Landing:
         return (self.answers().agg(F.max("run_id")).first()[0] or 0) + 1
 
     def add(self, attempts: DataFrame) -> None:
-        """Land attempts under fetch ids that follow their order and all earlier ids."""
+        """Land attempts under fetch ids that follow their order and all earlier ids.
+
+        Their records are counted now, so that planning later waves reads no body again.
+        """
         last_id = self.answers().agg(F.max("fetch_id")).first()[0] or 0
         numbered = attempts.withColumn("fetch_id", F.monotonically_increasing_id() + last_id + 1)
-        part = self._folder.stage(_TABLE, numbered.to(schemas.ANSWERS))
+        part = self._folder.stage(_TABLE, with_record_counts(numbered.to(schemas.ANSWERS)))
         earlier = self._version.tables.get(_TABLE, [])
         self._version = self._folder.commit(self._version, {_TABLE: [*earlier, part]})
 
 
-def _next_pages(open_runs: DataFrame, page_count: Column) -> DataFrame:
-    numbers = F.sequence("next_page", F.col("next_page") + page_count - 1)
+def _next_pages(open_runs: DataFrame, wave: int) -> DataFrame:
+    """Plan a wave. A run that has kept every record so far asks for no more than fill its cap."""
+    cap, size, collected = F.col("max_records"), F.col("max_limit"), F.col("collected")
+    keeps_all = collected >= F.col("next_page") * size
+    count = F.least(F.lit(wave), F.when((cap > 0) & keeps_all, F.ceil((cap - collected) / size)))
     return (
-        open_runs.withColumn("_number", F.explode(numbers))
-        .withColumn("page_offset", F.col("_number") * F.col("max_limit"))
-        .drop("_number")
+        open_runs.withColumn("_ahead", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumn("page_offset", (F.col("next_page") + F.col("_ahead")) * size)
+        .drop("_ahead")
     )
 
 
-def _pages_within_cap() -> Column:
-    """Count the full pages that would fill a run's cap; null if it has none."""
-    return F.when(F.col("max_records") > 0, F.ceil(F.col("max_records") / F.col("max_limit")))
-
-
 def fetch_feed(
     feed: PagedFeed, runs: DataFrame, landing_path: str, load_rule: LoadRule = full_load
 ) -> LandedFeed:
@@ -86,17 +87,15 @@ def fetch_feed(
         return materialize(endings.where(F.col("reason") == "missing"))
 
     if landed_for(runs).answers.isEmpty():
-        open_runs = runs.withColumn("next_page", F.lit(0).cast("long"))
+        open_runs = runs.withColumns({"next_page": F.lit(0), "collected": F.lit(0)})
     else:
         open_runs = still_open(runs)
 
     wave = FIRST_WAVE
-    page_count = F.least(F.lit(wave), _pages_within_cap())
     while not open_runs.isEmpty():
         logger.info("requesting up to %d pages for each open run", wave)
-        pages = _next_pages(open_runs, page_count)
+        pages = _next_pages(open_runs, wave)
         landing.add(feed.request(pages.join(landing.answers(), list(PAGE), "left_anti")))
         open_runs = still_open(open_runs)
         wave = min(wave * WAVE_GROWTH, LARGEST_WAVE)
-        page_count = F.lit(wave)
     return landed_for(runs)

@@ -34,9 +34,12 @@ def answer_records() -> Column:
     return F.when(F.col("status") == STATUS_OK, feed_json.page_records(body))
 
 
-def answer_size() -> Column:
-    """Count the records of a good answer; null for any other answer."""
-    return F.when(F.col("status") == STATUS_OK, F.array_size(feed_json.page_records(F.col("body"))))
+def with_record_counts(answers: DataFrame) -> DataFrame:
+    """Add the ``record_count`` of each good answer, unless it was stored when they landed."""
+    if "record_count" in answers.columns:
+        return answers
+    count = F.array_size(feed_json.page_records(F.col("body")))
+    return answers.withColumn("record_count", F.when(F.col("status") == STATUS_OK, count))
 
 
 def record_columns(record: Column) -> list[Column]:
@@ -81,8 +84,7 @@ def page_outcomes(answers: DataFrame, runs: DataFrame) -> DataFrame:
         doubled = F.call_function("shiftleft", F.col("retry_delay").cast("long"), index)
         return F.when(backs_off, doubled).otherwise(0)
 
-    sized = answers.withColumn("record_count", answer_size())
-    earliest = first_answers(sized, runs, "status", "record_count")
+    earliest = first_answers(with_record_counts(answers), runs, "status", "record_count")
     settings = runs.select("run_id", "max_retries", "retry_delay", *_LOAD_SETTINGS)
     pages = lookup(earliest, settings, ["run_id"], "inner")
     deciding = F.nullifzero(F.array_position(F.transform("answers", decides), True))

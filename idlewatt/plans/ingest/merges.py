@@ -16,6 +16,8 @@ from idlewatt.sources.raw_table import RawTable, unseen_reports, valid_reports
 
 logger = logging.getLogger(__name__)
 
+ARRIVAL_COLUMNS = ("batch_id", "record_id", *REPORT_KEY)
+
 # The columns by which stored rows tell where they came from, the most significant first.
 _ORDER_COLUMNS = ("batch_id", "record_id", "run_id", "page_offset", "pos", "row_id")
 

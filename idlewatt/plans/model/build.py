@@ -1,13 +1,13 @@
 """The jobs that build the star from the raw table and publish it."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt.operators.calendar import days_between
-from idlewatt.operators.joins import fail_on_keys
+from idlewatt.operators.joins import fail_on_keys, name_keys
 from idlewatt.plans.feed.pages import LandedFeed
 from idlewatt.plans.ingest.feed_loads import LoadResult, load_full, load_incremental
 from idlewatt.plans.model import dimensions, events
@@ -23,11 +23,17 @@ _SEVERAL_NAMES = "units are reported under several names"
 
 @dataclass(frozen=True)
 class Model:
-    """A star, with what its build found wrong in the raw rows."""
+    """A star, with what its build found wrong in the raw rows.
+
+    Attributes:
+        star: The three tables.
+        dropped_rows: The number of rows without a day, facility or generator.
+        renamed_units: The units that were reported under several names.
+    """
 
     star: Star
     dropped_rows: int
-    units_with_several_names: int
+    renamed_units: DataFrame
 
 
 @dataclass(frozen=True)
@@ -55,11 +61,14 @@ def model_star(raw_rows: DataFrame, *, strict: bool = False) -> Model:
     """
     keyed = events.keyed_intervals(valid_reports(raw_rows))
     units = keyed.where(F.isnotnull("unit_facts")).select("plant_key", *UNIT, "unit_facts.*")
-    valid, renamed = units.agg(F.sum("report_count"), F.count_if("has_several_names")).first()
-    if strict and renamed:
-        fail_on_keys(units.where("has_several_names"), UNIT, _SEVERAL_NAMES)
+    renamed = units.where("has_several_names").select(*UNIT)
+    if strict:
+        fail_on_keys(renamed, UNIT, _SEVERAL_NAMES)
+    valid, renames = units.agg(F.sum("report_count"), F.count_if("has_several_names")).first()
     dropped = raw_rows.count() - (valid or 0)
-    logger.info("dropped %d invalid rows; %d units have several names", dropped, renamed)
+    logger.info("dropped %d invalid rows", dropped)
+    if renames and logger.isEnabledFor(logging.INFO):
+        logger.info("%d %s: %s", renames, _SEVERAL_NAMES, name_keys(renamed, UNIT))
 
     days_out = F.explode(days_between(F.col("start_day"), F.col("end_day")))
     star = Star(
@@ -74,7 +83,7 @@ def publish_model(raw_rows: DataFrame, star_path: str, *, strict: bool = False)
     """Model raw rows and serve the result. Until all is written, readers get the earlier star."""
     model = model_star(raw_rows, strict=strict)
     published = StarFolder(raw_rows.sparkSession, star_path).publish(model.star)
-    return Model(published, model.dropped_rows, model.units_with_several_names)
+    return replace(model, star=published)
 
 
 def rebuild_star(

@@ -30,8 +30,8 @@ def unit_events(reports: DataFrame) -> DataFrame:
 def keyed_intervals(reports: DataFrame) -> DataFrame:
     """Give each event its ``plant_key`` and ``outage_key``, both from 1 without gaps.
 
-    The reports are scanned once and reduced to a row per unit. Sorting those rows puts the events
-    in order too, so neither reports nor events are ever joined to a dimension or sorted themselves.
+    The reports are scanned once and reduced to a row per unit. The shuffle that gathers each unit
+    is by range, so it puts the units in order, and their events with them, without any join.
     A unit's first event carries ``unit_facts``, from which the unit dimension is built.
     """
     name = F.struct("facility_name")

@@ -1,5 +1,7 @@
 """Named queries that serve the published star. Exports go to the shared folder."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,14 @@ _EXPORTED_FIELDS = """
 """
 
 
+@lru_cache(maxsize=8)
+def _standing_service(data: Dataset) -> OutageService:
+    return OutageService(data.star_folder())
+
+
 def outage_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the fact joined to both dimensions, cached until the snapshot changes."""
-    return OutageService(Dataset(spark, data_dir).star_folder()).view()
+    return _standing_service(Dataset(spark, data_dir)).view()
 
 
 def query_outages(

@@ -35,6 +35,8 @@ class OutageService:
                 view = self._load(snapshot)
                 self.close()
                 self._snapshot, self._view = snapshot, view
+            if self._cache and not self._view.storageLevel.useMemory:
+                self._view.persist()
             return self._view.drop("_snapshot")
 
     def query(
@@ -56,5 +58,4 @@ class OutageService:
         require_unique(star.dim_plant, ["plant_key"], "dim_plant")
         require_unique(star.dim_date, ["date_key"], "dim_date")
         # Spark finds cached plans by their paths. The stamp tells apart files rewritten in place.
-        view = joined_view(star).withColumn("_snapshot", F.lit(snapshot.stamp))
-        return view.persist() if self._cache else view
+        return joined_view(star).withColumn("_snapshot", F.lit(snapshot.stamp))

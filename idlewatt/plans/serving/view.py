@@ -4,7 +4,8 @@ import re
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt.errors import InvalidRequestError
@@ -44,6 +45,14 @@ def parse_date_bound(name: str, bound: date | str | None) -> date | None:
     raise InvalidRequestError(f"{name} must be a date written YYYY-MM-DD, not {bound!r}")
 
 
+def _check_pattern(spark: SparkSession, pattern: str) -> None:
+    """Reject a malformed pattern here, in Spark's own dialect, rather than in every task."""
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException:
+        raise InvalidRequestError(f"plant_name is not a regular expression: {pattern!r}") from None
+
+
 @dataclass(frozen=True)
 class OutageFilter:
     """Conditions that served events must all meet. None and empty text leave one unset.
@@ -79,6 +88,8 @@ class OutageFilter:
         if self.plant_key is not None:
             view = view.where(F.col("plant_key") == self.plant_key)
         if self.plant_name:
+            if self.name_is_regex:
+                _check_pattern(view.sparkSession, self.plant_name)
             matches = name_matches(F.col("plant_name"), self.plant_name, regex=self.name_is_regex)
             view = view.where(matches)
         first, last = self._date_bounds()

@@ -10,13 +10,15 @@ from idlewatt.sources.tables import empty_table
 from idlewatt.sources.versioned import Part, VersionedFolder
 
 _TABLE = "rows"
+_FAIR_SHARE = 0.25
 
 
 class KeyedTable:
     """A table in which an update replaces all the rows of the keys that it mentions.
 
     An update writes only its own rows, so its cost follows the change and not the table. Once
-    ``max_parts`` have piled up, they are rewritten as one.
+    ``max_parts`` have piled up, the updates are rewritten as one. The oldest part, which holds
+    most of the rows, is rewritten with them only when they have grown to a fair share of it.
     """
 
     def __init__(
@@ -47,7 +49,9 @@ class KeyedTable:
 
         parts = [*current.tables.get(_TABLE, []), stage(rows)]
         if len(parts) > self._max_parts:
-            parts = [stage(self._current_rows(parts))]
+            sizes = [self._folder.read_parts(some).count() for some in (parts[:1], parts[1:])]
+            kept = 1 if sizes[1] < _FAIR_SHARE * sizes[0] else 0
+            parts = [*parts[:kept], stage(self._current_rows(parts[kept:]))]
         self._folder.commit(current, {_TABLE: parts})
 
     def _current_rows(self, parts: Sequence[Part]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from idlewatt.schemas import DATE, LONG, REPORT_KEY, schema_of
+from idlewatt.schemas import DATE, LONG, UNIT, schema_of
 from idlewatt.sources.keyed_table import KeyedTable
 from idlewatt.sources.raw_table import normalize, valid_reports
 from idlewatt.streaming.runner import start_batches
@@ -21,16 +21,21 @@ def _first_sightings(arrivals: DataFrame) -> DataFrame:
     """Give each day's units and facilities once, in the batch that first reports them.
 
     A facility stands as a row without a generator. ``dropDuplicates`` would send every copy of a
-    key to one task. An aggregate folds copies before the shuffle, and a key is new exactly when all
-    its sightings carry the time of one batch, which Spark keeps the same on a replay.
+    key to one task, and keep a state entry for every day. This aggregate folds copies before the
+    shuffle, and keeps one entry per month with the batch that first saw each of its days. Batches
+    are told apart by their time, which Spark keeps the same on a replay.
     """
+    batch_time, day = F.col("batch_time"), F.col("day_of_month")
+    first_seen = F.array([F.min(F.when(day == number, batch_time)) for number in range(1, 32)])
     return (
         valid_reports(normalize(arrivals))
         .withColumn("generator", F.explode(F.array("generator", F.lit(None))))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*REPORT_KEY)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
+        .withColumns({"batch_time": F.current_timestamp(), "day_of_month": F.dayofmonth("period")})
+        .groupBy(*UNIT, F.trunc("period", "month").alias("month"))
+        .agg(first_seen.alias("first_seen"), F.max(batch_time).alias("this_batch"))
+        .select("*", F.posexplode("first_seen").alias("days_in", "seen_in"))
+        .where(F.col("seen_in") == F.col("this_batch"))
+        .select(F.date_add("month", "days_in").alias("period"), *UNIT)
     )
 
 

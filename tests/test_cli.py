@@ -5,8 +5,10 @@ import json
 import pytest
 
 from idlewatt import cli, schemas
+from idlewatt.cli import commands
 from idlewatt.sources.feed import PagedFeed
-from tests.support import NOON, answer_rows, day, midnight, page, record, write_table
+from idlewatt.streaming.units import read_status_board
+from tests.support import NOON, answer_rows, day, midnight, page, record, run_row, write_table
 
 
 @pytest.fixture
@@ -29,7 +31,7 @@ def serve(monkeypatch, days):
         data = records[asked["page_offset"] :][: asked["max_limit"]]
         return 200, json.dumps({"response": {"data": data}})
 
-    monkeypatch.setattr(cli, "live_feed", lambda settings, **_: PagedFeed(transport, settings))
+    monkeypatch.setattr(commands, "live_feed", lambda settings, **_: PagedFeed(transport, settings))
 
 
 def test_from_the_feed_to_answers(run, tmp_path, monkeypatch):
@@ -51,14 +53,25 @@ def test_from_the_feed_to_answers(run, tmp_path, monkeypatch):
     assert len(run("superseded", tmp_path / "star", "--keep", 1)) == 3
 
 
-def test_landed_answers_and_arrivals_load_without_a_feed(run, tmp_path):
-    answers = answer_rows((1, 0, 200, page(record(1))))
-    arrivals = [(1, 1, NOON, midnight(day(2)), "A", None, "1")]
-    write_table(tmp_path / "answers" / "0.parquet", answers, schemas.ANSWERS)
-    write_table(tmp_path / "arrivals" / "0.parquet", arrivals, schemas.ARRIVALS)
-    raw = ["--raw", tmp_path / "raw"]
-    assert run("ingest", *raw, "--answers", tmp_path / "answers")["written"] == 1
-    assert run("follow", *raw, "--arrivals", tmp_path / "arrivals") == {"raw_rows": 2}
+def test_landed_answers_and_arrivals_load_without_a_feed(spark, run, tmp_path):
+    sent = answer_rows((1, 0, 200, page(record(1), record(1))))
+    answers = ["--answers", write_table(tmp_path / "answers.parquet", sent, schemas.ANSWERS)]
+    runs = ["--runs", write_table(tmp_path / "runs.parquet", [run_row()], schemas.RUNS)]
+    reports = [(1, 1, NOON, midnight(day(2)), "A", None, "1"), (2, 1, NOON, None, "A", None, "1")]
+    write_table(tmp_path / "arrivals" / "0.parquet", reports, schemas.ARRIVALS)
+    raw, landing = ["--raw", tmp_path / "raw"], tmp_path / "arrivals"
+
+    assert run("ingest", *raw, *answers)["written"] == 2
+    assert run("follow", *raw, "--arrivals", landing) == {"raw_rows": 3}
+    assert run("merge", *raw, "--arrivals", landing) == {"written": 0}
+    assert run("merge", *raw, "--arrivals", landing, "--compact") == {"written": 2}
+    assert run("backfill", *raw, *answers, *runs) == {"raw_rows": 2}
+    assert run("preview", *raw, "--rows", 1)["raw"][0]["period"] == "2025-01-01"
+
+    split = run("validate", "--raw", landing, "--output", tmp_path / "split")
+    assert split == {"clean": 1, "null_period": 1}
+    board = run("watch", "status", "--landing", landing, "--output", tmp_path / "board")
+    assert read_status_board(spark, board["folder"]).count() == 1
 
 
 def test_named_queries_are_listed_and_run(spark, run, sample_dir, tmp_path):

@@ -131,9 +131,9 @@ def test_a_stopped_fetch_resumes_and_lands_each_page_once(spark, tmp_path):
 
 
 def test_a_capped_fetch_asks_only_for_the_pages_that_it_needs(spark, tmp_path):
-    feed = feed_of(NEWEST_FIRST, tmp_path / "log", max_records=5)
+    feed = feed_of(NEWEST_FIRST, tmp_path / "log", max_records=21)
     fetch_feed(feed, feed.settings.single_run(spark, 1), str(tmp_path / "landing"))
-    assert requested(tmp_path / "log") == [0, 2, 4]
+    assert requested(tmp_path / "log") == list(range(0, 22, 2))
 
 
 def test_early_stop_ends_the_fetch(spark, tmp_path):

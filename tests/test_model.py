@@ -70,7 +70,7 @@ def test_the_star_is_the_same_in_one_pass_and_over_many_partitions(spark, messy_
     assert rows_of(star.dim_date) == rows_of(dimensions.date_dimension(reports))
     assert rows_of(star.fact_outage) == rows_of(events.outage_fact(reports))
     assert model.dropped_rows == data.raw_rows().count() - reports.count()
-    assert model.units_with_several_names == build.check_unit_names(reports).count()
+    assert rows_of(model.renamed_units) == rows_of(build.check_unit_names(reports), *schemas.UNIT)
     assert integrity_problems(star).isEmpty()
 
 

@@ -70,6 +70,12 @@ def test_bad_filters_are_rejected(filters):
         OutageFilter(**filters)
 
 
+def test_a_malformed_pattern_is_rejected_but_the_same_literal_text_is_not(service):
+    assert service.query(OutageFilter(plant_name="(")).total == 0
+    with pytest.raises(errors.InvalidRequestError):
+        service.query(OutageFilter(plant_name="(", name_is_regex=True))
+
+
 @pytest.mark.parametrize(("page", "limit"), [(0, 10), (1, 0), (1, 1001)])
 def test_bad_pages_are_rejected(service, page, limit):
     with pytest.raises(errors.InvalidRequestError):

@@ -68,14 +68,16 @@ def test_an_unpublished_table_is_not_found(spark, tmp_path):
         VersionedFolder(spark, str(tmp_path)).read("rows")
 
 
-@pytest.mark.parametrize("max_parts", [2, 16])
-def test_an_update_replaces_all_rows_of_its_keys(spark, tmp_path, max_parts):
+@pytest.mark.parametrize(("max_parts", "untouched_rows"), [(16, 1), (2, 1), (2, 100)])
+def test_an_update_replaces_all_rows_of_its_keys(spark, tmp_path, max_parts, untouched_rows):
     schema = schemas.schema_of(key=schemas.TEXT, value=schemas.INT)
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_parts)
     assert table.read().isEmpty()
-    for update in ([("a", 1), ("a", 2), ("b", 3)], [("a", 4), ("c", 5)], [], [("c", 6), ("c", 7)]):
+    untouched = [("b", 3)] * untouched_rows
+    updates = [[("a", 1), ("a", 2), *untouched], [("a", 4), ("c", 5)], [], [("c", 6), ("c", 7)]]
+    for update in updates:
         table.upsert(frame(spark, update, schema))
-    assert rows_of(table.read()) == [("a", 4), ("b", 3), ("c", 6), ("c", 7)]
+    assert rows_of(table.read()) == [("a", 4), *untouched, ("c", 6), ("c", 7)]
 
 
 LATE_EVENINGS = pd.to_datetime(["2025-01-02 23:59:59.999999", "1969-12-31 23:00:00.000000", None])
