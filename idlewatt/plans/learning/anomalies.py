@@ -44,8 +44,8 @@ def _measured_events(outages: DataFrame) -> DataFrame:
     )
 
 
-def _with_patterns(events: DataFrame) -> DataFrame:
-    """Add the sums that describe the unit's and the fleet's pattern, as ``unit`` and ``fleet``."""
+def _with_patterns(events: DataFrame, plants: DataFrame) -> DataFrame:
+    """Add the unit's ids, and the sums that describe the ``unit`` and ``fleet`` patterns."""
     sums = {f"month_{month}": F.count_if(F.col("month") == month) for month in _MONTHS}
     sums["events"] = F.count("*")
     for measure in _MEASURES:
@@ -60,8 +60,9 @@ def _with_patterns(events: DataFrame) -> DataFrame:
     fleet = units.groupBy("is_long").agg(
         F.struct(*[F.sum(f"unit.{name}").alias(name) for name in sums]).alias("fleet")
     )
+    named = lookup(units, plants.select("plant_key", "facility_id", "generator"), ["plant_key"])
     # The fleet has one row for each of the two kinds.
-    return lookup(events, units, _PATTERN).join(F.broadcast(fleet), "is_long")
+    return lookup(events, named, _PATTERN).join(F.broadcast(fleet), "is_long")
 
 
 def _usual_and_deviation(measure: str) -> tuple[Column, Column]:
@@ -111,10 +112,12 @@ def rank_unusual(outages: DataFrame, plants: DataFrame) -> DataFrame:
     columns = [f"{reason}_surprise" for reason in surprises]
     greatest = F.array_position(F.array(*columns), F.greatest(*columns)).cast("int")
     scored = (
-        _with_patterns(materialize(_measured_events(outages)))
+        _with_patterns(materialize(_measured_events(outages)), plants)
         .select(
             "outage_key",
             "plant_key",
+            "facility_id",
+            "generator",
             "start_day",
             "duration_hours",
             F.exp(_usual_and_deviation("log_hours")[0]).alias("usual_hours"),
@@ -125,6 +128,6 @@ def rank_unusual(outages: DataFrame, plants: DataFrame) -> DataFrame:
         .withColumn("score", F.round(sum(map(F.col, columns)), 6))
         .withColumn("main_reason", F.element_at(F.lit(list(surprises)), greatest))
     )
-    named = lookup(scored, plants.select("plant_key", "facility_id", "generator"), ["plant_key"])
-    ranked = number_rows(materialize(named), [F.desc("score"), "outage_key"], "place")
-    return ranked.select("place", "outage_key", "facility_id", "generator", *scored.columns[1:])
+    return number_rows(scored, [F.desc("score"), "outage_key"], "place").select(
+        "place", *scored.columns
+    )

@@ -1,9 +1,8 @@
 """Answering a whole table of calls at once, without testing each call against each event.
 
-A call's *scope* is the set of units that its four unit filters select. Calls that differ only in
-their dates or page share a scope, and each distinct scope meets its events once, by equi-joins.
-Counting a scope's events per day, newest first, turns date bounds into *ranks* in the scope's
-served order. A total is then a difference of two ranks, and a page is a range of them.
+Calls that select the same units share a scope, and each scope meets its events once, by an
+equi-join. Counting a scope's events per day, newest first, turns date bounds into *ranks* in the
+scope's served order. A total is then a difference of two ranks, and a page is a range of them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,25 +11,13 @@ from pyspark.sql import functions as F
 from idlewatt.functions.dates import exact_date
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.numbering import number_rows
-from idlewatt.operators.rows import union_by_name
-from idlewatt.operators.substring_join import substring_join
 from idlewatt.plans.serving.paging import DEFAULT_LIMIT, MAX_LIMIT
+from idlewatt.plans.serving.scopes import Scopes, resolve_scopes
 from idlewatt.plans.serving.view import served_order
 from idlewatt.session import materialize
 
-_UNIT_FILTERS = ("facility_id", "generator", "plant_key", "search")
 _EVENT_COLUMNS = ("outage_key", "outage_id", "outage_start", "duration_hours")
 
-# The columns by which a scope can look up its units, the most selective first.
-_LOOKUPS = (
-    ("plant_key",),
-    ("facility_id", "generator"),
-    ("facility_id",),
-    ("name", "generator"),
-    ("name",),
-    ("generator",),
-)
-
 # Days are counted from the epoch here. This many lie beyond any date, for an unset bound.
 _NO_BOUND = 10**9
 
@@ -66,108 +53,45 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_scopes(calls: DataFrame) -> DataFrame:
-    """Name each call's ``scope`` after the first call that has the same unit filters."""
-    calls = calls.withColumn("filters", F.to_json(F.struct(*_UNIT_FILTERS)))
-    scopes = calls.groupBy("filters").agg(F.min("request_id").alias("scope"))
-    return lookup(calls, scopes, ["filters"]).drop("filters")
-
-
-def _has_no_unit_filter() -> Column:
-    """Tell whether a scope asks nothing of the unit dimension."""
-    return F.coalesce("facility_id", "generator", "search").isNull()
+def _scoped_events(outages: DataFrame, members: DataFrame) -> DataFrame:
+    """Pair each event, and its start ``day``, with every scope that has its unit."""
+    start_day = F.unix_date(F.col("outage_start").cast("date")).alias("day")
+    events = outages.select("plant_key", *_EVENT_COLUMNS, start_day)
+    return lookup(events, members, ["plant_key"], "inner")
 
 
-def _handles() -> list[Column]:
-    """Hash each combination of columns by which units are looked up; null if it is incomplete."""
-    return [
-        F.when(F.concat(*columns).isNotNull(), F.xxhash64(F.lit(number), *columns))
-        for number, columns in enumerate(_LOOKUPS)
-    ]
+def _ranked_days(scopes: Scopes, outages: DataFrame) -> DataFrame:
+    """Give one row per scope and start day, with its ``events`` and the rank ``through`` them.
 
-
-def _scope_units(scopes: DataFrame, plants: DataFrame) -> DataFrame:
-    """Pair each scope that sets a filter with the ``plant_key`` of each unit that it selects.
-
-    A scope finds its candidates through its most selective filters, and then checks them all. If
-    it names neither a unit nor a facility, its search is first resolved to the names that match.
+    The days that calls ask about join the counts with no events, and so get their ranks too.
     """
-    key = F.col("plant_key")
-    units = plants.select(key, "facility_id", "generator", F.lower("plant_name").alias("name"))
-    by_name = key.isNull() & F.isnull("facility_id") & F.isnotnull("search")
-    # A key on its own also selects events whose unit has no row in the dimension.
-    by_key_alone = key.isNotNull() & _has_no_unit_filter()
-
-    names = substring_join(units, "name", scopes.where(by_name), "search")
-    with_names = lookup(names, scopes.where(by_name), ["search"], "inner")
-    wanted = union_by_name([scopes.where(~by_name & ~by_key_alone), with_names])
-    every_handle = F.explode(F.array_distinct(F.array(_handles()))).alias("handle")
-    offered = units.select(F.struct("*").alias("unit"), every_handle)
-    matched = lookup(
-        offered, wanted.withColumn("handle", F.coalesce(*_handles())), ["handle"], "inner"
-    ).where(F.isnull("search") | F.col("unit.name").contains(F.col("search")))
-    for column in units.columns:
-        matched = matched.where(F.isnull(column) | (F.col(column) == F.col(f"unit.{column}")))
-    return matched.select("scope", "unit.plant_key").union(
-        scopes.where(by_key_alone).select("scope", key)
+    bounds = F.explode(F.array("first_day", F.col("last_day") + 1))
+    newest_first = Window.partitionBy("scope").orderBy(F.desc("day"))
+    return materialize(
+        _scoped_events(outages, scopes.members)
+        .select("scope", "day", F.lit(1).alias("events"))
+        .union(scopes.calls.dropna(subset="scope").select("scope", bounds, F.lit(0)))
+        .groupBy("scope", "day")
+        .agg(F.sum("events").alias("events"))
+        .withColumn("through", F.sum("events").over(newest_first))
     )
 
 
-class _Batch:
-    """A table of calls, placed in the served order of their scopes.
-
-    Attributes:
-        calls: Every call. Its matches have ranks above ``before``, up to and including ``through``.
-        days: One row per scope and start day, with its ``events`` and the rank ``through`` them.
-    """
-
-    def __init__(self, requests: DataFrame, outages: DataFrame, plants: DataFrame):
-        calls = materialize(_with_scopes(validate_requests(requests)))
-        accepted = calls.where(F.col("verdict") == "ok")
-        scopes = calls.where(F.col("scope") == F.col("request_id")).select("scope", *_UNIT_FILTERS)
-
-        start_day = F.unix_date(F.col("outage_start").cast("date"))
-        self._events = outages.select("plant_key", *_EVENT_COLUMNS, start_day.alias("day"))
-        self._members = materialize(_scope_units(scopes, plants))
-        self._unfiltered = scopes.where(F.col("plant_key").isNull() & _has_no_unit_filter())
-
-        # The days that calls ask about join the counts with no events, and so get their ranks too.
-        bounds = F.explode(F.array("first_day", F.col("last_day") + 1)).alias("day")
-        newest_first = Window.partitionBy("scope").orderBy(F.desc("day"))
-        self.days = materialize(
-            self.scoped_events()
-            .select("scope", "day", F.lit(1).alias("events"))
-            .union(accepted.select("scope", bounds, F.lit(0)))
-            .groupBy("scope", "day")
-            .agg(F.sum("events").alias("events"))
-            .withColumn("through", F.sum("events").over(newest_first))
-        )
-        at_first = self.days.select("scope", F.col("day").alias("first_day"), "through")
-        after_last = self.days.select(
-            "scope", (F.col("day") - 1).alias("last_day"), F.col("through").alias("before")
-        )
-        bounded = lookup(calls, at_first, ["scope", "first_day"])
-        self.calls = lookup(bounded, after_last, ["scope", "last_day"])
-
-    def scoped_events(self, scopes: DataFrame | None = None) -> DataFrame:
-        """Pair events with the scopes that select them: all, or some that bring their columns."""
-        members, unfiltered = self._members, self._unfiltered.select("scope")
-        if scopes is not None:
-            members = lookup(members, scopes, ["scope"], "inner")
-            unfiltered = unfiltered.join(scopes, "scope")
-        # At most one scope sets no filter, and it selects every event.
-        everything = (
-            self._events.withColumn("_scope", unfiltered.select(F.struct("*")).scalar())
-            .select(*self._events.columns, F.inline(F.array("_scope")))
-            .dropna(subset="scope")
-        )
-        return lookup(self._events, members, ["plant_key"], "inner").unionByName(everything)
+def _with_rank_bounds(calls: DataFrame, days: DataFrame) -> DataFrame:
+    """Add the ranks of each call's matches: those above ``before``, up to ``through``."""
+    at_first = days.select("scope", F.col("day").alias("first_day"), "through")
+    after_last = days.select(
+        "scope", (F.col("day") - 1).alias("last_day"), F.col("through").alias("before")
+    )
+    bounded = lookup(calls, at_first, ["scope", "first_day"])
+    return lookup(bounded, after_last, ["scope", "last_day"]).fillna(0, ["before", "through"])
 
 
 def request_totals(requests: DataFrame, outages: DataFrame, plants: DataFrame) -> DataFrame:
     """Give each call its ``verdict`` and, if it is accepted, the ``total`` of matching events."""
+    scopes = resolve_scopes(validate_requests(requests), outages, plants)
     matches = F.greatest(F.col("through") - F.col("before"), F.lit(0))
-    return _Batch(requests, outages, plants).calls.select(
+    return _with_rank_bounds(scopes.calls, _ranked_days(scopes, outages)).select(
         "request_id", "verdict", F.when(F.col("verdict") == "ok", matches).alias("total")
     )
 
@@ -194,10 +118,12 @@ def request_pages(requests: DataFrame, outages: DataFrame, plants: DataFrame) ->
     One scope, or even one day of it, may be huge. So the events on the days that pages need are
     numbered by one range sort across all scopes, and a page becomes a range of those numbers.
     """
-    batch = _Batch(requests, outages, plants)
+    scopes = resolve_scopes(validate_requests(requests), outages, plants)
+    days = _ranked_days(scopes, outages)
     page_end = F.col("before") + F.col("page") * F.col("page_limit")
     pages = materialize(
-        batch.calls.where(F.col("verdict") == "ok")
+        _with_rank_bounds(scopes.calls, days)
+        .where(F.col("verdict") == "ok")
         .select(
             "request_id",
             "scope",
@@ -207,7 +133,8 @@ def request_pages(requests: DataFrame, outages: DataFrame, plants: DataFrame) ->
         )
         .where(F.col("first_rank") <= F.col("last_rank"))
     )
-    needed = batch.scoped_events(materialize(_days_with_pages(batch.days, pages))).where(
+    members = materialize(lookup(scopes.members, _days_with_pages(days, pages), ["scope"], "inner"))
+    needed = _scoped_events(outages, members).where(
         F.col("day").between(F.col("oldest"), F.col("newest"))
     )
     order = ["scope", *served_order()]
