@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatt.operators.calendar import days_between
 from idlewatt.operators.joins import lookup, narrow_to
 
 _BLOCK_BITS = 6
@@ -114,24 +113,32 @@ def collapse_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
 
 
 def label_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Give each distinct key and day its ``previous_day``, ``run_number`` and ``day_of_run``."""
+    """Add to each row its key's ``previous_day``, its ``run_number`` and its ``day_of_run``.
 
-    def label_run(run: Column, index: Column) -> Column:
-        day_before_run = F.date_sub(F.get("runs", index - 1)["end_day"], 1)
-        return run.withField("run_number", index + 1).withField("day_before", day_before_run)
+    A row finds its run among those that touch its block of days, which are 32 at most.
+    """
 
-    return (
+    def label(run: Column, index: Column) -> Column:
+        day_before = F.date_sub(F.get("runs", index - 1)["end_day"], 1)
+        return run.withField("number", index + 1).withField("day_before", day_before)
+
+    first, last = F.col("_run.start_day"), F.date_sub("_run.end_day", 1)
+    runs = (
         day_sets(rows, keys, day)
         .select(*keys, run_bounds(F.col("days")).alias("runs"))
-        .select(*keys, F.inline(F.transform("runs", label_run)))
-        .withColumn(day, F.explode(days_between(F.col("start_day"), F.col("end_day"))))
-        .select(
-            *keys,
-            day,
-            F.when(F.col(day) > F.col("start_day"), F.date_sub(day, 1))
-            .otherwise(F.col("day_before"))
-            .alias("previous_day"),
-            "run_number",
-            (F.datediff(day, "start_day") + 1).alias("day_of_run"),
+        .select(*keys, F.explode(F.transform("runs", label)).alias("_run"))
+        .withColumn("_block", F.explode(F.sequence(_block(first), _block(last))))
+    )
+    previous = F.when(F.col(day) > first, F.date_sub(day, 1)).otherwise(F.col("_run.day_before"))
+    return (
+        lookup(rows.withColumn("_block", _block(day)), runs, [*keys, "_block"], "inner")
+        .where(F.col(day).between(first, last))
+        .withColumns(
+            {
+                "previous_day": previous,
+                "run_number": F.col("_run.number"),
+                "day_of_run": F.datediff(day, first) + 1,
+            }
         )
+        .drop("_block", "_run")
     )

@@ -22,7 +22,9 @@ def require_columns(table: DataFrame, required: Iterable[str], table_name: str)
 
 def drop_incomplete(rows: DataFrame, required: Iterable[str]) -> DataFrame:
     """Drop rows with a null in any of the required columns that the table has."""
-    return rows.dropna(subset=[name for name in required if name in rows.columns])
+    # Unlike ``dropna``, these conditions are pushed down to Parquet.
+    present = [F.isnotnull(name) for name in required if name in rows.columns]
+    return rows.where(reduce(lambda left, right: left & right, present, F.lit(True)))
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlewatt.operators.calendar import fill_missing_days
-from idlewatt.operators.day_runs import day_sets
-from idlewatt.schemas import REPORT_COLUMNS, REPORT_KEY, UNIT
+from idlewatt.operators.day_runs import day_sets, pack_days
+from idlewatt.schemas import REPORT_COLUMNS, UNIT
 from idlewatt.sources.raw_table import RawTable, is_valid
 from idlewatt.sources.versioned import VersionedFolder
 
@@ -35,11 +35,11 @@ def split_clean_rows(table: RawTable, output_path: str) -> tuple[DataFrame, Data
 
 def summarize_state(stored: DataFrame) -> DataFrame:
     """Give one row: the stored rows, the valid ones, their keys, and the newest day of any row."""
-    copies = stored.groupBy(*REPORT_KEY).count()
-    return copies.agg(
-        F.zeroifnull(F.sum("count")).alias("stored_rows"),
-        F.zeroifnull(F.sum(F.when(is_valid(), F.col("count")))).alias("valid_rows"),
-        F.count_if(is_valid()).alias("key_count"),
+    blocks = pack_days(stored, UNIT, "period").withColumn("period", F.col("packed_days.last"))
+    return blocks.agg(
+        F.zeroifnull(F.sum("packed_rows")).alias("stored_rows"),
+        F.zeroifnull(F.sum(F.when(is_valid(), F.col("packed_rows")))).alias("valid_rows"),
+        F.zeroifnull(F.sum(F.when(is_valid(), F.bit_count("packed_days.mask")))).alias("key_count"),
         F.max("period").alias("high_water_mark"),
     )
 

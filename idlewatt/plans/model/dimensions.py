@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from idlewatt.functions.dates import date_key, day_name, is_weekend
 from idlewatt.functions.labels import unit_name
+from idlewatt.operators.day_runs import pack_days, unpack_days
 from idlewatt.operators.numbering import number_rows
 from idlewatt.schemas import UNIT
 
@@ -71,11 +72,19 @@ def units_with_several_names(reports: DataFrame) -> DataFrame:
 
 
 def name_versions(reports: DataFrame) -> DataFrame:
-    """Give each unit's names as dated versions. On a day with several names, the least counts."""
+    """Give each unit's names as dated versions. On a day with several names, the least counts.
+
+    Days are packed into blocks. Of a block with one name, only the first day can start a version.
+    """
+    has_one_name = F.count("*").over(Window.partitionBy(*UNIT, "block")) == 1
+    all_days = unpack_days(F.array("packed_days"))
     by_day = Window.partitionBy(*UNIT).orderBy("period")
     name = F.col("plant_name")
     return (
-        reports.where(F.isnotnull("facility_name"))
+        pack_days(reports.dropna(subset="facility_name"), [*UNIT, "facility_name"], "period")
+        .repartition(*UNIT)
+        .withColumn("days", F.when(has_one_name, F.array("packed_days.first")).otherwise(all_days))
+        .withColumn("period", F.explode("days"))
         .groupBy(*UNIT, "period")
         .agg(F.min("facility_name").alias("plant_name"))
         .withColumn("is_change", ~name.eqNullSafe(F.lag(name).over(by_day)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from idlewatt.functions.dates import as_hours, date_key
 from idlewatt.functions.labels import event_columns
+from idlewatt.functions.text import quoted
 from idlewatt.operators import day_runs
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.numbering import close_gaps, number_rows, stamp_order
@@ -69,7 +70,8 @@ def fact_rows(keyed: DataFrame) -> DataFrame:
 
 def outage_fact(reports: DataFrame) -> DataFrame:
     """Build the outage fact. A day that was reported several times counts once."""
-    return fact_rows(keyed_intervals(reports))
+    without_names = reports.withColumn("facility_name", F.lit(None).cast("string"))
+    return fact_rows(keyed_intervals(without_names))
 
 
 def _split_intervals(reports: DataFrame) -> DataFrame:
@@ -120,14 +122,13 @@ def outage_fact_split_at_repeats(reports: DataFrame) -> DataFrame:
 
 def label_reports(reports: DataFrame) -> DataFrame:
     """Add to each report its event's number, its day in that event and the gap before it."""
-    labels = day_runs.label_days(reports, UNIT, "period").select(
-        *REPORT_KEY,
+    return day_runs.label_days(reports, UNIT, "period").select(
+        *map(quoted, reports.columns),
         F.col("previous_day").alias("previous_period"),
         F.datediff("period", "previous_day").alias("gap_days"),
         F.col("run_number").cast("long").alias("event_number"),
         F.col("day_of_run").alias("day_of_event"),
     )
-    return lookup(reports, labels, REPORT_KEY, "inner")
 
 
 def bridge_gaps(reports: DataFrame, max_gap_days: int) -> DataFrame:

@@ -55,6 +55,16 @@ def test_a_repeated_day_counts_once_unless_events_are_split_there(spark):
     ]
 
 
+def test_a_returning_name_starts_a_version_but_a_gap_does_not(spark):
+    named = [(1, "Old"), (200, "Old"), (400, "Old"), (400, "New"), (401, None), (600, "Old")]
+    reports = frame(spark, [(day(n), "A", name, "1") for n, name in named], schemas.REPORTS)
+    assert rows_of(dimensions.name_versions(reports).drop(*schemas.UNIT)) == [
+        (1, "Old", day(1), day(400)),
+        (2, "New", day(400), day(600)),
+        (3, "Old", day(600), None),
+    ]
+
+
 def test_keys_follow_text_order(spark):
     reports = frame(spark, [(day(1), f, None, "1") for f in ("46", "204", "1715")], schemas.REPORTS)
     keys = rows_of(dimensions.unit_dimension(reports), "plant_key", "facility_id")
