@@ -24,22 +24,29 @@ def _bit(day: Column | str) -> Column:
     return F.unix_date(day).bitwiseAND(2**_BLOCK_BITS - 1)
 
 
+def _packed(first: str, last: str, bits: Column) -> Column:
+    return F.struct(
+        F.min(first).alias("first"), F.max(last).alias("last"), F.bit_or(bits).alias("mask")
+    ).alias("packed_days")
+
+
 def pack_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Reduce rows to one per key and ``block`` of 64 days.
 
     ``packed_days`` holds the ``first`` and ``last`` day seen and a mask of them all, and
     ``packed_rows`` counts the rows that went into it.
     """
-    packed = F.struct(
-        F.min(day).alias("first"),
-        F.max(day).alias("last"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(day))).alias("mask"),
-    )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _bit(day))
     return rows.groupBy(*keys, _block(day).alias("block")).agg(
-        packed.alias("packed_days"), F.count("*").alias("packed_rows")
+        _packed(day, day, bit), F.count("*").alias("packed_rows")
     )
 
 
+def merge_packed() -> Column:
+    """Aggregate the ``packed_days`` of one block, as if it had been packed by fewer keys."""
+    return _packed("packed_days.first", "packed_days.last", F.col("packed_days.mask"))
+
+
 def unpack_days(packed_days: Column) -> Column:
     """Turn an array of ``packed_days`` into the sorted array of their distinct days."""
 

@@ -59,8 +59,7 @@ def model_star(raw_rows: DataFrame, *, strict: bool = False) -> Model:
 
     Invalid rows are dropped. A unit with several names takes its latest, unless ``strict``.
     """
-    keyed = events.keyed_intervals(valid_reports(raw_rows))
-    units = keyed.where(F.isnotnull("unit_facts")).select("plant_key", *UNIT, "unit_facts.*")
+    units, keyed = events.keyed_units_and_intervals(valid_reports(raw_rows))
     renamed = units.where("has_several_names").select(*UNIT)
     if strict:
         fail_on_keys(renamed, UNIT, _SEVERAL_NAMES)

@@ -28,40 +28,63 @@ def unit_events(reports: DataFrame) -> DataFrame:
     return unit_intervals(reports).select(*UNIT, *event_columns())
 
 
-def keyed_intervals(reports: DataFrame) -> DataFrame:
-    """Give each event its ``plant_key`` and ``outage_key``, both from 1 without gaps.
+def _key_runs(blocks: DataFrame, unit_facts: Column) -> DataFrame:
+    """Turn one row per unit and block of packed days into keyed intervals.
 
-    The reports are scanned once and reduced to a row per unit. The shuffle that gathers each unit
-    is by range, so it puts the units in order, and their events with them, without any join.
-    A unit's first event carries ``unit_facts``, from which the unit dimension is built.
+    The shuffle that gathers each unit is by range, so it puts the units in order, and their events
+    with them, without any join. A unit's first event carries the aggregate ``unit_facts``.
     """
-    name = F.struct("facility_name")
-    facts = F.struct(
-        latest_name("packed_days.last"),
-        (F.min(name) != F.max(name)).alias("has_several_names"),
-        F.sum("packed_rows").alias("report_count"),
-    )
     units = (
-        day_runs.pack_days(reports, [*UNIT, "facility_name"], "period")
-        .repartitionByRange(*UNIT)
+        blocks.repartitionByRange(*UNIT)
         .groupBy(*UNIT)
-        .agg(facts.alias("unit_facts"), F.collect_list("packed_days").alias("packed_days"))
+        .agg(unit_facts.alias("unit_facts"), F.collect_list("packed_days").alias("packed_days"))
+        .sortWithinPartitions(*UNIT)
     )
     runs = F.posexplode(day_runs.run_bounds(F.col("days"))).alias("index", "run")
+    facts_once = F.when(F.col("index") == 0, F.col("unit_facts")).alias("unit_facts")
     events = (
-        stamp_order(units.sortWithinPartitions(*UNIT), "plant_key")
+        stamp_order(units, "plant_key")
         .withColumn("days", day_runs.unpack_days(F.col("packed_days")))
         .select("plant_key", *UNIT, "unit_facts", runs)
-        .select(
-            "plant_key",
-            *UNIT,
-            "run.*",
-            F.when(F.col("index") == 0, F.col("unit_facts")).alias("unit_facts"),
-        )
+        .select("plant_key", *UNIT, "run.*", facts_once)
     )
     return close_gaps(stamp_order(events, "outage_key"), "plant_key", "outage_key")
 
 
+def keyed_intervals(reports: DataFrame) -> DataFrame:
+    """Give each event its ``plant_key`` and ``outage_key``, both from 1 without gaps."""
+    return _key_runs(day_runs.pack_days(reports, UNIT, "period"), F.lit(None)).drop("unit_facts")
+
+
+def keyed_units_and_intervals(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the keyed units as well as the keyed intervals, from the same scan of the reports.
+
+    A unit has its ``plant_name``, its ``report_count`` and whether it ``has_several_names``.
+    """
+    # Grouping by the name keeps the large first aggregate free of text values, and so of sorting.
+    # As a struct, a null name takes part in min and max.
+    name = F.struct("facility_name")
+    blocks = (
+        day_runs.pack_days(reports, [*UNIT, "facility_name"], "period")
+        .groupBy(*UNIT, "block")
+        .agg(
+            day_runs.merge_packed(),
+            latest_name("packed_days.last").alias("facility_name"),
+            F.min(name).alias("least_name"),
+            F.max(name).alias("greatest_name"),
+            F.sum("packed_rows").alias("report_count"),
+        )
+    )
+    facts = F.struct(
+        latest_name("packed_days.last"),
+        (F.min("least_name") != F.max("greatest_name")).alias("has_several_names"),
+        F.sum("report_count").alias("report_count"),
+    )
+    keyed = _key_runs(blocks, facts)
+    units = keyed.where(F.isnotnull("unit_facts")).select("plant_key", *UNIT, "unit_facts.*")
+    return units, keyed.drop("unit_facts")
+
+
 def fact_rows(keyed: DataFrame) -> DataFrame:
     """Lay out keyed intervals as rows of the outage fact."""
     start_key = date_key(F.col("start_day")).alias("date_key")
@@ -70,8 +93,7 @@ def fact_rows(keyed: DataFrame) -> DataFrame:
 
 def outage_fact(reports: DataFrame) -> DataFrame:
     """Build the outage fact. A day that was reported several times counts once."""
-    without_names = reports.withColumn("facility_name", F.lit(None).cast("string"))
-    return fact_rows(keyed_intervals(without_names))
+    return fact_rows(keyed_intervals(reports))
 
 
 def _split_intervals(reports: DataFrame) -> DataFrame:
