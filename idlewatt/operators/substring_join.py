@@ -1,6 +1,6 @@
 """Finding which texts contain which search terms, without comparing every pair."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.operators.joins import lookup
@@ -10,15 +10,21 @@ from idlewatt.session import materialize
 PIECE_LENGTHS = (1, 2, 4, 8)
 
 
-def _pieces(texts: DataFrame, text: str) -> DataFrame:
-    """Cut each text's UTF-8 bytes into all their pieces of the row's ``_length``."""
-    starts = F.octet_length(text) - F.col("_length") + 1
+def _identified(texts: DataFrame, text: str, text_id: str) -> DataFrame:
+    """Give distinct texts a hash, so that their pieces don't each have to carry them."""
+    return texts.select(text).distinct().withColumn(text_id, F.xxhash64(text))
+
+
+def _pieces(texts: DataFrame, text: str, text_id: str, lengths: Column) -> DataFrame:
+    """Cut each text's UTF-8 bytes into all their pieces of some lengths, and hash those."""
+    starts = F.length("_bytes") - F.col("_length") + 1
     piece = F.substring(F.col("_bytes"), F.col("_start"), F.col("_length"))
     return (
-        texts.where(starts > 0)
-        .withColumn("_bytes", F.col(text).cast("binary"))
+        texts.select(text_id, F.col(text).cast("binary").alias("_bytes"), lengths.alias("_lengths"))
+        .withColumn("_length", F.explode("_lengths"))
+        .where(starts > 0)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), starts)))
-        .select(text, F.xxhash64(piece).alias("_piece"))
+        .select(text_id, F.xxhash64(piece).alias("_piece"))
     )
 
 
@@ -26,20 +32,23 @@ def substring_join(texts: DataFrame, text: str, terms: DataFrame, term: str) ->
     """Give each distinct pair of a text and a non-empty term that occurs in it.
 
     Whole texts are indexed by their substrings. A text that contains a term contains all its
-    pieces, so each term is compared only with the texts that have its rarest piece.
+    pieces, so each term is compared only with the texts that have its rarest piece. That comparison
+    is of the texts themselves, so hashes that collide can't add a pair.
     """
+    texts, terms = _identified(texts, text, "_text"), _identified(terms, term, "_term")
     reached = F.filter(F.lit(list(PIECE_LENGTHS)), lambda length: length <= F.octet_length(term))
-    sized_terms = terms.select(term, F.array_max(reached).alias("_length"))
-    term_pieces = _pieces(sized_terms, term)
-    lengths = F.lit(sized_terms.agg(F.collect_set("_length")).first()[0]).cast("array<int>")
-    sized_texts = texts.select(text).distinct().withColumn("_length", F.explode(lengths))
-    text_pieces = _pieces(sized_texts, text)
+    own_length = F.array_max(reached)
+    lengths_used = F.lit(terms.agg(F.collect_set(own_length)).first()[0]).cast("array<int>")
+
+    term_pieces = _pieces(terms, term, "_term", F.array(own_length))
+    text_pieces = _pieces(texts, text, "_text", lengths_used)
     wanted = term_pieces.select("_piece").distinct()
     index = materialize(lookup(text_pieces, wanted, ["_piece"], "left_semi").distinct())
     rarest = (
         lookup(term_pieces, index.groupBy("_piece").count(), ["_piece"])
-        .groupBy(term)
+        .groupBy("_term")
         .agg(F.min_by("_piece", F.struct("count", "_piece")).alias("_piece"))
+        .join(terms, "_term")
     )
-    candidates = lookup(index, rarest, ["_piece"], "inner")
+    candidates = lookup(lookup(index, rarest, ["_piece"], "inner"), texts, ["_text"], "inner")
     return candidates.where(F.col(text).contains(F.col(term))).select(text, term)

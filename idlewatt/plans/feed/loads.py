@@ -18,7 +18,7 @@ from idlewatt.plans.feed.pages import RUN_PAGE, LandedFeed, end_reason
 from idlewatt.schemas import REPORT_COLUMNS, REPORT_KEY
 from idlewatt.session import materialize
 from idlewatt.sources.feed import PAGE
-from idlewatt.sources.raw_table import is_valid, unseen_reports
+from idlewatt.sources.raw_table import is_valid, newest_stored_day, unseen_reports
 
 RECORD_COLUMNS = (*PAGE, "pos", *REPORT_COLUMNS, "extra_fields")
 
@@ -120,7 +120,7 @@ def find_novelty(feed: LandedFeed, stored: DataFrame) -> Novelty:
         .groupBy(*RUN_PAGE)
         .agg(F.count("is_new").alias("new_records"), F.max("period").alias("newest_day"))
     )
-    high_water_mark = stored.agg(F.max("period")).scalar()
+    high_water_mark = newest_stored_day(stored, records)
     is_old_news = (F.col("new_records") == 0) & (F.col("newest_day") <= high_water_mark)
     compared = materialize(
         reached.join(contents, RUN_PAGE, "left").withColumn("is_old_news", is_old_news)

@@ -12,7 +12,7 @@ from idlewatt.operators.joins import lookup, narrow_to
 from idlewatt.operators.rows import keep_last, lowest_last, union_by_name
 from idlewatt.schemas import REPORT_KEY
 from idlewatt.session import materialize
-from idlewatt.sources.raw_table import RawTable, unseen_reports, valid_reports
+from idlewatt.sources.raw_table import RawTable, newest_stored_day, unseen_reports, valid_reports
 
 logger = logging.getLogger(__name__)
 
@@ -83,13 +83,12 @@ def lag_by_arrival_date(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``behind_mark`` counts those that a load cut off at the newest stored day would lose.
     """
-    high_water_mark = stored.agg(F.max("period")).scalar()
     lag = F.datediff("arrival_date", "period")
     arrival_date = F.min("arrived_at").cast("date").alias("arrival_date")
     keys = materialize(valid_reports(arrivals).groupBy(*REPORT_KEY).agg(arrival_date))
     return (
         unseen_reports(keys, stored)
-        .withColumn("is_behind", F.col("period") <= high_water_mark)
+        .withColumn("is_behind", F.col("period") <= newest_stored_day(stored, keys))
         .groupBy("arrival_date")
         .agg(
             F.count("*").alias("new_keys"),

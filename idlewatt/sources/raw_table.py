@@ -59,13 +59,29 @@ def is_valid() -> Column:
     return F.isnotnull("facility") & F.isnotnull("generator") & F.isnotnull("period")
 
 
+def _parsed_once(reports: DataFrame) -> DataFrame:
+    """Prepare for filters on the day, which should reach the scan only if days are stored.
+
+    Spark would push each filter below the parsing of text periods, and parse them again for it. It
+    can't push one below a generator.
+    """
+    if _FROM_TEXT in reports.schema["period"].metadata:
+        return reports.withColumn("period", F.explode(F.array("period")))
+    return reports
+
+
 def valid_reports(reports: DataFrame) -> DataFrame:
     """Drop the normalized reports that lack a day, a facility or a generator."""
-    if _FROM_TEXT in reports.schema["period"].metadata:
-        # Spark would push each filter on the day below the parsing, and parse again for it. It
-        # can't push one below a generator.
-        reports = reports.withColumn("period", F.explode(F.array("period")))
-    return drop_incomplete(reports, REPORT_KEY)
+    return drop_incomplete(_parsed_once(reports), REPORT_KEY)
+
+
+def newest_stored_day(stored: DataFrame, reports: DataFrame) -> Column:
+    """Give the newest day of any stored row, valid or not, for some reports to be compared with.
+
+    It is null if they are all later. Stored days before the earliest of them need not be read.
+    """
+    recent = _parsed_once(stored).where(F.col("period") >= reports.agg(F.min("period")).scalar())
+    return recent.agg(F.max("period")).scalar()
 
 
 def mark_stored(reports: DataFrame, stored: DataFrame) -> DataFrame:
@@ -99,6 +115,7 @@ class RawTable:
         """Open the table at ``path``, starting it from the rows at ``source`` if it is new.
 
         No rows are copied: the new table points at the source's files and never changes them.
+        They must stay until a full load, backfill or compaction has replaced them.
         """
         table = cls(spark, path)
         if not table.exists:
@@ -160,9 +177,7 @@ class RawTable:
         self._version = self._folder.commit(self._version, {_TABLE: parts})
 
     def _parts(self) -> Sequence[Part]:
-        if self._version.number and _TABLE not in self._version.tables:
-            raise ConfigurationError(f"{self.path} holds other tables than a raw table")
-        return self._version.tables.get(_TABLE, [])
+        return self._folder.parts(_TABLE, self._version) if self._version.number else []
 
     def _full_parts(self) -> list[Part]:
         if self._is_plain:

@@ -71,6 +71,8 @@ class VersionedFolder:
 
     def commit(self, based_on: Version, tables: Mapping[str, Sequence[Part]]) -> Version:
         """Serve these parts from now on. Fails if another writer has followed ``based_on``."""
+        if based_on.number and set(tables) != set(based_on.tables):
+            raise ConfigurationError(f"{self.root} holds other tables: {sorted(based_on.tables)}")
         version = Version(based_on.number + 1, tables)
         manifest = {table: [asdict(part) for part in parts] for table, parts in tables.items()}
         if not self._manifest(version.number).create_text(json.dumps(manifest, indent=1)):
@@ -115,11 +117,13 @@ class VersionedFolder:
     def superseded_paths(self, versions_kept: int = 2) -> list[str]:
         """List the data folders that the newest versions don't use.
 
-        Removing them is left to whoever knows that no reader or writer is still at work.
+        Removing them is left to whoever knows that no job or working copy still needs them.
         """
         if versions_kept < 1:
             raise ConfigurationError("at least the newest version must be kept")
         newest = self.latest().number
+        if not newest:
+            raise TableNotFoundError(f"nothing is published in {self.root}")
         in_use = {
             part.path
             for number in range(newest, max(newest - versions_kept, 0), -1)

@@ -168,7 +168,7 @@ def test_components_follow_long_shuffled_chains_hubs_and_cycles(spark):
 def test_substring_join_finds_exactly_the_containing_texts(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices("abя湾", k=rng.randrange(14))) for _ in range(150)]
-    texts.append("a" * 5000 + "at the very end")
+    texts.append("a" * 200_000 + "at the very end")
     terms = {"".join(rng.choices("abя湾z", k=rng.randint(1, 6))) for _ in range(80)} | {"very end"}
     found = substring_join(
         frame(spark, zip([*texts, None]), "text string"),

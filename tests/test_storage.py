@@ -68,6 +68,20 @@ def test_an_unpublished_table_is_not_found(spark, tmp_path):
         VersionedFolder(spark, str(tmp_path)).read("rows")
 
 
+def test_the_files_of_another_tool_are_never_listed_as_superseded(spark, tmp_path):
+    write_table(tmp_path / "data" / "theirs.parquet", [], RAW)
+    with pytest.raises(errors.TableNotFoundError):
+        VersionedFolder(spark, str(tmp_path)).superseded_paths()
+
+
+def test_a_job_aimed_at_the_wrong_folder_does_not_displace_its_tables(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    folder.publish({"rows": spark.range(3)})
+    with pytest.raises(errors.ConfigurationError, match="holds other tables"):
+        folder.publish({"audit": spark.range(1)})
+    assert folder.read("rows").count() == 3
+
+
 @pytest.mark.parametrize(("max_parts", "untouched_rows"), [(16, 1), (2, 1), (2, 100)])
 def test_an_update_replaces_all_rows_of_its_keys(spark, tmp_path, max_parts, untouched_rows):
     schema = schemas.schema_of(key=schemas.TEXT, value=schemas.INT)
