@@ -7,7 +7,7 @@ from idlewatt.operators.calendar import days_between, fill_missing_days
 from idlewatt.operators.intervals import boundary_counts, merge_intervals
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.numbering import top_rows
-from idlewatt.plans.reports.spells import unit_spells, unit_totals, with_facility
+from idlewatt.plans.reports.spells import facility_spells, unit_spells, unit_totals, with_facility
 from idlewatt.session import materialize
 
 
@@ -84,8 +84,8 @@ def units_out_by_day(outages: DataFrame) -> DataFrame:
 
 def daily_outage_counts(outages: DataFrame, plants: DataFrame) -> DataFrame:
     """Count the units and facilities out on each day, and the events that start on it."""
-    spells = materialize(unit_spells(outages))
-    site_spells = merge_intervals(with_facility(spells, plants), ["facility_id"])
+    spells = materialize(facility_spells(outages, plants, "left"))
+    site_spells = merge_intervals(spells.dropna(subset="facility_id"), ["facility_id"])
     return (
         _daily_active(spells, "units_out")
         .join(_daily_active(site_spells, "facilities_out"), "calendar_date", "left")

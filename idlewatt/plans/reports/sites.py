@@ -16,7 +16,7 @@ from idlewatt.operators.intervals import (
 )
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.rows import union_by_name
-from idlewatt.plans.reports.spells import unit_spells, unit_totals, with_facility
+from idlewatt.plans.reports.spells import facility_spells, unit_totals, with_facility
 from idlewatt.session import materialize
 from idlewatt.sources.star import with_days
 
@@ -28,12 +28,12 @@ def monthly_hours(outages: DataFrame, plants: DataFrame) -> DataFrame:
     """
     intervals = union_by_name(
         [
-            unit_spells(outages).withColumn("is_spell", F.lit(True)),
-            with_days(outages).withColumn("is_spell", F.lit(False)),
+            facility_spells(outages, plants).withColumn("is_spell", F.lit(True)),
+            with_facility(with_days(outages), plants).withColumn("is_spell", F.lit(False)),
         ]
     )
     return (
-        split_by_period(with_facility(intervals, plants), "month")
+        split_by_period(intervals, "month")
         .groupBy("facility_id", F.col("period_start").alias("month_start"))
         .agg(
             as_hours(F.sum(F.when(F.col("is_spell"), length_in_days()))).alias("outage_hours"),
@@ -83,7 +83,7 @@ def outage_spans(outages: DataFrame, plants: DataFrame) -> DataFrame:
     ``peak_units`` is the most units out at once, and ``total_loss_days`` counts the days on which
     all the facility's units were.
     """
-    spells = with_facility(unit_spells(outages), plants)
+    spells = facility_spells(outages, plants)
     earlier = (
         Window.partitionBy("facility_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     )

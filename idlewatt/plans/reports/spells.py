@@ -28,3 +28,11 @@ def unit_spells(outages: DataFrame) -> DataFrame:
     """
     events = with_days(outages).withColumn("event_count", F.lit(1))
     return merge_intervals(events, ["plant_key"], {"event_count": F.sum})
+
+
+def facility_spells(outages: DataFrame, plants: DataFrame, how: str = "inner") -> DataFrame:
+    """Give the units' spells with their ``facility_id``.
+
+    The calendar bounds a unit's spells, so a plain join is safe and can reuse their partitioning.
+    """
+    return unit_spells(outages).join(plants.select("plant_key", "facility_id"), "plant_key", how)

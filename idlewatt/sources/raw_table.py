@@ -169,7 +169,8 @@ class RawTable:
                 f"{self.path} holds files that this library didn't write; "
                 "load into a working copy of it"
             )
-        part = self._folder.stage(_TABLE, reports)
+        # Sorted files let a later merge skip the days that its batch doesn't have.
+        part = self._folder.stage(_TABLE, reports.sortWithinPartitions("period"))
         self._commit([*keep, part])
         return self._folder.read_parts([part])
 

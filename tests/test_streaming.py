@@ -107,11 +107,15 @@ def test_a_replayed_batch_adds_no_key_twice(spark, messy_dir, tmp_path, arrivals
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "messy_dir", "empty_dir"])
-def test_each_added_row_is_one_whole_arrival(spark, request, dataset):
+def test_each_added_row_is_one_whole_arrival(spark, request, caplog, dataset):
     data_dir = request.getfixturevalue(dataset)
-    added = queries.stream_ingest(spark, data_dir)
+    arrivals = Dataset(spark, data_dir).arrivals()
+    with caplog.at_level("INFO", "idlewatt"):
+        added = queries.stream_ingest(spark, data_dir)
     assert_matches_sql(added.select(*schemas.REPORT_KEY), ADDED_KEYS, data_dir)
-    assert set(rows_of(added)) <= set(rows_of(Dataset(spark, data_dir).arrivals(), *added.columns))
+    assert set(rows_of(added)) <= set(rows_of(arrivals, *added.columns))
+    invalid = sum(None in key for key in rows_of(arrivals, *schemas.REPORT_KEY))
+    assert f"added {added.count()} rows and dropped {invalid} invalid" in caplog.text
 
 
 def test_a_stop_between_load_and_publication_still_publishes(spark, messy_dir, tmp_path):
