@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from idlewatt.functions.dates import exact_date
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.numbering import number_rows
+from idlewatt.operators.rows import repeat_rows
 from idlewatt.plans.serving.paging import DEFAULT_LIMIT, MAX_LIMIT
 from idlewatt.plans.serving.scopes import Scopes, resolve_scopes
 from idlewatt.plans.serving.view import served_order
@@ -141,11 +142,12 @@ def request_pages(requests: DataFrame, outages: DataFrame, plants: DataFrame) ->
     numbered = number_rows(needed.drop("day", "oldest", "newest"), order, "slot")
     shifts = numbered.groupBy("scope").agg(F.min(F.col("slot") - F.col("newer") - 1).alias("shift"))
 
-    rank = F.col("rank")
-    slots = (
-        lookup(pages, shifts, ["scope"], "inner")
-        .withColumn("rank", F.explode(F.sequence("first_rank", "last_rank")))
-        .withColumns({"place": rank - F.col("before"), "slot": rank + F.col("shift")})
+    sized = lookup(pages, shifts, ["scope"], "inner").withColumn(
+        "rows", F.col("last_rank") - F.col("first_rank") + 1
+    )
+    rank = F.col("first_rank") + F.col("row")
+    slots = repeat_rows(sized, "rows", "row").withColumns(
+        {"place": rank - F.col("before"), "slot": rank + F.col("shift")}
     )
     events = numbered.select("slot", *_EVENT_COLUMNS)
     return lookup(slots, events, ["slot"]).select("request_id", "place", *_EVENT_COLUMNS)

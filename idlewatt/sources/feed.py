@@ -145,10 +145,12 @@ class RecordedFeed(PagedFeed):
         self._answers = answers
 
     def request(self, pages: DataFrame, *, stop_at_end: bool = True) -> DataFrame:
+        """Request the pages, each with its recorded answers joined on for the transport to give."""
         pages = materialize(self.settings.fill_in(pages))
         asked = narrow_to(self._answers, pages, PAGE, pages.count())
         recorded = first_answers(asked, pages, "status", "body")
         available = F.coalesce(F.array_size("answers"), F.lit(1))
+        # The hint keeps Spark from broadcasting bodies, which look small once compressed.
         replayable = pages.join(recorded.hint("merge"), list(PAGE), "left").withColumn(
             "max_retries", F.least("max_retries", available)
         )

@@ -119,6 +119,8 @@ class PageRequester:
         An HTTP error is tried again at once. A network error or an unreadable body is tried again
         after a wait that doubles with each attempt.
         """
+        if page["max_retries"] < 1:
+            raise ValueError(f"run {page['run_id']} allows no attempt at a page")
         attempts, wait = [], 0
         for number in range(1, page["max_retries"] + 1):
             if wait:
