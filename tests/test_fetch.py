@@ -91,6 +91,11 @@ def test_retries_and_waits(answers, attempts, waits):
     assert slept == waits
 
 
+def test_a_run_without_attempts_fails_rather_than_leave_its_page_missing_for_ever():
+    with pytest.raises(ValueError, match="no attempt"):
+        http.PageRequester(lambda *_: GOOD).request({**PAGE, "max_retries": 0})
+
+
 def feed_of(records, log, break_at=None, **settings):
     """Serve records two to a page, noting each offset that is asked for in a file."""
 

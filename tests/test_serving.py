@@ -13,7 +13,16 @@ from idlewatt.plans.serving.service import OutageService
 from idlewatt.plans.serving.view import OutageFilter, joined_view
 from idlewatt.sources.dataset import Dataset
 from idlewatt.sources.star import TABLE_SCHEMAS, StarFolder
-from tests.support import date_row, day, duckdb_over, outage_rows, plant_row, rows_of, write_table
+from tests.support import (
+    date_row,
+    day,
+    duckdb_over,
+    frame,
+    outage_rows,
+    plant_row,
+    rows_of,
+    write_table,
+)
 
 TABLES = {
     "dim_plant": [plant_row(1, "100", "1", "St. Mary"), plant_row(2, "200", "2", "Stone")],
@@ -108,6 +117,17 @@ def test_an_unchanged_snapshot_is_not_read_again_and_a_changed_one_is(service, t
     assert service.query().total == 1
 
 
+def test_a_table_folder_that_is_rewritten_in_place_is_picked_up(spark, tmp_path):
+    service = OutageService(StarFolder(spark, str(tmp_path)))
+    for name in ("dim_date", "fact_outage"):
+        write_table(tmp_path / f"{name}.parquet", TABLES[name], TABLE_SCHEMAS[name])
+    for name in ("Ash", "Elm"):
+        plants = frame(spark, [plant_row(1, "100", name=name)], schemas.DIM_PLANT)
+        plants.write.mode("overwrite").parquet(str(tmp_path / "dim_plant.parquet"))
+        assert rows_of(service.query(OutageFilter(plant_key=1)).rows, "plant_name") == [(name,)]
+    service.close()
+
+
 def test_an_absent_table_is_not_found(spark, tmp_path):
     write_table(tmp_path / "dim_date.parquet", [], schemas.DIM_DATE)
     with pytest.raises(errors.TableNotFoundError, match="dim_plant, fact_outage"):

@@ -2,6 +2,7 @@
 
 import random
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,18 @@ from idlewatt.sources.star import StarFolder
 from idlewatt.sources.tables import read_landing
 from idlewatt.sources.versioned import VersionedFolder
 from idlewatt.streaming import answers, daily_counts, duckdb_sql, ingest, queries, units
-from tests.support import answer_rows, assert_matches_sql, page, record, rows_of, write_table
+from tests.support import (
+    NOON,
+    RAW,
+    answer_rows,
+    assert_matches_sql,
+    day,
+    midnight,
+    page,
+    record,
+    rows_of,
+    write_table,
+)
 
 ADDED_KEYS = f"SELECT period, facility, generator FROM ({INSERTED_ARRIVALS})"
 
@@ -99,6 +111,47 @@ def test_a_live_table_survives_stops(spark, messy_dir, tmp_path, table, keep_cur
     assert_matches_sql(read(spark, output), sql, messy_dir)
 
 
+def test_a_running_stream_joins_two_events_when_the_day_between_lands(spark, tmp_path):
+    def land(*days):
+        rows = [(number, 1, NOON, midnight(day(number)), "A", None, "1") for number in days]
+        written = write_table(tmp_path / "outbox.parquet", rows, schemas.ARRIVALS)
+        Path(written).rename(landing / f"{days[0]}.parquet")
+
+    def events():
+        # The first wait may end with a listing that began just before the file landed.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+        return rows_of(event_table(spark, output).read(), "outage_id", "duration_hours")
+
+    landing, output = tmp_path / "landing", str(tmp_path / "events")
+    landing.mkdir()
+    arrivals = read_landing(spark, str(landing), schemas.ARRIVALS)
+    stream = units.keep_events_current(arrivals, output, every="1 second")
+    try:
+        land(1, 3)
+        assert events() == [("A-1-20250101", 24.0), ("A-1-20250103", 24.0)]
+        land(2)
+        assert events() == [("A-1-20250101", 72.0)]
+    finally:
+        stream.stop()
+
+
+@pytest.mark.parametrize(
+    ("query", "row_count"),
+    [
+        (queries.stream_ingest, 0),
+        (queries.stream_landed_pages, 0),
+        (queries.stream_unit_status, 0),
+        (queries.stream_refresh_star, 1),
+    ],
+)
+def test_a_stream_may_end_before_any_file_lands(spark, tmp_path, query, row_count):
+    write_table(tmp_path / "raw_outages.parquet", [(1, "2025-01-01", "A", None, "1")], RAW)
+    (tmp_path / "outage_arrivals.parquet").mkdir()
+    (tmp_path / "feed_pages.parquet").mkdir()
+    assert query(spark, str(tmp_path)).count() == row_count
+
+
 def test_a_replayed_batch_adds_no_key_twice(spark, messy_dir, tmp_path, arrivals):
     raw = Dataset(spark, messy_dir).raw_working_copy()
     deliver_in_pieces(arrivals, tmp_path, lambda stream: ingest.keep_raw_current(stream, raw))
