@@ -105,7 +105,8 @@ def split_by_period(intervals: DataFrame, period: str) -> DataFrame:
     months_apart = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
     steps = F.sequence(F.lit(0), months_apart, F.lit(months))
     return (
-        intervals.withColumn("_months", F.explode(steps))
+        intervals.where(length_in_days() > 0)
+        .withColumn("_months", F.explode(steps))
         .withColumn("period_start", F.add_months(first, "_months"))
         .withColumns(
             {

@@ -23,7 +23,7 @@ def _standard_point(units: DataFrame) -> list[Column]:
     logs = [F.log(measure) for measure in _MEASURES]
     moments = units.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     return [
-        (log - mean) / deviation if deviation and deviation > 1e-12 else F.lit(0.0)
+        F.zeroifnull((log - mean) / deviation) if deviation and deviation > 1e-12 else F.lit(0.0)
         for log, (mean, deviation) in zip(logs, moments, strict=True)
     ]
 

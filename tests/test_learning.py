@@ -230,6 +230,11 @@ def test_equal_units_share_a_peer_group(spark):
     assert len(set(rows_of(units, "peer_group"))) == 1
 
 
+def test_a_unit_without_any_hours_still_gets_a_peer_group(spark):
+    units = peer_groups(outages_of(spark, [(1, day(1), 0), (2, day(1), 2), (3, day(1), 50)]))
+    assert len(set(rows_of(units, "peer_group"))) == 3
+
+
 def test_planted_oddities_rank_first_for_the_right_reasons(spark):
     rng = random.Random(0)
     yearly_refuelling = [

@@ -77,7 +77,8 @@ def test_intervals_merge_and_overlap_as_their_days_do(spark, drawn):
 
 
 def test_an_interval_that_ends_with_a_month_stays_out_of_the_next(spark):
-    table = frame(spark, [(1, date(2023, 12, 31), date(2024, 3, 1))], INTERVALS)
+    empty = (2, date(2024, 5, 1), date(2024, 5, 1))
+    table = frame(spark, [(1, date(2023, 12, 31), date(2024, 3, 1)), empty], INTERVALS)
     pieces = intervals.split_by_period(table, "month")
     assert rows_of(pieces.select("period_start", intervals.length_in_days())) == [
         (date(2023, 12, 1), 1),
