@@ -75,6 +75,7 @@ def keyed_units_and_intervals(reports: DataFrame) -> tuple[DataFrame, DataFrame]
             F.sum("packed_rows").alias("report_count"),
         )
     )
+    # Blocks share no day, so the last day of each puts their names in the right order.
     facts = F.struct(
         latest_name("packed_days.last"),
         (F.min("least_name") != F.max("greatest_name")).alias("has_several_names"),
