@@ -1,6 +1,7 @@
 """The terms of texts for TF-IDF: lower-cased words, and the stems with which they begin."""
 
 import string
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,31 @@ _SEPARATORS = string.whitespace + string.punctuation
 _OUTER_PUNCTUATION = "‘’‚“”„«»‹›¡¿…–—"
 
 
-def count_terms(
-    texts: pa.Array, vocabulary: pa.Array | None = None
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Count how often each text has each term of a vocabulary, by default that of the batch.
+@dataclass(frozen=True)
+class TermCounts:
+    """How often texts have the terms of a vocabulary, as entries ordered by text and term.
 
-    Gives the vocabulary, then the text, term and count of each match, ordered by text and term.
+    ``n_words`` holds for each entry the length of its text.
     """
+
+    vocabulary: pa.Array
+    texts: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    n_words: np.ndarray
+
+    def unit_weights(self, idf: np.ndarray) -> np.ndarray:
+        """Weigh the entries by ``(1 + log tf) * idf``, as parts of vectors of length 1.
+
+        Each word of a text also adds a weight of 1 that matches no other text. So the same terms
+        count for less in a long text than in a short one.
+        """
+        weights = (1 + np.log(self.counts)) * idf[self.terms]
+        return weights / np.sqrt(np.bincount(self.texts, weights**2)[self.texts] + self.n_words)
+
+
+def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCounts:
+    """Count the terms of a vocabulary in each text; by default all terms that the texts have."""
     words = Words(texts, np.isin(np.arange(256), list(_SEPARATORS.encode())))
     encoded = words.spellings().dictionary_encode()
     whole = pc.utf8_lower(pc.utf8_trim(encoded.dictionary.view(pa.string()), _OUTER_PUNCTUATION))
@@ -40,12 +59,5 @@ def count_terms(
         found = np.flatnonzero(terms >= 0)
         matches.append(owners[found] << 32 | terms[found])
     pairs, counts = np.unique(np.concatenate(matches), return_counts=True)
-    return vocabulary, pairs >> 32, pairs & 0xFFFFFFFF, counts
-
-
-def unit_weights(
-    texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray
-) -> np.ndarray:
-    """Weigh term counts by ``(1 + log tf) * idf``, and scale each text's vector to length 1."""
-    weights = (1 + np.log(counts)) * idf[terms]
-    return weights / np.sqrt(np.bincount(texts, weights**2))[texts]
+    owners = pairs >> 32
+    return TermCounts(vocabulary, owners, pairs & 0xFFFFFFFF, counts, words.counts[owners])

@@ -1,7 +1,7 @@
 """Scoring toxicity by the votes of a text's nearest labelled examples.
 
 A few words make a text toxic, and over all its words its nearest examples would only share its
-topic. So vectors are made of the terms that the labels tie to toxicity; there is no word list.
+topic. So texts match only in the terms that the labels tie to toxicity; there is no word list.
 In that space the search is exact. Votes are weighted by closeness, and a logistic curve fitted to
 the examples' votes on each other turns them into a probability.
 """
@@ -21,11 +21,11 @@ from idlewatt.llm.block_max import BlockMaxIndex
 from idlewatt.llm.documents import batch_function, settle, text_or_empty, with_fields
 from idlewatt.llm.jaccard_tiles import shingle_sets
 from idlewatt.llm.labels import labelled_sample
-from idlewatt.llm.terms import count_terms, unit_weights
+from idlewatt.llm.terms import count_terms
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 1_000
-NEIGHBOURS = 9
+NEIGHBOURS = 25
 
 # A term must be this many times as common in toxic examples as in the others, with a G statistic
 # that chance reaches once in 10,000 terms.
@@ -90,13 +90,12 @@ class ToxicityModel:
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """Weigh toxic against clean neighbours, from -1 to 1. Few or distant ones count little."""
-        closeness = cosines**2
-        return float(np.sum(closeness * (2 * self.labels[examples] - 1)) / (closeness.sum() + 1))
+        return float(np.sum(cosines * (2 * self.labels[examples] - 1))) / self.neighbours
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Score texts, and give the evidence."""
-        _, owners, terms, counts = count_terms(texts, self.vocabulary)
-        weights = unit_weights(owners, terms, counts, self.idf)
+        found = count_terms(texts, self.vocabulary)
+        owners, terms, weights = found.texts, found.terms, found.unit_weights(self.idf)
         names = self.vocabulary.to_numpy(zero_copy_only=False)
 
         def judge(own: slice) -> tuple:
@@ -143,10 +142,10 @@ def _select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vocabulary, owners, terms, _ = count_terms(batch["text"])
-            cells = 2 * terms + batch["label"].to_numpy()[owners]
-            counts = np.bincount(cells, minlength=2 * len(vocabulary))
-            yield pa.record_batch({"term": vocabulary, "clean": counts[::2], "toxic": counts[1::2]})
+            found = count_terms(batch["text"])
+            cells = 2 * found.terms + batch["label"].to_numpy()[found.texts]
+            clean, toxic = np.bincount(cells, minlength=2 * len(found.vocabulary)).reshape(-1, 2).T
+            yield pa.record_batch({"term": found.vocabulary, "clean": clean, "toxic": toxic})
 
     n_toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     if n_toxic in (0, total):
@@ -165,30 +164,34 @@ def _select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     )
 
 
-def _term_counts(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Give a row for each ``term`` of each text with its ``count``, and the other columns."""
-    others = docs.drop("text")
-    carried = others.columns
+def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """Give each term's smoothed inverse document frequency in the whole corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, owners, terms, counts = count_terms(batch["text"], vocabulary)
-            columns = {name: batch[name].take(owners) for name in carried}
-            yield pa.record_batch({**columns, "term": terms, "count": counts})
-
-    numbers = dict.fromkeys(("term", "count"), F.lit(None).cast("long"))
-    return docs.mapInArrow(count, others.withColumns(numbers).schema)
+            terms, n = np.unique(count_terms(batch["text"], vocabulary).terms, return_counts=True)
+            yield pa.record_batch({"term": terms, "n": n})
 
-
-def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """Give each term's smoothed inverse document frequency in the whole corpus."""
-    matches = _term_counts(docs.select(text_or_empty().alias("text")), vocabulary)
-    counted = matches.groupBy("term").count().toArrow()
+    partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "term long, n long")
+    totals = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(len(vocabulary))
-    frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
+    frequencies[totals["term"].to_numpy()] = totals["n"].to_numpy()
     return 1 + np.log((1 + docs.count()) / (1 + frequencies))
 
 
+def _vectors(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray) -> pa.Table:
+    """Collect the ``weight`` of each ``term`` of each ``example``, ordered by those two."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = count_terms(batch["text"], vocabulary)
+            columns = [batch["example"].take(found.texts), found.terms, found.unit_weights(idf)]
+            yield pa.record_batch(columns, ["example", "term", "weight"])
+
+    vectors = examples.mapInArrow(weigh, "example long, term long, weight double").toArrow()
+    return vectors.sort_by([("example", "ascending"), ("term", "ascending")])
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -213,11 +216,9 @@ def fit_toxicity_model(
     idf = _inverse_frequencies(docs, vocabulary)
 
     listed = examples.drop("text").toArrow().sort_by("example")
-    found = _term_counts(examples.select("example", "text"), vocabulary).toArrow()
-    found = found.sort_by([("example", "ascending"), ("term", "ascending")])
-    owners = np.searchsorted(listed["example"].to_numpy(), found["example"].to_numpy())
-    terms = found["term"].to_numpy()
-    weights = unit_weights(owners, terms, found["count"].to_numpy(), idf)
+    vectors = _vectors(examples, vocabulary, idf)
+    owners = np.searchsorted(listed["example"].to_numpy(), vectors["example"].to_numpy())
+    terms, weights = vectors["term"].to_numpy(), vectors["weight"].to_numpy()
 
     # Examples that share their strongest term are numbered together, so most blocks are skipped.
     heads = run_heads(owners)
