@@ -63,14 +63,13 @@ def awkward_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "size, threshold, cell_sets",
-    [(5, Fraction(3, 4), 128), (5, Fraction(3, 4), 8), (2, Fraction(9, 10), 32), (1, Fraction(1), 8)],
+    "size, threshold, cell_sets", [(5, "0.75", 128), (5, "0.75", 8), (2, "0.9", 32), (1, "1", 8)]
 )
 def test_components_and_links_equal_brute_force(spark, size, threshold, cell_sets):
     rows = awkward_rows()
     docs = with_clashes(documents(spark, rows))
     result = jaccard_components(docs, size, float(threshold), cell_sets, block_bytes=20_000)
-    assert bag(result, *result.columns) == brute_force(rows, size, threshold)
+    assert bag(result, *result.columns) == brute_force(rows, size, Fraction(threshold))
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -54,7 +54,8 @@ def test_removals_equal_brute_force_on_odd_rows(spark, size):
         texts.append("\n".join([prose(rng, rng.randrange(9)), *rng.choices(passages, k=2)]))
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     twice = prose(rng, 25)
-    rows += [(700, twice), (700, twice), (700, "shifted " + twice), (None, twice), (None, "a " * 30)]
+    rows += [(700, twice), (700, twice), (700, "shifted " + twice)]
+    rows += [(None, twice), (None, "a " * 30)]
     docs = with_clashes(documents(spark, rows))
     assert outcome(remove_repeated_passages(docs, size, 4096)) == brute_force(rows, size)
 
