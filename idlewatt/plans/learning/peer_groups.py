@@ -31,8 +31,10 @@ def _standard_point(units: DataFrame) -> list[Column]:
 def peer_groups(outages: DataFrame, group_count: int = 4) -> DataFrame:
     """Give each unit its number of events, their mean hours and its ``peer_group`` by k-means.
 
-    Units are first merged into weighted grid cells. The iterations then run over the cells, and the
-    units themselves are read only once more, to be given the nearest centre.
+    Units are first merged into grid cells of side :data:`CELL_SIZE`, each at the mean of its units
+    and weighted by their number, so every unit counts. The iterations then run over the cells, and
+    the units themselves are read only once more, to be given the nearest centre. Only units within
+    one cell of a border between groups can pull on another centre than in plain k-means.
     """
     units = materialize(
         outages.groupBy("plant_key").agg(

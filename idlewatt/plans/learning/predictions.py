@@ -25,7 +25,6 @@ HORIZON_DAYS = 90
 # A median of fewer days than this gives way to that of a broader group.
 MIN_DAYS_PER_MEDIAN = 20
 
-# The risk of a new outage is learned from this many months before the first prediction.
 RISK_TRAINING_MONTHS = 36
 
 
@@ -151,11 +150,19 @@ def days_to_return(outages: DataFrame, first_day: date, last_day: date) -> DataF
 
 
 def monthly_outage_risk(
-    outages: DataFrame, plants: DataFrame, first_day: date, last_day: date
+    outages: DataFrame,
+    plants: DataFrame,
+    first_day: date,
+    last_day: date,
+    training_months: int = RISK_TRAINING_MONTHS,
 ) -> DataFrame:
-    """Give each unit's chance of a new outage in each month, as it stood before the month began."""
+    """Give each unit's chance of a new outage in each month, as it stood before the month began.
+
+    The model learns from every unit in the ``training_months`` before ``first_day``. Earlier events
+    still make up each unit's record, which needs some years to settle.
+    """
     unit_month = ["plant_key", "as_of"]
-    months = _month_starts(first_day, last_day, RISK_TRAINING_MONTHS)
+    months = _month_starts(first_day, last_day, training_months)
     moments = plants.select("plant_key", F.explode(months).alias("as_of"))
     struck = outages.select(
         "plant_key",

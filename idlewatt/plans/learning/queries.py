@@ -47,10 +47,13 @@ def predict_next_outage(
     data_dir: str,
     first_day: date = date(2021, 1, 1),
     last_day: date = date(2021, 12, 31),
+    training_months: int = predictions.RISK_TRAINING_MONTHS,
 ) -> DataFrame:
-    """Give each unit's risk of a new outage in each coming month."""
+    """Give each unit's risk of a new outage in each coming month, learnt from the months before."""
     data = Dataset(spark, data_dir)
-    return predictions.monthly_outage_risk(data.outages(), data.plants(), first_day, last_day)
+    return predictions.monthly_outage_risk(
+        data.outages(), data.plants(), first_day, last_day, training_months
+    )
 
 
 def forecast_units_out(

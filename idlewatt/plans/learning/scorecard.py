@@ -17,9 +17,11 @@ from idlewatt.session import materialize
 
 # The ridge penalty weighs about as much as this many examples, which tames rarely seen bins.
 PRIOR_EXAMPLES = 30
-MAX_ITERATIONS = 20
 DECIMALS = 4
 
+# A fit ends when its loss stops falling, after some dozens of iterations. This is only a backstop.
+MAX_ITERATIONS = 1000
+
 # The combinations of bins are bounded, so this many tasks suit any amount of data.
 FIT_PARTITIONS = 8
 
