@@ -9,6 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from idlewatt.operators.joins import lookup
+
 Reducer = Callable[[str], Column]
 
 _MONTHS_PER_PERIOD = {"month": 1, "year": 12}
@@ -73,30 +75,45 @@ def boundary_counts(
     )
 
 
-def overlap_counts(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, for each distinct interval, those of its key that overlap it or start with it.
+def running_counts(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give one row per key and ``day`` on which an interval starts or ends.
 
-    ``overlapping`` is the number that start before it ends, less the number that end by its start.
-    Both it and ``same_start`` include the interval itself. Equal intervals are counted before the
-    window, which therefore holds at most two rows for each pair of days.
+    It counts the intervals ``starting`` on that day, ``started_before`` it and ``ended_by`` it.
     """
     is_start = F.col("is_start")
-    starting, ending = F.when(is_start, F.col("count")), F.when(~is_start, F.col("count"))
-    # Ends are exclusive, so on one day they come before the starts.
-    so_far = Window.partitionBy(*keys).orderBy("day", is_start)
-    same_moment = so_far.rangeBetween(Window.currentRow, Window.currentRow)
-    passed = F.when(is_start, -F.sum(ending).over(so_far)).otherwise(F.sum(starting).over(so_far))
+    so_far = Window.partitionBy(*keys).orderBy("day")
     return (
-        intervals.groupBy(*keys, "start_day", "end_day")
-        .count()
-        .repartition(*keys)
-        .select("*", _boundaries())
-        .withColumns({"passed": passed, "same_start": F.sum(starting).over(same_moment)})
-        .groupBy(*keys, "start_day", "end_day")
-        .agg(F.sum("passed").alias("overlapping"), F.max("same_start").alias("same_start"))
+        intervals.select(*keys, _boundaries())
+        .groupBy(*keys, "day")
+        .agg(F.count_if(is_start).alias("starting"), F.count_if(~is_start).alias("ending"))
+        .select(
+            *keys,
+            "day",
+            "starting",
+            (F.sum("starting").over(so_far) - F.col("starting")).alias("started_before"),
+            F.sum("ending").over(so_far).alias("ended_by"),
+        )
     )
 
 
+def count_overlaps(
+    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Add to some of the intervals a struct that counts those of their key, themselves included.
+
+    ``overlapping`` is the number that start before one ends, less the number that end by its
+    start, and ``same_start`` the number that start with it. Each row looks up its two days.
+    """
+    counts = running_counts(intervals, keys)
+    for day in ("start_day", "end_day"):
+        at_day = F.struct("starting", "started_before", "ended_by").alias(f"_at_{day}")
+        rows = lookup(rows, counts.select(*keys, F.col("day").alias(day), at_day), [*keys, day])
+    overlapping = F.col("_at_end_day.started_before") - F.col("_at_start_day.ended_by")
+    same_start = F.col("_at_start_day.starting")
+    counted = F.struct(overlapping.alias("overlapping"), same_start.alias("same_start"))
+    return rows.withColumn(name, counted).drop("_at_start_day", "_at_end_day")
+
+
 def split_by_period(intervals: DataFrame, period: str) -> DataFrame:
     """Cut intervals at the turn of each ``"month"`` or ``"year"``, named in ``period_start``."""
     months = _MONTHS_PER_PERIOD[period]

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from idlewatt.functions.dates import as_hours
 from idlewatt.operators.intervals import (
     boundary_counts,
+    count_overlaps,
     length_in_days,
-    overlap_counts,
     split_by_period,
 )
-from idlewatt.operators.joins import lookup
 from idlewatt.operators.rows import union_by_name
 from idlewatt.plans.reports.spells import facility_spells, unit_totals, with_facility
 from idlewatt.session import materialize
@@ -115,13 +114,8 @@ def sister_overlaps(outages: DataFrame, plants: DataFrame) -> DataFrame:
     """
     days = with_days(outages).select("outage_key", "plant_key", "start_day", "end_day")
     events = materialize(with_facility(days, plants))
-
-    def count_within(rows: DataFrame, key: str, name: str) -> DataFrame:
-        interval = [key, "start_day", "end_day"]
-        counts = F.struct("overlapping", "same_start").alias(name)
-        return lookup(rows, overlap_counts(events, [key]).select(*interval, counts), interval)
-
-    return count_within(count_within(events, "plant_key", "unit"), "facility_id", "site").select(
+    within_unit = count_overlaps(events, events, ["plant_key"], "unit")
+    return count_overlaps(within_unit, events, ["facility_id"], "site").select(
         "outage_key",
         "facility_id",
         (F.col("site.overlapping") - F.col("unit.overlapping")).alias("overlapping_events"),
