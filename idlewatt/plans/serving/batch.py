@@ -1,8 +1,12 @@
 """Answering a whole table of calls at once, without testing each call against each event.
 
-Calls that select the same units share a scope, and each scope meets its events once, by an
-equi-join. Counting a scope's events per day, newest first, turns date bounds into *ranks* in the
-scope's served order. A total is then a difference of two ranks, and a page is a range of them.
+Calls that select the same units share a scope. Counting a scope's events, newest first, turns date
+bounds into *ranks* in its served order. A total is then a difference of two ranks, and a page is a
+range of them.
+
+Events are counted by group of units before any scope meets them, and a scope adds up its groups in
+blocks of days. It looks at single days only in the blocks where a bound or a page lies, and at
+events only on the days of its pages.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +15,9 @@ from pyspark.sql import functions as F
 from idlewatt.functions.dates import exact_date
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.numbering import number_rows
-from idlewatt.operators.rows import repeat_rows
+from idlewatt.operators.rows import repeat_rows, union_by_name
 from idlewatt.plans.serving.paging import DEFAULT_LIMIT, MAX_LIMIT
-from idlewatt.plans.serving.scopes import Scopes, resolve_scopes
+from idlewatt.plans.serving.scopes import resolve_scopes
 from idlewatt.plans.serving.view import served_order
 from idlewatt.session import materialize
 
@@ -22,6 +26,8 @@ _EVENT_COLUMNS = ("outage_key", "outage_id", "outage_start", "duration_hours")
 # Days are counted from the epoch here. This many lie beyond any date, for an unset bound.
 _NO_BOUND = 10**9
 
+_BLOCK_BITS = 8
+
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Give each call its ``verdict``, and its parameters with defaults and without empty text."""
@@ -54,95 +60,140 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _scoped_events(outages: DataFrame, members: DataFrame) -> DataFrame:
-    """Pair each event, and its start ``day``, with every scope that has its unit."""
-    start_day = F.unix_date(F.col("outage_start").cast("date")).alias("day")
-    events = outages.select("plant_key", *_EVENT_COLUMNS, start_day)
-    return lookup(events, members, ["plant_key"], "inner")
+def _block(day: Column | str) -> Column:
+    return F.shiftright(day, _BLOCK_BITS).alias("block")
 
 
-def _ranked_days(scopes: Scopes, outages: DataFrame) -> DataFrame:
-    """Give one row per scope and start day, with its ``events`` and the rank ``through`` them.
+def _newer_events(*within: str, by: str) -> Column:
+    return F.sum("events").over(Window.partitionBy(*within).orderBy(F.desc(by))) - F.col("events")
 
-    The days that calls ask about join the counts with no events, and so get their ranks too.
-    """
-    bounds = F.explode(F.array("first_day", F.col("last_day") + 1))
-    newest_first = Window.partitionBy("scope").orderBy(F.desc("day"))
-    return materialize(
-        _scoped_events(outages, scopes.members)
-        .select("scope", "day", F.lit(1).alias("events"))
-        .union(scopes.calls.dropna(subset="scope").select("scope", bounds, F.lit(0)))
-        .groupBy("scope", "day")
-        .agg(F.sum("events").alias("events"))
-        .withColumn("through", F.sum("events").over(newest_first))
-    )
 
+class _Ranks:
+    """The ranks of the scopes that some accepted calls have. ``newer`` counts earlier ranks."""
 
-def _with_rank_bounds(calls: DataFrame, days: DataFrame) -> DataFrame:
-    """Add the ranks of each call's matches: those above ``before``, up to ``through``."""
-    at_first = days.select("scope", F.col("day").alias("first_day"), "through")
-    after_last = days.select(
-        "scope", (F.col("day") - 1).alias("last_day"), F.col("through").alias("before")
-    )
-    bounded = lookup(calls, at_first, ["scope", "first_day"])
-    return lookup(bounded, after_last, ["scope", "last_day"]).fillna(0, ["before", "through"])
+    def __init__(self, calls: DataFrame, outages: DataFrame, plants: DataFrame):
+        scopes = resolve_scopes(calls.where(F.col("verdict") == "ok"), outages, plants)
+        self._calls, self._members = scopes.calls, scopes.members
+        start_day = F.unix_date(F.col("outage_start").cast("date")).alias("day")
+        events = outages.select("plant_key", *_EVENT_COLUMNS, start_day, _block(start_day))
+        self._events = lookup(events, scopes.units, ["plant_key"], "inner")
+        self._daily = materialize(
+            self._events.groupBy("group", "block", "day").agg(F.count("*").alias("events"))
+        )
+
+        # The days that calls ask about join the counts with no events, and so get their ranks too.
+        bound = F.explode(F.array("first_day", F.col("last_day") + 1)).alias("day")
+        self._bounds = self._calls.select("scope", bound).select("*", _block("day"))
+        self.blocks = materialize(self._ranked_blocks())
+
+    def _ranked_blocks(self) -> DataFrame:
+        """Count each scope's events by block, within the dates that its calls span."""
+        spans = self._bounds.groupBy("scope").agg(
+            F.min("block").alias("oldest"), F.max("block").alias("newest")
+        )
+        members = lookup(self._members, spans, ["scope"], "inner")
+        totals = self._daily.groupBy("group", "block").agg(F.sum("events").alias("events"))
+        spanned = lookup(members, totals, ["group"], "inner")
+        return (
+            union_by_name([spanned.where("block BETWEEN oldest AND newest"), self._bounds])
+            .groupBy("scope", "block")
+            .agg(F.zeroifnull(F.sum("events")).alias("events"))
+            .withColumn("newer", _newer_events("scope", by="block"))
+        )
+
+    def _ranked_days(self, asked: DataFrame) -> DataFrame:
+        """Rank all days in the blocks of some days, given by ``scope``, ``block`` and ``day``."""
+        blocks = asked.select("scope", "block").distinct()
+        groups = lookup(self._members, blocks, ["scope"], "inner")
+        return (
+            union_by_name([lookup(groups, self._daily, ["group", "block"], "inner"), asked])
+            .groupBy("scope", "block", "day")
+            .agg(F.zeroifnull(F.sum("events")).alias("events"))
+            .join(self.blocks.drop("events"), ["scope", "block"])
+            .withColumn("newer", F.col("newer") + _newer_events("scope", "block", by="day"))
+        )
+
+    def bounded_calls(self) -> DataFrame:
+        """Give the calls the ranks of their matches: those above ``before``, up to ``through``."""
+        through = (F.col("newer") + F.col("events")).alias("through")
+        days = materialize(self._ranked_days(self._bounds).select("scope", "day", through))
+        at_first = days.withColumnRenamed("day", "first_day")
+        after_last = days.select(
+            "scope", (F.col("day") - 1).alias("last_day"), F.col("through").alias("before")
+        )
+        bounded = lookup(self._calls, at_first, ["scope", "first_day"])
+        return lookup(bounded, after_last, ["scope", "last_day"])
+
+    def events_around(self, ranges: DataFrame) -> DataFrame:
+        """Give, by scope and block, the events on the days that some ranges of ranks span."""
+        wanted = ranges.groupBy("scope", "block").agg(
+            F.min("first_rank").alias("first_rank"), F.max("last_rank").alias("last_rank")
+        )
+        first_days = wanted.select("scope", "block", F.shiftleft("block", _BLOCK_BITS).alias("day"))
+        stretches = (
+            self._ranked_days(first_days)
+            .join(wanted, ["scope", "block"])
+            .where(_has_wanted_rank())
+            .groupBy("scope", "block")
+            .agg(
+                F.min("day").alias("oldest"),
+                F.max("day").alias("newest"),
+                F.min("newer").alias("newer"),
+            )
+        )
+        groups = materialize(lookup(self._members, stretches, ["scope"], "inner"))
+        return (
+            lookup(self._events, groups, ["group", "block"], "inner")
+            .where("day BETWEEN oldest AND newest")
+            .select("scope", "block", "newer", "plant_key", *_EVENT_COLUMNS)
+        )
+
+
+def _has_wanted_rank() -> Column:
+    """Tell whether a block or day has an event from ``first_rank`` to ``last_rank``."""
+    newer, events = F.col("newer"), F.col("events")
+    return (events > 0) & (newer < F.col("last_rank")) & (newer + events >= F.col("first_rank"))
 
 
 def request_totals(requests: DataFrame, outages: DataFrame, plants: DataFrame) -> DataFrame:
     """Give each call its ``verdict`` and, if it is accepted, the ``total`` of matching events."""
-    scopes = resolve_scopes(validate_requests(requests), outages, plants)
+    calls = validate_requests(requests)
+    ranks = _Ranks(calls, outages, plants).bounded_calls().select("request_id", "before", "through")
     matches = F.greatest(F.col("through") - F.col("before"), F.lit(0))
-    return _with_rank_bounds(scopes.calls, _ranked_days(scopes, outages)).select(
+    return calls.join(ranks, "request_id", "left").select(
         "request_id", "verdict", F.when(F.col("verdict") == "ok", matches).alias("total")
     )
 
 
-def _days_with_pages(days: DataFrame, pages: DataFrame) -> DataFrame:
-    """Give each scope the days between which its pages lie, and its events that are ``newer``."""
-    wanted = pages.groupBy("scope").agg(
-        F.min("first_rank").alias("first_rank"), F.max("last_rank").alias("last_rank")
-    )
-    newer = F.col("through") - F.col("events")
-    return (
-        days.join(wanted, "scope")
-        .where((newer < F.col("last_rank")) & (F.col("through") >= F.col("first_rank")))
-        .groupBy("scope")
-        .agg(
-            F.min("day").alias("oldest"), F.max("day").alias("newest"), F.min(newer).alias("newer")
-        )
-    )
-
-
 def request_pages(requests: DataFrame, outages: DataFrame, plants: DataFrame) -> DataFrame:
     """Give each accepted call the events of its page, with their ``place`` among its matches.
 
     One scope, or even one day of it, may be huge. So the events on the days that pages need are
-    numbered by one range sort across all scopes, and a page becomes a range of those numbers.
+    numbered by one range sort across all scopes, and a page becomes ranges of those numbers.
     """
-    scopes = resolve_scopes(validate_requests(requests), outages, plants)
-    days = _ranked_days(scopes, outages)
+    ranks = _Ranks(validate_requests(requests), outages, plants)
     page_end = F.col("before") + F.col("page") * F.col("page_limit")
-    pages = materialize(
-        _with_rank_bounds(scopes.calls, days)
-        .where(F.col("verdict") == "ok")
-        .select(
-            "request_id",
-            "scope",
-            "before",
-            (page_end - F.col("page_limit") + 1).alias("first_rank"),
-            F.least(page_end, "through").alias("last_rank"),
-        )
-        .where(F.col("first_rank") <= F.col("last_rank"))
+    pages = ranks.bounded_calls().select(
+        "request_id",
+        "scope",
+        "before",
+        (page_end - F.col("page_limit") + 1).alias("first_rank"),
+        F.least(page_end, "through").alias("last_rank"),
     )
-    members = materialize(lookup(scopes.members, _days_with_pages(days, pages), ["scope"], "inner"))
-    needed = _scoped_events(outages, members).where(
-        F.col("day").between(F.col("oldest"), F.col("newest"))
+    within_block = {
+        "first_rank": F.greatest("first_rank", F.col("newer") + 1),
+        "last_rank": F.least("last_rank", F.col("newer") + F.col("events")),
+    }
+    ranges = materialize(
+        lookup(pages.where("first_rank <= last_rank"), ranks.blocks, ["scope"], "inner")
+        .where(_has_wanted_rank())
+        .withColumns(within_block)
     )
-    order = ["scope", *served_order()]
-    numbered = number_rows(needed.drop("day", "oldest", "newest"), order, "slot")
-    shifts = numbered.groupBy("scope").agg(F.min(F.col("slot") - F.col("newer") - 1).alias("shift"))
+    numbered = number_rows(ranks.events_around(ranges), ["scope", *served_order()], "slot")
+    shift = F.min(F.col("slot") - F.col("newer") - 1).alias("shift")
+    shifts = numbered.groupBy("scope", "block").agg(shift)
 
-    sized = lookup(pages, shifts, ["scope"], "inner").withColumn(
+    sized = lookup(ranges, shifts, ["scope", "block"], "inner").withColumn(
         "rows", F.col("last_rank") - F.col("first_rank") + 1
     )
     rank = F.col("first_rank") + F.col("row")

@@ -1,10 +1,13 @@
-"""Finding the units that each of many calls selects, without testing each call against each unit.
+"""Finding the units that each of many calls selects, without pairing calls with units.
 
-A call's *scope* is the set of units that its four unit filters select. Calls that select the same
-units share a scope, whether they differ in their dates and pages or in how they spell the filters.
+A *group* is all units that agree in some of plant key, facility, generator and name. A call's unit
+filters select one group, or one for each name that its search matches. Those groups are its
+*scope*. Calls that select the same groups share a scope, and however many calls there are, a unit
+is in sixteen groups at most.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +18,12 @@ from idlewatt.operators.substring_join import substring_join
 from idlewatt.session import materialize
 
 # Null leaves a filter unset. ``search`` is lower-case text that a unit's name must contain.
-UNIT_FILTERS = ("facility_id", "generator", "plant_key", "search")
+UNIT_FILTERS = ("plant_key", "facility_id", "generator", "search")
 
-# The columns by which units can be looked up, the most selective first.
-_LOOKUPS = (
-    ("plant_key",),
-    ("facility_id", "generator"),
-    ("facility_id",),
-    ("name", "generator"),
-    ("name",),
-    ("generator",),
-    (),
-)
+_TRAITS = ("plant_key", "facility_id", "generator", "name")
+
+# A group that only a generator or nothing at all defines is joined in this many parts.
+_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -34,54 +31,65 @@ class Scopes:
     """Calls grouped by the units that they select.
 
     Attributes:
-        calls: The calls, each with the number of its ``scope``; null if it selects no unit.
-        members: One row per ``scope`` and ``plant_key`` in it.
+        calls: The calls that may select a unit, each with the number of its ``scope``.
+        members: One row per ``scope`` and ``group`` in it. A scope's groups share no unit.
+        units: One row per ``group`` and ``plant_key`` in it.
     """
 
     calls: DataFrame
     members: DataFrame
+    units: DataFrame
 
 
-def _handles() -> list[Column]:
-    """Hash each combination of columns by which units are looked up; null if it is incomplete."""
-    return [
-        F.when(F.concat(F.lit(""), *columns).isNotNull(), F.xxhash64(F.lit(number), *columns))
-        for number, columns in enumerate(_LOOKUPS)
-    ]
-
-
-def _selected_units(filter_sets: DataFrame, units: DataFrame) -> DataFrame:
-    """Pair each ``filter_set`` with the ``plant_key`` of each unit that it selects.
+def _selected_groups(filter_sets: DataFrame, units: DataFrame) -> DataFrame:
+    """Pair each ``filter_set`` with the ``traits`` of its groups, null where any value will do.
 
-    A set finds its candidates through its most selective filters, and then checks them all. If it
-    names neither a unit nor a facility, its search is first resolved to the names that match.
+    A search looks among the names of its unit or facility if it has one, and else among all names.
     """
-    by_name = F.isnull("plant_key") & F.isnull("facility_id") & F.isnotnull("search")
-    names = substring_join(units, "name", filter_sets.where(by_name), "search")
-    with_names = lookup(names, filter_sets.where(by_name), ["search"], "inner")
-    wanted = union_by_name([filter_sets.where(~by_name), with_names])
-
-    every_handle = F.explode(F.array_distinct(F.array(_handles()))).alias("handle")
-    offered = units.select(F.struct("*").alias("unit"), every_handle)
-    matched = lookup(
-        offered, wanted.withColumn("handle", F.coalesce(*_handles())), ["handle"], "inner"
-    ).where(F.isnull("search") | F.col("unit.name").contains(F.col("search")))
-    for column in units.columns:
-        matched = matched.where(F.isnull(column) | (F.col(column) == F.col(f"unit.{column}")))
-    return matched.select("filter_set", "unit.plant_key")
+    searches = filter_sets.where(F.isnotnull("search"))
+    found = [filter_sets.where(F.isnull("search"))]
+    for column in ("plant_key", "facility_id"):
+        nearby = lookup(searches, units.select(column, "name").distinct(), [column], "inner")
+        found.append(nearby.where(F.col("name").contains(F.col("search"))))
+        searches = searches.where(F.isnull(column))
+    names = substring_join(units, "name", searches, "search")
+    found.append(lookup(names, searches, ["search"], "inner"))
+    return union_by_name(found).select("filter_set", F.struct(*_TRAITS).alias("traits"))
 
 
 def _shared_scopes(selected: DataFrame) -> DataFrame:
-    """Give each filter set, as its ``scope``, the least set that selects the same units.
+    """Give each filter set, as its ``scope``, the least set that selects the same groups.
 
     Selections are compared by their size and a 128-bit digest that ignores their order.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "plant_key")) for half in ("high", "low")]
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in ("high", "low")]
     digests = selected.groupBy("filter_set").agg(F.array(F.count("*"), *halves).alias("digest"))
     scopes = digests.groupBy("digest").agg(F.min("filter_set").alias("scope"))
     return lookup(digests, scopes, ["digest"]).drop("digest")
 
 
+def _group() -> Column:
+    """Name a group by a 128-bit digest of its traits, which may be long."""
+    return F.unhex(F.md5(F.to_json("traits"))).alias("group")
+
+
+def _group_units(selected: DataFrame, units: DataFrame) -> DataFrame:
+    """List the units of the selected groups, by trying each unit with every choice of traits."""
+    choices = [
+        F.struct(*[F.when(F.lit(use), F.col(name)).alias(name) for name, use in zip(_TRAITS, used)])
+        for used in product((True, False), repeat=len(_TRAITS))
+    ]
+    unset = {name: F.isnull(f"traits.{name}") for name in _TRAITS}
+    salts = F.when(unset["plant_key"] & unset["facility_id"] & unset["name"], _SALTS).otherwise(1)
+    wanted = selected.select("traits").distinct().select(
+        "traits", _group(), F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    )
+    offered = units.select(
+        "plant_key", F.explode(F.array_distinct(F.array(choices))).alias("traits")
+    ).withColumn("salt", F.pmod(F.hash("plant_key"), salts))
+    return lookup(offered, wanted, ["traits", "salt"], "inner").select("group", "plant_key")
+
+
 def resolve_scopes(calls: DataFrame, outages: DataFrame, plants: DataFrame) -> Scopes:
     """Find each call's scope among the units that have events, also those without a plant row."""
     name = F.lower("plant_name").alias("name")
@@ -91,11 +99,12 @@ def resolve_scopes(calls: DataFrame, outages: DataFrame, plants: DataFrame) -> S
     filter_sets = materialize(
         calls.groupBy("filters", *UNIT_FILTERS).agg(F.min("request_id").alias("filter_set"))
     )
-    selected = materialize(_selected_units(filter_sets, units))
+    selected = materialize(_selected_groups(filter_sets, units).select("*", _group()))
     scopes = materialize(filter_sets.join(_shared_scopes(selected), "filter_set"))
 
     leaders = scopes.where(F.col("filter_set") == F.col("scope")).select("filter_set", "scope")
     return Scopes(
-        lookup(calls, scopes.select("filters", "scope"), ["filters"]).drop("filters"),
-        lookup(selected, leaders, ["filter_set"], "inner").select("scope", "plant_key"),
+        lookup(calls, scopes.select("filters", "scope"), ["filters"], "inner").drop("filters"),
+        lookup(selected, leaders, ["filter_set"], "inner").select("scope", "group"),
+        materialize(_group_units(selected, units)),
     )
