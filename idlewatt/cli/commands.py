@@ -12,14 +12,18 @@ from idlewatt import schemas
 from idlewatt.catalog import named_queries
 from idlewatt.errors import ConfigurationError
 from idlewatt.functions.text import json_record
-from idlewatt.plans.feed.fetch import Landing, fetch_feed
+from idlewatt.operators.rows import require_columns
+from idlewatt.plans.feed.fetch import fetch_feed
+from idlewatt.plans.feed.landing import Landing
 from idlewatt.plans.feed.pages import LandedFeed
+from idlewatt.plans.feed.rules import RecordRules
 from idlewatt.plans.ingest import feed_loads, merges, quality
 from idlewatt.plans.model import build
 from idlewatt.plans.reports import fleet
 from idlewatt.plans.serving import exports, inspection
 from idlewatt.plans.serving.service import OutageService
 from idlewatt.plans.serving.view import OutageFilter
+from idlewatt.sources import plain_copies
 from idlewatt.sources.feed import FeedSettings, live_feed
 from idlewatt.sources.raw_table import RawTable, normalize
 from idlewatt.sources.star import StarFolder
@@ -76,15 +80,26 @@ def _describe_star(
 
 
 def _open_raw_table(spark: SparkSession, options: Options) -> RawTable:
-    if options.start_from:
-        return RawTable.working_copy(spark, options.start_from, options.raw)
-    return RawTable(spark, options.raw)
-
-
-def _recorded_pages(spark: SparkSession, options: Options, settings: FeedSettings) -> LandedFeed:
-    answers = read_table(spark, options.answers, schemas.ANSWERS)
-    runs = read_table(spark, options.runs) if options.runs else answers.select("run_id").distinct()
-    return LandedFeed(answers, runs, settings)
+    if getattr(options, "start_from", None):
+        return RawTable.working_copy(spark, options.start_from, options.raw, options.period_formats)
+    return RawTable(spark, options.raw, options.period_formats)
+
+
+def _recorded_pages(
+    spark: SparkSession, options: Options, settings: FeedSettings | None
+) -> LandedFeed:
+    """Open a fetch's landing folder, which knows its runs, or else a plain table of answers."""
+    landing, rules = Landing(spark, options.answers), _from_options(RecordRules, options)
+    runs = read_table(spark, options.runs) if options.runs else None
+    if landing.exists:
+        return landing.feed(runs, rules)
+    answers = read_table(spark, options.answers)
+    require_columns(answers, schemas.ANSWERS.names, "the table of answers")
+    if runs is None:
+        if settings is None:
+            raise ConfigurationError("a plain table of answers needs --runs")
+        runs = answers.select("run_id").distinct()
+    return LandedFeed(answers.to(schemas.ANSWERS), runs, settings or FeedSettings(), rules)
 
 
 def _obtain_pages(spark: SparkSession, options: Options) -> LandedFeed:
@@ -98,7 +113,8 @@ def _obtain_pages(spark: SparkSession, options: Options) -> LandedFeed:
     run_id = options.resume_run or Landing(spark, options.landing).next_run_id()
     logger.info("fetching as run %d", run_id)
     rule = feed_loads.load_rule(table, incremental=options.incremental)
-    return fetch_feed(feed, settings.single_run(spark, run_id), options.landing, rule)
+    runs = settings.single_run(spark, run_id)
+    return fetch_feed(feed, runs, options.landing, rule, _from_options(RecordRules, options))
 
 
 def ingest(spark: SparkSession, options: Options) -> Any:
@@ -110,26 +126,33 @@ def ingest(spark: SparkSession, options: Options) -> Any:
 
 def backfill(spark: SparkSession, options: Options) -> Any:
     """Merge the whole feed of every landed run into the raw table, leaving one row per key."""
-    pages = _recorded_pages(spark, options, FeedSettings())
+    pages = _recorded_pages(spark, options, settings=None)
     return {"raw_rows": feed_loads.backfill(pages, _open_raw_table(spark, options).path).count()}
 
 
 def merge(spark: SparkSession, options: Options) -> Any:
     """Merge a table of landed reports into the raw table."""
-    arrivals = normalize(read_table(spark, options.arrivals), merges.ARRIVAL_COLUMNS)
+    landed = read_table(spark, options.arrivals)
+    arrivals = normalize(landed, merges.ARRIVAL_COLUMNS, period_formats=options.period_formats)
     job = merges.upsert_and_compact if options.compact else merges.insert_unseen
     return {"written": job(arrivals, _open_raw_table(spark, options).path).count()}
 
 
 def validate(spark: SparkSession, options: Options) -> Any:
     """Split a raw table into clean rows and a quarantine, and count the latter by reason."""
-    clean, quarantine = quality.split_clean_rows(RawTable(spark, options.raw), options.output)
+    clean, quarantine = quality.split_clean_rows(_open_raw_table(spark, options), options.output)
     return {"clean": clean.count(), **dict(quarantine.groupBy("reason").count().collect())}
 
 
 def model(spark: SparkSession, options: Options) -> Any:
     """Build the star from the raw table and publish it."""
-    built = build.rebuild_star(spark, options.raw, options.star, strict=options.strict)
+    built = build.rebuild_star(
+        spark,
+        options.raw,
+        options.star,
+        strict=options.strict,
+        period_formats=options.period_formats,
+    )
     tables = built.star.tables()
     first_rows = inspection.preview(tables, options.preview) if options.preview else None
     return _describe_star(built, inspection.row_counts(tables), first_rows)
@@ -151,7 +174,7 @@ def refresh(spark: SparkSession, options: Options) -> Any:
 def follow(spark: SparkSession, options: Options) -> Any:
     """Merge report files into the raw table as they land, and optionally republish the star."""
     raw_path = _open_raw_table(spark, options).path
-    arrivals = read_landing(spark, options.arrivals, schemas.ARRIVALS)
+    arrivals = read_landing(spark, options.arrivals, schemas.ARRIVALS, options.files_per_batch)
     if options.star:
         stream = keep_star_current(arrivals, raw_path, options.star, options.every)
     else:
@@ -163,7 +186,10 @@ def follow(spark: SparkSession, options: Options) -> Any:
 def watch(spark: SparkSession, options: Options) -> Any:
     """Keep one of the live tables current as files of reports or of feed answers land."""
     keep_current, schema = LIVE_TABLES[options.table]
-    landed = read_landing(spark, options.landing, schema)
+    if schema == schemas.ANSWERS and (fetched := Landing(spark, options.landing)).exists:
+        landed = fetched.answer_stream(options.files_per_batch)
+    else:
+        landed = read_landing(spark, options.landing, schema, options.files_per_batch)
     keep_current(landed, options.output, options.every).awaitTermination()
     return {"folder": options.output}
 
@@ -171,7 +197,7 @@ def watch(spark: SparkSession, options: Options) -> Any:
 def preview(spark: SparkSession, options: Options) -> Any:
     """Print the first rows of a raw table, or of the three tables of a star."""
     if options.raw:
-        tables = {"raw": RawTable(spark, options.raw).require().read()}
+        tables = {"raw": _open_raw_table(spark, options).require().read()}
     else:
         tables = StarFolder(spark, options.star).read().tables()
     return _describe_preview(inspection.preview(tables, options.rows))
@@ -186,9 +212,16 @@ def query(spark: SparkSession, options: Options) -> Any:
 
 def export(spark: SparkSession, options: Options) -> Any:
     """Write all events that meet the filters as JSON lines or as numbered pages."""
-    view = OutageService(StarFolder(spark, options.star), cache=False).view()
+    service = OutageService(StarFolder(spark, options.star), cache=False)
     write = exports.export_json if options.format == "json" else exports.export_pages
-    return {"folder": write(_from_options(OutageFilter, options).apply(view), options.output)}
+    return {"folder": write(service.view(_from_options(OutageFilter, options)), options.output)}
+
+
+def copy(spark: SparkSession, options: Options) -> Any:
+    """Copy a raw table or a star to plain Parquet tables that any tool can open."""
+    if options.raw:
+        return plain_copies.copy_raw(_open_raw_table(spark, options), options.output)
+    return plain_copies.copy_star(StarFolder(spark, options.star).read(), options.output)
 
 
 def report(spark: SparkSession, options: Options) -> Any:

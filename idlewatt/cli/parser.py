@@ -7,9 +7,12 @@ import idlewatt
 from idlewatt.cli import commands
 from idlewatt.plans.serving.inspection import DEFAULT_PREVIEW_ROWS, MAX_PREVIEW_ROWS
 from idlewatt.plans.serving.paging import DEFAULT_LIMIT
+from idlewatt.schemas import REPORT_KEY
 from idlewatt.sources.feed import DEFAULT_SETTINGS
 from idlewatt.sources.http import DEFAULT_ENDPOINT
 
+FILES_PER_BATCH = 1000
+
 
 def _preview_length(text: str) -> int:
     if not (text.isdecimal() and 1 <= int(text) <= MAX_PREVIEW_ROWS):
@@ -17,17 +20,32 @@ def _preview_length(text: str) -> int:
     return int(text)
 
 
+def _period_options(add: Callable) -> None:
+    about = "patterns such as MM/dd/yyyy, for periods that aren't in ISO 8601"
+    add("--period-formats", nargs="+", default=(), metavar="PATTERN", help=about)
+
+
+def _record_options(add: Callable) -> None:
+    fields = {"nargs": "+", "default": REPORT_KEY, "metavar": "FIELD"}
+    add("--required-fields", **fields, help="further fields without which a record is dropped")
+    add("--key-fields", **fields, help="fields by which one of several new records is picked")
+
+
 def _input_options(add: Callable) -> None:
     add("--raw", required=True, help="the raw table, or any Parquet file or folder of reports")
+    _period_options(add)
 
 
 def _stream_options(add: Callable) -> None:
     add("--every", metavar="INTERVAL", help='keep running, for example every "10 minutes"')
+    about = "files to take at once; a longer backlog is worked off in several batches"
+    add("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="FILES", help=about)
 
 
 def _raw_options(add: Callable) -> None:
     add("--raw", required=True, help="folder of the raw table")
     add("--start-from", metavar="PARQUET", help="existing rows that a new raw table starts with")
+    _period_options(add)
 
 
 def _star_options(add: Callable) -> None:
@@ -43,7 +61,7 @@ def _feed_options(add: Callable) -> None:
     add("--runs", help="Parquet table of the settings of the runs in --answers")
     add("--endpoint", default=DEFAULT_ENDPOINT, help="address of the feed")
     add("--parallel", type=int, default=8, help="requests in flight at once")
-    add("--resume-run", type=int, metavar="ID", help="finish a stopped run, with its settings")
+    add("--resume-run", type=int, metavar="ID", help="finish a stopped or broken-off run")
     add("--max-limit", type=int, default=defaults.max_limit, help="records per page")
     add("--max-records", type=int, default=defaults.max_records, help="record cap; 0 for none")
     add("--max-retries", type=int, default=defaults.max_retries, help="attempts per page")
@@ -51,6 +69,7 @@ def _feed_options(add: Callable) -> None:
     add("--incremental", action="store_true", help="add unseen keys instead of replacing all rows")
     add("--no-early-stop", dest="early_stop", action="store_false", help="read past old pages")
     add("--keep-partial", action="store_true", help="load what was read even if a run broke off")
+    _record_options(add)
 
 
 def _filter_options(add: Callable) -> None:
@@ -70,11 +89,11 @@ def _add_loading_commands(command: Callable) -> None:
     ):
         add = loading.add_mutually_exclusive_group(required=True).add_argument
         add("--landing", help="fetch the remote feed, keeping its answers in this folder")
-        add("--answers", help="read this Parquet table of answers instead of fetching")
+        add("--answers", help="read a landing folder or a table of answers instead of fetching")
 
-    add = command(commands.backfill, _raw_options).add_argument
-    add("--answers", required=True, help="Parquet table of the feed's answers")
-    add("--runs", required=True, help="Parquet table of the settings of their runs")
+    add = command(commands.backfill, _raw_options, _record_options).add_argument
+    add("--answers", required=True, help="a landing folder, or a Parquet table of answers")
+    add("--runs", help="Parquet table of the runs' settings; a landing folder has its own")
 
     add = command(commands.merge, _raw_options).add_argument
     add("--arrivals", required=True, help="Parquet table of reports with batch and record ids")
@@ -92,16 +111,19 @@ def _add_loading_commands(command: Callable) -> None:
 
     add = command(commands.watch, _stream_options).add_argument
     add("table", choices=commands.LIVE_TABLES)
-    add("--landing", required=True, help="folder in which the Parquet files land")
+    add("--landing", required=True, help="folder in which Parquet files or a fetch's answers land")
     add("--output", required=True, help="folder of the live table")
 
 
 def _add_reading_commands(command: Callable) -> None:
-    previewing = command(commands.preview)
+    previewing = command(commands.preview, _period_options)
     previewing.add_argument("--rows", type=_preview_length, default=DEFAULT_PREVIEW_ROWS)
-    add = previewing.add_mutually_exclusive_group(required=True).add_argument
-    add("--raw", help="a raw table")
-    add("--star", help="folder from which a star is served")
+    copying = command(commands.copy, _period_options)
+    copying.add_argument("--output", required=True, help="folder for the new tables")
+    for reading in (previewing, copying):
+        add = reading.add_mutually_exclusive_group(required=True).add_argument
+        add("--raw", help="a raw table")
+        add("--star", help="folder from which a star is served")
 
     add = command(commands.query, _star_options, _filter_options).add_argument
     add("--page", type=int, default=1)

@@ -9,11 +9,14 @@ from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, LongType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StructField, TimestampNTZType, TimestampType
 
 HOURS_PER_DAY = 24
 MICROSECONDS_PER_DAY = HOURS_PER_DAY * 3600 * 10**6
 
+# Column metadata that marks a bigint as a timestamp in nanoseconds, which Spark has no type for.
+NANOSECONDS = "nanosecond_timestamp"
+
 # English names of the days of the week.
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -58,17 +61,18 @@ def _day_of_epoch_ticks(ticks: Column, ticks_per_day: int) -> Column:
     return F.date_from_unix_date(F.round(at_midnight / ticks_per_day).cast("int"))
 
 
-def day_of(period: Column, stored_as: DataType, other_formats: Sequence[str] = ()) -> Column:
-    """Read the day of a period in whichever type a table stores it.
+def day_of(stored: StructField, other_formats: Sequence[str] = ()) -> Column:
+    """Read the day of a column of periods in whichever type a table stores it.
 
-    A bigint holds nanoseconds since the epoch, which is how Spark reads the timestamps that
-    pandas writes. Timestamps with a zone count by their day in UTC.
+    Timestamps with a zone count by their day in UTC. A number is read as its text, unless it is
+    marked as :data:`NANOSECONDS`.
     """
-    if isinstance(stored_as, (DateType, TimestampNTZType)):
+    period = F.col(stored.name)
+    if isinstance(stored.dataType, (DateType, TimestampNTZType)):
         return period.cast("date")
-    if isinstance(stored_as, TimestampType):
+    if isinstance(stored.dataType, TimestampType):
         return _day_of_epoch_ticks(F.unix_micros(period), MICROSECONDS_PER_DAY)
-    if isinstance(stored_as, LongType):
+    if NANOSECONDS in stored.metadata:
         return _day_of_epoch_ticks(period, MICROSECONDS_PER_DAY * 1000)
     return parse_period(period.cast("string"), other_formats)
 

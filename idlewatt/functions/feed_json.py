@@ -4,6 +4,9 @@
 first value, and can't tell broken JSON from sound JSON of another shape. So the body is parsed as
 the first element of an array whose second is an end mark. Only a body that is exactly one JSON
 value leaves the mark in second place.
+
+The parser also rewrites numbers, ``1.10`` as ``1.1`` and ``1e3`` as ``1000.0``. So all but plain
+integers are turned into marked strings before parsing, and back when a field is read.
 """
 
 from collections.abc import Callable, Iterable
@@ -20,6 +23,15 @@ _END_MARK = "idlewatt_end_of_body"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
 
+_NUMBER_MARK = "idlewatt_number_as_sent:"
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE\d])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+# Each match goes on from the one before, so it can't begin inside a string.
+_UP_TO_NEXT_NUMBER = (
+    rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|{_PLAIN_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+)
+_MARKED_NUMBER = rf'"?{_NUMBER_MARK}([^"]++)"?'
+
 # The first character of a JSON value of each type but numbers, once strings are tagged.
 _TYPE_BY_FIRST_CHARACTER = {
     _STRING_TAG: "string",
@@ -86,9 +98,15 @@ def page_records(body: Column) -> Column:
     """Give a page's records as maps from field name to text, or null if the body is not JSON.
 
     Sound JSON without the envelope has no records. An element that is not an object keeps its
-    place, as null.
+    place, as null. Read the maps with :func:`record_field` and :func:`other_fields`.
     """
-    return _records(body, tag="")
+    marked = F.regexp_replace(body, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return _let(marked, lambda once: _records(once, tag=""))
+
+
+def record_count(body: Column) -> Column:
+    """Count a page's records; null if the body is not JSON."""
+    return F.array_size(_records(body, tag=""))
 
 
 def tagged_records(body: Column) -> Column:
@@ -108,21 +126,20 @@ def tagged_field(record: Column, key: Column) -> list[Column]:
     ]
 
 
-def quote_decimals(body: Column, fields: Iterable[str]) -> Column:
-    """Turn the decimal numbers of some fields into strings, lest the parser rewrite ``1.10``."""
-    decimal = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?"
-    for field in fields:
-        body = F.regexp_replace(body, rf'"{field}"(\s*:\s*)({decimal})', f'"{field}"$1"$2"')
-    return body
+def _as_sent(text: Column) -> Column:
+    """Unmark the numbers in a field's text, be it a number itself or a nested value."""
+    unmarked = F.regexp_replace(text, _MARKED_NUMBER, "$1")
+    return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
 
 
 def record_field(record: Column, name: Column | str) -> Column:
     """Give a field's text, or null if it is absent. Of a repeated name, the last value counts."""
     from_end = F.array_position(F.reverse(F.map_keys(record)), name).cast("int")
-    return F.get(F.map_values(record), F.size(record) - from_end)
+    return _as_sent(F.get(F.map_values(record), F.size(record) - from_end))
 
 
 def other_fields(record: Column, known: Iterable[str]) -> Column:
     """Give the fields of a record beyond the known ones."""
     known = list(known)
-    return F.map_filter(record, lambda name, _: ~name.isin(known))
+    others = F.map_filter(record, lambda name, _: ~name.isin(known))
+    return F.transform_values(others, lambda _, text: _as_sent(text))

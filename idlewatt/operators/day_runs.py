@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatt.operators.joins import lookup, narrow_to
+from idlewatt.operators.joins import lookup
 
 _BLOCK_BITS = 6
 
@@ -66,21 +66,31 @@ def day_sets(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     return pack_days(rows, keys, day).repartition(*keys).groupBy(*keys).agg(days)
 
 
+def day_masks(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Index rows as one per key and ``block`` of 64 days, with their ``mask`` and ``last_day``."""
+    last_day = F.col("packed_days.last").alias("last_day")
+    return pack_days(rows, keys, day).select(*keys, "block", "packed_days.mask", last_day)
+
+
+def merge_masks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold several results of :func:`day_masks` into one."""
+    return masks.groupBy(*keys, "block").agg(
+        F.bit_or("mask").alias("mask"), F.max("last_day").alias("last_day")
+    )
+
+
 def mark_known_days(
-    batch: DataFrame, table: DataFrame, keys: Sequence[str], day: str, name: str
+    batch: DataFrame, masks: DataFrame, keys: Sequence[str], day: str, name: str
 ) -> DataFrame:
-    """Add to each row of a batch whether a large table has a row with its key and day.
+    """Add to each row of a batch whether some :func:`day_masks` have its key and day.
 
-    The table is read only within the batch's range of days, so files of other times are skipped.
+    Only the masks of the batch's own blocks are read, however far apart those lie.
     """
-    numbers = F.unix_date(day)
-    size, *bounds = batch.agg(F.count("*"), F.min(numbers), F.max(numbers)).first()
-    in_range = F.col(day).between(*[F.date_from_unix_date(F.lit(bound)) for bound in bounds])
-    nearby = narrow_to(table.where(in_range), batch, [*keys, day], size)
-    masks = pack_days(nearby, keys, day).select(
-        *keys, F.col("block").alias("_block"), F.col("packed_days.mask").alias("_mask")
+    blocks = batch.agg(F.collect_set(_block(day))).first()[0]
+    nearby = merge_masks(masks.where(F.col("block").isin(sorted(blocks))), keys).select(
+        *keys, F.col("block").alias("_block"), F.col("mask").alias("_mask")
     )
-    masked = lookup(batch.withColumn("_block", _block(day)), masks, [*keys, "_block"])
+    masked = lookup(batch.withColumn("_block", _block(day)), nearby, [*keys, "_block"])
     is_known = F.bit_get("_mask", _bit(day)).eqNullSafe(1)
     return masked.withColumn(name, is_known).drop("_block", "_mask")
 

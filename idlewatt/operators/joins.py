@@ -10,6 +10,9 @@ from idlewatt.errors import RepeatedKeyError
 # Hashes take 8 bytes each however long the keys are, so this many make 16 MB of data.
 MAX_BROADCAST_HASHES = 2_000_000
 
+# This many rows of a few numbers each make about as much.
+MAX_BROADCAST_ROWS = 300_000
+
 KEYS_NAMED_IN_MESSAGES = 20
 
 
@@ -29,6 +32,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     )
 
 
+def broadcast_if_few(table: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a table of numbers for broadcast if its rows are known to be few, else for a shuffle."""
+    return table.hint("broadcast" if most_rows <= MAX_BROADCAST_ROWS else "merge")
+
+
 def narrow_to(
     table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from idlewatt.plans.feed.pages import RUN_PAGE, LandedFeed, end_reason, is_deliv
 from idlewatt.schemas import FEED_FIELDS, REPORT_KEY
 from idlewatt.session import materialize
 from idlewatt.sources.http import STATUS_OK
-from idlewatt.sources.raw_table import valid_reports
+from idlewatt.sources.raw_table import StoredKeys, valid_reports
 
 
 def feed_fields(answers: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def feed_end_report(feed: LandedFeed) -> DataFrame:
     return _for_every_run(feed, ends).fillna(0).fillna({"reason": "missing"})
 
 
-def early_stop_effects(feed: LandedFeed, stored: DataFrame) -> DataFrame:
+def early_stop_effects(feed: LandedFeed, stored: StoredKeys) -> DataFrame:
     """Show where early stop would end each run, the pages it saves and the new keys it loses."""
     novelty = find_novelty(feed, stored)
     new_keys = novelty.new.groupBy(*RUN_PAGE).agg(F.count_distinct(*REPORT_KEY).alias("new_keys"))
@@ -104,8 +104,7 @@ def pages_to_refetch(feed: LandedFeed) -> DataFrame:
 
 def paging_assumptions(feed: LandedFeed) -> DataFrame:
     """Count, per run, the records that break newest-first order and the keys on several pages."""
-    records = feed.records(feed.pages, *RUN_PAGE).select(*RUN_PAGE, "pos", *REPORT_KEY)
-    records = materialize(valid_reports(records))
+    records = valid_reports(feed.parsed.records(feed.parsed.pages, *RUN_PAGE))
 
     days = F.col("days")
     rises = F.filter(days, lambda day, index: day > F.get(days, index - 1))

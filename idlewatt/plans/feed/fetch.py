@@ -1,18 +1,19 @@
 """Fetching feeds of unknown length, in waves of parallel requests."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlewatt import schemas
 from idlewatt.operators.joins import lookup
+from idlewatt.plans.feed.landing import Landing
 from idlewatt.plans.feed.loads import LoadRule, full_load
-from idlewatt.plans.feed.pages import LandedFeed, with_record_counts
+from idlewatt.plans.feed.pages import LandedFeed, is_delivered
+from idlewatt.plans.feed.rules import DEFAULT_RULES, RecordRules
+from idlewatt.schemas import REPORT_KEY
 from idlewatt.session import materialize
 from idlewatt.sources.feed import PAGE, PagedFeed
-from idlewatt.sources.tables import empty_table
-from idlewatt.sources.versioned import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -22,80 +23,113 @@ FIRST_WAVE = 8
 WAVE_GROWTH = 4
 LARGEST_WAVE = 2**17
 
-_TABLE = "answers"
 
+@dataclass(frozen=True)
+class _Progress:
+    """All that is carried from one wave to the next.
 
-class Landing:
-    """The folder in which the feed's answers are kept. Each wave is added whole or not at all."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder(spark, path)
-        self._version = self._folder.latest()
-
-    def answers(self) -> DataFrame:
-        """Read every landed answer."""
-        if not self._version.number:
-            return empty_table(self._folder.spark, schemas.ANSWERS)
-        return self._folder.read(_TABLE, self._version)
-
-    def next_run_id(self) -> int:
-        """Give an id that no landed run has."""
-        return (self.answers().agg(F.max("run_id")).first()[0] or 0) + 1
-
-    def add(self, attempts: DataFrame) -> None:
-        """Land attempts under fetch ids that follow their order and all earlier ids.
-
-        Their records are counted now, so that planning later waves reads no body again.
-        """
-        last_id = self.answers().agg(F.max("fetch_id")).first()[0] or 0
-        numbered = attempts.withColumn("fetch_id", F.monotonically_increasing_id() + last_id + 1)
-        part = self._folder.stage(_TABLE, with_record_counts(numbered.to(schemas.ANSWERS)))
-        earlier = self._version.tables.get(_TABLE, [])
-        self._version = self._folder.commit(self._version, {_TABLE: [*earlier, part]})
-
+    Attributes:
+        runs: The runs that need more pages, each with its ``next_page``, the records that it has
+            ``collected``, and the ``last_page`` of its feed if a short one has landed out of turn.
+        least_offset: The offset of the lowest of those next pages; None if no run is left.
+        keys: The keys that each run has collected, if any wave has been judged.
+    """
 
-def _next_pages(open_runs: DataFrame, wave: int) -> DataFrame:
-    """Plan a wave. A run that has kept every record so far asks for no more than fill its cap."""
-    cap, size, collected = F.col("max_records"), F.col("max_limit"), F.col("collected")
-    keeps_all = collected >= F.col("next_page") * size
-    count = F.least(F.lit(wave), F.when((cap > 0) & keeps_all, F.ceil((cap - collected) / size)))
-    return (
-        open_runs.withColumn("_ahead", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumn("page_offset", (F.col("next_page") + F.col("_ahead")) * size)
-        .drop("_ahead")
-    )
+    runs: DataFrame
+    least_offset: int | None
+    keys: DataFrame | None
+
+    @classmethod
+    def at_start(cls, runs: DataFrame) -> "_Progress":
+        """Describe runs that have read nothing."""
+        counters = {"next_page": 0, "collected": 0, "last_page": None}
+        columns = {name: F.lit(value).cast("long") for name, value in counters.items()}
+        return cls(runs.withColumns(columns), 0, None)
+
+    def next_pages(self, wave: int) -> DataFrame:
+        """Plan a wave. A run that has kept every record asks for no more than fill its cap."""
+        cap, size, collected = F.col("max_records"), F.col("max_limit"), F.col("collected")
+        keeps_all = collected >= F.col("next_page") * size
+        count = F.least(
+            F.lit(wave),
+            F.when((cap > 0) & keeps_all, F.ceil((cap - collected) / size)),
+            F.col("last_page") - F.col("next_page") + 1,
+        )
+        return (
+            self.runs.withColumn("_ahead", F.explode(F.sequence(F.lit(0), count - 1)))
+            .withColumn("page_offset", (F.col("next_page") + F.col("_ahead")) * size)
+            .drop("_ahead")
+        )
+
+    def advance(self, landed: LandedFeed, load_rule: LoadRule) -> "_Progress":
+        """Judge the pages that the runs have not read yet, as if their feeds began with those."""
+        rest = self._rest_of(landed)
+        load = load_rule(rest)
+        gains = load.runs.where(F.col("reason") == "missing").select(
+            "run_id", F.struct("next_page", "collected").alias("_gain")
+        )
+        ends = (
+            rest.pages.where(is_delivered() & ~F.col("is_full"))
+            .groupBy("run_id")
+            .agg(F.min("page_number").alias("_end"))
+        )
+        counters = {name: F.col(name) + F.col("_gain")[name] for name in ("next_page", "collected")}
+        runs = materialize(
+            self.runs.join(gains, "run_id")
+            .join(ends, "run_id", "left")
+            .withColumns({**counters, "last_page": F.col("next_page") + F.col("_end")})
+            .drop("_gain", "_end")
+        )
+        least_offset = runs.agg(F.min(F.col("next_page") * F.col("max_limit"))).first()[0]
+        keys = load.records.select("run_id", *REPORT_KEY)
+        return _Progress(runs, least_offset, keys if self.keys is None else self.keys.union(keys))
+
+    def _rest_of(self, landed: LandedFeed) -> LandedFeed:
+        starts = self.runs.select("run_id", F.expr("next_page * max_limit AS _start"))
+        may_be_unread = F.col("page_offset") >= self.least_offset
+        answers = (
+            lookup(landed.answers.where(may_be_unread), starts, ["run_id"], "inner")
+            .withColumn("page_offset", F.col("page_offset") - F.col("_start"))
+            .drop("_start")
+        )
+        cap_left = F.greatest(F.col("max_records") - F.col("collected"), F.lit(0))
+        return LandedFeed(
+            answers,
+            self.runs.withColumn("max_records", cap_left).drop("next_page", "collected"),
+            rules=landed.rules,
+            parsed_records=landed.parsed.parsed_records.where(may_be_unread),
+            earlier_keys=self.keys,
+        )
 
 
 def fetch_feed(
-    feed: PagedFeed, runs: DataFrame, landing_path: str, load_rule: LoadRule = full_load
+    feed: PagedFeed,
+    runs: DataFrame,
+    landing_path: str,
+    load_rule: LoadRule = full_load,
+    rules: RecordRules = DEFAULT_RULES,
 ) -> LandedFeed:
     """Land the pages that each run needs for a load, and return them.
 
-    After each wave the load rule is applied to what has landed, and the runs that it stops at a
-    missing page go on. Pages that have landed are never requested again, so calling this with the
-    same runs after a stop resumes the fetch.
+    After each wave the load rule is applied to that wave, and the runs that it stops at a missing
+    page go on.
+
+    A run that has landed here before is resumed with the settings that it began with. Its
+    delivered pages are never requested again, and its failed or denied ones get fresh attempts.
     """
-    runs = feed.settings.fill_in(runs)
     landing = Landing(runs.sparkSession, landing_path)
-
-    def landed_for(some_runs: DataFrame) -> LandedFeed:
-        answers = lookup(landing.answers(), some_runs.select("run_id"), ["run_id"], "left_semi")
-        return LandedFeed(answers, some_runs.select(*runs.columns))
-
-    def still_open(some_runs: DataFrame) -> DataFrame:
-        endings = load_rule(landed_for(some_runs)).runs
-        return materialize(endings.where(F.col("reason") == "missing"))
-
-    if landed_for(runs).answers.isEmpty():
-        open_runs = runs.withColumns({"next_page": F.lit(0), "collected": F.lit(0)})
-    else:
-        open_runs = still_open(runs)
+    is_resumed = not landing.runs().join(runs, "run_id", "left_semi").isEmpty()
+    runs = landing.begin(feed.settings.fill_in(runs))
+    progress = _Progress.at_start(runs)
+    if is_resumed:
+        landing.retire_undelivered(runs)
+        progress = progress.advance(landing.feed(runs, rules), load_rule)
 
     wave = FIRST_WAVE
-    while not open_runs.isEmpty():
+    while progress.least_offset is not None:
         logger.info("requesting up to %d pages for each open run", wave)
-        pages = _next_pages(open_runs, wave)
-        landing.add(feed.request(pages.join(landing.answers(), list(PAGE), "left_anti")))
-        open_runs = still_open(open_runs)
+        landed = landing.feed(runs).answers.where(F.col("page_offset") >= progress.least_offset)
+        landing.add(feed.request(progress.next_pages(wave).join(landed, list(PAGE), "left_anti")))
+        progress = progress.advance(landing.feed(runs, rules), load_rule)
         wave = min(wave * WAVE_GROWTH, LARGEST_WAVE)
-    return landed_for(runs)
+    return landing.feed(runs, rules)

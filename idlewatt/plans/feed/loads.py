@@ -18,7 +18,7 @@ from idlewatt.plans.feed.pages import RUN_PAGE, LandedFeed, end_reason
 from idlewatt.schemas import REPORT_COLUMNS, REPORT_KEY
 from idlewatt.session import materialize
 from idlewatt.sources.feed import PAGE
-from idlewatt.sources.raw_table import is_valid, newest_stored_day, unseen_reports
+from idlewatt.sources.raw_table import StoredKeys, is_valid, valid_reports
 
 RECORD_COLUMNS = (*PAGE, "pos", *REPORT_COLUMNS, "extra_fields")
 
@@ -73,7 +73,7 @@ def _unless_denied(pages_read: DataFrame) -> DataFrame:
 
 def full_load(feed: LandedFeed) -> Load:
     """Take each run's records up to its cap. Invalid ones use up the cap, and repeats stay."""
-    before = F.col("records_before")
+    feed, before = feed.parsed, F.col("records_before")
     pages = feed.pages.where(F.col("is_reached") & _is_below_cap(before))
     records = feed.records(_unless_denied(pages), *PAGE, "records_before", "max_records")
     return Load(
@@ -84,8 +84,8 @@ def full_load(feed: LandedFeed) -> Load:
 
 def whole_feed_records(feed: LandedFeed) -> DataFrame:
     """Give each run's records up to the end of its feed, whatever its cap, unless it was denied."""
-    pages = _unless_denied(feed.pages.where("is_reached"))
-    return feed.records(pages, *PAGE).select(*RECORD_COLUMNS)
+    pages = _unless_denied(feed.parsed.pages.where("is_reached"))
+    return feed.parsed.records(pages, *PAGE).select(*RECORD_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -105,32 +105,31 @@ class Novelty:
     pages: DataFrame
 
 
-def find_novelty(feed: LandedFeed, stored: DataFrame) -> Novelty:
-    """Compare each run's feed with the stored rows. Runs don't affect each other."""
-    reached = feed.pages.where("is_reached")
-    records = materialize(feed.records(reached, "page_offset", *RUN_PAGE))
+def find_novelty(feed: LandedFeed, stored: StoredKeys) -> Novelty:
+    """Compare each run's feed with the stored keys. Runs don't affect each other."""
+    reached = feed.parsed.pages.where("is_reached")
+    records = feed.parsed.records(reached, "page_offset", *RUN_PAGE)
+    unseen = stored.unseen(records)
+    if feed.earlier_keys is not None:
+        unseen = lookup(unseen, feed.earlier_keys.distinct(), ["run_id", *REPORT_KEY], "left_anti")
 
     # Spark applies the limit on the rank before the shuffle too, so a key's copies never pile up.
     page_rank = F.rank().over(Window.partitionBy("run_id", *REPORT_KEY).orderBy("page_number"))
-    ranked = unseen_reports(records, stored).withColumn("_rank", page_rank)
-    new = materialize(ranked.where(F.col("_rank") == 1).drop("_rank"))
+    new = materialize(unseen.withColumn("_rank", page_rank).where("_rank = 1").drop("_rank"))
 
     contents = (
-        union_by_name([records.where(is_valid()), new.withColumn("is_new", F.lit(True))])
+        union_by_name([valid_reports(records), new.withColumn("is_new", F.lit(True))])
         .groupBy(*RUN_PAGE)
         .agg(F.count("is_new").alias("new_records"), F.max("period").alias("newest_day"))
     )
-    high_water_mark = newest_stored_day(stored, records)
-    is_old_news = (F.col("new_records") == 0) & (F.col("newest_day") <= high_water_mark)
-    compared = materialize(
-        reached.join(contents, RUN_PAGE, "left").withColumn("is_old_news", is_old_news)
-    )
+    is_old_news = (F.col("new_records") == 0) & (F.col("newest_day") <= stored.high_water_mark())
+    compared = reached.join(contents, RUN_PAGE, "left").withColumn("is_old_news", is_old_news)
     sums = {"new_before": F.col("new_records"), "old_before": F.col("is_old_news").cast("int")}
     pages = materialize(sum_before(compared, ["run_id"], "page_number", sums))
     return Novelty(new, records.where(~is_valid()), pages)
 
 
-def incremental_load(feed: LandedFeed, stored: DataFrame) -> Load:
+def incremental_load(feed: LandedFeed, stored: StoredKeys) -> Load:
     """Take each run's new records, up to its cap and, with early stop, its first old page.
 
     Only new records use up the cap. Repeats within a page each count, and an unseen key is taken
@@ -144,10 +143,11 @@ def incremental_load(feed: LandedFeed, stored: DataFrame) -> Load:
     earlier_in_page = (
         Window.partitionBy(*RUN_PAGE).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     )
+    kept_pages = _unless_denied(pages).select(*RUN_PAGE, "new_before", "max_records")
     records = (
         novelty.new.unionByName(novelty.invalid)
+        .join(feed.parsed.for_join(kept_pages), RUN_PAGE)
         .withColumn("new_in_page", F.count_if(is_valid()).over(earlier_in_page))
-        .join(_unless_denied(pages).select(*RUN_PAGE, "new_before", "max_records"), RUN_PAGE)
         .where(_is_below_cap(F.col("new_before") + F.col("new_in_page")))
         .select(*RECORD_COLUMNS)
     )

@@ -5,8 +5,8 @@ that is a good answer (status 200 with well-formed JSON) or is refused decides w
 *delivered* or *denied*. With no such attempt it has *failed*, and with no answers it is *missing*.
 A run's feed ends at its first page that is not delivered or not full.
 
-All these decisions are made on a narrow table with one row per page. Bodies are read again only
-for the pages whose records are wanted.
+Each body is parsed once, where it is scanned, and never shuffled. All these decisions are made on a
+narrow table with one row per page, and then joined to the parsed records.
 """
 
 from functools import cached_property
@@ -15,30 +15,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.functions import feed_json
-from idlewatt.operators.joins import lookup
+from idlewatt.operators.joins import broadcast_if_few, lookup
 from idlewatt.operators.prefix import sum_before
-from idlewatt.schemas import FEED_FIELDS, UNIT
-from idlewatt.session import materialize
+from idlewatt.plans.feed.rules import DEFAULT_RULES, RecordRules
+from idlewatt.schemas import FEED_FIELDS
+from idlewatt.session import materialize, observed
 from idlewatt.sources.feed import DEFAULT_SETTINGS, PAGE, FeedSettings, first_answers
 from idlewatt.sources.http import STATUS_OK, STATUSES_DENIED
 from idlewatt.sources.raw_table import normalize
+from idlewatt.sources.tables import scratch_table
 
 RUN_PAGE = ["run_id", "page_number"]
 
+_ANSWER_COLUMNS = ("fetch_id", *PAGE, "status", "record_count")
 _LOAD_SETTINGS = ("max_limit", "max_records", "early_stop")
 
 
 def answer_records() -> Column:
     """Give the records of a good answer, and null for any other answer."""
-    body = feed_json.quote_decimals(F.col("body"), UNIT)
-    return F.when(F.col("status") == STATUS_OK, feed_json.page_records(body))
+    return F.when(F.col("status") == STATUS_OK, feed_json.page_records(F.col("body")))
 
 
-def with_record_counts(answers: DataFrame) -> DataFrame:
-    """Add the ``record_count`` of each good answer, unless it was stored when they landed."""
+def _with_record_counts(answers: DataFrame) -> DataFrame:
+    """Add the ``record_count`` of each good answer, unless they have been parsed already."""
     if "record_count" in answers.columns:
         return answers
-    count = F.array_size(feed_json.page_records(F.col("body")))
+    count = feed_json.record_count(F.col("body"))
     return answers.withColumn("record_count", F.when(F.col("status") == STATUS_OK, count))
 
 
@@ -57,6 +59,25 @@ def flatten_answers(answers: DataFrame) -> DataFrame:
     return records.select(*carried, "pos", *record_columns(F.col("record")))
 
 
+def parse_answers(answers: DataFrame) -> DataFrame:
+    """Replace each answer's body by its ``record_count`` and a row for each record.
+
+    An answer without records keeps one row, with no ``pos``.
+    """
+    return (
+        # A generator keeps Spark from parsing the body anew for each use of its records.
+        answers.select("fetch_id", *PAGE, "status", F.explode(F.array(answer_records())))
+        .select("*", F.array_size("col").alias("record_count"))
+        .select(*_ANSWER_COLUMNS, F.posexplode_outer("col").alias("pos", "record"))
+        .select(*_ANSWER_COLUMNS, "pos", *record_columns(F.col("record")))
+    )
+
+
+def parsed_answers(parsed_records: DataFrame) -> DataFrame:
+    """Give one narrow row per answer from the result of :func:`parse_answers`."""
+    return parsed_records.where(F.isnull("pos") | (F.col("pos") == 0)).select(*_ANSWER_COLUMNS)
+
+
 def page_number() -> Column:
     """Give a page's place in its run, from 0."""
     return F.expr("page_offset div max_limit")
@@ -84,7 +105,7 @@ def page_outcomes(answers: DataFrame, runs: DataFrame) -> DataFrame:
         doubled = F.call_function("shiftleft", F.col("retry_delay").cast("long"), index)
         return F.when(backs_off, doubled).otherwise(0)
 
-    earliest = first_answers(with_record_counts(answers), runs, "status", "record_count")
+    earliest = first_answers(_with_record_counts(answers), runs, "status", "record_count")
     settings = runs.select("run_id", "max_retries", "retry_delay", *_LOAD_SETTINGS)
     pages = lookup(earliest, settings, ["run_id"], "inner")
     deciding = F.nullifzero(F.array_position(F.transform("answers", decides), True))
@@ -126,36 +147,65 @@ def is_delivered() -> Column:
 class LandedFeed:
     """The answers that landed for some runs, read as the pages of their feeds.
 
-    ``settings`` apply wherever a run has none of its own.
+    ``settings`` apply wherever a run has none of its own. Answers that were parsed when they
+    landed come with their ``parsed_records``. If the runs carry on from pages that aren't given,
+    ``earlier_keys`` holds the ``run_id`` and key of what they collected there.
     """
 
     def __init__(
-        self, answers: DataFrame, runs: DataFrame, settings: FeedSettings = DEFAULT_SETTINGS
+        self,
+        answers: DataFrame,
+        runs: DataFrame,
+        settings: FeedSettings = DEFAULT_SETTINGS,
+        rules: RecordRules = DEFAULT_RULES,
+        *,
+        parsed_records: DataFrame | None = None,
+        earlier_keys: DataFrame | None = None,
     ):
         self.answers = answers
         self.runs = settings.fill_in(runs)
+        self.rules = rules
+        self.parsed_records = parsed_records
+        self.earlier_keys = earlier_keys
+
+    @cached_property
+    def parsed(self) -> "LandedFeed":
+        """This feed with its bodies parsed into a table, as jobs that need records must have it."""
+        if self.parsed_records is not None:
+            return self
+        records = scratch_table(parse_answers(self.answers), "records")
+        carried = {"rules": self.rules, "earlier_keys": self.earlier_keys}
+        return LandedFeed(parsed_answers(records), self.runs, parsed_records=records, **carried)
 
     def outcomes(self) -> DataFrame:
         """Tell how each page that has any answer fared; see :func:`page_outcomes`."""
         return page_outcomes(self.answers, self.runs)
 
-    @cached_property
+    @property
     def pages(self) -> DataFrame:
         """The page outcomes, computed once, with each page's standing in its run.
 
         A page ``is_reached`` if all pages before it are full, which is so exactly when the full
         ones among them number as many as its place. ``records_before`` counts their records.
         """
-        outcomes = materialize(self.outcomes().drop("attempts", "status", "wait_seconds"))
-        sums = {"_full": F.col("is_full").cast("int"), "records_before": F.col("record_count")}
-        counted = sum_before(outcomes, ["run_id"], "page_number", sums)
-        is_reached = F.col("_full") == F.col("page_number")
-        return materialize(counted.withColumn("is_reached", is_reached).drop("_full"))
+        return self._counted_pages[0]
 
     def records(self, pages: DataFrame, *page_columns: str) -> DataFrame:
         """Give the normalized records, valid or not, of some pages, with columns of their page."""
-        bodies = self.answers.select("fetch_id", "status", "body")
+        records = self.parsed.parsed_records.where(F.isnotnull("pos")).drop(*_ANSWER_COLUMNS[1:])
         wanted = pages.where(is_delivered()).select("fetch_id", *page_columns)
-        # Bodies compress so well that Spark would take them for small enough to broadcast.
-        answers = bodies.join(wanted.hint("shuffle_hash"), "fetch_id").drop("fetch_id")
-        return normalize(flatten_answers(answers))
+        joined = records.join(self.for_join(wanted), "fetch_id").drop("fetch_id")
+        return normalize(joined, period_formats=self.rules.period_formats)
+
+    def for_join(self, pages: DataFrame) -> DataFrame:
+        """Have some of the pages sent to their records, unless the feed has too many pages."""
+        return broadcast_if_few(pages, self._counted_pages[1])
+
+    @cached_property
+    def _counted_pages(self) -> tuple[DataFrame, int]:
+        outcomes = self.outcomes().drop("attempts", "status", "wait_seconds")
+        outcomes, count = observed(outcomes, F.count("*"))
+        sums = {"_full": F.col("is_full").cast("int"), "records_before": F.col("record_count")}
+        counted = sum_before(materialize(outcomes), ["run_id"], "page_number", sums)
+        is_reached = F.col("_full") == F.col("page_number")
+        return materialize(counted.withColumn("is_reached", is_reached).drop("_full")), count() or 0

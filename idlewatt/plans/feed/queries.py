@@ -53,7 +53,7 @@ def end_of_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where early stop would end each run, the pages it saves and the unseen keys it loses."""
     data = Dataset(spark, data_dir)
-    return diagnostics.early_stop_effects(landed_feed(data), data.raw_table().read())
+    return diagnostics.early_stop_effects(landed_feed(data), data.raw_table().keys())
 
 
 def resume_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

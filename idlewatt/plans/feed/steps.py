@@ -42,6 +42,6 @@ def record_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stop_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs that an incremental load stops early, with the page and what they had found."""
     data = Dataset(spark, data_dir)
-    runs = incremental_load(landed_feed(data), data.raw_table().read()).runs
+    runs = incremental_load(landed_feed(data), data.raw_table().keys()).runs
     stop_offset = ((F.col("next_page") - 1) * F.col("max_limit")).alias("stop_offset")
     return runs.where(F.col("reason") == "early_stop").select("run_id", stop_offset, "collected")

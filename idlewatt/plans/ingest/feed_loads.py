@@ -14,7 +14,7 @@ from idlewatt.plans.feed.pages import LandedFeed
 from idlewatt.plans.ingest.merges import stored_order
 from idlewatt.schemas import REPORT_KEY
 from idlewatt.session import materialize
-from idlewatt.sources.raw_table import RawTable, is_valid, mark_stored, valid_reports
+from idlewatt.sources.raw_table import RawTable, StoredKeys, is_valid, valid_reports
 from idlewatt.sources.versioned import replace_table
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ class LoadResult:
     Attributes:
         rows: The rows that it wrote.
         written: Their number.
-        dropped: The number of records left out for lack of a day, facility or generator.
+        dropped: The number of records left out for lack of a required field.
         endings: The number of runs that stopped for each reason.
     """
 
@@ -41,6 +41,7 @@ def _check_endings(load: loads.Load, strict: bool) -> tuple[dict[str, int], int]
     """Count the runs by why they stopped, and the records that they collected.
 
     Runs that broke off are reported, or in strict mode fail the load before it writes anything.
+    Runs that reached their cap are reported too, since their feeds may hold more.
     """
     by_reason = load.runs.groupBy("reason").agg(F.count("*"), F.sum("collected")).collect()
     endings = {reason: runs for reason, runs, _ in by_reason}
@@ -52,19 +53,25 @@ def _check_endings(load: loads.Load, strict: bool) -> tuple[dict[str, int], int]
         raise IncompleteFeedError(f"{cut_short} run(s) ended at a failed or missing page")
     if denied or cut_short:
         logger.warning("%d run(s) were denied and %d cut short", denied, cut_short)
+    if "cap" in endings:
+        logger.warning("%d run(s) stopped at their record cap; the rest is unread", endings["cap"])
     return endings, sum(records for _, _, records in by_reason)
 
 
+def _open_table(feed: LandedFeed, raw_path: str) -> RawTable:
+    return RawTable(feed.runs.sparkSession, raw_path, feed.rules.period_formats)
+
+
 def load_full(feed: LandedFeed, raw_path: str, *, strict: bool = False) -> LoadResult:
     """Replace the raw table with the valid records of every run, repeats included.
 
     Unknown record fields are kept in ``extra_fields``. If no record was collected, the table stays
     as it is.
     """
-    table = RawTable(feed.runs.sparkSession, raw_path)
+    table = _open_table(feed, raw_path)
     load = loads.full_load(feed)
     endings, collected = _check_endings(load, strict)
-    rows = table.replace(valid_reports(load.records)) if collected else load.records.limit(0)
+    rows = table.replace(feed.rules.complete(load.records)) if collected else load.records.limit(0)
     written = rows.count()
     logger.info("full load wrote %d rows and dropped %d", written, collected - written)
     return LoadResult(rows, written, collected - written, endings)
@@ -76,18 +83,22 @@ def load_incremental(feed: LandedFeed, raw_path: str, *, strict: bool = False) -
     Stored rows never change. Among the records of a new key, the lowest run wins, then the last in
     its page. The rows are added all at once, so a restart can't add a key twice.
     """
-    table = RawTable(feed.runs.sparkSession, raw_path)
+    table = _open_table(feed, raw_path)
     if not table.exists:
         logger.info("no table is stored at %s, so the load is a full one", raw_path)
         return load_full(feed, raw_path, strict=strict)
 
-    load = loads.incremental_load(feed, table.read())
+    load = loads.incremental_load(feed, table.keys())
     endings, collected = _check_endings(load, strict)
-    records = materialize(load.records)
-    rows = keep_last(valid_reports(records), REPORT_KEY, [lowest_last("run_id"), "pos"])
-    if collected:
-        rows = table.append(rows.select(*records.columns))
-    written, dropped = rows.count(), records.count() - collected
+    dropped, incomplete_new = (
+        load.records.where(~feed.rules.is_complete())
+        .agg(F.count("*"), F.count_if(is_valid()))
+        .first()
+    )
+    keyed = feed.rules.complete(load.records).withColumn("_key", feed.rules.key())
+    rows = keep_last(keyed, ["_key"], [lowest_last("run_id"), "pos"]).select(*loads.RECORD_COLUMNS)
+    rows = table.append(rows) if collected > incomplete_new else rows.limit(0)
+    written = rows.count()
     logger.info("incremental load added %d rows and dropped %d", written, dropped)
     return LoadResult(rows, written, dropped, endings)
 
@@ -95,7 +106,7 @@ def load_incremental(feed: LandedFeed, raw_path: str, *, strict: bool = False) -
 def load_rule(table: RawTable, *, incremental: bool) -> loads.LoadRule:
     """Give the rule by which a load into this table will read, for a fetch to stop by."""
     if incremental and table.exists:
-        stored = table.read()
+        stored = table.keys()
         return lambda feed: loads.incremental_load(feed, stored)
     return loads.full_load
 
@@ -106,9 +117,9 @@ def backfill(feed: LandedFeed, raw_path: str) -> DataFrame:
     Caps and early stop are ignored. A stored row beats any record. Among records the lowest run
     wins, then its earliest page, then the last in that page.
     """
-    table = RawTable(feed.runs.sparkSession, raw_path)
+    table = _open_table(feed, raw_path)
     stored = valid_reports(table.read())
-    fetched = valid_reports(loads.whole_feed_records(feed))
+    fetched = feed.rules.complete(loads.whole_feed_records(feed))
     fetch_order = [lowest_last("run_id"), lowest_last("page_offset"), "pos"]
     rivals = union_by_name(
         [
@@ -120,11 +131,11 @@ def backfill(feed: LandedFeed, raw_path: str) -> DataFrame:
     return table.replace(winners.drop("_stored", "_fetched"))
 
 
-def audit_runs(feed: LandedFeed, stored: DataFrame, audit_path: str) -> DataFrame:
+def audit_runs(feed: LandedFeed, stored: StoredKeys, audit_path: str) -> DataFrame:
     """Write one row per run that accounts for the records that a full load collects from it."""
     copies = materialize(loads.full_load(feed).records.groupBy("run_id", *REPORT_KEY).count())
     counts = (
-        mark_stored(copies, stored)
+        stored.mark(copies)
         .groupBy("run_id")
         .agg(
             F.sum("count").alias("collected"),

@@ -12,7 +12,7 @@ from idlewatt.operators.joins import lookup, narrow_to
 from idlewatt.operators.rows import keep_last, lowest_last, union_by_name
 from idlewatt.schemas import REPORT_KEY
 from idlewatt.session import materialize
-from idlewatt.sources.raw_table import RawTable, newest_stored_day, unseen_reports, valid_reports
+from idlewatt.sources.raw_table import RawTable, StoredKeys, valid_reports
 
 logger = logging.getLogger(__name__)
 
@@ -35,17 +35,22 @@ def first_arrivals(arrivals: DataFrame) -> DataFrame:
     return keep_last(arrivals, REPORT_KEY, [lowest_last("batch_id"), "record_id"])
 
 
-def insert_unseen(arrivals: DataFrame, raw_path: str) -> DataFrame:
+def insert_unseen(arrivals: DataFrame, raw_path: str, *, keep_index: bool = False) -> DataFrame:
     """Add one row for each key that the raw table lacks, however old, and return those rows.
 
     Stored rows never change, and they read as null in any column that the arrivals bring. Nothing
     is written if no key is new, so merging the same batches again has no effect.
+
+    The first merge that adds rows saves the table's key index, and later ones read only the part
+    of it around their days. With ``keep_index`` it is saved even if nothing is added.
     """
     table = RawTable(arrivals.sparkSession, raw_path)
     candidates = materialize(first_arrivals(valid_reports(arrivals)))
-    added = materialize(unseen_reports(candidates, table.read()))
+    added = materialize(table.keys().unseen(candidates))
     if added.isEmpty():
         logger.info("no key is new; %s is unchanged", raw_path)
+        if keep_index:
+            table.save_index()
         return added
     return table.append(added)
 
@@ -78,7 +83,7 @@ def discarded_revisions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def lag_by_arrival_date(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+def lag_by_arrival_date(arrivals: DataFrame, stored: StoredKeys) -> DataFrame:
     """Measure how late the unseen keys of each arrival date are.
 
     ``behind_mark`` counts those that a load cut off at the newest stored day would lose.
@@ -87,8 +92,8 @@ def lag_by_arrival_date(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     arrival_date = F.min("arrived_at").cast("date").alias("arrival_date")
     keys = materialize(valid_reports(arrivals).groupBy(*REPORT_KEY).agg(arrival_date))
     return (
-        unseen_reports(keys, stored)
-        .withColumn("is_behind", F.col("period") <= newest_stored_day(stored, keys))
+        stored.unseen(keys)
+        .withColumn("is_behind", F.col("period") <= stored.high_water_mark())
         .groupBy("arrival_date")
         .agg(
             F.count("*").alias("new_keys"),

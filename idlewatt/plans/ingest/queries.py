@@ -36,7 +36,7 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each run's records: collected, dropped, valid, repeated, stored and new."""
     data = Dataset(spark, data_dir)
-    stored = data.raw_table().read()
+    stored = data.raw_table().keys()
     return feed_loads.audit_runs(landed_feed(data), stored, scratch_path(spark, "audit"))
 
 
@@ -91,4 +91,4 @@ def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late unseen reports arrive, day by day."""
     data = Dataset(spark, data_dir)
-    return merges.lag_by_arrival_date(data.arrivals(), data.raw_rows())
+    return merges.lag_by_arrival_date(data.arrivals(), data.raw_table().require().keys())

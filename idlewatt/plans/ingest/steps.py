@@ -9,7 +9,7 @@ from idlewatt.plans.ingest.merges import stored_order
 from idlewatt.schemas import REPORT_COLUMNS, REPORT_KEY, UNIT
 from idlewatt.session import scratch_path
 from idlewatt.sources.dataset import Dataset
-from idlewatt.sources.raw_table import RawTable, unseen_reports, valid_reports
+from idlewatt.sources.raw_table import RawTable, valid_reports
 from idlewatt.sources.tables import read_table
 
 
@@ -67,7 +67,7 @@ def key_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def anti_join_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every valid arrival whose key is not stored, repeats included."""
     data = Dataset(spark, data_dir)
-    return unseen_reports(data.arrivals(), data.raw_rows())
+    return data.raw_table().require().keys().unseen(data.arrivals())
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The jobs that build the star from the raw table and publish it."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,27 +70,45 @@ def model_star(raw_rows: DataFrame, *, strict: bool = False) -> Model:
     if renames and logger.isEnabledFor(logging.INFO):
         logger.info("%d %s: %s", renames, _SEVERAL_NAMES, name_keys(renamed, UNIT))
 
+    # Of the events that start on one day, the longest covers the days of all.
+    longest = keyed.groupBy("start_day").agg(F.max("end_day").alias("end_day"))
     days_out = F.explode(days_between(F.col("start_day"), F.col("end_day")))
     star = Star(
         dim_plant=dimensions.plant_attributes(units),
-        dim_date=dimensions.date_dimension(keyed.select(days_out.alias("period"))),
+        dim_date=dimensions.date_dimension(longest.select(days_out.alias("period"))),
         fact_outage=events.fact_rows(keyed),
     )
     return Model(star, dropped, renamed)
 
 
-def publish_model(raw_rows: DataFrame, star_path: str, *, strict: bool = False) -> Model:
-    """Model raw rows and serve the result. Until all is written, readers get the earlier star."""
+def publish_model(
+    raw_rows: DataFrame,
+    star_path: str,
+    *,
+    strict: bool = False,
+    on_written: Callable[[str], None] | None = None,
+) -> Model:
+    """Model raw rows and serve the result. Until all is written, readers get the earlier star.
+
+    ``on_written`` is called with each table's name once it is written aside. If it raises, the
+    job stops there.
+    """
     model = model_star(raw_rows, strict=strict)
-    published = StarFolder(raw_rows.sparkSession, star_path).publish(model.star)
-    return replace(model, star=published)
+    folder = StarFolder(raw_rows.sparkSession, star_path)
+    return replace(model, star=folder.publish(model.star, check_keys=False, on_written=on_written))
 
 
 def rebuild_star(
-    spark: SparkSession, raw_path: str, star_path: str, *, strict: bool = False
+    spark: SparkSession,
+    raw_path: str,
+    star_path: str,
+    *,
+    strict: bool = False,
+    period_formats: Sequence[str] = (),
 ) -> Model:
     """Build the star from the raw table at a path, replacing the one served at ``star_path``."""
-    return publish_model(RawTable(spark, raw_path).read_for_model(), star_path, strict=strict)
+    raw_rows = RawTable(spark, raw_path, period_formats).read_for_model()
+    return publish_model(raw_rows, star_path, strict=strict)
 
 
 def refresh_star(
@@ -112,7 +131,7 @@ def refresh_star(
     load_pages = load_incremental if incremental else load_full
     load = load_pages(feed, raw_path, strict=require_whole_feed)
 
-    raw = RawTable(spark, raw_path)
+    raw = RawTable(spark, raw_path, feed.rules.period_formats)
     if StarFolder(spark, star_path).exists:
         # An empty feed may start an empty star, but it must not wipe out one that is served.
         raw.require()

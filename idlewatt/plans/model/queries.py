@@ -1,5 +1,7 @@
 """Named queries that model the raw table. Those that write do so in the shared folder."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,11 @@ def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a rebuild that stops and is restarted, counting what readers get at each stage."""
-    data = Dataset(spark, data_dir)
-    folder = StarFolder(spark, scratch_path(spark, "star"))
+    data, star_path = Dataset(spark, data_dir), scratch_path(spark, "star")
+    folder = StarFolder(spark, star_path)
+
+    def stop(table: str) -> None:
+        raise InterruptedError(f"stopped after writing {table}")
 
     def served_at(stage: str) -> DataFrame:
         sizes = table_sizes(folder.read().tables())
@@ -60,10 +65,10 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
     folder.publish(data.star())
     initial = served_at("initial")
-    rebuilt = build.model_star(data.raw_rows()).star
-    folder.versions.stage("dim_plant", rebuilt.dim_plant)
+    with suppress(InterruptedError):
+        build.publish_model(data.raw_rows(), star_path, on_written=stop)
     stopped = served_at("stopped")
-    folder.publish(rebuilt)
+    build.publish_model(data.raw_rows(), star_path)
     return union_by_name([initial, stopped, served_at("restarted")])
 
 

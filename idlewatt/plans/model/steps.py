@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlewatt.functions import labels
 from idlewatt.operators.joins import lookup
 from idlewatt.plans.feed.queries import landed_feed
 from idlewatt.plans.model import build, events, queries
@@ -32,7 +33,9 @@ def plant_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each unit its display label."""
-    return queries.build_dim_plant(spark, data_dir).select("facility_id", "generator", "unit_name")
+    units = Dataset(spark, data_dir).reports().select(*UNIT).distinct()
+    label = labels.unit_name(F.col("generator")).alias("unit_name")
+    return units.select(F.col("facility").alias("facility_id"), "generator", label)
 
 
 def dim_plant(spark: SparkSession, data_dir: str) -> DataFrame:

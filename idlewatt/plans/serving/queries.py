@@ -9,7 +9,7 @@ from idlewatt.functions.text import name_matches
 from idlewatt.operators.joins import lookup
 from idlewatt.plans.serving import batch, exports, inspection
 from idlewatt.plans.serving.service import OutageService
-from idlewatt.plans.serving.view import OutageFilter, joined_view
+from idlewatt.plans.serving.view import OutageFilter
 from idlewatt.session import scratch_path
 from idlewatt.sources.dataset import Dataset
 from idlewatt.sources.tables import read_table
@@ -26,13 +26,14 @@ _EXPORTED_FIELDS = """
 
 
 @lru_cache(maxsize=8)
-def _standing_service(data: Dataset) -> OutageService:
-    return OutageService(data.star_folder())
+def standing_service(data: Dataset, *, cache: bool = False) -> OutageService:
+    """Give the service that the queries on a dataset share, which opens each snapshot once."""
+    return OutageService(data.star_folder(), cache=cache)
 
 
 def outage_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the fact joined to both dimensions, cached until the snapshot changes."""
-    return _standing_service(Dataset(spark, data_dir)).view()
+    return standing_service(Dataset(spark, data_dir), cache=True).view()
 
 
 def query_outages(
@@ -43,8 +44,7 @@ def query_outages(
     limit: int = 10,
 ) -> DataFrame:
     """Answer one call: filter, sort newest first, and give a page of events with the total."""
-    service = OutageService(Dataset(spark, data_dir).star_folder(), cache=False)
-    answer = service.query(where, page, limit)
+    answer = standing_service(Dataset(spark, data_dir)).query(where, page, limit)
     return answer.rows.select(
         F.lit(answer.page).alias("page"),
         F.lit(answer.limit).alias("page_limit"),
@@ -57,7 +57,7 @@ def filter_facility_outages(
     spark: SparkSession, data_dir: str, where: OutageFilter = FACILITY_EXTRACT
 ) -> DataFrame:
     """Extract all of one facility's events that start in a date range."""
-    return where.apply(joined_view(Dataset(spark, data_dir).star()))
+    return standing_service(Dataset(spark, data_dir)).view(where)
 
 
 def search_plant_name(spark: SparkSession, data_dir: str, search: str = "st.") -> DataFrame:
@@ -85,7 +85,7 @@ def preview_tables(
 
 def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every served event as a line of JSON, and return what the files hold."""
-    view = joined_view(Dataset(spark, data_dir).star())
+    view = standing_service(Dataset(spark, data_dir)).view()
     lines = spark.read.text(exports.export_json(view, scratch_path(spark, "export")))
     return lines.select(
         F.from_json("value", _EXPORTED_FIELDS).alias("fields"),
@@ -95,7 +95,7 @@ def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the served events as numbered pages in their fixed order, and return them."""
-    view = joined_view(Dataset(spark, data_dir).star())
+    view = standing_service(Dataset(spark, data_dir)).view()
     return read_table(spark, exports.export_pages(view, scratch_path(spark, "export")))
 
 

@@ -5,10 +5,9 @@ import threading
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlewatt.operators.joins import require_unique
 from idlewatt.plans.serving.paging import DEFAULT_LIMIT, Page, check_paging, paginate
 from idlewatt.plans.serving.view import OutageFilter, joined_view
-from idlewatt.sources.star import Snapshot, StarFolder
+from idlewatt.sources.star import Snapshot, Star, StarFolder
 
 NO_FILTER = OutageFilter()
 
@@ -18,6 +17,7 @@ class OutageService:
 
     With ``cache``, the view is kept on the executors until the snapshot changes, which suits many
     calls on a star that fits there. Without it, each call pushes its filters down to the files.
+    Either way a snapshot is opened, and its keys are checked, only once.
     """
 
     def __init__(self, folder: StarFolder, *, cache: bool = True):
@@ -25,37 +25,39 @@ class OutageService:
         self._cache = cache
         self._lock = threading.RLock()
         self._snapshot: Snapshot | None = None
-        self._view: DataFrame | None = None
+        self._star: Star | None = None
+        self._cached: DataFrame | None = None
 
-    def view(self) -> DataFrame:
-        """Give the joined view of the snapshot that is being served now."""
+    def view(self, where: OutageFilter = NO_FILTER) -> DataFrame:
+        """Give the joined view of the snapshot that is being served now, or some of its events."""
         with self._lock:
             snapshot = self._folder.snapshot()
             if snapshot != self._snapshot:
-                view = self._load(snapshot)
+                star = self._folder.read_for_joins(snapshot)
                 self.close()
-                self._snapshot, self._view = snapshot, view
-            if self._cache and not self._view.storageLevel.useMemory:
-                self._view.persist()
-            return self._view.drop("_snapshot")
+                self._snapshot, self._star = snapshot, star
+            view = self._cached_view() if self._cache else joined_view(where.prune(self._star))
+        return where.apply(view)
 
     def query(
         self, where: OutageFilter = NO_FILTER, page: int = 1, limit: int = DEFAULT_LIMIT
     ) -> Page:
         """Filter the events, and give one page of them, newest first, with the total."""
         check_paging(page, limit)
-        return paginate(where.apply(self.view()), page, limit)
+        return paginate(self.view(where), page, limit)
 
     def close(self) -> None:
         """Release the cached view. Results already given out stay readable from the files."""
         with self._lock:
-            if self._cache and self._view is not None:
-                self._view.unpersist()
-            self._snapshot = self._view = None
-
-    def _load(self, snapshot: Snapshot) -> DataFrame:
-        star = self._folder.read(snapshot)
-        require_unique(star.dim_plant, ["plant_key"], "dim_plant")
-        require_unique(star.dim_date, ["date_key"], "dim_date")
-        # Spark finds cached plans by their paths. The stamp tells apart files rewritten in place.
-        return joined_view(star).withColumn("_snapshot", F.lit(snapshot.stamp))
+            if self._cached is not None:
+                self._cached.unpersist()
+            self._snapshot = self._star = self._cached = None
+
+    def _cached_view(self) -> DataFrame:
+        if self._cached is None:
+            # Spark finds cached plans by their paths. The stamp tells apart files rewritten there.
+            stamp = F.lit(self._snapshot.stamp)
+            self._cached = joined_view(self._star).withColumn("_snapshot", stamp)
+        if not self._cached.storageLevel.useMemory:
+            self._cached.persist()
+        return self._cached.drop("_snapshot")

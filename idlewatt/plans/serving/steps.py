@@ -9,7 +9,7 @@ from idlewatt.operators.numbering import number_rows
 from idlewatt.operators.rows import union_by_name
 from idlewatt.plans.serving import paging, queries
 from idlewatt.plans.serving.inspection import table_sizes
-from idlewatt.plans.serving.view import OutageFilter, joined_view, served_order
+from idlewatt.plans.serving.view import OutageFilter, served_order
 from idlewatt.sources.dataset import Dataset
 from idlewatt.sources.star import with_warehouse_names
 
@@ -29,12 +29,12 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the fact to both dimensions straight from the files, without a cache."""
-    return joined_view(Dataset(spark, data_dir).star())
+    return queries.standing_service(Dataset(spark, data_dir)).view()
 
 
 def project_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the view columns that the stored tables have, under their warehouse names."""
-    return with_warehouse_names(joined_view(Dataset(spark, data_dir).star_folder().read()))
+    return with_warehouse_names(join_star_view(spark, data_dir))
 
 
 def cached_view(spark: SparkSession, data_dir: str, name: str = "served_outages") -> DataFrame:

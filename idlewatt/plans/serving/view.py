@@ -1,7 +1,7 @@
 """The served view of the star, and the filters that callers put on it."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.errors import IllegalArgumentException
@@ -13,7 +13,7 @@ from idlewatt.functions.dates import date_literal
 from idlewatt.functions.text import name_matches
 from idlewatt.operators.joins import lookup
 from idlewatt.schemas import VIEW_COLUMNS
-from idlewatt.sources.star import Star
+from idlewatt.sources.star import START_YEAR, Star
 
 
 def joined_view(star: Star) -> DataFrame:
@@ -100,6 +100,18 @@ class OutageFilter:
             view = view.where(start_day <= date_literal(last))
         return view
 
+    def prune(self, star: Star) -> Star:
+        """Leave out the years of a published fact in which no wanted event can start."""
+        if START_YEAR not in star.fact_outage.columns:
+            return star
+        first, last = self._date_bounds()
+        fact = star.fact_outage
+        if first:
+            fact = fact.where(F.col(START_YEAR) >= first.year)
+        if last:
+            fact = fact.where(F.col(START_YEAR) <= last.year)
+        return replace(star, fact_outage=fact)
+
     def _date_bounds(self) -> tuple[date | None, date | None]:
         first = parse_date_bound("start_date", self.start_date)
         return first, parse_date_bound("end_date", self.end_date)

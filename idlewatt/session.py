@@ -3,10 +3,11 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from idlewatt.errors import ConfigurationError
 
@@ -81,3 +82,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[], Any]]:
+    """Have the job that computes some rows work out an aggregate of them on its way.
+
+    Gives the rows to compute, and a function to call for the value afterwards. The value is None
+    if Spark skipped the work because it could tell that there are no rows.
+    """
+    observation = Observation()
+    watched = rows.observe(observation, aggregate.alias("value"))
+    return watched, lambda: observation.get["value"] if observation._jo.getRow().size() else None

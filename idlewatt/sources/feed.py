@@ -37,7 +37,7 @@ class FeedSettings:
     """
 
     max_limit: int = 5000
-    max_records: int = 10000
+    max_records: int = 0
     max_retries: int = 3
     retry_delay: int = 5
     early_stop: bool = True

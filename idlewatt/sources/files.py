@@ -50,6 +50,22 @@ class Location:
         content = self._fs.getContentSummary(self._path)
         return f"{last_name}:{modified}:{content.getLength()}:{content.getFileCount()}"
 
+    def parquet_types(self) -> dict[str, str]:
+        """Give the logical type of each of a Parquet file's columns that has one."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            fields = reader.getFileMetaData().getSchema().getFields()
+            types = {field.getName(): field.getLogicalTypeAnnotation() for field in fields}
+            return {name: kind.toString() for name, kind in types.items() if kind is not None}
+        finally:
+            reader.close()
+
+    def remove_on_exit(self) -> None:
+        """Have scratch files, which the caller has just written, removed when Spark exits."""
+        self._fs.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         """Read a small UTF-8 file."""
         stream = self._fs.open(self._path)

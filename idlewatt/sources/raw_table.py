@@ -1,6 +1,7 @@
 """The raw table: one row per report that a unit was out on a day."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql.types import StructType
 from idlewatt.errors import ConfigurationError, TableNotFoundError
 from idlewatt.functions.dates import day_of
 from idlewatt.functions.text import quoted
-from idlewatt.operators.day_runs import mark_known_days
+from idlewatt.operators.day_runs import day_masks, mark_known_days
 from idlewatt.operators.rows import drop_incomplete, require_columns, union_by_name
 from idlewatt.schemas import FEED_FIELDS, REPORT_COLUMNS, REPORT_KEY, REPORTS, TEXT, UNIT
+from idlewatt.session import materialize, observed
+from idlewatt.sources import day_index
 from idlewatt.sources.tables import empty_table, read_table
 from idlewatt.sources.versioned import Part, VersionedFolder
 
@@ -43,7 +46,7 @@ def normalize(
     period, stored_as = F.col("period"), rows.schema["period"].dataType
     name = F.col("facility_name") if "facility_name" in rows.columns else F.lit(None)
     columns = {
-        "period": day_of(period, stored_as, period_formats),
+        "period": day_of(rows.schema["period"], period_formats),
         "facility": F.col("facility").cast("string"),
         "facility_name": name.cast("string"),
         "generator": F.col("generator").cast("string"),
@@ -75,24 +78,40 @@ def valid_reports(reports: DataFrame) -> DataFrame:
     return drop_incomplete(_parsed_once(reports), REPORT_KEY)
 
 
-def newest_stored_day(stored: DataFrame, reports: DataFrame) -> Column:
-    """Give the newest day of any stored row, valid or not, for some reports to be compared with.
+def _newest_day() -> Column:
+    return F.unix_date(F.max("last_day"))
 
-    It is null if they are all later. Stored days before the earliest of them need not be read.
+
+@dataclass(frozen=True)
+class StoredKeys:
+    """What a merge needs to know of the stored rows.
+
+    Attributes:
+        masks: The days of each unit; see :func:`day_masks`.
+        newest_day: The newest day of any row, valid or not, in days since the epoch.
     """
-    recent = _parsed_once(stored).where(F.col("period") >= reports.agg(F.min("period")).scalar())
-    return recent.agg(F.max("period")).scalar()
 
+    masks: DataFrame
+    newest_day: int | None
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> "StoredKeys":
+        """Sum up normalized rows in one scan."""
+        masks, newest_day = observed(day_masks(stored, UNIT, "period"), _newest_day())
+        return cls(materialize(masks), newest_day())
 
-def mark_stored(reports: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``is_stored``: whether a valid stored row has the report's key."""
-    return mark_known_days(reports, valid_reports(stored), UNIT, "period", "is_stored")
+    def high_water_mark(self) -> Column:
+        """Give the newest stored day, or null if there is none."""
+        return F.date_from_unix_date(F.lit(self.newest_day))
 
+    def mark(self, reports: DataFrame) -> DataFrame:
+        """Add ``is_stored``: whether a valid stored row has the report's key."""
+        return mark_known_days(reports, self.masks, UNIT, "period", "is_stored")
 
-def unseen_reports(reports: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keep the valid reports whose key is not stored."""
-    unseen = mark_stored(reports, stored).where(~F.col("is_stored") & is_valid())
-    return unseen.select(*map(quoted, reports.columns))
+    def unseen(self, reports: DataFrame) -> DataFrame:
+        """Keep the valid reports whose key is not stored."""
+        unseen = self.mark(valid_reports(reports)).where(~F.col("is_stored"))
+        return unseen.select(*map(quoted, reports.columns))
 
 
 class RawTable:
@@ -101,25 +120,39 @@ class RawTable:
     Loads publish it in versions. A plain Parquet file or folder is only ever read; loads go into a
     :meth:`working_copy` of it. A write fails if another writer got in since the table was opened,
     so two loads can't both add a key.
+
+    From its first append on, each version carries an index of its keys and its newest day, and
+    merges read no stored row. ``period_formats`` are patterns for periods that another tool stored
+    in a form other than ISO 8601. A table remembers them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, period_formats: Sequence[str] = ()):
         self.path = path
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._version = self._folder.latest()
         self._is_plain = not self._version.number and self._folder.has_foreign_files()
+        self._keys: StoredKeys | None = None
+        remembered = self._version.facts.get("period_formats", [])
+        self._period_formats = list(period_formats) or remembered
+        if self._version.number and self._period_formats != remembered:
+            unindexed = {**self._version.tables, day_index.TABLE: []}
+            self._version = replace(self._version, tables=unindexed)
 
     @classmethod
-    def working_copy(cls, spark: SparkSession, source: str, path: str) -> "RawTable":
+    def working_copy(
+        cls, spark: SparkSession, source: str, path: str, period_formats: Sequence[str] = ()
+    ) -> "RawTable":
         """Open the table at ``path``, starting it from the rows at ``source`` if it is new.
 
         No rows are copied: the new table points at the source's files and never changes them.
         They must stay until a full load, backfill or compaction has replaced them.
         """
-        table = cls(spark, path)
+        table = cls(spark, path, period_formats)
         if not table.exists:
-            table._commit(cls(spark, source).require()._full_parts())
+            original = cls(spark, source, period_formats).require()
+            table._period_formats = original._period_formats
+            table._commit(original._full_parts())
         return table
 
     @property
@@ -141,9 +174,21 @@ class RawTable:
         A table that is unreadable or lacks a required column is an error. Taking it for absent
         would let the next load replace the history.
         """
-        return union_by_name(
-            normalize(scan, required, keep_period_text=keep_period_text) for scan in self._scans()
-        )
+        options = {"keep_period_text": keep_period_text, "period_formats": self._period_formats}
+        return union_by_name(normalize(scan, required, **options) for scan in self._scans())
+
+    def keys(self) -> StoredKeys:
+        """Give the stored keys: from the index if there is one, or else from one scan."""
+        if self._index.exists:
+            return StoredKeys(self._index.masks(), self._version.facts["newest_day"])
+        self._keys = self._keys or StoredKeys.of(self.read())
+        return self._keys
+
+    def save_index(self) -> None:
+        """Index a table that has no index yet, so that merges which add nothing needn't scan it."""
+        if self._version.number and not self._index.exists:
+            keys = self.keys()
+            self._commit(self._parts(), self._index.extended(keys.masks), keys.newest_day)
 
     def read_for_model(self) -> DataFrame:
         """Give the normalized rows of a table that must exist and have all report columns."""
@@ -157,25 +202,47 @@ class RawTable:
 
     def replace(self, reports: DataFrame) -> DataFrame:
         """Make these the only rows, and return them as written. They may derive from this table."""
-        return self._write(reports, keep=[])
+        part = self._stage(reports)
+        self._commit([part])
+        return self._folder.read_parts([part])
 
     def append(self, reports: DataFrame) -> DataFrame:
         """Add rows, all or none, and return them as written. They may bring new columns."""
-        return self._write(reports, keep=self._parts())
+        keys, part = self.keys(), self._stage(reports)
+        written = self._folder.read_parts([part])
+        masks, newest_added = observed(day_masks(written, UNIT, "period"), _newest_day())
+        index = self._index.extended(masks if self._index.exists else keys.masks.union(masks))
+        days = [day for day in (keys.newest_day, newest_added()) if day is not None]
+        self._commit([*self._parts(), part], index, max(days, default=None))
+        return written
+
+    @property
+    def _index(self) -> day_index.DayIndex:
+        return day_index.DayIndex(self._folder, self._version, UNIT)
 
-    def _write(self, reports: DataFrame, keep: Sequence[Part]) -> DataFrame:
+    def _stage(self, reports: DataFrame) -> Part:
         if self._is_plain:
             raise ConfigurationError(
                 f"{self.path} holds files that this library didn't write; "
                 "load into a working copy of it"
             )
-        # Sorted files let a later merge skip the days that its batch doesn't have.
-        part = self._folder.stage(_TABLE, reports.sortWithinPartitions("period"))
-        self._commit([*keep, part])
-        return self._folder.read_parts([part])
-
-    def _commit(self, parts: Sequence[Part]) -> None:
-        self._version = self._folder.commit(self._version, {_TABLE: parts})
+        # Files hold whole months, or part of a large one, so a reader of some days skips the rest.
+        by_month = (
+            reports.withColumn("_month", F.trunc("period", "month"))
+            .hint("rebalance", "_month")
+            .drop("_month")
+        )
+        return self._folder.stage(_TABLE, by_month.sortWithinPartitions("period"))
+
+    def _commit(
+        self,
+        parts: Sequence[Part],
+        index: Mapping[str, Sequence[Part]] | None = None,
+        newest_day: int | None = None,
+    ) -> None:
+        tables = {_TABLE: parts, **(index or {day_index.TABLE: []})}
+        facts = {"newest_day": newest_day, "period_formats": self._period_formats}
+        self._version, self._keys = self._folder.commit(self._version, tables, **facts), None
 
     def _parts(self) -> Sequence[Part]:
         return self._folder.parts(_TABLE, self._version) if self._version.number else []

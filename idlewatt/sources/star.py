@@ -1,15 +1,16 @@
 """The star schema: two dimensions and the outage fact, stored and read as one snapshot."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from idlewatt import schemas
 from idlewatt.errors import TableNotFoundError
 from idlewatt.functions.dates import day_of
+from idlewatt.operators.joins import require_unique
 from idlewatt.operators.rows import require_columns
 from idlewatt.sources.tables import read_table
 from idlewatt.sources.versioned import Version, VersionedFolder
@@ -23,6 +24,9 @@ TABLE_SCHEMAS = {
 
 PLAIN_FILES = {table: f"{table}.parquet" for table in TABLE_SCHEMAS}
 
+# A published fact has a folder for each year in which events start.
+START_YEAR = "start_year"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -36,6 +40,11 @@ class Star:
         """Give the three tables by name."""
         return {table: getattr(self, table) for table in TABLE_SCHEMAS}
 
+    def require_unique_keys(self) -> None:
+        """Fail if a dimension repeats a key, since joining it would multiply events."""
+        require_unique(self.dim_plant, ["plant_key"], "dim_plant")
+        require_unique(self.dim_date, ["date_key"], "dim_date")
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -56,23 +65,18 @@ def with_warehouse_names(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(schemas.WAREHOUSE_NAMES)
 
 
-def _as_type(column: Column, stored_as: DataType, declared: DataType) -> Column:
-    if stored_as != declared and declared in (schemas.DATE, schemas.TIMESTAMP):
-        column = day_of(column, stored_as)
-    return column.cast(declared)
+def _as_type(stored: StructField, declared: DataType) -> Column:
+    is_other_time = stored.dataType != declared and declared in (schemas.DATE, schemas.TIMESTAMP)
+    return (day_of(stored) if is_other_time else F.col(stored.name)).cast(declared)
 
 
 def _conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     """Give a table from another writer the declared names and types, for the columns it has."""
     declared_names = {warehouse: name for name, warehouse in schemas.WAREHOUSE_NAMES.items()}
     rows = require_columns(rows.withColumnsRenamed(declared_names), schema.names[:1], table)
-    stored = {field.name: field.dataType for field in rows.schema}
+    present = [field for field in schema if field.name in rows.columns]
     return rows.select(
-        *[
-            _as_type(F.col(field.name), stored[field.name], field.dataType).alias(field.name)
-            for field in schema
-            if field.name in stored
-        ]
+        *[_as_type(rows.schema[field.name], field.dataType).alias(field.name) for field in present]
     )
 
 
@@ -100,7 +104,8 @@ class StarFolder:
         """Identify the star being served, without reading any of its rows."""
         version = self.versions.latest()
         if version.number:
-            return Snapshot(version, f"version {version.number}")
+            paths = (part.path for parts in version.tables.values() for part in parts)
+            return Snapshot(version, " ".join(paths))
         absent = [table for table, location in self._plain.items() if not location.exists()]
         if absent:
             raise TableNotFoundError(
@@ -110,18 +115,40 @@ class StarFolder:
 
     def read(self, snapshot: Snapshot | None = None) -> Star:
         """Read the three tables of one snapshot, by default the one being served."""
-        version = (snapshot or self.snapshot()).version
-        return Star(**{table: self._read_table(table, version) for table in TABLE_SCHEMAS})
+        return self._read((snapshot or self.snapshot()).version)
+
+    def read_for_joins(self, snapshot: Snapshot) -> Star:
+        """Read a snapshot whose dimensions are sure to have unique keys.
 
-    def publish(self, star: Star) -> Star:
+        A published one was checked when it was written, and its fact keeps :data:`START_YEAR` for
+        filters to skip folders by. Another tool's files are checked now.
+        """
+        star = Star(**{table: self._read_table(table, snapshot.version) for table in TABLE_SCHEMAS})
+        if not snapshot.version.number:
+            star.require_unique_keys()
+        return star
+
+    def publish(
+        self,
+        star: Star,
+        *,
+        check_keys: bool = True,
+        on_written: Callable[[str], None] | None = None,
+    ) -> Star:
         """Replace the three served tables together, and return them as written.
 
-        Each file of the fact is sorted by start, so a date filter skips most of its pages.
+        Readers rely on unique dimension keys, so skip their check only if they are so by design.
         """
+        if check_keys:
+            star.require_unique_keys()
         typed = {table: rows.to(TABLE_SCHEMAS[table]) for table, rows in star.tables().items()}
-        typed["fact_outage"] = typed["fact_outage"].sortWithinPartitions("outage_start")
-        version = self.versions.publish(typed)
-        return Star(**{table: self._read_table(table, version) for table in TABLE_SCHEMAS})
+        by_year = typed["fact_outage"].withColumn(START_YEAR, F.year("outage_start"))
+        typed["fact_outage"] = by_year.sortWithinPartitions(START_YEAR, "outage_start")
+        return self._read(self.versions.publish(typed, {"fact_outage": START_YEAR}, on_written))
+
+    def _read(self, version: Version) -> Star:
+        tables = {table: self._read_table(table, version) for table in TABLE_SCHEMAS}
+        return Star(**{table: rows.drop(START_YEAR) for table, rows in tables.items()})
 
     def _read_table(self, table: str, version: Version) -> DataFrame:
         if version.number:

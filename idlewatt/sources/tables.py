@@ -1,14 +1,17 @@
 """Reading plain Parquet tables, whichever tool wrote them."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idlewatt.errors import TableNotFoundError
-from idlewatt.session import temporary_settings
+from idlewatt.functions.dates import NANOSECONDS
+from idlewatt.functions.text import quoted
+from idlewatt.session import scratch_path, temporary_settings
 from idlewatt.sources.files import Location
 
 # Spark has no nanosecond timestamps, and refuses a file that has any unless told to read numbers.
@@ -21,22 +24,49 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def _read_with_nanoseconds(spark: SparkSession, path: str) -> DataFrame:
+    """Read nanosecond timestamps as bigint, and mark them by what a file's footer says."""
+    with temporary_settings(spark, _NANOSECONDS_AS_NUMBERS):
+        rows = spark.read.parquet(path)
+    types = Location(spark, unquote(rows.inputFiles()[0])).parquet_types()
+
+    def marked(name: str) -> Column:
+        is_timestamp = types.get(name, "").startswith("TIMESTAMP(NANOS")
+        return F.col(quoted(name)).alias(name, metadata={NANOSECONDS: True} if is_timestamp else {})
+
+    return rows.select(*map(marked, rows.columns))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder, with a declared schema or else with that of its files.
 
-    Nanosecond timestamps, which pandas writes, come out as bigint.
+    Nanosecond timestamps, which pandas writes, come out as bigint marked in their metadata.
     """
     try:
         if schema is not None:
             return spark.read.schema(schema).parquet(path)
-        with temporary_settings(spark, _NANOSECONDS_AS_NUMBERS):
+        with temporary_settings(spark, dict.fromkeys(_NANOSECONDS_AS_NUMBERS, "false")):
             return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise TableNotFoundError(f"no table is stored at {path}") from None
+        if error.getCondition() == "PARQUET_TYPE_ILLEGAL":
+            return _read_with_nanoseconds(spark, path)
         raise
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once into Parquet in the shared folder, where they stay until Spark exits.
+
+    Unlike a checkpoint, the table lets each later step read only the columns and rows it needs.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    Location(spark, path).remove_on_exit()
+    return read_table(spark, path, rows.schema)
+
+
 def read_landing(
     spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:

@@ -13,8 +13,9 @@ always finish with the version that it began on.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +28,8 @@ DATA_FOLDER = "data"
 MANIFEST_FOLDER = "_versions"
 PROGRESS_FOLDER = "_stream"
 
+_FACTS = "_facts"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -38,10 +41,14 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """The parts that make up each table at one time. Number 0 stands for nothing published."""
+    """The parts that make up each table at one time, and a few facts that their writer noted.
+
+    Number 0 stands for nothing published.
+    """
 
     number: int = 0
     tables: Mapping[str, Sequence[Part]] = field(default_factory=dict)
+    facts: Mapping[str, Any] = field(default_factory=dict)
 
 
 class VersionedFolder:
@@ -62,27 +69,47 @@ class VersionedFolder:
         return self._version(int(name.removesuffix(".json"))) if name else Version()
 
     def stage(
-        self, table: str, rows: DataFrame, file_format: str = "parquet", **options: str
+        self,
+        table: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+        **options: str,
     ) -> Part:
         """Write rows aside. No reader sees them until a commit names the part."""
         part = Part(f"{DATA_FOLDER}/{table}-{uuid.uuid4().hex}", rows.schema.json())
-        rows.write.format(file_format).options(**options).save(self.path_of(part))
+        rows.write.save(self.path_of(part), file_format, partitionBy=partition_by, **options)
         return part
 
-    def commit(self, based_on: Version, tables: Mapping[str, Sequence[Part]]) -> Version:
+    def staged_pattern(self, table: str) -> str:
+        """Give a glob pattern for all of a table's parts, committed or not."""
+        return f"{self.root}/{DATA_FOLDER}/{table}-*"
+
+    def commit(
+        self, based_on: Version, tables: Mapping[str, Sequence[Part]], **facts: Any
+    ) -> Version:
         """Serve these parts from now on. Fails if another writer has followed ``based_on``."""
-        if based_on.number and set(tables) != set(based_on.tables):
+        if not set(tables).issuperset(based_on.tables):
             raise ConfigurationError(f"{self.root} holds other tables: {sorted(based_on.tables)}")
-        version = Version(based_on.number + 1, tables)
+        version = Version(based_on.number + 1, tables, facts)
         manifest = {table: [asdict(part) for part in parts] for table, parts in tables.items()}
-        if not self._manifest(version.number).create_text(json.dumps(manifest, indent=1)):
+        text = json.dumps({**manifest, _FACTS: facts}, indent=1)
+        if not self._manifest(version.number).create_text(text):
             raise ConcurrentWriteError(f"version {version.number} of {self.root} already exists")
         return version
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> Version:
-        """Replace all the tables together."""
-        current = self.latest()
-        staged = {table: [self.stage(table, rows)] for table, rows in tables.items()}
+    def publish(
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, str] | None = None,
+        on_written: Callable[[str], None] | None = None,
+    ) -> Version:
+        """Replace all the tables together. ``on_written`` hears of each as it is written aside."""
+        current, staged = self.latest(), {}
+        for table, rows in tables.items():
+            staged[table] = [self.stage(table, rows, partition_by=(partition_by or {}).get(table))]
+            if on_written:
+                on_written(table)
         return self.commit(current, staged)
 
     def parts(self, table: str, version: Version | None = None) -> Sequence[Part]:
@@ -138,8 +165,9 @@ class VersionedFolder:
 
     def _version(self, number: int) -> Version:
         manifest = json.loads(self._manifest(number).read_text())
+        facts = manifest.pop(_FACTS, {})
         tables = {table: [Part(**part) for part in parts] for table, parts in manifest.items()}
-        return Version(number, tables)
+        return Version(number, tables, facts)
 
 
 def replace_table(rows: DataFrame, root: str, table: str) -> DataFrame:

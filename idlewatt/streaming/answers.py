@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import MapType
 
 from idlewatt.functions.dates import hour_start
 from idlewatt.functions.feed_json import is_well_formed
@@ -27,6 +28,7 @@ _SORTED_RECORDS = schema_of(
     facility=TEXT,
     facility_name=TEXT,
     generator=TEXT,
+    extra_fields=MapType(TEXT, TEXT),
     period_text=TEXT,
     body=TEXT,
     reason=TEXT,
@@ -66,7 +68,7 @@ def keep_records_current(
 def read_records(spark: SparkSession, output_path: str) -> DataFrame:
     """Read the valid records that :func:`keep_records_current` has written."""
     valid = read_table(spark, output_path, _SORTED_RECORDS).where(~F.col("quarantined"))
-    return valid.select("fetch_id", "pos", "fetched_at", *REPORT_COLUMNS)
+    return valid.select("fetch_id", "pos", "fetched_at", *REPORT_COLUMNS, "extra_fields")
 
 
 def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:

@@ -1,65 +1,73 @@
-"""Exact daily counts of the units and facilities out, corrected as late reports arrive."""
+"""Exact daily counts of the units and facilities out, corrected as late reports arrive.
+
+The counts are stored together with an index of the days on which each unit and facility has been
+counted, and both change in one commit. A batch adds only what the index lacks, so neither a
+replay, nor the order of batches, nor any clock can change the result.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from idlewatt.schemas import DATE, LONG, UNIT, schema_of
-from idlewatt.sources.keyed_table import KeyedTable
+from idlewatt.operators.day_runs import day_masks, mark_known_days
+from idlewatt.schemas import DATE, LONG, schema_of
+from idlewatt.session import materialize
+from idlewatt.sources.day_index import DayIndex
 from idlewatt.sources.raw_table import normalize, valid_reports
+from idlewatt.sources.tables import empty_table
+from idlewatt.sources.versioned import Version, VersionedFolder
 from idlewatt.streaming.runner import start_batches
 
-_COUNTS = ("units_out", "facilities_out")
-_STORED = schema_of(period=DATE, units_out=LONG, facilities_out=LONG, last_batch=LONG)
+_TABLE = "counts"
+_COUNTS = schema_of(period=DATE, units_out=LONG, facilities_out=LONG)
 
+# What is counted: a unit, or a whole facility with an empty generator.
+_SUBJECT = ("facility", "is_unit", "generator")
 
-def _count_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _STORED, ["period"])
 
+def _counts(folder: VersionedFolder, version: Version) -> DataFrame:
+    return folder.read(_TABLE, version) if version.number else empty_table(folder.spark, _COUNTS)
 
-def _first_sightings(arrivals: DataFrame) -> DataFrame:
-    """Give each day's units and facilities once, in the batch that first reports them.
 
-    A facility stands as a row without a generator. ``dropDuplicates`` would send every copy of a
-    key to one task, and keep a state entry for every day. This aggregate folds copies before the
-    shuffle, and keeps one entry per month with the batch that first saw each of its days. Batches
-    are told apart by their time, which Spark keeps the same on a replay.
-    """
-    batch_time, day = F.col("batch_time"), F.col("day_of_month")
-    first_seen = F.array([F.min(F.when(day == number, batch_time)) for number in range(1, 32)])
-    return (
-        valid_reports(normalize(arrivals))
-        .withColumn("generator", F.explode(F.array("generator", F.lit(None))))
-        .withColumns({"batch_time": F.current_timestamp(), "day_of_month": F.dayofmonth("period")})
-        .groupBy(*UNIT, F.trunc("period", "month").alias("month"))
-        .agg(first_seen.alias("first_seen"), F.max(batch_time).alias("this_batch"))
-        .select("*", F.posexplode("first_seen").alias("days_in", "seen_in"))
-        .where(F.col("seen_in") == F.col("this_batch"))
-        .select(F.date_add("month", "days_in").alias("period"), *UNIT)
+def count_reports(reports: DataFrame, counts_path: str) -> None:
+    """Add valid reports to the stored counts. Those that were added before change nothing."""
+    folder = VersionedFolder(reports.sparkSession, counts_path)
+    current = folder.latest()
+    counted = DayIndex(folder, current, _SUBJECT)
+    is_unit = F.col("is_unit")
+    fresh = materialize(
+        reports.withColumn("is_unit", F.explode(F.lit([True, False])))
+        .withColumn("generator", F.when(is_unit, F.col("generator")).otherwise(""))
+        .select("period", *_SUBJECT)
+        .distinct()
+    )
+    if counted.exists:
+        marked = mark_known_days(fresh, counted.masks(), _SUBJECT, "period", "is_counted")
+        fresh = materialize(marked.where(~F.col("is_counted")))
+    if fresh.isEmpty():
+        return
+    totals = (
+        _counts(folder, current)
+        .union(fresh.select("period", is_unit.cast("long"), (~is_unit).cast("long")))
+        .groupBy("period")
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS.names[1:]])
     )
+    index = counted.extended(day_masks(fresh, _SUBJECT, "period"))
+    folder.commit(current, {_TABLE: [folder.stage(_TABLE, totals)], **index})
 
 
 def keep_daily_counts_current(
     arrivals: DataFrame, counts_path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain one row per day. A row names its last batch, so a replay can't count twice."""
+    """Maintain one row per day, with its distinct units and facilities."""
 
-    def add(sightings: DataFrame, batch_id: int) -> None:
-        table = _count_table(sightings.sparkSession, counts_path)
-        gains = sightings.groupBy("period").agg(
-            F.count("generator").alias("more_units_out"),
-            F.count_if(F.isnull("generator")).alias("more_facilities_out"),
-        )
-        table.upsert(
-            gains.join(table.read(), "period", "left")
-            .where(~F.col("last_batch").eqNullSafe(batch_id))
-            .withColumns({name: F.zeroifnull(name) + F.col(f"more_{name}") for name in _COUNTS})
-            .withColumn("last_batch", F.lit(batch_id).cast("long"))
-        )
+    def add(reports: DataFrame, batch_id: int) -> None:
+        count_reports(reports, counts_path)
 
-    return start_batches(_first_sightings(arrivals), add, counts_path, every)
+    return start_batches(valid_reports(normalize(arrivals)), add, counts_path, every)
 
 
 def read_daily_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Read the current counts of every day that has a report."""
-    return _count_table(spark, counts_path).read().select("period", *_COUNTS)
+    folder = VersionedFolder(spark, counts_path)
+    return _counts(folder, folder.latest())

@@ -14,7 +14,7 @@ logger = logging.getLogger(__name__)
 
 
 def _merge_batch(arrivals: DataFrame, batch_id: int, raw_path: str) -> None:
-    added = insert_unseen(arrivals, raw_path).count()
+    added = insert_unseen(arrivals, raw_path, keep_index=True).count()
     dropped = arrivals.where(~is_valid()).count()
     logger.info("batch %d added %d rows and dropped %d invalid ones", batch_id, added, dropped)
 

@@ -57,7 +57,7 @@ def stream_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn feed answers into typed, valid records as they land, setting aside all else."""
     path = scratch_path(spark, "records")
     answers.keep_records_current(Dataset(spark, data_dir).answer_stream(), path).awaitTermination()
-    return answers.read_records(spark, path)
+    return answers.read_records(spark, path).drop("extra_fields")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic dataset of some hundred units."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

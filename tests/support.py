@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -15,7 +17,9 @@ from pyspark.sql.types import StructType
 
 from idlewatt import schemas
 from idlewatt.plans.feed.pages import LandedFeed
+from idlewatt.plans.feed.rules import DEFAULT_RULES
 from idlewatt.schemas import LONG, TEXT, schema_of
+from idlewatt.session import temporary_settings
 from idlewatt.sources.raw_table import RawTable
 
 RAW = schema_of(row_id=LONG, period=TEXT, facility=TEXT, facility_name=TEXT, generator=TEXT)
@@ -92,12 +96,14 @@ def answer_rows(*answers: tuple[int, int, int | None, str | None]) -> list[tuple
     ]
 
 
-def landed(spark: SparkSession, pages: Sequence[str | int], **settings) -> LandedFeed:
+def landed(
+    spark: SparkSession, pages: Sequence[str | int], rules=DEFAULT_RULES, **settings
+) -> LandedFeed:
     """Build one run of two records to a page, from each page's body or its error status."""
     answers = [(sent, None) if isinstance(sent, int) else (200, sent) for sent in pages]
     rows = answer_rows(*[(1, 2 * number, *answer) for number, answer in enumerate(answers)])
     runs = frame(spark, [run_row(**settings)], schemas.RUNS)
-    return LandedFeed(frame(spark, rows, schemas.ANSWERS), runs)
+    return LandedFeed(frame(spark, rows, schemas.ANSWERS), runs, rules=rules)
 
 
 def stored_table(spark: SparkSession, folder: Path, days: Sequence[int]) -> str:
@@ -179,3 +185,39 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = list(zip(expected.columns, types, strict=True))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plans of all that Spark runs within a block."""
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)
+        return {execution.executionId(): execution for execution in as_list}
+
+    plans, before = [], executions()
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield plans
+    plans += [run.physicalPlanDescription() for n, run in executions().items() if n not in before]
+
+
+def plan_nodes(plans: Iterable[str], name: str) -> list[str]:
+    """Give the descriptions of the operators of one kind in recorded plans."""
+    nodes = (node for plan in plans for node in plan.split("\n\n"))
+    return [node for node in nodes if re.match(rf"\s*\(\d+\) {name}", node)]
+
+
+def measured(table: DataFrame, node_name: str, metric: str) -> list[int]:
+    """Compute a table, and give a metric of each operator whose name contains some text."""
+    with temporary_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        table = table.select("*")
+        table.collect()
+    waiting, values = [table._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        if node_name in node.nodeName():
+            values.append(node.metrics().apply(metric).value())
+    return values

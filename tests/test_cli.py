@@ -2,11 +2,13 @@
 
 import json
 
+import pandas as pd
 import pytest
 
 from idlewatt import cli, schemas
 from idlewatt.cli import commands
 from idlewatt.sources.feed import PagedFeed
+from idlewatt.streaming.answers import health_table, read_records
 from idlewatt.streaming.units import read_status_board
 from tests.support import NOON, answer_rows, day, midnight, page, record, run_row, write_table
 
@@ -23,9 +25,9 @@ def run(spark, capsys, monkeypatch):
     return run_command
 
 
-def serve(monkeypatch, days):
+def serve(monkeypatch, days, **extra):
     """Put a feed of one unit's reports on the given days in place of the remote one."""
-    records = [record(number) for number in days]
+    records = [record(number, **extra) for number in days]
 
     def transport(asked, attempt):
         data = records[asked["page_offset"] :][: asked["max_limit"]]
@@ -53,6 +55,42 @@ def test_from_the_feed_to_answers(run, tmp_path, monkeypatch):
     assert len(run("superseded", tmp_path / "star", "--keep", 1)) == 3
 
 
+def test_a_long_feed_loads_whole_without_options(run, tmp_path, monkeypatch):
+    serve(monkeypatch, range(12_000))
+    loaded = run("ingest", "--raw", tmp_path / "raw", "--landing", tmp_path / "landing")
+    assert loaded == {"written": 12_000, "dropped": 0, "runs_ended_by": {"short": 1}}
+
+
+def test_a_fetchs_landing_folder_serves_the_other_commands(spark, run, tmp_path, monkeypatch):
+    serve(monkeypatch, [3, 2, 1], mw=1.5)
+    landing = tmp_path / "landing"
+    run("ingest", "--raw", tmp_path / "raw", "--landing", landing, "--max-limit", 2)
+    assert run("backfill", "--raw", tmp_path / "other", "--answers", landing) == {"raw_rows": 3}
+
+    def watch(table):
+        options = ["--landing", landing, "--output", tmp_path / table, "--files-per-batch", 3]
+        return run("watch", table, *options)["folder"]
+
+    records = read_records(spark, watch("records")).collect()
+    assert [row["extra_fields"] for row in records] == [{"mw": "1.5"}] * 3
+    assert sum(row["good"] for row in health_table(spark, watch("health")).read().collect()) >= 2
+
+
+def test_plain_copies_open_without_this_library(spark, run, tmp_path):
+    sent = answer_rows((1, 0, 200, page(record(1, **{"net.mw": 9.5, "Period": "x"}), record(2))))
+    answers = write_table(tmp_path / "answers.parquet", sent, schemas.ANSWERS)
+    raw, star, output = ["--raw", tmp_path / "raw"], ["--star", tmp_path / "star"], tmp_path / "out"
+    run("refresh", *raw, *star, "--answers", answers)
+    paths = run("copy", *raw, "--output", output) + run("copy", *star, "--output", output)
+    assert [spark.read.parquet(path).count() for path in paths] == [2, 1, 2, 1]
+
+    first = pd.read_parquet(output / "raw_outages.parquet").sort_values("period").iloc[0]
+    assert (first["facilityName"], first["net.mw"]) == ("Alder Point", "9.5")
+    assert first["extra_fields"] == [("Period", "x")]
+    assert pd.read_parquet(output / "fact_outage.parquet")["OutageDurationHours"].tolist() == [48]
+    assert cli.main(["copy", *map(str, star), "--output", str(output)]) == 1
+
+
 def test_landed_answers_and_arrivals_load_without_a_feed(spark, run, tmp_path):
     sent = answer_rows((1, 0, 200, page(record(1), record(1))))
     answers = ["--answers", write_table(tmp_path / "answers.parquet", sent, schemas.ANSWERS)]

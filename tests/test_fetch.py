@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from http.client import IncompleteRead
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
@@ -10,11 +11,13 @@ import pytest
 
 from idlewatt import schemas
 from idlewatt.errors import ConfigurationError
-from idlewatt.plans.feed.fetch import FIRST_WAVE, Landing, fetch_feed
+from idlewatt.plans.feed.fetch import FIRST_WAVE, fetch_feed
+from idlewatt.plans.feed.landing import Landing
 from idlewatt.plans.feed.loads import full_load, incremental_load
 from idlewatt.sources import http
 from idlewatt.sources.feed import FeedSettings, PagedFeed, live_feed
-from tests.support import day, frame, page, record, rows_of
+from idlewatt.sources.raw_table import StoredKeys
+from tests.support import day, frame, page, plan_nodes, record, recorded_plans, rows_of
 
 KEY = "made-up-key"
 PAGE = {"run_id": 1, "page_offset": 10, "max_limit": 25, "max_retries": 4, "retry_delay": 5}
@@ -24,8 +27,8 @@ GOOD, DOWN = (200, page(record(1))), (None, None)
 def test_settings_have_defaults_and_bounds(spark):
     runs = frame(spark, [(1, None), (2, 7)], "run_id long, max_limit int")
     assert rows_of(FeedSettings().fill_in(runs)) == [
-        (1, 5000, 10000, 3, 5, True),
-        (2, 7, 10000, 3, 5, True),
+        (1, 5000, 0, 3, 5, True),
+        (2, 7, 0, 3, 5, True),
     ]
     with pytest.raises(ConfigurationError, match="max_retries"):
         FeedSettings(max_retries=0)
@@ -96,7 +99,7 @@ def test_a_run_without_attempts_fails_rather_than_leave_its_page_missing_for_eve
         http.PageRequester(lambda *_: GOOD).request({**PAGE, "max_retries": 0})
 
 
-def feed_of(records, log, break_at=None, **settings):
+def feed_of(records, log, break_at=None, statuses=None, **settings):
     """Serve records two to a page, noting each offset that is asked for in a file."""
 
     def serve(asked, attempt):
@@ -105,7 +108,8 @@ def feed_of(records, log, break_at=None, **settings):
             raise RuntimeError("the executor is gone")
         with open(log, "a") as requests:
             requests.write(f"{offset}\n")
-        return 200, json.dumps({"response": {"data": records[offset : offset + 2]}})
+        body = json.dumps({"response": {"data": records[offset : offset + 2]}})
+        return (statuses or {}).get(offset, 200), body
 
     return PagedFeed(serve, FeedSettings(max_limit=2, **settings), parallel_requests=2)
 
@@ -114,6 +118,10 @@ def requested(log):
     return sorted(map(int, log.read_text().split()))
 
 
+def stored_days(spark, numbers):
+    return StoredKeys.of(frame(spark, [(day(n), "A", "x", "1") for n in numbers], schemas.REPORTS))
+
+
 NEWEST_FIRST = [record(number) for number in range(45, 0, -1)]
 
 
@@ -142,8 +150,38 @@ def test_a_capped_fetch_asks_only_for_the_pages_that_it_needs(spark, tmp_path):
 
 
 def test_early_stop_ends_the_fetch(spark, tmp_path):
-    stored = frame(spark, [(day(n), "A", "x", "1") for n in range(1, 43)], schemas.REPORTS)
+    stored = stored_days(spark, range(1, 43))
     feed = feed_of(NEWEST_FIRST, tmp_path / "log")
     runs, landing = feed.settings.single_run(spark, 1), str(tmp_path / "landing")
     fetch_feed(feed, runs, landing, lambda landed: incremental_load(landed, stored))
     assert len(requested(tmp_path / "log")) == FIRST_WAVE
+
+
+@pytest.mark.parametrize(("status", "ending"), [(503, ("failed", 4)), (401, ("denied", 0))])
+def test_a_resume_asks_only_for_the_undelivered_pages(spark, tmp_path, status, ending):
+    runs, landing = spark.range(1, 2).toDF("run_id"), str(tmp_path / "landing")
+    broken = feed_of(NEWEST_FIRST[:9], tmp_path / "first", statuses={4: status})
+    load = full_load(fetch_feed(broken, runs, landing))
+    assert rows_of(load.runs, "reason", "collected") == [ending]
+
+    healthy = feed_of(NEWEST_FIRST[:9], tmp_path / "second", max_records=1)
+    load = full_load(fetch_feed(healthy, runs, landing))
+    assert rows_of(load.runs, "reason", "collected") == [("short", 9)]
+    assert rows_of(load.records, "period") == [(day(number),) for number in range(37, 46)]
+    assert set(requested(tmp_path / "first")) & set(requested(tmp_path / "second")) == {4}
+
+
+def test_a_wave_reads_no_earlier_body_but_knows_the_earlier_keys(spark, tmp_path):
+    # The second wave only repeats the first, which must not count towards the cap.
+    first_wave = NEWEST_FIRST[: 2 * FIRST_WAVE]
+    records = first_wave * 5 + NEWEST_FIRST
+    feed = feed_of(records, tmp_path / "log", max_records=20, early_stop=False)
+    runs, landing = feed.settings.single_run(spark, 1), str(tmp_path / "landing")
+    stored = stored_days(spark, [])
+    with recorded_plans(spark) as plans:
+        landed = fetch_feed(feed, runs, landing, lambda wave: incremental_load(wave, stored))
+    assert rows_of(incremental_load(landed, stored).runs, "reason", "collected") == [("cap", 20)]
+
+    body_scans = [scan for scan in plan_nodes(plans, "Scan parquet") if "body#" in scan]
+    waves_read = re.findall(r"answers-\w+", " ".join(body_scans))
+    assert len(waves_read) == len(set(waves_read)) == 3

@@ -124,8 +124,9 @@ def record_count_by_the_rules(body):
 def damaged_bodies():
     # These bodies are made up for the test, and most are corrupted on purpose.
     sound = page(record(1, name='a "b" \\'), 5, {"data": [{}], "x": None}, [1], '{"period":"2025"}')
-    plain = page(record(1), record(2))
+    plain = page(record(1, mw=10.5), record(2, share=-1e-07))
     rng, bodies = random.Random(0), ["", " ", "null", "5", '"s"', "[]", "5,6", "NaN", "{'a':1}"]
+    bodies += ["1.5", "{1.5:2}", "{1.5}", "[01.5]", "[1.]", "[-]", "[1.5.5]", "[1.5 2.5]", "[-0]"]
     bodies += [f"[{plain}]", '{"response":[]}', '{"response":{"data":{}}}', '{"response":""}']
     for body in (sound, plain):
         bodies += [body[:length] for length in range(len(body) + 1)]
@@ -151,6 +152,10 @@ def test_fields_keep_their_text_as_sent(spark):
         '{"facility": 412}': "412",
         '{"facility" : 1.10}': "1.10",
         '{"facility": 12345678.5e0}': "12345678.5e0",
+        '{"facility": -0}': "-0",
+        '{"facilit\\u0079": 1.10}': "1.10",
+        '{"facility": {"facility": 1.50, "a": [1e3, -0.0]}}': '{"facility":1.50,"a":[1e3,-0.0]}',
+        '{"note": "\\" 1.5, \\\\", "facility": "x: 1.10, y"}': "x: 1.10, y",
         '{"facility": true}': "true",
         '{"facility": [1, "a"]}': '[1,"a"]',
         '{"facility": "first", "facility": "last"}': "last",
@@ -160,7 +165,7 @@ def test_fields_keep_their_text_as_sent(spark):
         '[{"facility": "1"}]': None,
         "null": None,
     }
-    records = feed_json.page_records(feed_json.quote_decimals(value(), ["facility"]))
+    records = feed_json.page_records(value())
     facilities = F.transform(records, lambda one: feed_json.record_field(one, "facility"))
     bodies = ['{"response":{"data":[' + part + "]}}" for part in [",".join(elements), *elements]]
     together, *apart = evaluate(spark, facilities, bodies)

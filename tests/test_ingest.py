@@ -6,6 +6,8 @@ import pytest
 
 from idlewatt import errors, schemas
 from idlewatt.plans.feed.diagnostics import feed_fields
+from idlewatt.plans.feed.pages import flatten_answers
+from idlewatt.plans.feed.rules import RecordRules
 from idlewatt.plans.ingest import feed_loads, merges, quality
 from idlewatt.sources.raw_table import RawTable, normalize
 from tests.support import (
@@ -43,10 +45,52 @@ def test_a_full_load_drops_invalid_records_and_keeps_unknown_fields(spark, tmp_p
     ]
 
 
-def test_invalid_records_use_up_the_cap_of_a_full_load(spark, tmp_path):
+def test_invalid_records_use_up_the_cap_of_a_full_load(spark, tmp_path, caplog):
     pages = [page(record(1), record(2, facility=None)), page(record(3), record(4)), 401]
     result = feed_loads.load_full(landed(spark, pages, max_records=3), str(tmp_path), strict=True)
     assert rows_of(result.rows, "period") == [(day(1),), (day(3),)]
+    assert "stopped at their record cap" in caplog.text
+
+
+def test_numbers_keep_their_text_in_every_field(spark, tmp_path):
+    sent = (
+        '{"period":"2025","facility":-0,"generator":1e3,"facilityName":12345678.5,'
+        '"mw":0.12345678901234567890,"meta":{"facility":1.50}},{"period":2025.10}'
+    )
+    feed = landed(spark, ['{"response":{"data":[' + sent + "]}}", page()])
+    assert rows_of(flatten_answers(feed.answers), "period") == [("2025",), ("2025.10",)]
+    loaded = feed_loads.load_full(feed, str(tmp_path)).rows
+    assert rows_of(loaded, *schemas.REPORT_COLUMNS[1:], "extra_fields") == [
+        ("-0", "12345678.5", "1e3", {"mw": "0.12345678901234567890", "meta": '{"facility":1.50}'})
+    ]
+
+
+def test_period_formats_and_required_and_key_fields_reach_a_load(spark, tmp_path):
+    source = write_table(tmp_path / "stored.parquet", [(1, "01/01/2025", "A", "x", "1")], RAW)
+    raw = RawTable.working_copy(spark, source, str(tmp_path / "raw")).path
+    rules = RecordRules(("MM/dd/yyyy",), ("facilityName", "kind"), (*schemas.REPORT_KEY, "kind"))
+    pages = [
+        page(record(2, kind="planned"), {**record(2, kind="forced"), "period": "01/02/2025"}),
+        page(record(1, kind="stored"), record(3)),
+        page(record(4, name=None, kind="nameless")),
+    ]
+    result = feed_loads.load_incremental(landed(spark, pages, rules), raw)
+    assert (result.written, result.dropped) == (2, 2)
+    assert stored_rows(spark, raw, "period", "extra_fields.kind") == [
+        (day(1), None),
+        (day(2), "forced"),
+        (day(2), "planned"),
+    ]
+
+
+def test_a_period_stored_as_a_number_is_not_taken_for_nanoseconds(spark, tmp_path):
+    schema = schemas.schema_of(**dict.fromkeys(schemas.REPORT_COLUMNS, schemas.LONG))
+    path = write_table(tmp_path / "raw.parquet", [(20230105, 1, 1, 1), (2024, 1, 1, 1)], schema)
+    clean, quarantine = quality.split_clean_rows(RawTable(spark, path), str(tmp_path / "split"))
+    assert rows_of(clean, "period") == [(date(2024, 1, 1),)]
+    assert rows_of(quarantine, "period_text", "reason") == [("20230105", "bad_period")]
+    formatted = RawTable(spark, path, ["yyyyMMdd"]).read()
+    assert rows_of(formatted, "period") == [(date(2023, 1, 5),), (date(2024, 1, 1),)]
 
 
 def test_an_empty_feed_writes_nothing(spark, tmp_path):
@@ -108,7 +152,7 @@ def test_a_table_without_its_key_columns_is_left_untouched(spark, tmp_path):
 
 def test_a_second_audit_replaces_the_first(spark, tmp_path):
     feed = landed(spark, [page(record(1), record(2)), page(record(2), "junk")])
-    stored = RawTable(spark, stored_table(spark, tmp_path, [1])).read()
+    stored = RawTable(spark, stored_table(spark, tmp_path, [1])).keys()
     for _ in range(2):
         audit = feed_loads.audit_runs(feed, stored, str(tmp_path / "audit"))
     assert [row.asDict() for row in audit.collect()] == [

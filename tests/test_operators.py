@@ -50,8 +50,10 @@ def test_days_collapse_into_maximal_runs(spark):
 
 def test_known_days_are_marked_exactly(spark):
     stored, batch = random_days(1, 600), [*random_days(2, 600), (None, day(1)), ("a", None)]
+    halves = [frame(spark, stored[half::2], DAYS) for half in (0, 1)]
+    first, second = (day_runs.day_masks(half, ["key"], "day") for half in halves)
     marked = day_runs.mark_known_days(
-        frame(spark, batch, DAYS), frame(spark, stored, DAYS), ["key"], "day", "known"
+        frame(spark, batch, DAYS), first.union(second), ["key"], "day", "known"
     ).collect()
     assert len(marked) == len(batch)
     assert all(known == ((key, when) in stored) for key, when, known in marked)
@@ -72,8 +74,11 @@ def test_intervals_merge_and_overlap_as_their_days_do(spark, drawn):
         overlapping = sum(other[0] < end and other[1] > start for other in same_key)
         return overlapping, sum(other[0] == start for other in same_key)
 
-    expected = sorted((*span, *counts(*span)) for span in set(spans))
-    assert rows_of(intervals.overlap_counts(table, ["key"])) == expected
+    expected = sorted((*span, counts(*span)) for span in spans)
+    counted = intervals.count_overlaps(table, table, ["key"], "counts")
+    assert rows_of(counted, *table.columns, "counts") == expected
+    boundaries = {(span[0], when) for span in spans for when in span[1:]}
+    assert rows_of(intervals.running_counts(table, ["key"]), "key", "day") == sorted(boundaries)
 
 
 def test_an_interval_that_ends_with_a_month_stays_out_of_the_next(spark):

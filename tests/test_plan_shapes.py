@@ -3,19 +3,44 @@
 import contextlib
 import io
 import re
+import string
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from idlewatt.operators import numbering
 from idlewatt.operators.joins import lookup
 from idlewatt.plans.feed import queries as feed
+from idlewatt.plans.ingest import queries as ingest
+from idlewatt.plans.ingest.merges import insert_unseen
 from idlewatt.plans.model import queries as model
 from idlewatt.plans.reports import queries as reports
+from idlewatt.plans.serving import batch, scopes
 from idlewatt.plans.serving import queries as serving
-from idlewatt.schemas import REPORTS
-from idlewatt.session import temporary_settings
-from idlewatt.sources.raw_table import RawTable, unseen_reports
-from tests.support import day, frame
+from idlewatt.plans.serving.service import OutageService
+from idlewatt.plans.serving.view import OutageFilter
+from idlewatt.schemas import ARRIVALS, DIM_PLANT, FACT_OUTAGE, REQUESTS
+from idlewatt.session import materialize, temporary_settings
+from idlewatt.sources.dataset import Dataset
+from idlewatt.sources.raw_table import RawTable, normalize
+from idlewatt.sources.star import StarFolder
+from idlewatt.sources.tables import read_landing
+from idlewatt.streaming.ingest import keep_raw_current
+from tests.support import (
+    NOON,
+    day,
+    frame,
+    measured,
+    midnight,
+    outage_rows,
+    plan_nodes,
+    plant_row,
+    recorded_plans,
+    rows_of,
+    stored_table,
+    write_table,
+)
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -35,14 +60,79 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
     assert "ReadSchema: struct<plant_key:bigint,duration_hours:double>" in plan
 
 
-def test_a_merge_reads_only_the_stored_days_that_its_batch_spans(spark, tmp_path):
-    def reports(*days):
-        return frame(spark, [(day(number), "A", None, "1") for number in days], REPORTS)
-
-    table = RawTable(spark, str(tmp_path))
-    table.replace(reports(1, 5))
-    plan = plan_of(unseen_reports(reports(5, 6), table.read()), "formatted")
-    assert "GreaterThanOrEqual(period,2025-01-05), LessThanOrEqual(period,2025-01-06)" in plan
+def test_a_merge_reads_only_two_blocks_of_the_index_for_two_distant_days(spark, tmp_path):
+    def merge(*days):
+        rows = [(number, 1, NOON, midnight(day(number)), "A", None, "1") for number in days]
+        return rows_of(insert_unseen(normalize(frame(spark, rows, ARRIVALS)), raw), "period")
+
+    raw = stored_table(spark, tmp_path, range(-1200, 0, 2))
+    assert merge(0) == [(day(0),)]
+    with recorded_plans(spark) as plans:
+        assert RawTable(spark, raw).keys().newest_day == (day(0) - date(1970, 1, 1)).days
+    assert not plans
+
+    with recorded_plans(spark) as plans:
+        assert merge(-1101, -1100, 0, 1) == [(day(-1101),), (day(1),)]
+    scans = plan_nodes(plans, "Scan parquet")
+    assert not any("stored.parquet" in scan for scan in scans)
+    index_scans = [scan for scan in scans if "day_index" in scan]
+    assert index_scans and all("In(block, [296,313])" in scan for scan in index_scans)
+
+
+def test_only_a_streams_first_batch_reads_the_source_table(spark, tmp_path):
+    raw, reads = stored_table(spark, tmp_path, [1]), []
+    for number in (1, 2):
+        arrival = (number, number, NOON, midnight(day(number)), "A", None, "1")
+        write_table(tmp_path / "landing" / f"{number}.parquet", [arrival], ARRIVALS)
+        with recorded_plans(spark) as plans:
+            stream = read_landing(spark, str(tmp_path / "landing"), ARRIVALS)
+            keep_raw_current(stream, raw).awaitTermination()
+        reads.append(sum("stored.parquet" in plan for plan in plans))
+    assert reads == [1, 0]
+
+
+@pytest.mark.parametrize("query", [ingest.ingest_full, ingest.ingest_incremental])
+def test_a_load_parses_each_body_once_and_shuffles_none(spark, sample_dir, query):
+    with recorded_plans(spark) as plans:
+        query(spark, sample_dir)
+    (parsing,) = [plan for plan in plans if "feed_pages.parquet" in plan]
+    assert parsing.count('{"parts":[') == 1
+    assert not any("body#" in node for node in plan_nodes(plans, r"\w*Exchange"))
+    assert sum("raw_outages.parquet" in plan for plan in plans) <= 1
+
+
+def test_a_date_filter_skips_the_other_years_of_a_published_fact(spark, sample_dir, tmp_path):
+    folder = StarFolder(spark, str(tmp_path))
+    files = folder.publish(Dataset(spark, sample_dir).star()).fact_outage.inputFiles()
+    one_year = OutageFilter(start_date="2019-03-01", end_date="2019-09-30")
+    read = measured(OutageService(folder, cache=False).view(one_year), "Scan", "numFiles")
+    assert len(files) >= 8 and read == [1, 1, 1]
+
+
+def test_a_second_call_checks_no_keys(spark, sample_dir):
+    serving.query_outages(spark, sample_dir)
+    with recorded_plans(spark) as plans:
+        serving.query_outages(spark, sample_dir)
+    assert len(plans) == 1
+
+
+def test_broad_searches_do_not_multiply_the_events(spark, monkeypatch):
+    names = ["abcdefghijklm", "hijklmnopqrst", "nopqrstuvwxyz"]
+    plants = [plant_row(key, str(key), name=names[key % 3]) for key in range(1, 61)]
+    events = outage_rows((key, day(-9 * n - key), 1) for key in range(1, 61) for n in range(300))
+    calls = [(ord(letter), 1, 10, *[None] * 5, letter) for letter in string.ascii_lowercase]
+    joined_rows = []
+
+    def measure_joins(table):
+        joined_rows.extend(measured(table, "Join", "numOutputRows"))
+        return materialize(table)
+
+    for module in (batch, scopes, numbering):
+        monkeypatch.setattr(module, "materialize", measure_joins)
+    tables = [(calls, REQUESTS), (events, FACT_OUTAGE), (plants, DIM_PLANT)]
+    pages = measure_joins(batch.request_pages(*[frame(spark, *table) for table in tables]))
+    assert pages.count() == 260
+    assert max(joined_rows) <= len(events)
 
 
 def test_periods_and_bodies_are_parsed_once(spark, sample_dir):

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from idlewatt import errors, schemas
-from idlewatt.plans.serving import exports, inspection, paging, queries
+from idlewatt.plans.model import steps as model_steps
+from idlewatt.plans.serving import exports, inspection, paging, queries, steps
 from idlewatt.plans.serving.service import OutageService
 from idlewatt.plans.serving.view import OutageFilter, joined_view
 from idlewatt.sources.dataset import Dataset
@@ -21,6 +22,7 @@ from tests.support import (
     outage_rows,
     plant_row,
     rows_of,
+    write_dataset,
     write_table,
 )
 
@@ -141,6 +143,22 @@ def test_a_dimension_that_repeats_its_key_is_refused(service, tmp_path, dimensio
         service.view()
 
 
+@pytest.mark.parametrize(
+    "read",
+    [
+        queries.export_all_pages,
+        queries.export_json_records,
+        queries.filter_facility_outages,
+        steps.join_star_view,
+        model_steps.write_star,
+    ],
+)
+def test_a_repeated_key_fails_every_reader_and_publication(spark, tmp_path, read):
+    data_dir = write_dataset(tmp_path, {"star_plants": TABLES["dim_plant"] * 2})
+    with pytest.raises(errors.RepeatedKeyError, match="dim_plant"):
+        read(spark, data_dir)
+
+
 def test_columns_that_a_table_lacks_are_left_out(service, tmp_path):
     write_table(tmp_path / "dim_plant.parquet", TABLES["dim_plant"], schemas.DIM_PLANT[:3])
     kept = [name for name in schemas.VIEW_COLUMNS if name not in ("unit_name", "generator")]

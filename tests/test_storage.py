@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from idlewatt import errors, schemas
 from idlewatt.session import scratch_path
+from idlewatt.sources import day_index
 from idlewatt.sources.keyed_table import KeyedTable
 from idlewatt.sources.raw_table import RawTable
 from idlewatt.sources.versioned import VersionedFolder
@@ -154,3 +155,19 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(errors.ConcurrentWriteError):
         second.append(report)
     assert RawTable(spark, str(tmp_path)).read().count() == 1
+
+
+def test_the_key_index_is_folded_as_it_grows_and_goes_with_its_rows(spark, tmp_path, monkeypatch):
+    def reports(*days):
+        return frame(spark, [(day(number), "A", "x", "1") for number in days], schemas.REPORTS)
+
+    def unseen():
+        return rows_of(RawTable(spark, str(tmp_path)).keys().unseen(reports(1, 2, 3, 4)), "period")
+
+    monkeypatch.setattr(day_index, "MAX_PARTS", 2)
+    for number in (1, 2, 3):
+        RawTable(spark, str(tmp_path)).append(reports(number))
+    assert len(VersionedFolder(spark, str(tmp_path)).parts(day_index.TABLE)) == 2
+    assert unseen() == [(day(4),)]
+    RawTable(spark, str(tmp_path)).replace(reports(2, 3, 4))
+    assert unseen() == [(day(1),)]

@@ -2,10 +2,12 @@
 
 import random
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from idlewatt import schemas
 from idlewatt.plans.ingest.duckdb_sql import INSERTED_ARRIVALS
@@ -38,8 +40,8 @@ def stop_after_next_commit():
     """Stop a stream at its most awkward moment: a table is written, but Spark doesn't know yet."""
     commit = VersionedFolder.commit
 
-    def commit_and_stop(*arguments):
-        commit(*arguments)
+    def commit_and_stop(*arguments, **facts):
+        commit(*arguments, **facts)
         raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch:
@@ -111,6 +113,20 @@ def test_a_live_table_survives_stops(spark, messy_dir, tmp_path, table, keep_cur
     assert_matches_sql(read(spark, output), sql, messy_dir)
 
 
+def test_daily_counts_stay_exact_when_the_clock_goes_back(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "counts"
+    for batch, days in enumerate([[1], [2], [1, 2]]):
+        rows = [(number, batch, NOON, midnight(day(number)), "A", None, "1") for number in days]
+        write_table(landing / f"{batch}.parquet", rows, schemas.ARRIVALS)
+        stream = read_landing(spark, str(landing), schemas.ARRIVALS)
+        # Each batch seems to run a minute before the last.
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(F, "current_timestamp", partial(F.timestamp_seconds, F.lit(-60 * batch)))
+            daily_counts.keep_daily_counts_current(stream, str(output)).awaitTermination()
+    counts = daily_counts.read_daily_counts(spark, str(output))
+    assert rows_of(counts) == [(day(1), 1, 1), (day(2), 1, 1)]
+
+
 def test_a_running_stream_joins_two_events_when_the_day_between_lands(spark, tmp_path):
     def land(*days):
         rows = [(number, 1, NOON, midnight(day(number)), "A", None, "1") for number in days]
@@ -193,7 +209,8 @@ def test_records_land_once_across_restarts(spark, messy_dir, tmp_path):
         lambda stream: answers.keep_records_current(stream, output),
         interrupt=False,
     )
-    assert_matches_sql(answers.read_records(spark, output), duckdb_sql.VALID_RECORDS, messy_dir)
+    records = answers.read_records(spark, output).drop("extra_fields")
+    assert_matches_sql(records, duckdb_sql.VALID_RECORDS, messy_dir)
 
 
 def test_what_cannot_be_used_is_quarantined_once(spark, tmp_path):
