@@ -74,6 +74,13 @@ class PrefixCounter:
 
     def _count_segment(self, segment: str) -> list[int]:
         """Count at each code point. A special token is ordinary text until it is complete."""
+        if piece := self._vocabulary.plain_piece(segment):
+            by_bytes = self._count_piece(piece)
+            if segment.isascii():
+                return by_bytes[-len(segment) :]
+            letters = map(self._vocabulary.plain_letters.get, map(ord, segment))
+            return [by_bytes[end] for end in accumulate(map(len, letters))]
+
         counts, settled = [], 0
         parts = self._vocabulary.split_specials(segment)
         for part, special in zip_longest(parts[::2], parts[1::2], fillvalue=""):
@@ -117,11 +124,10 @@ class PrefixCounter:
         """Count at each code point of normalized text."""
         counts, settled = [], 0
         for piece, (start, end) in self._vocabulary.pieces(normal):
-            own = self._count_piece(piece)
-            if len(piece) > end - start:
-                byte_ends = accumulate(len(letter.encode()) for letter in normal[start:end])
-                own = [own[byte_end - 1] for byte_end in byte_ends]
-            elif piece in _LONG_CONTRACTIONS:
+            by_bytes = self._count_piece(piece)
+            byte_ends = accumulate(len(letter.encode()) for letter in normal[start:end])
+            own = [by_bytes[byte_end] for byte_end in byte_ends]
+            if piece in _LONG_CONTRACTIONS:
                 own[1] = 2
             counts += [settled] * (start - len(counts))
             counts += [settled + count for count in own] if settled else own
@@ -129,7 +135,7 @@ class PrefixCounter:
         return counts + [settled] * (len(normal) - len(counts))
 
     def _count_piece(self, piece: str) -> list[int]:
-        """Count at each byte of a piece."""
+        """Count a piece's prefixes by their bytes, from 0. The next piece reuses the list."""
         known = 0
         for letter, earlier in zip(piece, self._piece):
             if letter != earlier:
@@ -143,7 +149,7 @@ class PrefixCounter:
             token, start = self._grow(letter_ids[letter])
             last.append(token)
             inner.append(inner[start] + 1)
-        return final[1:]
+        return final
 
     def _grow(self, token: int) -> tuple[int, int]:
         """Grow the next byte's token into the last token of its prefix; give that and its start."""

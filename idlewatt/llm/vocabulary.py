@@ -7,7 +7,8 @@ with its Unicode tables. It never sees a merge.
 import json
 import os
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,9 @@ _SUPPORTED_STEPS = (
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
 
+# No piece has this letter, since it is not in the byte alphabet.
+_NOT_PLAIN = "\0"
+
 
 def _byte_alphabet() -> list[str]:
     """Give the letter that stands for each byte: itself if visible, else one from U+0100 on."""
@@ -98,6 +102,16 @@ def _unsupported_features(spec: dict) -> Iterator[str]:
             yield token["content"]
 
 
+class _Translation(dict):
+    """A table for ``str.translate`` that works out each entry when it is first needed."""
+
+    def __init__(self, translate: Callable[[str], str]):
+        self._translate = translate
+
+    def __missing__(self, code_point: int) -> str:
+        return self.setdefault(code_point, self._translate(chr(code_point)))
+
+
 class Vocabulary:
     """A vocabulary's tables, small enough to travel with every task.
 
@@ -129,6 +143,7 @@ class Vocabulary:
 
         library = Tokenizer.from_str(definition)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self.plain_letters = _Translation(self._spell_letter)
 
     def split_specials(self, text: str) -> list[str]:
         """Split a text into ordinary parts, which may be empty, with special tokens between."""
@@ -142,6 +157,24 @@ class Vocabulary:
         """Split normalized text into pieces, at a letter a byte, each with its code point range."""
         return self._splitter.pre_tokenize_str(normalized)
 
+    def plain_piece(self, segment: str) -> str | None:
+        """Give the one piece of a segment that is only a word of letters, or else None.
+
+        Most segments are, and spelling them letter by letter is several times faster than
+        normalizing and splitting them.
+        """
+        word = segment.removeprefix(" ")
+        if not word.isalpha() or self._specials.search(word):
+            return None
+        piece = segment.translate(self.plain_letters)
+        return piece if unicodedata.is_normalized("NFC", word) and _NOT_PLAIN not in piece else None
+
+    def _spell_letter(self, letter: str) -> str:
+        """Ask the library how it spells a letter inside a word, or a space before one."""
+        before = "" if letter == " " else "q"
+        pieces = self.pieces(self.normalize(f"{before}{letter}q"))
+        return pieces[0][0][len(before) : -1] if len(pieces) == 1 else _NOT_PLAIN
+
 
 def load_vocabulary(file: str, folder: str | None = None) -> Vocabulary:
     """Read a vocabulary on the submitting machine. The folder defaults to ``$TOKENIZER_DIR``."""
