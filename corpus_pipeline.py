@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the dataset folder.
 All but the last return the columns of ``documents``; any other input column is dropped. An empty
 table passes through every stage as an empty table, and texts are never shortened for their length.
+
+Run it as ``spark-submit corpus_pipeline.py DATASET OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from idlewatt.llm.importance import resample
 from idlewatt.llm.jaccard_join import drop_near_duplicates
 from idlewatt.llm.line_dedup import remove_boilerplate_lines
 from idlewatt.llm.vocabulary import load_vocabulary
-from idlewatt.session import scratch_path
+from idlewatt.session import build_session, scratch_path
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -86,3 +90,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names, and print the result's size."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    encoded = run(build_session(), options.dataset, options.output)
+    rows, tokens = encoded.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{rows} documents, {tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()
