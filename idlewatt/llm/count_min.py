@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlewatt.llm.arrays import binary_array, flat_bytes, mix, offsets_of, run_offsets
+from idlewatt.llm.arrays import binary_array, flat_bytes, mix, run_offsets
 from idlewatt.llm.documents import shuffle_partitions, text_or_empty
+from idlewatt.llm.varints import pack_ascending, pack_numbers, unpack_ascending, unpack_numbers
 
 BLOCK_BYTES = 4 << 20
 DEPTH = 2
@@ -30,33 +31,6 @@ DEPTH = 2
 Estimator = Callable[[np.ndarray], np.ndarray]
 
 
-def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Write each row of non-negative numbers as base-128 varints."""
-    lengths = np.ones(len(numbers), np.uint8)
-    for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
-        lengths += numbers >= 1 << shift
-    starts = offsets_of(lengths)
-    data = np.empty(starts[-1], np.uint8)
-    places = starts[:-1]
-    while len(places):
-        more = numbers > 127
-        data[places] = numbers.astype(np.uint8) & 127 | more.view(np.uint8) << 7
-        places, numbers = places[more] + 1, numbers[more] >> 7
-    return binary_array(data, starts[offsets])
-
-
-def unpack_numbers(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Undo :func:`pack_numbers`."""
-    data, byte_offsets = flat_bytes(rows)
-    starts = np.append(0, np.flatnonzero(data < 128) + 1)
-    lengths = np.diff(starts)
-    numbers = (data[starts[:-1]] & 127).astype(np.int64)
-    for digit in range(1, lengths.max(initial=0)):
-        longer = np.flatnonzero(lengths > digit)
-        numbers[longer] |= (data[starts[longer] + digit] & 127).astype(np.int64) << 7 * digit
-    return numbers, np.searchsorted(starts, byte_offsets)
-
-
 @dataclass(frozen=True)
 class SketchShape:
     """:data:`DEPTH` rows of counters, each cut into ``shards`` parts of ``shard_width``."""
@@ -76,12 +50,10 @@ class SketchShape:
             counters, counts = np.unique(self.counters(hashes, row), return_counts=True)
             shards, places = np.divmod(counters, self.shard_width)
             offsets = run_offsets(shards)
-            gaps = np.diff(places, prepend=0)
-            gaps[offsets[:-1]] = places[offsets[:-1]]
             part = {
                 "shard": shards[offsets[:-1]],
                 "block": np.full(len(offsets) - 1, block),
-                "gaps": pack_numbers(gaps, offsets),
+                "places": pack_ascending(places, offsets),
                 "counts": pack_numbers(counts, offsets),
             }
             parts.append(pa.table(part))
@@ -89,9 +61,7 @@ class SketchShape:
 
     def merge(self, sketches: pa.Table) -> pa.Table:
         """Add up one shard, and answer with each sum's binary logarithm, rounded up, in a byte."""
-        gaps, offsets = unpack_numbers(sketches["gaps"])
-        running = offsets_of(gaps)
-        places = running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))
+        places, offsets = unpack_ascending(sketches["places"])
         _, counters = np.unique(places, return_inverse=True)
         sums = np.bincount(counters, unpack_numbers(sketches["counts"])[0])
         levels = np.ceil(np.log2(sums)).astype(np.uint8)
@@ -160,7 +130,7 @@ class Blocks:
         shape = self._shape
         sketches = self._rows.groupBy("block").applyInArrow(
             lambda block: shape.sketch(block_number(block), items(block)),
-            "shard long, block long, gaps binary, counts binary",
+            "shard long, block long, places binary, counts binary",
         )
         answers = sketches.groupBy("shard").applyInArrow(
             lambda shard: shape.merge(shard), "shard long, block long, levels binary"

@@ -23,12 +23,13 @@ from idlewatt.llm.arrays import (
     window_hashes,
 )
 from idlewatt.llm.count_min import BLOCK_BYTES, Blocks, Estimator, block_number
+from idlewatt.llm.varints import pack_ascending, pack_numbers, unpack_ascending, unpack_numbers
 
 WINDOW_WORDS = 20
 
 _SUSPECTS = (
     "shard long, block long, high array<long>, low array<int>, doc_ids array<long>, "
-    "starts array<int>, words array<int>, repeats array<int>"
+    "starts binary, words binary, repeats binary"
 )
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
@@ -79,20 +80,20 @@ def _suspect_windows(block: pa.Table, estimate: Estimator, size: int, shards: in
             "high": list_array(high[sent].view(np.int64), offsets),
             "low": list_array(low[sent].astype(np.int32), offsets),
             "doc_ids": list_array(doc_ids[sent], offsets),
-            "starts": list_array(starts[sent].astype(np.int32), offsets),
-            "words": list_array(first_words[sent].astype(np.int32), offsets),
-            "repeats": list_array(first_words[later].astype(np.int32), shares),
+            "starts": pack_numbers(starts[sent], offsets),
+            "words": pack_ascending(first_words[sent], offsets),
+            "repeats": pack_ascending(first_words[later], shares),
         }
     )
 
 
 def _confirm_repeats(shard: pa.Table) -> pa.Table:
     """Group one shard's windows exactly, and tell each block at which words its repeats start."""
-    columns = (flat_values(shard[name])[0] for name in ("high", "low", "doc_ids", "starts"))
-    later = _are_later(*columns)
-    first_words, offsets = flat_values(shard["words"])
-    confirmed = list_array(first_words[later], offsets_of(later)[offsets])
-    known = list_array(*flat_values(shard["repeats"]))
+    columns = (flat_values(shard[name])[0] for name in ("high", "low", "doc_ids"))
+    later = _are_later(*columns, unpack_numbers(shard["starts"])[0])
+    first_words, offsets = unpack_ascending(shard["words"])
+    confirmed = pack_ascending(first_words[later], offsets_of(later)[offsets])
+    known = shard["repeats"].cast(pa.binary()).combine_chunks()
     blocks = shard["block"].to_numpy()
     return pa.table({"block": np.tile(blocks, 2), "repeats": pa.concat_arrays([confirmed, known])})
 
@@ -158,11 +159,9 @@ def remove_repeated_passages(
         lambda block, estimate: _suspect_windows(_in_order(block), estimate, window_words, shards),
         _SUSPECTS,
     )
-    repeats = suspects.groupBy("shard").applyInArrow(
-        _confirm_repeats, "block long, repeats array<int>"
-    )
+    repeats = suspects.groupBy("shard").applyInArrow(_confirm_repeats, "block long, repeats binary")
 
     def cut(block: pa.Table, mail: pa.Table) -> pa.Table:
-        return _cut_repeats(_in_order(block), flat_values(mail["repeats"])[0], window_words)
+        return _cut_repeats(_in_order(block), unpack_ascending(mail["repeats"])[0], window_words)
 
     return blocks.meet(repeats, cut, _RESULT)

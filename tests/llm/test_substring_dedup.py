@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from idlewatt.llm import queries
+from idlewatt.llm import queries, varints
 from idlewatt.llm.arrays import mix
-from idlewatt.llm.count_min import SketchShape, pack_numbers, unpack_numbers
+from idlewatt.llm.count_min import SketchShape
 from idlewatt.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, split_words, with_clashes
 
@@ -102,7 +102,14 @@ def test_merged_sketches_never_underestimate(shard_width, most_false_alarms):
         assert np.mean(estimates[counts == 1] > 1) <= most_false_alarms
 
 
-def test_packed_numbers_round_trip():
-    numbers, offsets = np.array([0, 127, 128, 16383, 16384, 2**62, 1]), np.array([0, 0, 3, 7])
-    unpacked, unpacked_offsets = unpack_numbers(pack_numbers(numbers, offsets))
-    assert (unpacked.tolist(), unpacked_offsets.tolist()) == (numbers.tolist(), offsets.tolist())
+@pytest.mark.parametrize(
+    ("pack", "unpack"),
+    [
+        (varints.pack_numbers, varints.unpack_numbers),
+        (varints.pack_ascending, varints.unpack_ascending),
+    ],
+)
+def test_packed_numbers_round_trip(pack, unpack):
+    numbers, offsets = [0, 127, 128, 1, 16383, 16384, 2**62], [0, 0, 3, 7, 7]
+    unpacked = unpack(pack(np.array(numbers), np.array(offsets)))
+    assert [values.tolist() for values in unpacked] == [numbers, offsets]
