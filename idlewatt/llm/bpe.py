@@ -19,8 +19,9 @@ from idlewatt.llm.arrays import (
     list_array,
     offsets_of,
     run_offsets,
+    struct_array,
 )
-from idlewatt.llm.documents import batch_function, text_or_empty
+from idlewatt.llm.documents import batch_function, text_or_empty, with_fields
 from idlewatt.llm.vocabulary import Vocabulary, cut_segments
 
 _NO_SYMBOL = -1
@@ -103,11 +104,14 @@ def _lay_out(
     stand_ins = {name: chr(0x200 + place) for place, name in enumerate(vocabulary.special_ids)}
     pieces, pieces_before = [], [0]
     for segment in segments:
-        for part in vocabulary.split_specials(segment):
-            if part in stand_ins:
-                pieces.append(stand_ins[part])
-            else:
-                pieces += [piece for piece, _ in vocabulary.pieces(vocabulary.normalize(part))]
+        if plain := vocabulary.plain_piece(segment):
+            pieces.append(plain)
+        else:
+            for part in vocabulary.split_specials(segment):
+                if part in stand_ins:
+                    pieces.append(stand_ins[part])
+                else:
+                    pieces += [piece for piece, _ in vocabulary.pieces(vocabulary.normalize(part))]
         pieces_before.append(len(pieces))
 
     specials = {stand_ins[name]: token_id for name, token_id in vocabulary.special_ids.items()}
@@ -170,3 +174,22 @@ def decode_ids(
         docs.sparkSession, lambda id_lists: decode_batch(spellings, id_lists), "string"
     )
     return docs.withColumn(output, decode(ids))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Do :func:`encode_texts` and :func:`decode_ids` in one Python process, to see what survives.
+
+    Adds ``n_tokens``, the ids as little-endian 32-bit integers in ``packed_ids``, and ``decoded``.
+    """
+
+    def both(texts: pa.Array) -> pa.Array:
+        id_lists = encode_batch(vocabulary, texts)
+        ids, offsets = flat_values(id_lists)
+        return struct_array(
+            n_tokens=np.diff(offsets),
+            packed_ids=binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets),
+            decoded=decode_batch(vocabulary.spellings, id_lists),
+        )
+
+    fields = "n_tokens long, packed_ids binary, decoded string"
+    return with_fields(docs, batch_function(docs.sparkSession, both, fields)(text_or_empty()))

@@ -78,15 +78,23 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def batch_function(
-    spark: SparkSession, function: Callable[..., pa.Array], result_type: DataType | str
+    spark: SparkSession,
+    function: Callable[..., pa.Array],
+    result_type: DataType | str,
+    is_costly: bool = True,
 ) -> Callable[..., Column]:
-    """Make a column function out of a function of whole Arrow arrays."""
+    """Make a column function out of a function of whole Arrow arrays.
+
+    Spark runs neighbouring functions in one Python process, but may then call one anew for each
+    filter or function that uses its result. A costly one is kept apart, and called once.
+    """
 
     def apply(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
 
     bound_batches(spark)
-    return F.arrow_udf(apply, result_type)
+    column_function = F.arrow_udf(apply, result_type)
+    return column_function.asNondeterministic() if is_costly else column_function
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -220,5 +220,6 @@ def diff_versions(pairs: DataFrame, old: str, new: str, cells: int = CELLS) -> D
         pairs.sparkSession,
         lambda *both: _diff_texts(*both, cells),
         f"old_fingerprint string, new_fingerprint string, {_DIFFERENCE}, cells_needed long",
+        is_costly=False,
     )
     return with_fields(pairs, diff(text_or_empty(old), text_or_empty(new)))

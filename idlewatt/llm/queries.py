@@ -1,15 +1,11 @@
 """Named queries that run the document operators on a whole dataset, with production settings."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt.llm import recipe
-from idlewatt.llm.arrays import flat_values
-from idlewatt.llm.bpe import decode_ids, encode_texts
-from idlewatt.llm.documents import batch_function, text_or_empty, words
+from idlewatt.llm.bpe import encode_and_decode
+from idlewatt.llm.documents import text_or_empty, words
 from idlewatt.llm.importance import importance_verdicts
 from idlewatt.llm.jaccard_join import jaccard_components
 from idlewatt.llm.line_dedup import remove_boilerplate_lines
@@ -24,13 +20,6 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe.read_documents(spark, data_dir).select("doc_id", "text")
 
 
-def _digest_ids(id_lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_values(id_lists)
-    ids = ids.astype("<u4")
-    digests = [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])]
-    return pa.array(digests, pa.string())
-
-
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
@@ -49,10 +38,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each text, and give digests of its ids and of what they spell."""
     vocabulary = load_vocabulary(recipe.ENCODING_VOCABULARY)
-    return decode_ids(encode_texts(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_and_decode(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        batch_function(spark, _digest_ids, "string")("ids").alias("ids_sha256"),
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

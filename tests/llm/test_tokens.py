@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from idlewatt.errors import ConfigurationError
 from idlewatt.llm import queries, token_counts
-from idlewatt.llm.bpe import decode_ids, encode_batch, encode_texts
+from idlewatt.llm.bpe import decode_ids, encode_and_decode, encode_batch, encode_texts
 from idlewatt.llm.recipe import COUNTING_VOCABULARY, ENCODING_VOCABULARY
 from idlewatt.llm.token_counts import (
     PrefixCounter,
@@ -55,6 +55,16 @@ def test_every_prefix_has_the_librarys_count(vocabulary, library_ids):
         assert counts == [len(library_ids(text[: end + 1])) for end in range(len(text))], text
 
 
+def test_letters_of_every_script_are_spelled_as_the_library_does(vocabulary, library_ids):
+    letters = [chr(code) for code in range(0x30000) if chr(code).isalpha()]
+    rng = random.Random(3)
+    texts = [f"{a}{b} {b}{a}" for a, b in zip(letters[:6000], rng.sample(letters, 6000))]
+    expected = list(map(library_ids, texts))
+    assert encode_batch(vocabulary, pa.array(texts)).to_pylist() == expected
+    totals = [counts[-1] for counts in counts_of(PrefixCounter(vocabulary), texts)]
+    assert totals == list(map(len, expected))
+
+
 def test_composed_characters_count_as_wholes(vocabulary, library_ids):
     texts = [text + "é" for text in scrambles(FRAGMENTS + COMPOSING * 4, 2000)]
     for text, counts in zip(texts, counts_of(PrefixCounter(vocabulary), texts)):
@@ -105,6 +115,8 @@ def test_odd_tables_round_trip_without_a_shuffle(spark, tokenizer_dir):
         assert bag(result, "doc_id", "decoded") == bag(expected, "doc_id", "text")
         assert all(len(row["ids"]) == row["n_tokens"] and row["a.b"] for row in result.collect())
         assert "Exchange" not in plan_of(result)
+        at_once = encode_and_decode(docs, vocabulary)
+        assert bag(at_once, "n_tokens", "decoded") == bag(result, "n_tokens", "decoded")
 
 
 def test_broken_id_lists_decode_as_in_the_library(spark, tokenizer_dir):
@@ -134,7 +146,9 @@ def test_the_queries_agree_with_the_library_on_the_sample(spark, sample_dir, tok
         library = Tokenizer.from_file(str(tokenizer_dir / file))
         return [library.encode(text, add_special_tokens=False).ids for text in texts]
 
-    encoded = by_id(queries.bpe_round_trip(spark, sample_dir))
+    round_trip = queries.bpe_round_trip(spark, sample_dir)
+    assert plan_of(round_trip).count("apply(coalesce(text") == 1
+    encoded = by_id(round_trip)
     for row, text, ids in zip(encoded, texts, encode(ENCODING_VOCABULARY), strict=True):
         assert row["n_tokens"] == len(ids)
         assert row["ids_sha256"] == hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
