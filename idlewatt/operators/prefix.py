@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 BLOCK_SIZE = 4096
 
 
+def _earlier(partition: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _fold_before(
     rows: DataFrame,
     keys: Sequence[str],
@@ -21,13 +25,8 @@ def _fold_before(
 
     One window sees a single block of a group, and the other one row per block.
     """
-
-    def earlier(partition: Sequence[str], order: str) -> WindowSpec:
-        ordered = Window.partitionBy(*partition).orderBy(order)
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
     block = [*keys, "_block"]
-    earlier_blocks, earlier_rows = earlier(keys, "_block"), earlier(block, position)
+    earlier_blocks, earlier_rows = _earlier(keys, "_block"), _earlier(block, position)
     blocked = rows.withColumns({"_block": F.floor(F.col(position) / block_size), **values})
     carried = F.struct(*[aggregate(name).over(earlier_blocks).alias(name) for name in values])
     carries = (
@@ -49,11 +48,16 @@ def sum_before(
     position: str,
     values: Mapping[str, Column],
     block_size: int = BLOCK_SIZE,
+    longest_group: int | None = None,
 ) -> DataFrame:
     """Add the sum of each named value over the group's rows at lower positions; 0 for the first.
 
-    Positions are integers that don't repeat within a group.
+    Positions are integers that don't repeat within a group. If the ``longest_group`` is known to
+    be no longer than a block, one window does.
     """
+    if longest_group is not None and longest_group <= block_size:
+        sums = {name: F.sum(value).over(_earlier(keys, position)) for name, value in values.items()}
+        return rows.withColumns({name: F.coalesce(total, F.lit(0)) for name, total in sums.items()})
 
     def add(left: str, right: str) -> Column:
         return F.zeroifnull(left) + F.zeroifnull(right)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlewatt.operators.joins import lookup
-from idlewatt.operators.prefix import sum_before
 from idlewatt.operators.rows import union_by_name
 from idlewatt.plans.feed.pages import RUN_PAGE, LandedFeed, end_reason
 from idlewatt.schemas import REPORT_COLUMNS, REPORT_KEY
@@ -47,7 +46,7 @@ def _is_below_cap(count: Column) -> Column:
     return (F.col("max_records") == 0) | (count < F.col("max_records"))
 
 
-def _run_endings(runs: DataFrame, pages_read: DataFrame, offered: str, stop: Column) -> DataFrame:
+def _run_endings(feed: LandedFeed, pages_read: DataFrame, offered: str, stop: Column) -> DataFrame:
     """Sum up each run from the pages it read, their ``offered`` records and reasons to stop."""
     totals = pages_read.groupBy("run_id").agg(
         F.count("*").alias("next_page"),
@@ -55,7 +54,7 @@ def _run_endings(runs: DataFrame, pages_read: DataFrame, offered: str, stop: Col
         F.max(stop).alias("reason"),
     )
     total = F.zeroifnull("collected")
-    return runs.join(totals, "run_id", "left").withColumns(
+    return feed.runs.join(feed.for_join(totals), "run_id", "left").withColumns(
         {
             "next_page": F.zeroifnull("next_page"),
             "collected": F.when(F.col("reason") == "denied", 0)
@@ -66,25 +65,25 @@ def _run_endings(runs: DataFrame, pages_read: DataFrame, offered: str, stop: Col
     )
 
 
-def _unless_denied(pages_read: DataFrame) -> DataFrame:
+def _unless_denied(feed: LandedFeed, pages_read: DataFrame) -> DataFrame:
     denied = pages_read.where(F.col("outcome") == "denied").select("run_id")
-    return lookup(pages_read, denied, ["run_id"], "left_anti")
+    return lookup(pages_read, feed.for_join(denied), ["run_id"], "left_anti")
 
 
 def full_load(feed: LandedFeed) -> Load:
     """Take each run's records up to its cap. Invalid ones use up the cap, and repeats stay."""
     feed, before = feed.parsed, F.col("records_before")
     pages = feed.pages.where(F.col("is_reached") & _is_below_cap(before))
-    records = feed.records(_unless_denied(pages), *PAGE, "records_before", "max_records")
+    records = feed.records(_unless_denied(feed, pages), *PAGE, "records_before", "max_records")
     return Load(
-        _run_endings(feed.runs, pages, "record_count", end_reason()),
+        _run_endings(feed, pages, "record_count", end_reason()),
         records.where(_is_below_cap(before + F.col("pos"))).select(*RECORD_COLUMNS),
     )
 
 
 def whole_feed_records(feed: LandedFeed) -> DataFrame:
     """Give each run's records up to the end of its feed, whatever its cap, unless it was denied."""
-    pages = _unless_denied(feed.parsed.pages.where("is_reached"))
+    pages = _unless_denied(feed.parsed, feed.parsed.pages.where("is_reached"))
     return feed.parsed.records(pages, *PAGE).select(*RECORD_COLUMNS)
 
 
@@ -107,8 +106,9 @@ class Novelty:
 
 def find_novelty(feed: LandedFeed, stored: StoredKeys) -> Novelty:
     """Compare each run's feed with the stored keys. Runs don't affect each other."""
-    reached = feed.parsed.pages.where("is_reached")
-    records = feed.parsed.records(reached, "page_offset", *RUN_PAGE)
+    feed = feed.parsed
+    reached = feed.pages.where("is_reached")
+    records = feed.records(reached, "page_offset", *RUN_PAGE)
     unseen = stored.unseen(records)
     if feed.earlier_keys is not None:
         unseen = lookup(unseen, feed.earlier_keys.distinct(), ["run_id", *REPORT_KEY], "left_anti")
@@ -123,10 +123,10 @@ def find_novelty(feed: LandedFeed, stored: StoredKeys) -> Novelty:
         .agg(F.count("is_new").alias("new_records"), F.max("period").alias("newest_day"))
     )
     is_old_news = (F.col("new_records") == 0) & (F.col("newest_day") <= stored.high_water_mark())
-    compared = reached.join(contents, RUN_PAGE, "left").withColumn("is_old_news", is_old_news)
+    compared = reached.join(feed.for_join(contents), RUN_PAGE, "left")
     sums = {"new_before": F.col("new_records"), "old_before": F.col("is_old_news").cast("int")}
-    pages = materialize(sum_before(compared, ["run_id"], "page_number", sums))
-    return Novelty(new, records.where(~is_valid()), pages)
+    pages = feed.sum_earlier_pages(compared.withColumn("is_old_news", is_old_news), sums)
+    return Novelty(new, records.where(~is_valid()), materialize(pages))
 
 
 def incremental_load(feed: LandedFeed, stored: StoredKeys) -> Load:
@@ -135,6 +135,7 @@ def incremental_load(feed: LandedFeed, stored: StoredKeys) -> Load:
     Only new records use up the cap. Repeats within a page each count, and an unseen key is taken
     however old its day is.
     """
+    feed = feed.parsed
     novelty = find_novelty(feed, stored)
     stopped_early = F.col("early_stop") & (F.col("old_before") > 0)
     pages = novelty.pages.where(~stopped_early & _is_below_cap(F.col("new_before")))
@@ -143,12 +144,12 @@ def incremental_load(feed: LandedFeed, stored: StoredKeys) -> Load:
     earlier_in_page = (
         Window.partitionBy(*RUN_PAGE).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     )
-    kept_pages = _unless_denied(pages).select(*RUN_PAGE, "new_before", "max_records")
+    kept_pages = _unless_denied(feed, pages).select(*RUN_PAGE, "new_before", "max_records")
     records = (
         novelty.new.unionByName(novelty.invalid)
-        .join(feed.parsed.for_join(kept_pages), RUN_PAGE)
+        .join(feed.for_join(kept_pages), RUN_PAGE)
         .withColumn("new_in_page", F.count_if(is_valid()).over(earlier_in_page))
         .where(_is_below_cap(F.col("new_before") + F.col("new_in_page")))
         .select(*RECORD_COLUMNS)
     )
-    return Load(_run_endings(feed.runs, pages, "new_records", stop), records)
+    return Load(_run_endings(feed, pages, "new_records", stop), records)

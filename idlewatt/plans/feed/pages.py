@@ -9,6 +9,7 @@ Each body is parsed once, where it is scanned, and never shuffled. All these dec
 narrow table with one row per page, and then joined to the parsed records.
 """
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -181,14 +182,17 @@ class LandedFeed:
         """Tell how each page that has any answer fared; see :func:`page_outcomes`."""
         return page_outcomes(self.answers, self.runs)
 
-    @property
+    @cached_property
     def pages(self) -> DataFrame:
         """The page outcomes, computed once, with each page's standing in its run.
 
         A page ``is_reached`` if all pages before it are full, which is so exactly when the full
         ones among them number as many as its place. ``records_before`` counts their records.
         """
-        return self._counted_pages[0]
+        sums = {"_full": F.col("is_full").cast("int"), "records_before": F.col("record_count")}
+        counted = self.sum_earlier_pages(self._measured_outcomes[0], sums)
+        is_reached = F.col("_full") == F.col("page_number")
+        return materialize(counted.withColumn("is_reached", is_reached).drop("_full"))
 
     def records(self, pages: DataFrame, *page_columns: str) -> DataFrame:
         """Give the normalized records, valid or not, of some pages, with columns of their page."""
@@ -198,14 +202,18 @@ class LandedFeed:
         return normalize(joined, period_formats=self.rules.period_formats)
 
     def for_join(self, pages: DataFrame) -> DataFrame:
-        """Have some of the pages sent to their records, unless the feed has too many pages."""
-        return broadcast_if_few(pages, self._counted_pages[1])
+        """Have a table of at most a row per page broadcast, unless the feed has too many pages."""
+        return broadcast_if_few(pages, self._measured_outcomes[1])
+
+    def sum_earlier_pages(self, pages: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add the sum of each named value over the earlier of some pages in the same run."""
+        longest = self._measured_outcomes[2]
+        return sum_before(pages, ["run_id"], "page_number", values, longest_group=longest)
 
     @cached_property
-    def _counted_pages(self) -> tuple[DataFrame, int]:
-        outcomes = self.outcomes().drop("attempts", "status", "wait_seconds")
-        outcomes, count = observed(outcomes, F.count("*"))
-        sums = {"_full": F.col("is_full").cast("int"), "records_before": F.col("record_count")}
-        counted = sum_before(materialize(outcomes), ["run_id"], "page_number", sums)
-        is_reached = F.col("_full") == F.col("page_number")
-        return materialize(counted.withColumn("is_reached", is_reached).drop("_full")), count() or 0
+    def _measured_outcomes(self) -> tuple[DataFrame, int, int]:
+        """The page outcomes, their number, and the most that any run can have."""
+        sizes = F.array(F.count("*"), F.zeroifnull(F.max("page_number")) + 1)
+        outcomes, measured = observed(self.outcomes(), sizes)
+        outcomes = materialize(outcomes.drop("attempts", "status", "wait_seconds"))
+        return outcomes, *(measured() or (0, 0))

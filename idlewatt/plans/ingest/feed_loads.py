@@ -13,7 +13,7 @@ from idlewatt.plans.feed import loads
 from idlewatt.plans.feed.pages import LandedFeed
 from idlewatt.plans.ingest.merges import stored_order
 from idlewatt.schemas import REPORT_KEY
-from idlewatt.session import materialize
+from idlewatt.session import materialize, observed
 from idlewatt.sources.raw_table import RawTable, StoredKeys, is_valid, valid_reports
 from idlewatt.sources.versioned import replace_table
 
@@ -72,7 +72,7 @@ def load_full(feed: LandedFeed, raw_path: str, *, strict: bool = False) -> LoadR
     load = loads.full_load(feed)
     endings, collected = _check_endings(load, strict)
     rows = table.replace(feed.rules.complete(load.records)) if collected else load.records.limit(0)
-    written = rows.count()
+    written = table.rows_written
     logger.info("full load wrote %d rows and dropped %d", written, collected - written)
     return LoadResult(rows, written, collected - written, endings)
 
@@ -90,15 +90,13 @@ def load_incremental(feed: LandedFeed, raw_path: str, *, strict: bool = False) -
 
     load = loads.incremental_load(feed, table.keys())
     endings, collected = _check_endings(load, strict)
-    dropped, incomplete_new = (
-        load.records.where(~feed.rules.is_complete())
-        .agg(F.count("*"), F.count_if(is_valid()))
-        .first()
-    )
-    keyed = feed.rules.complete(load.records).withColumn("_key", feed.rules.key())
+    is_incomplete = ~feed.rules.is_complete()
+    records, incomplete = observed(load.records, F.count_if(is_incomplete))
+    keyed = feed.rules.complete(records).withColumn("_key", feed.rules.key())
     rows = keep_last(keyed, ["_key"], [lowest_last("run_id"), "pos"]).select(*loads.RECORD_COLUMNS)
-    rows = table.append(rows) if collected > incomplete_new else rows.limit(0)
-    written = rows.count()
+    rows = table.append(rows) if collected else load.records.limit(0)
+    written = table.rows_written
+    dropped = incomplete() if written else load.records.where(is_incomplete).count()
     logger.info("incremental load added %d rows and dropped %d", written, dropped)
     return LoadResult(rows, written, dropped, endings)
 

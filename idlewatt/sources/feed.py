@@ -70,7 +70,8 @@ def first_answers(answers: DataFrame, runs: DataFrame, *columns: str) -> DataFra
     No page keeps more than the most attempts that any run allows. Spark applies that limit before
     the shuffle, so a page that was fetched over and over stays small.
     """
-    most_attempts = runs.agg(F.max("max_retries")).first()[0] or 1
+    most_patient = runs.select("max_retries").orderBy(F.desc("max_retries")).first()
+    most_attempts = (most_patient and most_patient[0]) or 1
     in_order = Window.partitionBy(*PAGE).orderBy("fetch_id")
     return (
         answers.select(*PAGE, "fetch_id", *columns)

@@ -123,11 +123,13 @@ class RawTable:
 
     From its first append on, each version carries an index of its keys and its newest day, and
     merges read no stored row. ``period_formats`` are patterns for periods that another tool stored
-    in a form other than ISO 8601. A table remembers them.
+    in a form other than ISO 8601. A table remembers them. ``rows_written`` counts the rows of the
+    latest write through this object.
     """
 
     def __init__(self, spark: SparkSession, path: str, period_formats: Sequence[str] = ()):
         self.path = path
+        self.rows_written = 0
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._version = self._folder.latest()
@@ -210,6 +212,8 @@ class RawTable:
         """Add rows, all or none, and return them as written. They may bring new columns."""
         keys, part = self.keys(), self._stage(reports)
         written = self._folder.read_parts([part])
+        if not self.rows_written:
+            return written
         masks, newest_added = observed(day_masks(written, UNIT, "period"), _newest_day())
         index = self._index.extended(masks if self._index.exists else keys.masks.union(masks))
         days = [day for day in (keys.newest_day, newest_added()) if day is not None]
@@ -232,7 +236,10 @@ class RawTable:
             .hint("rebalance", "_month")
             .drop("_month")
         )
-        return self._folder.stage(_TABLE, by_month.sortWithinPartitions("period"))
+        rows, count = observed(by_month.sortWithinPartitions("period"), F.count("*"))
+        part = self._folder.stage(_TABLE, rows)
+        self.rows_written = count() or 0
+        return part
 
     def _commit(
         self,

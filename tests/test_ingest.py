@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from idlewatt import errors, schemas
+from idlewatt.operators import joins, prefix
 from idlewatt.plans.feed.diagnostics import feed_fields
 from idlewatt.plans.feed.pages import flatten_answers
 from idlewatt.plans.feed.rules import RecordRules
@@ -93,6 +94,16 @@ def test_a_period_stored_as_a_number_is_not_taken_for_nanoseconds(spark, tmp_pat
     assert rows_of(formatted, "period") == [(date(2023, 1, 5),), (date(2024, 1, 1),)]
 
 
+def test_a_run_too_long_for_one_window_or_a_broadcast_loads_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    numbers = range(prefix.BLOCK_SIZE + 10)
+    pages = [page(record(2, f"site {number}"), record(2, None)) for number in numbers]
+    feed = landed(spark, pages, max_records=len(numbers) - 3)
+    result = feed_loads.load_incremental(feed, stored_table(spark, tmp_path, [1]))
+    assert rows_of(result.rows, "page_offset") == [(2 * number,) for number in numbers[:-3]]
+    assert (result.written, result.dropped) == (len(numbers) - 3, len(numbers) - 4)
+
+
 def test_an_empty_feed_writes_nothing(spark, tmp_path):
     assert feed_loads.load_full(landed(spark, [page()]), str(tmp_path)).written == 0
     assert not files_in(tmp_path)
