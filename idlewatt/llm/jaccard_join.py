@@ -8,7 +8,11 @@
    Every link lies in exactly one tile.
 4. In a tile, bit counts of hashed bitmaps bound each overlap from above. Only the pairs that pass
    are intersected, as sorted arrays.
-5. Tiles report link counts and a spanning forest, never the pairs themselves.
+5. Tiles report a spanning forest and link counts, never the pairs themselves.
+
+A large group of near copies fills many cells, and all their pairs would be tiles. So such cells are
+first compared with one of their number. What that connects is a *crowd*, within which no further
+link can change a component. Every possible link that leaves a crowd is still examined.
 
 The prefixes are from Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
 (2008), and the bound from Sandes et al., "Bitmap Filter" (2020).
@@ -16,7 +20,7 @@ The prefixes are from Xiao et al., "Efficient Similarity Joins for Near Duplicat
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.errors import ConfigurationError
@@ -35,49 +39,99 @@ _SHINGLES_PER_SET = 4096
 
 
 def _assign_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
-    """Give each set its ``cell``: that of its band and least shared hash, split if crowded."""
+    """Put the sets of each band and home into one ``cell``, or several if it ``is_split``.
+
+    The first of them is the ``hub``.
+    """
     load = F.sum(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_SET))
     homes = sets.groupBy("band", "home").agg(
-        F.ceil(load / cell_sets).alias("parts"), (F.count("*") == 1).alias("is_alone")
+        F.ceil(load / cell_sets).alias("parts"), F.count("*").alias("residents")
     )
-    part = F.pmod(F.xxhash64("digest"), F.col("parts"))
+    placement = {
+        "cell": F.xxhash64("band", "home", F.pmod(F.xxhash64("digest"), F.col("parts"))),
+        "hub": F.xxhash64("band", "home", F.lit(0).cast("long")),
+        "is_split": F.col("parts") > 1,
+        "is_alone": F.col("residents") == 1,
+    }
     housed = lookup(sets, homes, ["band", "home"], "inner")
-    return housed.withColumn("cell", F.xxhash64("band", "home", part)).drop("home", "parts")
+    return settle(housed.withColumns(placement).drop("parts", "residents"))
+
+
+def _as_tiles(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    left, right = F.least(one, other).alias("left"), F.greatest(one, other).alias("right")
+    return pairs.select(left, right).distinct()
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
-    """List the pairs of cells, ``left`` and ``right``, between which there may be a link."""
+    """List the pairs of cells, ``left`` and ``right``, between which there may be a new link.
+
+    A crowd takes part as a whole. Only where it meets another party is it split into its cells.
+    """
 
-    def prefixes(length: str) -> DataFrame:
-        shingle = F.explode(F.slice("shared", 1, F.col(length))).alias("shingle")
-        return sets.select(shingle, "cell", "band", "is_alone").distinct()
+    def prefix(length: str) -> Column:
+        return F.explode(F.slice("shared", 1, F.col(length))).alias("shingle")
 
-    probes = prefixes("n_probed").select("shingle", F.struct("cell", "band").alias("probe"))
-    return (
-        lookup(probes, prefixes("n_indexed"), ["shingle"], "inner")
-        .where((F.col("probe.band") - F.col("band")).between(0, 1))
-        .where((F.col("probe.cell") != F.col("cell")) | ~F.col("is_alone"))
+    def postings(length: str, side: str) -> DataFrame:
+        party = F.coalesce("crowd", "cell").alias("party")
+        about = F.struct(party, "band", "is_alone", F.isnotnull("crowd").alias("is_crowd"))
+        return sets.select(prefix(length), about.alias(side)).distinct()
+
+    small, large = F.col("small"), F.col("large")
+    pairs = (
+        lookup(postings("n_probed", "large"), postings("n_indexed", "small"), ["shingle"], "inner")
+        .where((large["band"] - small["band"]).between(0, 1))
+        .where((small["party"] != large["party"]) | ~(small["is_alone"] | small["is_crowd"]))
         .select(
-            F.least("cell", "probe.cell").alias("left"),
-            F.greatest("cell", "probe.cell").alias("right"),
+            F.when(small["is_crowd"] | large["is_crowd"], F.col("shingle")).alias("shingle"),
+            small["party"].alias("one"),
+            large["party"].alias("other"),
         )
         .distinct()
     )
+    in_crowds = sets.where(F.isnotnull("crowd")).select(prefix("n_probed"), "crowd", "cell")
+    for side in ("one", "other"):
+        cells = in_crowds.distinct().withColumnRenamed("crowd", side)
+        pairs = lookup(pairs, cells, ["shingle", side])
+        pairs = pairs.withColumn(side, F.coalesce("cell", side)).drop("cell")
+    return _as_tiles(pairs, "one", "other")
 
 
-def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the sets of every tile."""
-    sides = _tiles(sets).withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
+def _compare(
+    sets: DataFrame, tiles: DataFrame, similarity: Similarity, every_link: bool = False
+) -> DataFrame:
+    """Compare the sets of each tile."""
+    sides = tiles.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
     members = sets.select("cell", "digest", "n_shingles", "copies", "shared")
     # A tile costs far more than its bytes suggest, so Spark must not merge these partitions.
-    return (
+    return settle(
         lookup(members, sides, ["cell"], "inner")
         .repartition(shuffle_partitions(sets.sparkSession), "left", "right")
         .groupBy("left", "right")
-        .applyInArrow(lambda tile: similarity.compare(tile), LINKS)
+        .applyInArrow(lambda tile: similarity.compare(tile, every_link), LINKS)
     )
 
 
+def _spanning_links(sets: DataFrame, similarity: Similarity, cell_sets: int) -> DataFrame:
+    """Find links enough to connect every component, without the tiles inside crowds."""
+    split = sets.where("is_split")
+    if split.isEmpty():
+        return _compare(sets, _tiles(sets), similarity)
+    hub_tiles = _tiles(split.where("cell = hub")).union(_as_tiles(split, "cell", "hub"))
+    first_links = _compare(split, hub_tiles.distinct(), similarity)
+
+    roots = connected_components(first_links, "digest", "anchor")
+    large = roots.groupBy("root").count().where(F.col("count") >= cell_sets / 4).select("root")
+    crowds = (
+        lookup(roots, large, ["root"], "inner")
+        .unionByName(large.withColumn("node", F.col("root")))
+        .select(F.col("node").alias("digest"), F.xxhash64("root").alias("crowd"))
+    )
+    gathered = split.drop("crowd").join(crowds, "digest", "left")
+    rehoused = _assign_cells(gathered.withColumn("home", F.coalesce("crowd", "home")), cell_sets)
+    sets = sets.where(~F.col("is_split")).unionByName(rehoused)
+    return first_links.union(_compare(sets, _tiles(sets), similarity))
+
+
 def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Give each set's ``digest`` its ``n_links``, and the ``leader`` of its component."""
     roots = connected_components(links, "digest", "anchor").withColumnRenamed("node", "digest")
@@ -98,9 +152,14 @@ def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _join(
-    docs: DataFrame, shingle_words: int, threshold: float, cell_sets: int, block_bytes: int
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    cell_sets: int,
+    block_bytes: int,
+    every_link: bool = False,
 ) -> DataFrame:
-    """Give each row's ``key``, ``n_shingles`` and ``n_links``, and the key of its ``leader``."""
+    """Give each row's ``key``, ``n_shingles``, the ``n_links`` found, and its ``leader``'s key."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ConfigurationError("a shingle needs a word, and the threshold must be in (0, 1]")
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator())
@@ -122,8 +181,11 @@ def _join(
             F.first("shared").alias("shared"),
         )
     )
-    sets = settle(_assign_cells(distinct_sets, cell_sets))
-    groups = _groups(sets, settle(_links(sets, similarity)))
+    sets = _assign_cells(distinct_sets, cell_sets).withColumn("crowd", F.lit(None).cast("long"))
+    if every_link:
+        groups = _groups(sets, _compare(sets, _tiles(sets), similarity, every_link))
+    else:
+        groups = _groups(sets, _spanning_links(sets, similarity, cell_sets))
 
     rows = described.select("key", "n_shingles", "digest")
     loners = rows.where(F.isnull("digest")).withColumns(
@@ -138,20 +200,22 @@ def jaccard_components(
     threshold: float = THRESHOLD,
     cell_sets: int = CELL_SETS,
     block_bytes: int = BLOCK_BYTES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    Each row gets its ``doc_id``, the ``n_shingles`` of its set, the least id that links lead to
-    as ``component_id``, and the number of other rows that it links with as ``n_links``. Other
-    columns are ignored. ``cell_sets`` and ``block_bytes`` size the tasks and change no result.
+    Each row gets its ``doc_id``, the ``n_shingles`` of its set, and the least id that links lead
+    to as ``component_id``. Other columns are ignored. ``cell_sets`` and ``block_bytes`` size the
+    tasks and change no result. ``count_links`` adds ``n_links``, the number of other rows that a
+    row links with. Different near copies must then all be compared, at the square of their number.
 
     A to Z are lower-cased. A text shorter than a shingle is one shingle, and a null or wordless
     one links with nothing. Repeated rows link with each other like any copies. Rows without an id
     take part, but name a component only if it has no other. An empty table gives no rows.
     """
-    return _join(docs, shingle_words, threshold, cell_sets, block_bytes).select(
-        "key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
-    )
+    joined = _join(docs, shingle_words, threshold, cell_sets, block_bytes, count_links)
+    columns = ["key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id")]
+    return joined.select(*columns, "n_links") if count_links else joined.select(*columns)
 
 
 def drop_near_duplicates(

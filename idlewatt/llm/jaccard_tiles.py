@@ -68,6 +68,15 @@ def _intersection_sizes(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray
     return np.add.reduceat(found, offsets_of([len(other) for other in others])[:-1], dtype=np.int64)
 
 
+def _home(shared: np.ndarray, frequencies: np.ndarray) -> np.uint64:
+    """Pick a shingle that near copies are likely to pick too: the least of the typical ones.
+
+    The shingles come rarest first. Leaving out the untypical keeps boilerplate from being picked.
+    """
+    typical = frequencies[len(frequencies) // 2]
+    return shared[(2 * frequencies >= typical) & (frequencies <= 2 * typical)].min()
+
+
 @dataclass(frozen=True)
 class Similarity:
     """When two texts link: their sets of ``shingle_words``-word shingles reach ``threshold``."""
@@ -112,10 +121,10 @@ class Similarity:
         shared = [shingles[:0]]
         for row in np.flatnonzero(n_probed):
             own = slice(offsets[row], offsets[row + 1])
-            rarest_first = shingles[own][np.argsort(frequencies[own], kind="stable")]
-            shared.append(rarest_first[-n_shared[row] :])
+            rarest_first = np.argsort(frequencies[own], kind="stable")[-n_shared[row] :]
+            shared.append(shingles[own][rarest_first])
             digests[row] = xxhash.xxh3_128_digest(shingles[own])
-            homes[row] = shared[-1].min()
+            homes[row] = _home(shared[-1], frequencies[own][rarest_first])
         shared_offsets = offsets_of(np.where(n_probed > 0, n_shared, 0))
         return pa.table(
             {
@@ -131,11 +140,12 @@ class Similarity:
             }
         )
 
-    def compare(self, tile: pa.Table) -> pa.Table:
-        """Find all links between a tile's two cells, or within its only one.
+    def compare(self, tile: pa.Table, every_link: bool) -> pa.Table:
+        """Find the links between a tile's two cells, or within its only one.
 
         Each linked set gets one row of :data:`LINKS`: the number of documents that it links with
-        here, and an ``anchor`` that is the same for all sets which this tile connects.
+        here, and an ``anchor`` that is the same for all sets which this tile connects. Unless
+        ``every_link`` is wanted, sets that are already connected are not compared.
         """
         shingles, offsets = flat_values(tile["shared"])
         lengths = np.diff(offsets)
@@ -149,6 +159,8 @@ class Similarity:
         anchors = np.arange(len(tile))
         for one in np.flatnonzero(cells == left_cell):
             others = right[right > one] if left_cell == right_cell else right
+            if not every_link:
+                others = others[anchors[others] != anchors[one]]
             needed = self.least_overlap(sizes[one] + sizes[others])
             differing = np.bitwise_count(signatures[others] ^ signatures[one]).sum(1, np.int64)
             possible = (lengths[one] + lengths[others] - differing) // 2 >= needed

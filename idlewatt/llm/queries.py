@@ -90,10 +90,15 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its group of near copies, and its number of links."""
+    """Give each document its group of copies and near copies."""
     return jaccard_components(_texts(spark, data_dir))
 
 
+def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its group, and the exact number of documents that it links with."""
+    return jaccard_components(_texts(spark, data_dir), count_links=True)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each text for toxicity, with evidence. A fifth of the labels is held out."""
     docs = _texts(spark, data_dir)

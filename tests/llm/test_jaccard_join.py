@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from idlewatt.llm import queries
+from idlewatt.llm import jaccard_join, queries
 from idlewatt.llm.arrays import mix
 from idlewatt.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from idlewatt.llm.jaccard_tiles import bitmap_signatures
-from tests.llm.support import ODD_TEXTS, bag, documents, prose, split_words, with_clashes
+from tests.llm.support import ODD_TEXTS, bag, documents, numbered, prose, split_words, with_clashes
 
 
 def brute_force(rows: list[tuple], size: int = 5, threshold: Fraction = Fraction(3, 4)) -> Counter:
@@ -68,8 +68,30 @@ def awkward_rows() -> list[tuple]:
 def test_components_and_links_equal_brute_force(spark, size, threshold, cell_sets):
     rows = awkward_rows()
     docs = with_clashes(documents(spark, rows))
-    result = jaccard_components(docs, size, float(threshold), cell_sets, block_bytes=20_000)
-    assert bag(result, *result.columns) == brute_force(rows, size, Fraction(threshold))
+    expected = brute_force(rows, size, Fraction(threshold))
+    counted = jaccard_components(docs, size, float(threshold), cell_sets, 20_000, count_links=True)
+    assert bag(counted, "*") == expected
+    grouped = jaccard_components(docs, size, float(threshold), cell_sets)
+    assert bag(grouped, "*") == Counter(row[:3] for row in expected.elements())
+
+
+def test_a_crowd_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    rng = random.Random(18)
+    original = prose(rng, 200)
+    texts = [edited(rng, original, 1) for _ in range(4000)]
+    # Of all those copies, only one is close enough to the last text, through a tail of its own.
+    tail = prose(rng, 110).split()
+    texts += [" ".join([original, *tail[:length]]) for length in (40, 110)]
+    tile_counts, compare = [], jaccard_join._compare
+
+    def counting(sets, tiles, *others):
+        tile_counts.append(tiles.count())
+        return compare(sets, tiles, *others)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    result = jaccard_components(numbered(spark, texts), cell_sets=16)
+    assert bag(result, "component_id") == {(0,): len(texts)}
+    assert sum(tile_counts) < 10 * len(texts) / 16
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
@@ -97,5 +119,6 @@ def test_differing_bits_never_exceed_differing_shingles():
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
-    result = queries.jaccard_join(spark, sample_dir)
-    assert bag(result, *result.columns) == brute_force(list(zip(table["doc_id"], table["text"])))
+    expected = brute_force(list(zip(table["doc_id"], table["text"])))
+    assert bag(queries.jaccard_link_counts(spark, sample_dir), "*") == expected
+    assert bag(queries.jaccard_join(spark, sample_dir), "*") == Counter(row[:3] for row in expected)
