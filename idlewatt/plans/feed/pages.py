@@ -24,7 +24,7 @@ from idlewatt.session import materialize, observed
 from idlewatt.sources.feed import DEFAULT_SETTINGS, PAGE, FeedSettings, first_answers
 from idlewatt.sources.http import STATUS_OK, STATUSES_DENIED
 from idlewatt.sources.raw_table import normalize
-from idlewatt.sources.tables import scratch_table
+from idlewatt.sources.tables import scratch_table, share_scan
 
 RUN_PAGE = ["run_id", "page_number"]
 
@@ -174,7 +174,7 @@ class LandedFeed:
         """This feed with its bodies parsed into a table, as jobs that need records must have it."""
         if self.parsed_records is not None:
             return self
-        records = scratch_table(parse_answers(self.answers), "records")
+        records = scratch_table(parse_answers(share_scan(self.answers, "fetch_id")), "records")
         carried = {"rules": self.rules, "earlier_keys": self.earlier_keys}
         return LandedFeed(parsed_answers(records), self.runs, parsed_records=records, **carried)
 

@@ -11,12 +11,15 @@ from pyspark.sql.types import StructType
 from idlewatt.errors import TableNotFoundError
 from idlewatt.functions.dates import NANOSECONDS
 from idlewatt.functions.text import quoted
+from idlewatt.operators.rows import union_by_name
 from idlewatt.session import scratch_path, temporary_settings
 from idlewatt.sources.files import Location
 
 # Spark has no nanosecond timestamps, and refuses a file that has any unless told to read numbers.
 _NANOSECONDS_AS_NUMBERS = {"spark.sql.legacy.parquet.nanosAsLong": "true"}
 
+_MAX_READS_PER_SPLIT = 8
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """Give a table without rows, in a form that the optimizer knows to be empty."""
@@ -55,6 +58,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         raise
 
 
+def share_scan(rows: DataFrame, key: str) -> DataFrame:
+    """Give all rows of a scan in as many tasks as there are cores, without a shuffle.
+
+    Where files have too few splits, several tasks read each and keep their own share of its keys.
+    That pays when the work on a row costs far more than reading it.
+    """
+    splits = rows.rdd.getNumPartitions() if rows.inputFiles() else 0
+    shares = rows.sparkSession.sparkContext.defaultParallelism // splits if splits else 1
+    shares = min(shares, _MAX_READS_PER_SPLIT)
+    if shares < 2:
+        return rows
+    return union_by_name(rows.where(F.pmod(F.hash(key), shares) == n) for n in range(shares))
+
+
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into Parquet in the shared folder, where they stay until Spark exits.
 
