@@ -24,10 +24,17 @@ from pyspark.sql import functions as F
 from idlewatt.llm.arrays import binary_array, flat_bytes, mix, run_offsets
 from idlewatt.llm.documents import shuffle_partitions, text_or_empty
 from idlewatt.llm.varints import pack_ascending, pack_numbers, unpack_ascending, unpack_numbers
+from idlewatt.operators.joins import broadcast_if_few, lookup
+from idlewatt.operators.rows import repeat_rows
+from idlewatt.session import materialize
 
-BLOCK_BYTES = 4 << 20
+MIN_BLOCK_BYTES = 4 << 20
+MAX_BLOCK_BYTES = 64 << 20
 DEPTH = 2
 
+# So much text hits about 64 counters, enough to outweigh the shuffled row that carries them.
+_TEXT_BYTES_PER_MESSAGE = 192
+
 Estimator = Callable[[np.ndarray], np.ndarray]
 
 
@@ -84,28 +91,54 @@ def block_number(block: pa.Table) -> int:
     return block["block"][0].as_py()
 
 
+def block_size(corpus_bytes: int) -> int:
+    """Size blocks by the square root of the corpus, since each of them writes to every shard."""
+    balanced = math.isqrt(corpus_bytes * _TEXT_BYTES_PER_MESSAGE)
+    return min(max(balanced, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
+def _spread_repeats(texts: DataFrame, crowded_lots: DataFrame) -> DataFrame:
+    """Give each copy of the rows in some lots a ``lot`` of its own.
+
+    Equal rows can't be told apart, so a salt would differ between retries. They are counted before
+    any shuffle instead, and written out again with numbers.
+    """
+    counted = lookup(texts, crowded_lots, ["lot"], "left_semi").groupBy(*texts.columns).count()
+    copies = repeat_rows(materialize(counted), "count", "copy")
+    spread = copies.withColumn("lot", F.xxhash64("lot", "copy")).drop("copy")
+    return lookup(texts, crowded_lots, ["lot"], "left_anti").unionByName(spread)
+
+
 class Blocks:
     """Documents dealt by hash into blocks of about ``block_bytes`` of text, for several passes.
 
     All passes of a job read the same shuffle. Copies of a text spread over the blocks by their
-    ids, and a block has the same rows whenever it is computed. Each has the columns ``block``,
-    ``doc_id``, ``content`` (a hash of the text) and ``text``.
+    ids, or by number if one row repeats often enough to fill a block. A block has the same rows
+    whenever it is computed, with the columns ``block``, ``doc_id``, ``content`` (a hash of the
+    text) and ``text``.
 
-    A task needs about thirty times ``block_bytes`` of memory. The more it is given, the more
-    counters share a shuffled row, so large corpora should use what their executors allow.
+    A task needs about thirty times ``block_bytes`` of memory. The default is :func:`block_size`.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int | None = None):
         texts = docs.select(
             F.col("doc_id").cast("long"),
             F.xxhash64("text").alias("content"),
             text_or_empty().alias("text"),
+        ).withColumn("lot", F.xxhash64("doc_id", "content"))
+        lots = texts.groupBy("lot").agg(
+            F.count("*").alias("rows"), F.sum(F.octet_length("text") + 16).alias("bytes")
         )
-        total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-        least = shuffle_partitions(docs.sparkSession)
-        self.count = max(math.ceil(total_bytes / block_bytes), least)
-        block = F.pmod(F.xxhash64("doc_id", "content"), F.lit(self.count))
-        self._rows = texts.select(block.alias("block"), "*")
+        is_crowded = (F.col("rows") > 1) & (F.col("bytes") > (block_bytes or MIN_BLOCK_BYTES))
+        all_bytes = F.coalesce(F.sum("bytes"), F.lit(1))
+        total_bytes, n_crowded = lots.agg(all_bytes, F.count_if(is_crowded)).first()
+        if n_crowded:
+            crowded = materialize(lots.where(is_crowded).select("lot"))
+            texts = _spread_repeats(texts, broadcast_if_few(crowded, n_crowded))
+
+        needed = math.ceil(total_bytes / (block_bytes or block_size(total_bytes)))
+        self.count = max(needed, shuffle_partitions(docs.sparkSession))
+        self._rows = texts.select(F.pmod("lot", F.lit(self.count)).alias("block"), "*").drop("lot")
         # A row has a counter for each byte of text, so about one counter in six is in use.
         shards = math.ceil(self.count / DEPTH)
         self._shape = SketchShape(shards, math.ceil(total_bytes / shards))
@@ -125,7 +158,7 @@ class Blocks:
     ) -> DataFrame:
         """Sketch the hashed ``items`` of all blocks, then call a function with each block.
 
-        The function also gets an estimator, which it must give the same hashes, in any order.
+        The function also gets an estimator, which it must give the same set of hashes.
         """
         shape = self._shape
         sketches = self._rows.groupBy("block").applyInArrow(

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.errors import ConfigurationError
-from idlewatt.llm.count_min import BLOCK_BYTES, Blocks
+from idlewatt.llm.count_min import Blocks
 from idlewatt.llm.documents import pack, row_key, settle, shuffle_partitions, unpack
 from idlewatt.llm.jaccard_tiles import DESCRIPTION, LINKS, Similarity, shingle_sets
 from idlewatt.operators.components import connected_components
@@ -156,7 +156,7 @@ def _join(
     shingle_words: int,
     threshold: float,
     cell_sets: int,
-    block_bytes: int,
+    block_bytes: int | None,
     every_link: bool = False,
 ) -> DataFrame:
     """Give each row's ``key``, ``n_shingles``, the ``n_links`` found, and its ``leader``'s key."""
@@ -199,7 +199,7 @@ def jaccard_components(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     cell_sets: int = CELL_SETS,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     count_links: bool = False,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -223,7 +223,7 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     cell_sets: int = CELL_SETS,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Keep one row, with all its columns, of each component of :func:`jaccard_components`.
 

@@ -22,7 +22,7 @@ from idlewatt.llm.arrays import (
     struct_array,
     window_hashes,
 )
-from idlewatt.llm.count_min import BLOCK_BYTES, Blocks, Estimator, block_number
+from idlewatt.llm.count_min import Blocks, Estimator, block_number
 from idlewatt.llm.varints import pack_ascending, pack_numbers, unpack_ascending, unpack_numbers
 
 WINDOW_WORDS = 20
@@ -48,6 +48,17 @@ def _are_later(
     return (doc_ids != doc_ids[firsts]) | (starts != starts[firsts])
 
 
+def _distinct_rows(block: pa.Table) -> pa.Table:
+    """Give each of a block's rows once, with its number of ``copies``.
+
+    They come in order, so that their words have the same numbers in every pass and retry.
+    """
+    ids, texts = (pc.rank(block[name], tiebreaker="min").to_numpy() for name in ("doc_id", "text"))
+    order = np.lexsort((texts, ids))
+    runs = run_offsets(ids[order], texts[order])
+    return block.take(order[runs[:-1]]).append_column("copies", pa.array(np.diff(runs)))
+
+
 def _hash_windows(block: pa.Table, size: int) -> np.ndarray:
     words = Words(block["text"])
     return window_hashes(words.hashes()[0], size)[words.windows(size)[0]]
@@ -59,6 +70,7 @@ def _suspect_windows(block: pa.Table, estimate: Estimator, size: int, shards: in
     Only a block's first occurrence of a digest is sent. Its others are known ``repeats``, and
     travel along without a digest, spread evenly over the rows.
     """
+    block = _distinct_rows(block)
     words = Words(block["text"])
     first_words, texts = words.windows(size)
     high, low = (window_hashes(lane, size)[first_words] for lane in words.hashes(2))
@@ -131,13 +143,8 @@ def _cut_repeats(block: pa.Table, repeats: np.ndarray, size: int) -> pa.Table:
     )
 
 
-def _in_order(block: pa.Table) -> pa.Table:
-    """Order a block's rows, so that its words have the same numbers in every pass and retry."""
-    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove each word in a window of ``window_words`` words that also starts earlier.
 
@@ -156,12 +163,14 @@ def remove_repeated_passages(
     shards = blocks.count
     suspects = blocks.with_estimates(
         lambda block: _hash_windows(block, window_words),
-        lambda block, estimate: _suspect_windows(_in_order(block), estimate, window_words, shards),
+        lambda block, estimate: _suspect_windows(block, estimate, window_words, shards),
         _SUSPECTS,
     )
     repeats = suspects.groupBy("shard").applyInArrow(_confirm_repeats, "block long, repeats binary")
 
     def cut(block: pa.Table, mail: pa.Table) -> pa.Table:
-        return _cut_repeats(_in_order(block), unpack_ascending(mail["repeats"])[0], window_words)
+        rows = _distinct_rows(block)
+        results = _cut_repeats(rows, unpack_ascending(mail["repeats"])[0], window_words)
+        return results.take(owners_of(rows["copies"].to_numpy()))
 
     return blocks.meet(repeats, cut, _RESULT)

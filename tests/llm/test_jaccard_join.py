@@ -94,6 +94,14 @@ def test_a_crowd_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, mon
     assert sum(tile_counts) < 10 * len(texts) / 16
 
 
+def test_a_much_repeated_row_links_with_all_its_copies(spark):
+    rng = random.Random(22)
+    text, unnamed = prose(rng, 80), prose(rng, 80)
+    rows = [(9, text), (None, unnamed)] * 200 + [(2, f"{text} more"), (1, prose(rng, 80))]
+    result = jaccard_components(documents(spark, rows), block_bytes=5000, count_links=True)
+    assert bag(result, "*") == brute_force(rows)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     # Three shingles of four are exactly at the threshold; two of three are below it.
     rows = [(5, "a b c d e f g h"), (3, "a b c d e f g"), (4, "a b c d e f"), (None, "a b c d e f")]

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from idlewatt.llm import queries, varints
+from idlewatt.llm import queries, substring_dedup, varints
 from idlewatt.llm.arrays import mix
-from idlewatt.llm.count_min import SketchShape
+from idlewatt.llm.count_min import MAX_BLOCK_BYTES, MIN_BLOCK_BYTES, Blocks, SketchShape, block_size
 from idlewatt.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, split_words, with_clashes
 
@@ -60,6 +60,40 @@ def test_removals_equal_brute_force_on_odd_rows(spark, size):
     assert outcome(remove_repeated_passages(docs, size, 4096)) == brute_force(rows, size)
 
 
+def rows_with_crowds() -> list[tuple]:
+    """A third of the rows are one row, and another third one without an id."""
+    rng = random.Random(21)
+    rows = [(doc_id, prose(rng, 30)) for doc_id in range(1000)]
+    return rows + [(500, f"{rows[3][1]} {rows[900][1]}"), (None, rows[7][1])] * 1000
+
+
+def test_a_much_repeated_row_fills_no_block(spark):
+    blocks = Blocks(with_clashes(documents(spark, rows_with_crowds())), 20_000)
+    counts = blocks.meet(
+        spark.range(0).toDF("block"), lambda block, _: pa.table({"n": [len(block)]}), "n long"
+    )
+    sizes = [size for (size,) in counts.collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 2 * 3000 / blocks.count
+
+
+def test_much_repeated_rows_equal_brute_force(spark):
+    rows = rows_with_crowds()
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=20_000)
+    assert outcome(result) == brute_force(rows, 20)
+
+
+def test_a_block_sends_the_windows_of_a_repeated_row_once():
+    block = pa.table({"block": [0] * 100, "doc_id": [4, None] * 50, "text": ["a b c", "d e"] * 50})
+    sent = substring_dedup._suspect_windows(block, lambda hashes: np.full(len(hashes), 2), 2, 3)
+    assert len(pc.list_flatten(sent["high"])) == 3
+
+
+def test_blocks_grow_with_the_square_root_of_the_corpus_within_bounds():
+    assert block_size(1) == block_size(30 << 30) == MIN_BLOCK_BYTES
+    assert block_size(4 << 40) == pytest.approx(2 * block_size(1 << 40))
+    assert block_size(100 << 40) == MAX_BLOCK_BYTES
+
+
 def test_the_first_occurrence_stays_and_white_space_is_kept(spark):
     rows = [(2, " new\ta b c\nd  end\n"), (1, "a b c d"), (3, "A b c"), (4, "more a b c ")]
     first, second, other_case, last = by_id(remove_repeated_passages(documents(spark, rows), 3))
