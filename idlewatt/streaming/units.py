@@ -1,28 +1,48 @@
 """Live tables for each unit: its outage events, and its latest outage.
 
-The state of a unit is the set of its days, which the calendar bounds. Since a set ignores order and
-repeats, so do the tables. Each batch rewrites only the units that it mentions.
+The state of a unit is two numbers for each of its runs of days, however long the run is. Runs don't
+depend on order or repeats, so neither do the tables. A batch rewrites only the units it changes.
 """
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from idlewatt.functions.labels import event_columns
-from idlewatt.operators.day_runs import run_bounds
 from idlewatt.operators.intervals import length_in_days
 from idlewatt.plans.model.history import event_table
 from idlewatt.schemas import DATE, INT, TEXT, UNIT, schema_of
 from idlewatt.sources.keyed_table import KeyedTable
 from idlewatt.sources.raw_table import normalize, valid_reports
+from idlewatt.streaming import run_state
 from idlewatt.streaming.runner import start_batches
 
+cloudpickle.register_pickle_by_value(run_state)
+
 STATUS = schema_of(facility=TEXT, generator=TEXT, out_since=DATE, last_day=DATE, days_out=INT)
 
 
-def _unit_days(arrivals: DataFrame) -> DataFrame:
-    days = F.sort_array(F.collect_set("period"))
-    return valid_reports(normalize(arrivals)).groupBy(*UNIT).agg(days.alias("days"))
+def _runs_of_changed_units(arrivals: DataFrame) -> DataFrame:
+    """Give all the runs of each unit to which a batch brings a new day."""
+    # A day may come years late, so no state can expire.
+    timeout = GroupStateTimeout.NoTimeout
+    return (
+        valid_reports(normalize(arrivals))
+        .select(*UNIT, F.unix_date("period").alias("day"))
+        .mapInArrow(run_state.gather_days, run_state.UNIT_DAYS)
+        .groupBy(*UNIT)
+        .applyInPandasWithState(
+            run_state.add_days, run_state.UNIT_RUNS, run_state.RUNS, "update", timeout
+        )
+        .select(
+            *UNIT,
+            F.date_from_unix_date("start").alias("start_day"),
+            F.date_from_unix_date("end").alias("end_day"),
+            (F.col("end") == F.col("latest_end")).alias("is_latest"),
+        )
+    )
 
 
 def keep_events_current(
@@ -33,8 +53,8 @@ def keep_events_current(
     def store(changed: DataFrame, batch_id: int) -> None:
         event_table(changed.sparkSession, events_path).upsert(changed)
 
-    runs = _unit_days(arrivals).select(*UNIT, F.inline(run_bounds(F.col("days"))))
-    return start_batches(runs.select(*UNIT, *event_columns()), store, events_path, every)
+    events = _runs_of_changed_units(arrivals).select(*UNIT, *event_columns())
+    return start_batches(events, store, events_path, every)
 
 
 def _status_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -50,8 +70,8 @@ def keep_status_current(
         _status_table(changed.sparkSession, status_path).upsert(changed)
 
     status = (
-        _unit_days(arrivals)
-        .select(*UNIT, F.inline(F.slice(run_bounds(F.col("days")), -1, 1)))
+        _runs_of_changed_units(arrivals)
+        .where("is_latest")
         .select(
             *UNIT,
             F.col("start_day").alias("out_since"),

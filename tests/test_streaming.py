@@ -2,10 +2,14 @@
 
 import random
 from contextlib import contextmanager
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from idlewatt.sources.raw_table import RawTable
 from idlewatt.sources.star import StarFolder
 from idlewatt.sources.tables import read_landing
 from idlewatt.sources.versioned import VersionedFolder
-from idlewatt.streaming import answers, daily_counts, duckdb_sql, ingest, queries, units
+from idlewatt.streaming import answers, daily_counts, duckdb_sql, ingest, queries, run_state, units
 from tests.support import (
     NOON,
     RAW,
@@ -152,6 +156,31 @@ def test_a_running_stream_joins_two_events_when_the_day_between_lands(spark, tmp
         stream.stop()
 
 
+@given(st.lists(st.lists(st.integers(-20, 20), min_size=1)))
+def test_runs_are_the_same_however_their_days_come(batches):
+    runs, days = ([], []), {number for batch in batches for number in batch}
+    for batch in batches:
+        runs = run_state.merge_runs(*runs, np.array(batch, np.int32))
+    following = {number + 1 for number in days}
+    assert runs == (sorted(days - following), sorted(following - days))
+
+
+def test_a_long_outage_takes_little_state_and_its_repeats_change_none(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "events"
+    days = [day(1) + timedelta(number) for number in range(25_000)]
+    rows = [(1, 1, NOON, midnight(reported), "A", None, "1") for reported in days]
+    updates = []
+    for batch in range(2):
+        write_table(landing / f"{batch}.parquet", rows, schemas.ARRIVALS)
+        arrivals = read_landing(spark, str(landing), schemas.ARRIVALS)
+        stream = units.keep_events_current(arrivals, str(output))
+        stream.awaitTermination()
+        updates.append(stream.lastProgress.stateOperators[0].numRowsUpdated)
+    assert updates == [1, 0]
+    assert 0 < sum(file.stat().st_size for file in output.rglob("*.changelog")) < 5000
+    assert rows_of(event_table(spark, str(output)).read(), "duration_hours") == [(24 * len(days),)]
+
+
 @pytest.mark.parametrize(
     ("query", "row_count"),
     [
