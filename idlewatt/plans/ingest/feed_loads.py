@@ -13,7 +13,7 @@ from idlewatt.plans.feed import loads
 from idlewatt.plans.feed.pages import LandedFeed
 from idlewatt.plans.ingest.merges import stored_order
 from idlewatt.schemas import REPORT_KEY
-from idlewatt.session import materialize, observed
+from idlewatt.session import materialize, observed, side_by_side
 from idlewatt.sources.raw_table import RawTable, StoredKeys, is_valid, valid_reports
 from idlewatt.sources.versioned import replace_table
 
@@ -88,7 +88,8 @@ def load_incremental(feed: LandedFeed, raw_path: str, *, strict: bool = False) -
         logger.info("no table is stored at %s, so the load is a full one", raw_path)
         return load_full(feed, raw_path, strict=strict)
 
-    load = loads.incremental_load(feed, table.keys())
+    stored, _ = side_by_side(feed.runs.sparkSession, table.keys, lambda: feed.parsed.pages)
+    load = loads.incremental_load(feed, stored)
     endings, collected = _check_endings(load, strict)
     is_incomplete = ~feed.rules.is_complete()
     records, incomplete = observed(load.records, F.count_if(is_incomplete))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from idlewatt.operators.joins import lookup, narrow_to
 from idlewatt.operators.rows import keep_last, lowest_last, union_by_name
 from idlewatt.schemas import REPORT_KEY
-from idlewatt.session import materialize
+from idlewatt.session import materialize, side_by_side
 from idlewatt.sources.raw_table import RawTable, StoredKeys, valid_reports
 
 logger = logging.getLogger(__name__)
@@ -44,9 +44,12 @@ def insert_unseen(arrivals: DataFrame, raw_path: str, *, keep_index: bool = Fals
     The first merge that adds rows saves the table's key index, and later ones read only the part
     of it around their days. With ``keep_index`` it is saved even if nothing is added.
     """
-    table = RawTable(arrivals.sparkSession, raw_path)
-    candidates = materialize(first_arrivals(valid_reports(arrivals)))
-    added = materialize(table.keys().unseen(candidates))
+    spark = arrivals.sparkSession
+    table = RawTable(spark, raw_path)
+    stored, candidates = side_by_side(
+        spark, table.keys, lambda: materialize(first_arrivals(valid_reports(arrivals)))
+    )
+    added = materialize(stored.unseen(candidates))
     if added.isEmpty():
         logger.info("no key is new; %s is unchanged", raw_path)
         if keep_index:

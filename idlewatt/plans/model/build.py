@@ -14,6 +14,7 @@ from idlewatt.plans.ingest.feed_loads import LoadResult, load_full, load_increme
 from idlewatt.plans.model import dimensions, events
 from idlewatt.plans.serving.inspection import check_preview_length, preview, row_counts
 from idlewatt.schemas import UNIT
+from idlewatt.session import side_by_side
 from idlewatt.sources.raw_table import RawTable, valid_reports
 from idlewatt.sources.star import Star, StarFolder
 
@@ -60,12 +61,16 @@ def model_star(raw_rows: DataFrame, *, strict: bool = False) -> Model:
 
     Invalid rows are dropped. A unit with several names takes its latest, unless ``strict``.
     """
-    units, keyed = events.keyed_units_and_intervals(valid_reports(raw_rows))
+    (units, keyed), all_rows = side_by_side(
+        raw_rows.sparkSession,
+        lambda: events.keyed_units_and_intervals(valid_reports(raw_rows)),
+        raw_rows.count,
+    )
     renamed = units.where("has_several_names").select(*UNIT)
     if strict:
         fail_on_keys(renamed, UNIT, _SEVERAL_NAMES)
     valid, renames = units.agg(F.sum("report_count"), F.count_if("has_several_names")).first()
-    dropped = raw_rows.count() - (valid or 0)
+    dropped = all_rows - (valid or 0)
     logger.info("dropped %d invalid rows", dropped)
     if renames and logger.isEnabledFor(logging.INFO):
         logger.info("%d %s: %s", renames, _SEVERAL_NAMES, name_keys(renamed, UNIT))

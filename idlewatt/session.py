@@ -4,9 +4,11 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from idlewatt.errors import ConfigurationError
@@ -30,6 +32,7 @@ SESSION_SETTINGS = {
 }
 
 _SETTINGS_LOCK = threading.RLock()
+_FOLDER_LOCK = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,15 +64,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ConfigurationError(
-                f"set {SHARED_FOLDER_SETTING} to a folder that all executors share"
-            )
-        folder = tempfile.mkdtemp(prefix="idlewatt-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _FOLDER_LOCK:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise ConfigurationError(
+                    f"set {SHARED_FOLDER_SETTING} to a folder that all executors share"
+                )
+            folder = tempfile.mkdtemp(prefix="idlewatt-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -84,6 +88,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that each fills the cores that the others leave idle.
+
+    Gives their results in order. All of them end before the first failure, if any, is raised.
+    Their jobs belong to the caller's job group, and are cancelled with it.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[], Any]]:
     """Have the job that computes some rows work out an aggregate of them on its way.
 

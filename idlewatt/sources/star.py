@@ -12,6 +12,7 @@ from idlewatt.errors import TableNotFoundError
 from idlewatt.functions.dates import day_of
 from idlewatt.operators.joins import require_unique
 from idlewatt.operators.rows import require_columns
+from idlewatt.session import side_by_side
 from idlewatt.sources.tables import read_table
 from idlewatt.sources.versioned import Version, VersionedFolder
 
@@ -42,8 +43,11 @@ class Star:
 
     def require_unique_keys(self) -> None:
         """Fail if a dimension repeats a key, since joining it would multiply events."""
-        require_unique(self.dim_plant, ["plant_key"], "dim_plant")
-        require_unique(self.dim_date, ["date_key"], "dim_date")
+        side_by_side(
+            self.dim_plant.sparkSession,
+            lambda: require_unique(self.dim_plant, ["plant_key"], "dim_plant"),
+            lambda: require_unique(self.dim_date, ["date_key"], "dim_date"),
+        )
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from idlewatt.errors import ConcurrentWriteError, ConfigurationError, TableNotFoundError
 from idlewatt.operators.rows import union_by_name
+from idlewatt.session import side_by_side
 from idlewatt.sources.files import Location
 
 DATA_FOLDER = "data"
@@ -104,13 +106,20 @@ class VersionedFolder:
         partition_by: Mapping[str, str] | None = None,
         on_written: Callable[[str], None] | None = None,
     ) -> Version:
-        """Replace all the tables together. ``on_written`` hears of each as it is written aside."""
-        current, staged = self.latest(), {}
-        for table, rows in tables.items():
-            staged[table] = [self.stage(table, rows, partition_by=(partition_by or {}).get(table))]
+        """Replace all the tables together.
+
+        They are written aside all at once, or one by one if ``on_written`` is to hear of each.
+        """
+
+        def write(table: str) -> list[Part]:
+            part = self.stage(table, tables[table], partition_by=(partition_by or {}).get(table))
             if on_written:
                 on_written(table)
-        return self.commit(current, staged)
+            return [part]
+
+        current, steps = self.latest(), [partial(write, table) for table in tables]
+        staged = [step() for step in steps] if on_written else side_by_side(self.spark, *steps)
+        return self.commit(current, dict(zip(tables, staged)))
 
     def parts(self, table: str, version: Version | None = None) -> Sequence[Part]:
         """Give a table's parts in the given version, by default the latest."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from idlewatt.plans.ingest.merges import insert_unseen
 from idlewatt.plans.model.build import publish_model
+from idlewatt.session import side_by_side
 from idlewatt.sources.raw_table import RawTable, is_valid, normalize
 from idlewatt.streaming.runner import start_batches
 
@@ -14,8 +15,11 @@ logger = logging.getLogger(__name__)
 
 
 def _merge_batch(arrivals: DataFrame, batch_id: int, raw_path: str) -> None:
-    added = insert_unseen(arrivals, raw_path, keep_index=True).count()
-    dropped = arrivals.where(~is_valid()).count()
+    added, dropped = side_by_side(
+        arrivals.sparkSession,
+        lambda: insert_unseen(arrivals, raw_path, keep_index=True).count(),
+        arrivals.where(~is_valid()).count,
+    )
     logger.info("batch %d added %d rows and dropped %d invalid ones", batch_id, added, dropped)
 
 

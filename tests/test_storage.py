@@ -1,6 +1,8 @@
 """Stored tables: what readers see during and after writes, and which files can be read."""
 
+import time
 from datetime import date
+from threading import Barrier
 from unittest.mock import Mock
 
 import pandas as pd
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idlewatt import errors, schemas
-from idlewatt.session import scratch_path
+from idlewatt.session import scratch_path, side_by_side
 from idlewatt.sources import day_index
 from idlewatt.sources.keyed_table import KeyedTable
 from idlewatt.sources.raw_table import RawTable
@@ -36,6 +38,28 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_path(cluster_session({}), "raw")
 
 
+def test_steps_run_at_once_with_the_properties_of_their_caller(spark):
+    context, both_started = spark.sparkContext, Barrier(2, timeout=30)
+
+    def step(rows):
+        both_started.wait()
+        return spark.range(rows).count(), context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "nightly")
+    try:
+        results = side_by_side(spark, lambda: step(3), lambda: step(2))
+    finally:
+        context.setLocalProperty("owner", None)
+    assert results == [(3, "nightly"), (2, "nightly")]
+
+
+def test_no_step_outlives_the_failure_of_another(spark):
+    finished = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: finished.append(time.sleep(0.2)))
+    assert finished
+
+
 def test_a_publication_that_fails_half_way_stays_invisible(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     folder.publish({"first": spark.range(1), "second": spark.range(2)})
