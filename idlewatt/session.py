@@ -92,10 +92,17 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that each fills the cores that the others leave idle.
 
     Gives their results in order. All of them end before the first failure, if any, is raised.
-    Their jobs belong to the caller's job group, and are cancelled with it.
+    Their jobs belong to the caller's job group, and are cancelled with it, if PySpark pins its
+    threads as it does by default.
     """
+
+    def as_caller(step: Callable[[], Any]) -> Callable[[], Any]:
+        # Without pinned threads, PySpark hands back its argument instead of a decorator.
+        inherit = inheritable_thread_target(spark)
+        return step if inherit is spark else inherit(step)
+
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(as_caller(step)) for step in steps]
     return [step.result() for step in started]
 
 
