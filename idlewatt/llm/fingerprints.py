@@ -159,9 +159,11 @@ def _diff_texts(old_texts: pa.Array, new_texts: pa.Array, cells: int) -> pa.Arra
 def _diff_fingerprints(old_texts: pa.Array, new_texts: pa.Array, cells: int) -> pa.Array:
     layout = _layout(cells)
     blank = base64.b64encode(bytes(layout.itemsize)).decode()
+    well_formed = f"^[A-Za-z0-9+/]*{'=' * blank.count('=')}$"
     is_usable = np.ones(len(old_texts), bool)
-    for texts in (old_texts, new_texts):
-        is_usable &= pc.fill_null(pc.binary_length(texts), 0).to_numpy() == len(blank)
+    for texts in (pc.fill_null(old_texts, ""), pc.fill_null(new_texts, "")):
+        is_usable &= pc.binary_length(texts).to_numpy() == len(blank)
+        is_usable &= pc.match_substring_regex(texts, well_formed).to_numpy(zero_copy_only=False)
 
     def read(texts: pa.Array) -> np.ndarray:
         usable = pc.if_else(is_usable, texts, blank).to_pylist()
@@ -199,7 +201,7 @@ def diff_fingerprints(pairs: DataFrame, old: str, new: str, cells: int = CELLS)
 
     Adds the digests of the paragraphs ``removed`` and ``added``, and as ``likeness`` the shared
     paragraphs over all paragraphs, which is 1 for two empty texts. All three are null if too many
-    paragraphs differ, or if a fingerprint is null or not of this size.
+    paragraphs differ, or if a fingerprint is null, not Base64 or not of this size.
     """
     _require_size(cells)
     diff = batch_function(

@@ -62,6 +62,15 @@ def test_stored_fingerprints_show_small_changes_in_long_texts(spark):
     assert [direct["old_fingerprint"], direct["new_fingerprint"]] == stored[:2]
 
 
+def test_a_damaged_fingerprint_spoils_only_its_own_row(spark):
+    whole = fingerprint_texts(numbered(spark, [text_of(range(5))])).first()["fingerprint"]
+    # Made up for the test: fingerprints of the right length that are not Base64.
+    damaged = ["?" + whole[1:], "é" + whole[2:], whole[:-2] + "==", whole[:-1] + "\n"]
+    pairs = versions(spark, [(whole, other) for other in (whole, *damaged)]).coalesce(1)
+    likeness = [row["likeness"] for row in by_id(diff_fingerprints(pairs, "old", "new"))]
+    assert likeness == [1.0, None, None, None, None]
+
+
 def test_empty_tables_and_impossible_sizes(spark):
     assert fingerprint_texts(with_clashes(documents(spark, []))).collect() == []
     assert diff_versions(versions(spark, []), "old", "new").collect() == []
