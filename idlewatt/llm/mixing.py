@@ -27,6 +27,9 @@ BLOCK_TOKENS = 2048
 
 _POINTS_PER_BUCKET = 256
 
+# The copies of a row share a key. Beyond this many, splitting it is worth one more shuffle.
+_MANY_COPIES = 1000
+
 
 def _div(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
@@ -82,7 +85,9 @@ class Mix:
             .select("key", "place")
         )
         texts = pack(docs, key=_key()).dropDuplicates(["key"])
-        return unpack(texts.join(takes, "key").orderBy("place"))
+        is_even = self.sizes.where(F.col("copy") == _MANY_COPIES).isEmpty()
+        mixed = texts.join(takes, "key") if is_even else lookup(takes, texts, ["key"], "inner")
+        return unpack(mixed.orderBy("place"))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

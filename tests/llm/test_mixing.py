@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from idlewatt.llm import queries, recipe
 from idlewatt.llm.mixing import mix_sources
 from idlewatt.session import temporary_settings
-from tests.llm.support import bag, documents, split_words, with_clashes
+from tests.llm.support import bag, documents, plan_of, split_words, with_clashes
 
 
 def reshared_targets(sizes: Counter) -> dict:
@@ -97,3 +97,20 @@ def test_blocks_are_equal_evenly_spread_and_repeatable(spark):
     assert [row["doc_id"] for row in mix.documents(docs).collect()] == in_order
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert bag(mixed(docs.repartition(5)).pieces, "*") == Counter(map(tuple, pieces))
+
+
+def test_the_takes_of_a_much_repeated_row_are_split_over_tasks(spark):
+    rows = [(0, "again", "web")] * 3000 + [(n, "once", "web") for n in range(1, 100)]
+    docs = documents(spark, rows)
+    small_scale_skew = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    mix = mix_sources(docs, spark.createDataFrame([("web", 1)], "source string, weight int"))
+    with temporary_settings(spark, small_scale_skew):
+        mixed = mix.documents(docs)
+        assert sorted(row["doc_id"] for row in mixed.collect()) == [row[0] for row in rows]
+    last_join = next(line for line in plan_of(mixed).splitlines() if "Join" in line)
+    assert "skew=true" in last_join
