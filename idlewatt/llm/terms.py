@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from idlewatt.llm.arrays import Words, owners_of
+from idlewatt.llm.arrays import Words, owners_of, ranges
 
 # A stem is so many first letters and a star. It matches the inflections that no example has.
 STEM_LENGTHS = (4, 5)
@@ -18,13 +18,15 @@ _OUTER_PUNCTUATION = "‘’‚“”„«»‹›¡¿…–—"
 
 @dataclass(frozen=True)
 class TermCounts:
-    """How often texts have the terms of a vocabulary, as entries ordered by text and term.
+    """How often windows of texts have the terms of a vocabulary, ordered by window and term.
 
-    ``n_words`` holds for each entry the length of its text.
+    For each entry, ``texts`` holds the text that its window is part of, and ``n_words`` the length
+    of the window. Windows are numbered through all texts.
     """
 
     vocabulary: pa.Array
     texts: np.ndarray
+    windows: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
     n_words: np.ndarray
@@ -32,15 +34,33 @@ class TermCounts:
     def unit_weights(self, idf: np.ndarray) -> np.ndarray:
         """Weigh the entries by ``(1 + log tf) * idf``, as parts of vectors of length 1.
 
-        Each word of a text also adds a weight of 1 that matches no other text. So the same terms
-        count for less in a long text than in a short one.
+        Each word of a window also adds a weight of 1 that matches no other. So the same terms
+        count for less among more words, and only windows of like length can be compared.
         """
         weights = (1 + np.log(self.counts)) * idf[self.terms]
-        return weights / np.sqrt(np.bincount(self.texts, weights**2)[self.texts] + self.n_words)
+        return weights / np.sqrt(np.bincount(self.windows, weights**2)[self.windows] + self.n_words)
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCounts:
-    """Count the terms of a vocabulary in each text; by default all terms that the texts have."""
+def _cover(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the text, first word and length of half-overlapping windows that cover every word.
+
+    A text's last window is moved back to its full length, and a shorter text is one window.
+    """
+    step, lengths = (window + 1) // 2, np.minimum(words.counts, window)
+    last_starts = words.counts - lengths
+    counts = 1 + (last_starts + step - 1) // step
+    owners = owners_of(counts)
+    starts = np.minimum(step * ranges(np.zeros_like(counts), counts), last_starts[owners])
+    return owners, words.offsets[owners] + starts, lengths[owners]
+
+
+def count_terms(
+    texts: pa.Array, vocabulary: pa.Array | None = None, window: int | None = None
+) -> TermCounts:
+    """Count the terms of a vocabulary in overlapping runs of ``window`` words of each text.
+
+    By default these are all terms that the texts have, and each text is one window.
+    """
     words = Words(texts, np.isin(np.arange(256), list(_SEPARATORS.encode())))
     encoded = words.spellings().dictionary_encode()
     whole = pc.utf8_lower(pc.utf8_trim(encoded.dictionary.view(pa.string()), _OUTER_PUNCTUATION))
@@ -52,12 +72,13 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCoun
     if vocabulary is None:
         vocabulary = pa.concat_arrays(forms).drop_null().unique()
 
-    owners, places = owners_of(words.counts), encoded.indices.to_numpy()
-    matches = []
+    owners, starts, n_words = _cover(words, window or words.counts.max(initial=1))
+    places, matches = encoded.indices.to_numpy(), []
     for form in forms:
         terms = pc.fill_null(pc.index_in(form, vocabulary), -1).to_numpy()[places]
         found = np.flatnonzero(terms >= 0)
-        matches.append(owners[found] << 32 | terms[found])
+        first, end = np.searchsorted(found, [starts, starts + n_words])
+        matches.append(owners_of(end - first) << 32 | terms[found][ranges(first, end - first)])
     pairs, counts = np.unique(np.concatenate(matches), return_counts=True)
-    owners = pairs >> 32
-    return TermCounts(vocabulary, owners, pairs & 0xFFFFFFFF, counts, words.counts[owners])
+    windows, terms = pairs >> 32, pairs & 0xFFFFFFFF
+    return TermCounts(vocabulary, owners[windows], windows, terms, counts, n_words[windows])

@@ -4,10 +4,14 @@ A few words make a text toxic, and over all its words its nearest examples would
 topic. So texts match only in the terms that the labels tie to toxicity; there is no word list.
 In that space the search is exact. Votes are weighted by closeness, and a logistic curve fitted to
 the examples' votes on each other turns them into a probability.
+
+Cosines fall as a text grows. So a text is read in overlapping windows as long as a typical example,
+and the window with the most toxic vote speaks for it, in calibration as in scoring.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +82,10 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples with their ids and labels, and the curve that calibrates their votes."""
+    """The indexed examples with their ids and labels, and the curve that calibrates their votes.
+
+    ``window`` is the number of words of a text that are voted on together.
+    """
 
     vocabulary: pa.Array
     idf: np.ndarray
@@ -86,29 +93,50 @@ class ToxicityModel:
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
+    window: int
     curve: np.ndarray
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """Weigh toxic against clean neighbours, from -1 to 1. Few or distant ones count little."""
         return float(np.sum(cosines * (2 * self.labels[examples] - 1))) / self.neighbours
 
+    def strongest_windows(
+        self, texts: pa.Array, left_out: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Give each text with terms, those terms, and its most toxic window's examples and cosines.
+
+        ``left_out`` holds for each text the number of an example that may not vote on it.
+        """
+        found = count_terms(texts, self.vocabulary, self.window)
+        terms, weights = found.terms, found.unit_weights(self.idf)
+
+        def nearest(text: int, own: slice) -> tuple[np.ndarray, np.ndarray]:
+            if left_out is None:
+                return self.index.nearest(terms[own], weights[own], self.neighbours)
+            examples, cosines = self.index.nearest(terms[own], weights[own], self.neighbours + 1)
+            others = np.flatnonzero(examples != left_out[text])[: self.neighbours]
+            return examples[others], cosines[others]
+
+        for start, end in pairwise(run_offsets(found.texts).tolist()):
+            text, runs = int(found.texts[start]), start + run_offsets(found.windows[start:end])
+            windows = (nearest(text, slice(*run)) for run in pairwise(runs.tolist()))
+            examples, cosines = max(windows, key=lambda near: self.vote(*near))
+            yield text, np.unique(terms[start:end]), examples, cosines
+
     def score(self, texts: pa.Array) -> pa.Array:
         """Score texts, and give the evidence."""
-        found = count_terms(texts, self.vocabulary)
-        owners, terms, weights = found.texts, found.terms, found.unit_weights(self.idf)
         names = self.vocabulary.to_numpy(zero_copy_only=False)
 
-        def judge(own: slice) -> tuple:
-            examples, cosines = self.index.nearest(terms[own], weights[own], self.neighbours)
+        def judge(terms: np.ndarray, examples: np.ndarray, cosines: np.ndarray) -> tuple:
             score = float(_logistic(self.curve[0] + self.curve[1] * self.vote(examples, cosines)))
             evidence = (self.doc_ids[examples], self.labels[examples], cosines)
             neighbours = list(zip(*(values.tolist() for values in evidence)))
-            return score, int(score >= 0.5), names[terms[own]].tolist(), neighbours
+            return score, int(score >= 0.5), names[terms].tolist(), neighbours
 
-        verdicts = [judge(slice(0))] * len(texts)
-        runs = run_offsets(owners).tolist()
-        for start, end in zip(runs, runs[1:]):
-            verdicts[owners[start]] = judge(slice(start, end))
+        nothing = np.zeros(0, np.int64)
+        verdicts = [judge(nothing, nothing, nothing)] * len(texts)
+        for text, *evidence in self.strongest_windows(texts):
+            verdicts[text] = judge(*evidence)
         return pa.array(verdicts, _SCORES)
 
 
@@ -179,19 +207,55 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return 1 + np.log((1 + docs.count()) / (1 + frequencies))
 
 
-def _vectors(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray) -> pa.Table:
-    """Collect the ``weight`` of each ``term`` of each ``example``, ordered by those two."""
+def _typical_length(examples: DataFrame, vocabulary: pa.Array) -> int:
+    """Give the median number of words of the examples that have terms, or 1 if none has."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = count_terms(batch["text"], vocabulary)
+            yield pa.record_batch({"n_words": found.n_words[run_heads(found.texts)]})
+
+    lengths = examples.mapInArrow(measure, "n_words long")
+    return int(lengths.agg(F.median("n_words")).first()[0] or 1)
+
+
+def _vectors(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray, window: int) -> pa.Table:
+    """Collect the ``weight`` of each ``term`` of each ``example``, ordered by those two.
+
+    A long example has all its terms but the length of one window, or it would be near to nothing.
+    """
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = count_terms(batch["text"], vocabulary)
-            columns = [batch["example"].take(found.texts), found.terms, found.unit_weights(idf)]
+            weights = replace(found, n_words=np.minimum(found.n_words, window)).unit_weights(idf)
+            columns = [batch["example"].take(found.texts), found.terms, weights]
             yield pa.record_batch(columns, ["example", "term", "weight"])
 
     vectors = examples.mapInArrow(weigh, "example long, term long, weight double").toArrow()
     return vectors.sort_by([("example", "ascending"), ("term", "ascending")])
 
 
+def _votes_of_others(
+    examples: DataFrame, model: ToxicityModel, keys: np.ndarray, numbers: np.ndarray
+) -> np.ndarray:
+    """Give the other examples' vote on the strongest window of each, in the order of ``keys``.
+
+    ``keys`` are the sorted values of ``example``, and ``numbers`` their places in the index.
+    """
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = numbers[np.searchsorted(keys, batch["example"].to_numpy())]
+            votes = np.zeros(len(batch))
+            for text, _, near, cosines in model.strongest_windows(batch["text"], own):
+                votes[text] = model.vote(near, cosines)
+            yield pa.record_batch({"example": batch["example"], "vote": votes})
+
+    voted = examples.mapInArrow(vote, "example long, vote double").toArrow()
+    return voted.sort_by("example")["vote"].to_numpy()
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -214,9 +278,10 @@ def fit_toxicity_model(
     examples = settle(sample.withColumn("example", F.xxhash64("doc_id", "text")))
     vocabulary = _select_terms(examples, max_terms)
     idf = _inverse_frequencies(docs, vocabulary)
+    window = _typical_length(examples, vocabulary)
 
     listed = examples.drop("text").toArrow().sort_by("example")
-    vectors = _vectors(examples, vocabulary, idf)
+    vectors = _vectors(examples, vocabulary, idf, window)
     owners = np.searchsorted(listed["example"].to_numpy(), vectors["example"].to_numpy())
     terms, weights = vectors["term"].to_numpy(), vectors["weight"].to_numpy()
 
@@ -228,23 +293,19 @@ def fit_toxicity_model(
     index = BlockMaxIndex(numbers[owners], terms, weights, len(vocabulary))
     doc_ids, is_toxic = listed["doc_id"].to_numpy(), listed["label"].to_numpy()
     model = ToxicityModel(
-        vocabulary, idf, index, doc_ids[order], is_toxic[order], neighbours, np.zeros(2)
+        vocabulary, idf, index, doc_ids[order], is_toxic[order], neighbours, window, np.zeros(2)
     )
-
-    votes = np.zeros(len(listed))
-    runs = run_offsets(owners).tolist()
-    for start, end in zip(runs, runs[1:]):
-        near, cosines = index.nearest(terms[start:end], weights[start:end], neighbours + 1)
-        others = np.flatnonzero(near != numbers[owners[start]])[:neighbours]
-        votes[owners[start]] = model.vote(near[others], cosines[others])
+    votes = _votes_of_others(examples, model, listed["example"].to_numpy(), numbers)
     return replace(model, curve=calibrate(votes, is_toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 up.
 
-    The evidence is the ``terms`` that the text has, and its nearest ``neighbours`` with their
-    ``doc_id``, ``toxic`` label and ``cosine``. Equally near examples are taken in index order.
+    A text of any length is read whole, and scores as its most toxic window. The evidence is all
+    ``terms`` that the text has, and that window's nearest ``neighbours`` with their ``doc_id``,
+    ``toxic`` label and ``cosine``. Equally near examples are taken in index order, and of equally
+    toxic windows the first.
 
     A score depends on the text alone, so repeated rows get the same one. A text without terms,
     such as a null or empty one, has no neighbours and scores as the examples without terms do.

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,19 @@ def test_terms_are_lower_cased_words_and_their_stems():
     }
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 8])
+def test_windows_overlap_and_cover_every_word_of_their_own_text(window):
+    texts = [" ".join(map(str, range(length))) for length in range(30)]
+    found = count_terms(pa.array(texts), window=window)
+    places = np.array(found.vocabulary.take(found.terms).to_pylist(), int)
+    for length in range(30):
+        own = np.unique(found.windows[found.texts == length])
+        spans = [set(places[found.windows == number]) for number in own]
+        assert set().union(*spans) == set(range(length))
+        assert all(len(span) == min(length, window) for span in spans)
+        assert all(len(first & second) >= window // 2 for first, second in pairwise(spans))
+
+
 def test_calibration_recovers_a_known_curve():
     rng = np.random.default_rng(15)
     votes = rng.uniform(-1, 1, 50_000)
@@ -78,10 +92,29 @@ def test_insults_are_learnt_from_labels_and_shown_as_evidence(spark):
     assert {(near["doc_id"] % 3, near["toxic"]) for near in inflected["neighbours"]} == {(0, 1)}
     lengths = math.sqrt(2 * idf**2 + 2) * math.sqrt(3 * idf**2 + 31)
     assert inflected["neighbours"][0]["cosine"] == pytest.approx(2 * idf**2 / lengths)
-    assert very_long["terms"] == short["terms"] and short["score"] > 0.9 > very_long["score"]
+    assert very_long["terms"] == short["terms"] and min(short["score"], very_long["score"]) > 0.9
     assert all(0 < row["score"] < 0.05 and not row["neighbours"] for row in clean)
 
 
+def test_long_texts_score_as_their_most_toxic_passage(spark):
+    rng = random.Random(17)
+
+    def insulting(n):
+        return f"{prose(rng, 30)} {INSULTS[n % 3]}"
+
+    texts = [insulting(n) if n < 45 else prose(rng, 31) for n in range(300)]
+    labels = labels_of(spark, [(n, int(n < 45)) for n in range(300)])
+    model = fit_toxicity_model(numbered(spark, texts), labels)
+
+    passage, filler = insulting(0), prose(rng, 100_000)
+    all_toxic = " ".join(map(insulting, range(200_000 // 31 + 1)))
+    unseen = [all_toxic, f"{filler} {filler}", passage]
+    unseen += [f"{passage} {filler}", f"{filler} {passage} {filler}", f"{filler} {passage}"]
+    toxic, clean, alone, *hidden = by_id(score_toxicity(numbered(spark, unseen), model))
+    assert [row["predicted"] for row in (toxic, clean, alone, *hidden)] == [1, 0, 1, 1, 1, 1]
+    assert all(row["neighbours"] == alone["neighbours"] for row in hidden)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1), (2, 0)]])
 def test_too_few_labels_give_one_score_to_all(spark, labels):
     docs = documents(spark, [(1, "twice"), (1, "twice"), (2, None), (None, "no id")])
