@@ -28,7 +28,6 @@ from idlewatt.llm.labels import labelled_sample
 from idlewatt.llm.terms import count_terms
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_000
 NEIGHBOURS = 25
 
 # A term must be this many times as common in toxic examples as in the others, with a G statistic
@@ -165,8 +164,8 @@ def _g_statistic(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Co
     return 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
 
 
-def _select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """Pick the terms that are most surely tied to toxic examples."""
+def _select_terms(examples: DataFrame) -> pa.Array:
+    """Give every term that is tied to toxic examples, the surest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +185,6 @@ def _select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         .withColumn("g", _g_statistic(toxic, clean, n_toxic, n_clean))
         .where((toxic * n_clean >= _MIN_LIFT * clean * n_toxic) & (F.col("g") >= _MIN_G))
         .orderBy(F.desc("g"), "term")
-        .limit(max_terms)
         .toArrow()["term"]
         .combine_chunks()
     )
@@ -260,23 +258,22 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Index the documents that ``labels`` marks as ``toxic``, 1 or 0, by ``doc_id``.
 
-    The examples are a hashed sample of at most ``max_examples`` labelled ids, and have at most
-    ``max_terms`` terms. Together these bound the model, which every task receives. Document
-    frequencies are counted over all of ``docs``.
+    The examples are a hashed sample of at most ``max_examples`` labelled ids. The model, which
+    every task receives, has all terms that they tie to toxicity. Document frequencies are counted
+    over all of ``docs``.
 
     Null ids and labels are ignored, and an id with both labels is toxic. Without examples of both
     kinds there are no terms, and every text scores about the share of toxic examples.
     """
-    if min(max_examples, max_terms, neighbours) < 1:
-        raise ConfigurationError("examples, terms and neighbours must be positive")
+    if min(max_examples, neighbours) < 1:
+        raise ConfigurationError("examples and neighbours must be positive")
     sample = _distinct_examples(labelled_sample(docs, labels, "toxic", max_examples))
     examples = settle(sample.withColumn("example", F.xxhash64("doc_id", "text")))
-    vocabulary = _select_terms(examples, max_terms)
+    vocabulary = _select_terms(examples)
     idf = _inverse_frequencies(docs, vocabulary)
     window = _typical_length(examples, vocabulary)
 

@@ -115,6 +115,19 @@ def test_long_texts_score_as_their_most_toxic_passage(spark):
     assert all(row["neighbours"] == alone["neighbours"] for row in hidden)
 
 
+def test_every_insult_is_learnt_however_many_there_are(spark):
+    rng = random.Random(18)
+    insults = [f"{n:04}ish" for n in range(600)]
+    groups = [insults[start : start + 20] for start in range(0, 600, 20)]
+    texts = [f"{' '.join(rng.sample(group, 20))} {prose(rng, 10)}" for group in groups * 15]
+    texts += [prose(rng, 30) for _ in range(1000)]
+    labels = labels_of(spark, [(n, int(n < 450)) for n in range(len(texts))])
+    model = fit_toxicity_model(numbered(spark, texts), labels)
+    assert set(insults) <= set(model.vocabulary.to_pylist())
+    unseen = numbered(spark, [" ".join(group) for group in groups])
+    assert bag(score_toxicity(unseen, model), "predicted") == {(1,): 30}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1), (2, 0)]])
 def test_too_few_labels_give_one_score_to_all(spark, labels):
     docs = documents(spark, [(1, "twice"), (1, "twice"), (2, None), (None, "no id")])
