@@ -40,6 +40,18 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     assert bag(resample(docs, model, k=400, seed=1), "doc_id") != drawn
 
 
+def test_long_plausible_text_does_not_lose_its_place_to_short_junk(spark):
+    # The junk is made up for the test.
+    long_text, junk = prose(random.Random(19), 5000), "#$% @@! ^&*"
+    junk_counts = count_ngrams(numbered(spark, [junk]))
+    model = ImportanceModel(np.where(junk_counts > 0, -2.0, -0.01))
+    docs = numbered(spark, [long_text, junk])
+    plausible, implausible = importance_verdicts(docs, model).orderBy("doc_id").collect()
+    assert plausible["gumbel_key"] < implausible["gumbel_key"]
+    assert (plausible["kept"], implausible["kept"]) == (True, False)
+    assert bag(resample(docs, model), "doc_id") == {(0,): 1}
+
+
 def test_every_ngram_is_counted_and_none_spans_two_texts(spark):
     texts = [*ODD_TEXTS, prose(random.Random(12), 200_000), "same", "same"]
     expected = sum(max(4 * len(split_words(text)) - 2, 0) for text in texts)
