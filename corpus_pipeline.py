@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt.llm import recipe
-from idlewatt.llm.bpe import encode_texts
+from idlewatt.llm.bpe import encode_and_verify
 from idlewatt.llm.importance import resample
 from idlewatt.llm.jaccard_join import drop_near_duplicates
 from idlewatt.llm.line_dedup import remove_boilerplate_lines
@@ -63,8 +63,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ``ids`` and their number. A null text has none."""
-    encoded = encode_texts(_documents(docs), load_vocabulary(recipe.ENCODING_VOCABULARY))
+    """Replace each row's text by its token ``ids`` and their number. A null text has none.
+
+    The ids are decoded again, and ``round_trips`` tells whether that gives exactly the text. A row
+    stays either way.
+    """
+    encoded = encode_and_verify(_documents(docs), load_vocabulary(recipe.ENCODING_VOCABULARY))
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
 
 

@@ -176,6 +176,22 @@ def decode_ids(
     return docs.withColumn(output, decode(ids))
 
 
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add each text's ``ids``, and ``round_trips``: whether they decode to exactly that text.
+
+    They don't where the vocabulary normalizes the text. A null text counts as empty. One Python
+    process encodes, decodes and compares, so the decoded text is never sent back.
+    """
+
+    def verify(texts: pa.Array) -> pa.Array:
+        id_lists = encode_batch(vocabulary, texts)
+        decoded = decode_batch(vocabulary.spellings, id_lists)
+        return struct_array(ids=id_lists, round_trips=pc.equal(decoded, texts))
+
+    fields = "ids array<int>, round_trips boolean"
+    return with_fields(docs, batch_function(docs.sparkSession, verify, fields)(text_or_empty()))
+
+
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Do :func:`encode_texts` and :func:`decode_ids` in one Python process, to see what survives.
 

@@ -7,9 +7,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from idlewatt.llm.recipe import DOCUMENT_COLUMNS, ENCODING_VOCABULARY
+from idlewatt.llm.recipe import COUNTING_VOCABULARY, DOCUMENT_COLUMNS, ENCODING_VOCABULARY
 from tests.llm import test_jaccard_join, test_line_dedup
-from tests.llm.support import ODD_TEXTS, documents, split_words, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, numbered, split_words, with_clashes
 
 
 def check_stages(spark, data_dir: str, output, tokenizer_dir) -> list[list[dict]]:
@@ -54,6 +54,18 @@ def test_the_sample_is_cleaned_mixed_and_encoded(spark, sample_dir, tmp_path, to
     assert size(mixed) == pytest.approx(1.5 * size(distinct), rel=0.02)
 
 
+def test_the_last_stage_tells_which_ids_decode_to_their_text(spark, tokenizer_dir, monkeypatch):
+    def round_trips(texts):
+        encoded = corpus_pipeline.tokenize(spark, numbered(spark, texts), "")
+        return [row["round_trips"] for row in by_id(encoded)]
+
+    texts = [*ODD_TEXTS, "long " * 100_000]
+    assert round_trips(texts) == [True] * len(texts)
+    # This vocabulary lower-cases, so capitals can't come back.
+    monkeypatch.setattr(corpus_pipeline.recipe, "ENCODING_VOCABULARY", COUNTING_VOCABULARY)
+    assert round_trips(["loud ", "LOUD "]) == [True, False]
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_and_empty_tables_pass_through(spark, tmp_path, tokenizer_dir, is_empty):
     rows = [(n, text, [None, "web"][n % 2]) for n, text in enumerate(ODD_TEXTS)]
