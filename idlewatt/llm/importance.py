@@ -113,6 +113,13 @@ def fit_importance_model(
     return ImportanceModel(np.log((seen + smoothing) / (expected + smoothing)))
 
 
+def _plausible_count_and_mean_length(weighed: DataFrame) -> tuple[int, float]:
+    """Count the plausible texts, and give the mean ``n_words`` of all that have a word."""
+    is_plausible = F.col("log_weight") >= F.col("n_words") * math.log(PLAUSIBLE_RATIO)
+    mean_words = F.zeroifnull(F.avg(F.nullifzero("n_words")))
+    return tuple(weighed.agg(F.count_if(is_plausible), mean_words).first())
+
+
 def _draw(docs: DataFrame, model: ImportanceModel, k: int | None, seed: int) -> DataFrame:
     """Give each row's ``key``, ``log_weight`` and ``gumbel_key``, and whether it is ``kept``."""
     if k is not None and k < 0:
@@ -120,19 +127,19 @@ def _draw(docs: DataFrame, model: ImportanceModel, k: int | None, seed: int) ->
     weigh = batch_function(docs.sparkSession, model.weigh, "n_words long, log_weight double")
     weighed = docs.select(row_key("text").alias("key"), weigh(text_or_empty()).alias("weighed"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 12) + 0.5) / 2.0**52
-    drawn = materialize(weighed.select("key", "weighed.*")).withColumn(
-        "gumbel_key", F.col("log_weight") - F.log(-F.log(uniform))
-    )
-
+    weighed = materialize(weighed.select("key", "weighed.*"))
+    log_weight = F.col("log_weight")
     if k is None:
-        # A cut on whole-text weights would rank short junk above long, slightly unusual prose.
-        is_kept = F.col("log_weight") >= F.col("n_words") * math.log(PLAUSIBLE_RATIO)
-    else:
-        # Repeated rows tie. Their part of the checkpoint, which no retry changes, spreads them.
-        keys = drawn.select("gumbel_key", F.spark_partition_id().alias("part")).dropna()
-        ranked = number_rows(keys, [F.desc("gumbel_key"), "part"], "rank")
-        cutoff = ranked.where(F.col("rank") <= k).agg(F.min("gumbel_key")).first()[0]
-        is_kept = F.col("gumbel_key") >= F.lit(cutoff).cast("double")
+        # Whole-text weights would rank short junk above long, slightly unusual prose.
+        k, mean_words = _plausible_count_and_mean_length(weighed)
+        log_weight = F.try_divide(log_weight, "n_words") * mean_words
+    drawn = weighed.withColumn("gumbel_key", log_weight - F.log(-F.log(uniform)))
+
+    # Repeated rows tie. Their part of the checkpoint, which no retry changes, spreads them.
+    keys = drawn.select("gumbel_key", F.spark_partition_id().alias("part")).dropna()
+    ranked = number_rows(keys, [F.desc("gumbel_key"), "part"], "rank")
+    cutoff = ranked.where(F.col("rank") <= k).agg(F.min("gumbel_key")).first()[0]
+    is_kept = F.col("gumbel_key") >= F.lit(cutoff).cast("double")
     return drawn.withColumn("kept", F.coalesce(is_kept, F.lit(False)))
 
 
@@ -142,9 +149,11 @@ def importance_verdicts(
     """Draw ``k`` documents by Gumbel top-k, and give every row's verdict.
 
     The result has ``doc_id``, ``log_weight``, the noisy ``gumbel_key`` and ``kept``. Other columns
-    are ignored. By default the draw is among the documents that are plausible as target text, word
-    for word, and ``k`` is their number. All of them then stay, whatever their length and noise,
-    which makes this a filter that finds the corpus's share of junk by itself.
+    are ignored. Every text with a word takes part, and those with the ``k`` highest keys are kept.
+
+    By default ``k`` is the number of documents that are plausible as target text, word for word,
+    so the sample shrinks with the corpus's share of junk. The draw is then on that scale too: each
+    log weight enters its key as if the text had the corpus's mean length.
 
     A null or wordless text has no weight and is never drawn. The noise is a hash of the seed, id
     and text, so reruns agree and a null id is no obstacle. Repeated rows tie, and ties with the

@@ -47,7 +47,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each document against those labelled good, and tell whether it is drawn."""
+    """Weigh each document against those labelled good, and tell whether Gumbel top-k draws it."""
     docs = _texts(spark, data_dir)
     model = recipe.quality_model(docs, recipe.read_labels(spark, data_dir))
     return importance_verdicts(docs, model)

@@ -40,6 +40,19 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     assert bag(resample(docs, model, k=400, seed=1), "doc_id") != drawn
 
 
+def test_a_sample_of_the_default_size_is_drawn_by_its_noisy_keys(spark):
+    # Per word, the short texts are just plausible and the long ones just not.
+    model = ImportanceModel(np.full(8, -0.3))
+    docs = numbered(spark, ["one", "one two"] * 100)
+    samples = []
+    for seed in (0, 1):
+        rows = importance_verdicts(docs, model, seed=seed).orderBy(F.desc("gumbel_key")).collect()
+        assert [row["kept"] for row in rows] == [True] * 100 + [False] * 100
+        samples.append({row["doc_id"] for row in rows[:100]})
+        assert 20 < sum(doc_id % 2 for doc_id in samples[-1]) < 50
+    assert samples[0] != samples[1]
+
+
 def test_long_plausible_text_does_not_lose_its_place_to_short_junk(spark):
     # The junk is made up for the test.
     long_text, junk = prose(random.Random(19), 5000), "#$% @@! ^&*"
@@ -47,7 +60,8 @@ def test_long_plausible_text_does_not_lose_its_place_to_short_junk(spark):
     model = ImportanceModel(np.where(junk_counts > 0, -2.0, -0.01))
     docs = numbered(spark, [long_text, junk])
     plausible, implausible = importance_verdicts(docs, model).orderBy("doc_id").collect()
-    assert plausible["gumbel_key"] < implausible["gumbel_key"]
+    assert plausible["log_weight"] < implausible["log_weight"]
+    assert plausible["gumbel_key"] > implausible["gumbel_key"]
     assert (plausible["kept"], implausible["kept"]) == (True, False)
     assert bag(resample(docs, model), "doc_id") == {(0,): 1}
 
