@@ -7,13 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from idlewatt.session import materialize, temporary_settings
+from idlewatt.session import bound_batches, materialize, temporary_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-BATCH_BYTES = 8 << 20
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -68,15 +65,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches to :data:`BATCH_BYTES`, unless the session has a limit of its own.
-
-    A Python task needs some twenty times the size of its batch, so this bounds its memory.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-
-
 def batch_function(
     spark: SparkSession,
     function: Callable[..., pa.Array],

@@ -21,17 +21,10 @@ from pyspark.sql import functions as F
 
 from idlewatt.errors import ConfigurationError
 from idlewatt.llm.arrays import Words, mix, owners_of, run_heads, struct_array, window_hashes
-from idlewatt.llm.documents import (
-    batch_function,
-    bound_batches,
-    pack,
-    row_key,
-    text_or_empty,
-    unpack,
-)
+from idlewatt.llm.documents import batch_function, pack, row_key, text_or_empty, unpack
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.numbering import number_rows
-from idlewatt.session import materialize
+from idlewatt.session import bound_batches, materialize
 
 BUCKETS = 1 << 16
 SMOOTHING = 10.0

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from idlewatt import schemas
 from idlewatt.errors import ConfigurationError
 from idlewatt.operators.joins import narrow_to
-from idlewatt.session import materialize
+from idlewatt.session import bound_batches, materialize
 from idlewatt.sources import http
 
 cloudpickle.register_pickle_by_value(http)
@@ -147,6 +147,7 @@ class RecordedFeed(PagedFeed):
 
     def request(self, pages: DataFrame, *, stop_at_end: bool = True) -> DataFrame:
         """Request the pages, each with its recorded answers joined on for the transport to give."""
+        bound_batches(pages.sparkSession)
         pages = materialize(self.settings.fill_in(pages))
         asked = narrow_to(self._answers, pages, PAGE, pages.count())
         recorded = first_answers(asked, pages, "status", "body")

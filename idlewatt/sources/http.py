@@ -34,7 +34,9 @@ ATTEMPTS = pa.schema(
     }
 )
 
-_BODY_CHARACTERS_PER_BATCH = 32 * 2**20
+_BODY_CHARACTERS_PER_BATCH = 2**20
+_ATTEMPTS_PER_BATCH = 1000
+_PAGES_UNPACKED_AT_ONCE = 32
 
 # A page to request: its run's settings and its ``page_offset``.
 Page = Mapping[str, Any]
@@ -87,6 +89,13 @@ def _record_count(body: str | None) -> int | None:
     return 0
 
 
+def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
+    """Unpack a few pages at a time, since recorded bodies are much larger as Python text."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _PAGES_UNPACKED_AT_ONCE):
+            yield from batch.slice(first, _PAGES_UNPACKED_AT_ONCE).to_pylist()
+
+
 @dataclass(frozen=True)
 class PageRequester:
     """Requests a task's pages in order, with retries, and reports every attempt.
@@ -100,7 +109,7 @@ class PageRequester:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ended_run, pending, characters = None, [], 0
-        for page in (page for batch in batches for page in batch.to_pylist()):
+        for page in _pages(batches):
             if self.stop_at_end and page["run_id"] == ended_run:
                 continue
             attempts, record_count = self.request(page)
@@ -108,7 +117,7 @@ class PageRequester:
                 ended_run = page["run_id"]
             pending += attempts
             characters += sum(len(attempt["body"] or "") for attempt in attempts)
-            if characters >= _BODY_CHARACTERS_PER_BATCH:
+            if characters >= _BODY_CHARACTERS_PER_BATCH or len(pending) >= _ATTEMPTS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(pending, ATTEMPTS)
                 pending, characters = [], 0
         yield pa.RecordBatch.from_pylist(pending, ATTEMPTS)
