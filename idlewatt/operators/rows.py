@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from idlewatt.errors import MissingColumnsError
 from idlewatt.functions.text import quoted
+from idlewatt.operators.partitions import spread_in_order
 
 COPIES_PER_CHUNK = 10_000
 
+# A key with about this many rows would hold up the task that gets them all.
+HOT_KEY_ROWS = 500_000
+_SAMPLED_PER_HOT_KEY = 50
+
 
 def require_columns(table: DataFrame, required: Iterable[str], table_name: str) -> DataFrame:
     """Return the table if it has the columns; otherwise fail, naming the absent ones in order."""
@@ -51,6 +56,23 @@ def keep_last(
     )
 
 
+def keep_last_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], copies: str | None = None
+) -> DataFrame:
+    """Give the rows of :func:`keep_last` in ranges of their keys, with one shuffle for both.
+
+    Where most keys have one row, dropping copies before the shuffle only adds a sort and widens
+    the rows. So that is done just for the keys that a sample shows to be hot, whose rows come
+    after all the ranges. The sample has no say in which rows are kept.
+    """
+    key_hash = F.xxhash64(*keys)
+    sample = rows.select(key_hash.alias("hash")).sample(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, 0)
+    hot = sample.groupBy("hash").count().where(F.col("count") >= _SAMPLED_PER_HOT_KEY).collect()
+    is_hot = key_hash.isin([row["hash"] for row in hot])
+    parts = [spread_in_order(rows.where(~is_hot), keys), rows.where(is_hot)]
+    return union_by_name(keep_last(part, keys, order, copies) for part in parts)
+
+
 def lowest_last(integer: str) -> Column:
     """Reverse an integer column's place in the order of :func:`keep_last`."""
     return F.bitwise_not(integer)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.errors import AccessDeniedError, IncompleteFeedError
-from idlewatt.operators.rows import keep_last, lowest_last, union_by_name
+from idlewatt.operators.rows import keep_last, keep_last_in_order, lowest_last, union_by_name
 from idlewatt.plans.feed import loads
 from idlewatt.plans.feed.pages import LandedFeed
 from idlewatt.plans.ingest.merges import stored_order
@@ -120,14 +120,10 @@ def backfill(feed: LandedFeed, raw_path: str) -> DataFrame:
     stored = valid_reports(table.read())
     fetched = feed.rules.complete(loads.whole_feed_records(feed))
     fetch_order = [lowest_last("run_id"), lowest_last("page_offset"), "pos"]
-    rivals = union_by_name(
-        [
-            stored.withColumn("_stored", F.struct(F.lit(True), *stored_order(stored))),
-            fetched.withColumn("_fetched", F.struct(*fetch_order)),
-        ]
-    )
-    winners = keep_last(rivals, REPORT_KEY, ["_stored", "_fetched"])
-    return table.replace(winners.drop("_stored", "_fetched"))
+    rivals = union_by_name([stored.withColumn("_stored", F.lit(True)), fetched])
+    stored_place = F.when(F.col("_stored"), F.struct(*stored_order(stored)))
+    winners = keep_last_in_order(rivals, REPORT_KEY, [stored_place, *fetch_order])
+    return table.replace(winners.drop("_stored"), in_day_order=True)
 
 
 def audit_runs(feed: LandedFeed, stored: StoredKeys, audit_path: str) -> DataFrame:

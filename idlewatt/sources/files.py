@@ -31,6 +31,10 @@ class Location:
         """Tell whether this is a single file."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """Give a file's length in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> Iterator[str]:
         """Name a folder's entries; none if it is absent."""
         statuses = self._fs.listStatus(self._path) if self.exists() else []

@@ -78,6 +78,15 @@ def valid_reports(reports: DataFrame) -> DataFrame:
     return drop_incomplete(_parsed_once(reports), REPORT_KEY)
 
 
+def _by_month(reports: DataFrame) -> DataFrame:
+    """Have files hold whole months, or part of a large one, so a reader can skip the others."""
+    return (
+        reports.withColumn("_month", F.trunc("period", "month"))
+        .hint("rebalance", "_month")
+        .drop("_month")
+    )
+
+
 def _newest_day() -> Column:
     return F.unix_date(F.max("last_day"))
 
@@ -202,15 +211,18 @@ class RawTable:
         scans = self._folder.scans([part for part in self._parts() if part not in known])
         return union_by_name([empty_table(self._spark, schema), *scans]).select(*schema.names)
 
-    def replace(self, reports: DataFrame) -> DataFrame:
-        """Make these the only rows, and return them as written. They may derive from this table."""
-        part = self._stage(reports)
+    def replace(self, reports: DataFrame, *, in_day_order: bool = False) -> DataFrame:
+        """Make these the only rows, and return them as written. They may derive from this table.
+
+        Rows that are partitioned ``in_day_order`` already are written without another shuffle.
+        """
+        part = self._stage(reports if in_day_order else _by_month(reports))
         self._commit([part])
         return self._folder.read_parts([part])
 
     def append(self, reports: DataFrame) -> DataFrame:
         """Add rows, all or none, and return them as written. They may bring new columns."""
-        keys, part = self.keys(), self._stage(reports)
+        keys, part = self.keys(), self._stage(_by_month(reports))
         written = self._folder.read_parts([part])
         if not self.rows_written:
             return written
@@ -230,13 +242,7 @@ class RawTable:
                 f"{self.path} holds files that this library didn't write; "
                 "load into a working copy of it"
             )
-        # Files hold whole months, or part of a large one, so a reader of some days skips the rest.
-        by_month = (
-            reports.withColumn("_month", F.trunc("period", "month"))
-            .hint("rebalance", "_month")
-            .drop("_month")
-        )
-        rows, count = observed(by_month.sortWithinPartitions("period"), F.count("*"))
+        rows, count = observed(reports.sortWithinPartitions("period"), F.count("*"))
         part = self._folder.stage(_TABLE, rows)
         self.rows_written = count() or 0
         return part
