@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlewatt.operators.joins import lookup
+from idlewatt.operators.partitions import aggregate_days
 
 Reducer = Callable[[str], Column]
 
@@ -35,8 +36,7 @@ def merge_intervals(
     reach = F.max("end_day").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        intervals.groupBy(*keys, "start_day")
-        .agg(latest_end, *carried)
+        aggregate_days(intervals, keys, "start_day", latest_end, *carried)
         .withColumn("_after_gap", F.col("start_day") > reach)
         .withColumn("_merged", F.count_if("_after_gap").over(so_far))
         .groupBy(*keys, "_merged")

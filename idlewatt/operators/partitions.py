@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from statistics import fmean
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from idlewatt.sources.files import Location
 
@@ -33,3 +33,19 @@ def spread_in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows into ranges of their keys, as many as the files behind them need."""
     tasks = _task_count(rows)
     return rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
+
+
+def aggregate_days(
+    rows: DataFrame, keys: Sequence[str], day: str, *aggregates: Column
+) -> DataFrame:
+    """Reduce rows to one per key and day, for a window over each key's days to follow.
+
+    Large input is shuffled before it is aggregated, as a scan would otherwise hold nearly all its
+    rows in a hash table. That shuffle is by day as well, so a hot key is spread over the tasks and
+    reaches its window with one row per day. Without keys, the calendar bounds the hash table.
+    """
+    tasks = _task_count(rows) if keys else None
+    if not tasks:
+        return rows.groupBy(*keys, day).agg(*aggregates)
+    days = rows.repartition(tasks, *keys, day).groupBy(*keys, day).agg(*aggregates)
+    return days.repartition(tasks, *keys)

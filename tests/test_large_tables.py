@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from idlewatt.operators import partitions, rows
 from idlewatt.plans.ingest import duckdb_sql as ingest_sql
 from idlewatt.plans.ingest import queries as ingest
+from idlewatt.plans.model import duckdb_sql as model_sql
+from idlewatt.plans.model import queries as model
 from tests.support import assert_matches_sql, measured, plan_nodes, recorded_plans, rows_of
 
 
@@ -21,6 +23,13 @@ def shuffles_of_the_raw_write(plans: list[str]) -> set[str]:
     return {re.search(r"Arguments: (\w+)", node)[1] for node in plan_nodes([write], "Exchange")}
 
 
+def sized_shuffles(plans: list[str]) -> set[str]:
+    """Give the keys of the shuffles that have more tasks than the session's eight."""
+    pattern = r"hashpartitioning\(([^()]*), (\d+)\), REPARTITION_BY_NUM"
+    found = re.findall(pattern, "\n".join(plans))
+    return {re.sub(r"#\w+", "", keys) for keys, tasks in found if int(tasks) > 8}
+
+
 def test_more_files_get_more_tasks(spark, tmp_path, small_tasks):
     counts = []
     for _ in range(2):
@@ -43,3 +52,10 @@ def test_a_backfill_shuffles_its_rows_once(spark, messy_dir, small_tasks):
         merged = ingest.ingest_backfill(spark, messy_dir)
     assert shuffles_of_the_raw_write(plans) == {"rangepartitioning"}
     assert_matches_sql(merged, ingest_sql.BACKFILLED_TABLE, messy_dir)
+
+
+def test_history_is_merged_in_tasks_sized_to_the_input(spark, messy_dir, small_tasks):
+    with recorded_plans(spark) as plans:
+        merged = model.merge_star_history(spark, messy_dir)
+    assert sized_shuffles(plans) == {"facility, generator, start_day", "facility, generator"}
+    assert_matches_sql(merged, model_sql.MERGED_HISTORY, messy_dir)
