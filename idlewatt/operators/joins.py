@@ -51,6 +51,20 @@ def narrow_to(
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def sift(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Narrow a table as :func:`narrow_to` does, for a batch of any size.
+
+    Each of the batch's keys sets one bit in a bitmap of bounded size, which is broadcast. A row
+    that joins always stays. Of the others, about one in thirteen does for ten million keys.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(MAX_BROADCAST_HASHES))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the keys that several rows have, with their number of ``copies``."""
     return table.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

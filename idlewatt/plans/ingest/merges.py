@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlewatt.operators.joins import lookup, narrow_to
+from idlewatt.operators.joins import lookup, sift
 from idlewatt.operators.rows import keep_last, lowest_last, union_by_name
 from idlewatt.schemas import REPORT_KEY
 from idlewatt.session import materialize, side_by_side
@@ -74,7 +74,7 @@ def discarded_revisions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     arrived = valid_reports(arrivals).select(
         "record_id", *REPORT_KEY, F.col("facility_name").alias("arrived_name")
     )
-    nearby = narrow_to(valid_reports(stored), arrived, REPORT_KEY, arrivals.count())
+    nearby = sift(valid_reports(stored), arrived, REPORT_KEY)
     order = stored_order(stored)
     revisited = lookup(nearby, arrived.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
     latest = keep_last(revisited.select(*REPORT_KEY, *order), REPORT_KEY, order)

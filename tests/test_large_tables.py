@@ -3,14 +3,26 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlewatt.operators import partitions, rows
+from idlewatt.operators import joins, partitions, rows
 from idlewatt.plans.ingest import duckdb_sql as ingest_sql
 from idlewatt.plans.ingest import queries as ingest
 from idlewatt.plans.model import duckdb_sql as model_sql
 from idlewatt.plans.model import queries as model
-from tests.support import assert_matches_sql, measured, plan_nodes, recorded_plans, rows_of
+from idlewatt.session import temporary_settings
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    day,
+    measured,
+    midnight,
+    plan_nodes,
+    recorded_plans,
+    rows_of,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -18,11 +30,31 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(partitions, "FILE_BYTES_PER_TASK", 500)
 
 
+@pytest.fixture
+def long_outage_dir(tmp_path) -> str:
+    """One unit that is out for 2,000 days, and three arrivals that rename it."""
+    stored = [(n, day(n).isoformat(), "A", "Old", "1") for n in range(2000)]
+    arrived = [(n, 1, NOON, midnight(day(n)), "A", "New", "1") for n in (1998, 1999, 2000)]
+    return write_dataset(tmp_path, {"raw_outages": stored, "outage_arrivals": arrived})
+
+
 def shuffles_of_the_raw_write(plans: list[str]) -> set[str]:
     (write,) = [plan for plan in plans if "WriteFiles" in plan and "/data/raw-" in plan]
     return {re.search(r"Arguments: (\w+)", node)[1] for node in plan_nodes([write], "Exchange")}
 
 
+def shuffled_rows(table: DataFrame) -> list[int]:
+    """Compute a table, and give the number of rows in each of its shuffles."""
+    with temporary_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        table = table.select("*")
+        table.collect()
+    nodes = [table._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    shuffles = [node for node in nodes if node.nodeName() == "Exchange"]
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
+
+
 def sized_shuffles(plans: list[str]) -> set[str]:
     """Give the keys of the shuffles that have more tasks than the session's eight."""
     pattern = r"hashpartitioning\(([^()]*), (\d+)\), REPARTITION_BY_NUM"
@@ -59,3 +91,13 @@ def test_history_is_merged_in_tasks_sized_to_the_input(spark, messy_dir, small_t
         merged = model.merge_star_history(spark, messy_dir)
     assert sized_shuffles(plans) == {"facility, generator, start_day", "facility, generator"}
     assert_matches_sql(merged, model_sql.MERGED_HISTORY, messy_dir)
+
+
+def test_a_batch_beyond_the_broadcast_limit_still_narrows_the_stored_rows(
+    spark, long_outage_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 2)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        revisions = ingest.ignored_revisions(spark, long_outage_dir)
+        assert max(shuffled_rows(revisions)) < 200
+    assert rows_of(revisions, "record_id", "stored_name") == [(1998, "Old"), (1999, "Old")]
