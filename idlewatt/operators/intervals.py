@@ -63,9 +63,10 @@ def boundary_counts(
     is_start = F.col("is_start")
     by_day = Window.partitionBy(*keys).orderBy("day")
     return (
-        intervals.select(*keys, *sum_at_start, _boundaries())
-        .groupBy(*keys, "day")
-        .agg(
+        aggregate_days(
+            intervals.select(*keys, *sum_at_start, _boundaries()),
+            keys,
+            "day",
             F.sum(F.when(is_start, 1).otherwise(-1)).alias("change"),
             *[F.sum(F.when(is_start, F.col(c)).otherwise(0)).alias(c) for c in sum_at_start],
         )

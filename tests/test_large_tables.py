@@ -11,6 +11,8 @@ from idlewatt.plans.ingest import duckdb_sql as ingest_sql
 from idlewatt.plans.ingest import queries as ingest
 from idlewatt.plans.model import duckdb_sql as model_sql
 from idlewatt.plans.model import queries as model
+from idlewatt.plans.reports import duckdb_sql as reports_sql
+from idlewatt.plans.reports import queries as reports
 from idlewatt.session import temporary_settings
 from tests.support import (
     NOON,
@@ -101,3 +103,10 @@ def test_a_batch_beyond_the_broadcast_limit_still_narrows_the_stored_rows(
         revisions = ingest.ignored_revisions(spark, long_outage_dir)
         assert max(shuffled_rows(revisions)) < 200
     assert rows_of(revisions, "record_id", "stored_name") == [(1998, "Old"), (1999, "Old")]
+
+
+def test_site_spans_are_found_in_tasks_sized_to_the_input(spark, messy_dir, small_tasks):
+    with recorded_plans(spark) as plans:
+        spans = reports.facility_outage_spans(spark, messy_dir)
+        assert_matches_sql(spans, reports_sql.OUTAGE_SPANS, messy_dir)
+    assert sized_shuffles(plans) >= {"plant_key", "facility_id, day", "facility_id"}
