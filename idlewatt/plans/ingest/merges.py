@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.operators.joins import lookup, sift
-from idlewatt.operators.rows import keep_last, lowest_last, union_by_name
+from idlewatt.operators.rows import keep_last, keep_last_in_order, lowest_last, union_by_name
 from idlewatt.schemas import REPORT_KEY
 from idlewatt.session import materialize, side_by_side
 from idlewatt.sources.raw_table import RawTable, StoredKeys, valid_reports
@@ -66,7 +66,8 @@ def upsert_and_compact(arrivals: DataFrame, raw_path: str) -> DataFrame:
     table = RawTable(arrivals.sparkSession, raw_path)
     rivals = union_by_name([table.read().drop("copies"), arrivals.withColumn("_new", F.lit(True))])
     order = ["_new", *stored_order(rivals)]
-    return table.replace(keep_last(valid_reports(rivals), REPORT_KEY, order, "copies").drop("_new"))
+    kept = keep_last_in_order(valid_reports(rivals), REPORT_KEY, order, "copies")
+    return table.replace(kept.drop("_new"), in_day_order=True)
 
 
 def discarded_revisions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:

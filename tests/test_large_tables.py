@@ -110,3 +110,10 @@ def test_site_spans_are_found_in_tasks_sized_to_the_input(spark, messy_dir, smal
         spans = reports.facility_outage_spans(spark, messy_dir)
         assert_matches_sql(spans, reports_sql.OUTAGE_SPANS, messy_dir)
     assert sized_shuffles(plans) >= {"plant_key", "facility_id, day", "facility_id"}
+
+
+def test_a_compaction_shuffles_its_rows_once(spark, messy_dir, small_tasks):
+    with recorded_plans(spark) as plans:
+        compacted = ingest.compact_keep_last(spark, messy_dir)
+    assert shuffles_of_the_raw_write(plans) == {"rangepartitioning"}
+    assert_matches_sql(compacted, ingest_sql.COMPACTED_TABLE, messy_dir)
