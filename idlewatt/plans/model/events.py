@@ -12,9 +12,10 @@ from idlewatt.functions.text import quoted
 from idlewatt.operators import day_runs
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.numbering import close_gaps, number_rows, stamp_order
+from idlewatt.operators.partitions import aggregate_days
 from idlewatt.operators.rows import repeat_rows
 from idlewatt.plans.model.dimensions import latest_name
-from idlewatt.schemas import REPORT_KEY, UNIT
+from idlewatt.schemas import UNIT
 from idlewatt.session import materialize
 
 
@@ -112,8 +113,7 @@ def _split_intervals(reports: DataFrame) -> DataFrame:
     joins_before, joins_after = F.col("joins_before"), F.col("joins_after")
     alone = copies - joins_before.cast("int") - joins_after.cast("int")
     return (
-        reports.groupBy(*REPORT_KEY)
-        .count()
+        aggregate_days(reports, UNIT, "period", F.count("*").alias("count"))
         .withColumns(
             {
                 "joins_before": F.lag(day).over(by_day).eqNullSafe(F.date_sub(day, 1)),

@@ -117,3 +117,10 @@ def test_a_compaction_shuffles_its_rows_once(spark, messy_dir, small_tasks):
         compacted = ingest.compact_keep_last(spark, messy_dir)
     assert shuffles_of_the_raw_write(plans) == {"rangepartitioning"}
     assert_matches_sql(compacted, ingest_sql.COMPACTED_TABLE, messy_dir)
+
+
+def test_repeats_are_split_in_tasks_sized_to_the_input(spark, messy_dir, small_tasks):
+    with recorded_plans(spark) as plans:
+        fact = model.build_fact_split_repeats(spark, messy_dir)
+    assert sized_shuffles(plans) == {"facility, generator, period", "facility, generator"}
+    assert_matches_sql(fact, model_sql.FACT_SPLIT_AT_REPEATS, messy_dir)
