@@ -59,6 +59,17 @@ def unpack_days(packed_days: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.transform(packed_days, unpack))))
 
 
+def distinct_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Give each day and key once, without null days. A task holds masks instead of single days."""
+    stretch = F.explode(F.sequence("packed_days.first", "packed_days.last")).alias(day)
+    return (
+        pack_days(rows, keys, day)
+        .select(stretch, *keys, F.col("packed_days.mask").alias("_mask"))
+        .where(F.bit_get("_mask", _bit(day)) == 1)
+        .drop("_mask")
+    )
+
+
 def day_sets(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give one row per key, with its distinct days as the sorted array ``days``."""
     days = unpack_days(F.collect_list("packed_days")).alias("days")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt.operators import rows
+from idlewatt.operators.day_runs import distinct_days
 from idlewatt.plans.feed.pages import flatten_answers
 from idlewatt.plans.ingest.merges import stored_order
 from idlewatt.schemas import REPORT_COLUMNS, REPORT_KEY, UNIT
@@ -61,7 +62,7 @@ def key_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the keys that the raw table will hold once the landed batches are merged."""
     data = Dataset(spark, data_dir)
     both = rows.union_by_name([data.reports(), valid_reports(data.arrivals())])
-    return both.select(*REPORT_KEY).distinct()
+    return distinct_days(both, UNIT, "period")
 
 
 def anti_join_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from idlewatt.operators import joins, partitions, rows
 from idlewatt.plans.ingest import duckdb_sql as ingest_sql
 from idlewatt.plans.ingest import queries as ingest
+from idlewatt.plans.ingest import steps as ingest_steps
 from idlewatt.plans.model import duckdb_sql as model_sql
 from idlewatt.plans.model import queries as model
 from idlewatt.plans.reports import duckdb_sql as reports_sql
@@ -124,3 +125,9 @@ def test_repeats_are_split_in_tasks_sized_to_the_input(spark, messy_dir, small_t
         fact = model.build_fact_split_repeats(spark, messy_dir)
     assert sized_shuffles(plans) == {"facility, generator, period", "facility, generator"}
     assert_matches_sql(fact, model_sql.FACT_SPLIT_AT_REPEATS, messy_dir)
+
+
+def test_merged_keys_are_gathered_as_masks(spark, long_outage_dir):
+    keys = ingest_steps.key_set(spark, long_outage_dir)
+    assert rows_of(keys) == [(day(n), "A", "1") for n in range(2001)]
+    assert sum(shuffled_rows(keys)) < 40
