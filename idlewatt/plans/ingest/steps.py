@@ -49,7 +49,8 @@ def drop_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_existing_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the stored keys that an incremental load compares with; none if no table is stored."""
-    return valid_reports(Dataset(spark, data_dir).raw_table().read()).select(*REPORT_KEY).distinct()
+    stored = valid_reports(Dataset(spark, data_dir).raw_table().read())
+    return distinct_days(stored, UNIT, "period")
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

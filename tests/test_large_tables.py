@@ -131,3 +131,9 @@ def test_merged_keys_are_gathered_as_masks(spark, long_outage_dir):
     keys = ingest_steps.key_set(spark, long_outage_dir)
     assert rows_of(keys) == [(day(n), "A", "1") for n in range(2001)]
     assert sum(shuffled_rows(keys)) < 40
+
+
+def test_stored_keys_are_gathered_as_masks(spark, long_outage_dir):
+    keys = ingest_steps.scan_existing_state(spark, long_outage_dir)
+    assert rows_of(keys) == [(day(n), "A", "1") for n in range(2000)]
+    assert sum(shuffled_rows(keys)) < 40
