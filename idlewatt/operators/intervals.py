@@ -1,16 +1,18 @@
 """Operators on intervals of days, held in ``start_day`` and an exclusive ``end_day``.
 
-None of them pairs intervals with each other. Each first aggregates a key's intervals by their days,
-so the calendar bounds the size of a window however many intervals the key has.
+None of them pairs intervals with each other. Unless a key is known to have few, its intervals are
+first aggregated by their days, so the calendar bounds the size of a window however many it has.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlewatt.operators.joins import lookup
-from idlewatt.operators.partitions import aggregate_days
+from idlewatt.operators.partitions import aggregate_days, plan_shuffle
 
 Reducer = Callable[[str], Column]
 
@@ -97,24 +99,73 @@ def running_counts(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def count_overlaps(
+def _overlap_counts(overlapping: Column, same_start: Column) -> Column:
+    return F.struct(overlapping.alias("overlapping"), same_start.alias("same_start"))
+
+
+def _look_up_overlaps(
     rows: DataFrame, intervals: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:
-    """Add to some of the intervals a struct that counts those of their key, themselves included.
-
-    ``overlapping`` is the number that start before one ends, less the number that end by its
-    start, and ``same_start`` the number that start with it. Each row looks up its two days.
-    """
+    """Have each row look up its two days in the running counts, for keys of any size."""
     counts = running_counts(intervals, keys)
     for day in ("start_day", "end_day"):
         at_day = F.struct("starting", "started_before", "ended_by").alias(f"_at_{day}")
         rows = lookup(rows, counts.select(*keys, F.col("day").alias(day), at_day), [*keys, day])
     overlapping = F.col("_at_end_day.started_before") - F.col("_at_start_day.ended_by")
-    same_start = F.col("_at_start_day.starting")
-    counted = F.struct(overlapping.alias("overlapping"), same_start.alias("same_start"))
+    counted = _overlap_counts(overlapping, F.col("_at_start_day.starting"))
     return rows.withColumn(name, counted).drop("_at_start_day", "_at_end_day")
 
 
+def _sweep_overlaps(intervals: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Count along each key's sorted boundaries. This needs no join, but a whole key in one task."""
+
+    def if_known(count: Column, *days: str) -> Column:
+        return F.when(reduce(and_, map(F.isnotnull, [*keys, *days])), count)
+
+    # A day's ends sort before its starts, so intervals that only touch don't count each other.
+    by_day = Window.partitionBy(*keys).orderBy("_day", "_is_start")
+    ties = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+    end_then_start = Window.partitionBy(*keys).orderBy("_interval", "_is_start")
+    is_start = F.col("_is_start")
+    counts = {
+        "_started": F.count_if(is_start).over(by_day),
+        "_ended": F.count_if(~is_start).over(by_day),
+        "_tied": F.count("*").over(ties),
+    }
+    overlapping = F.lag("_started").over(end_then_start) - F.col("_ended")
+    counted = _overlap_counts(
+        if_known(overlapping, "start_day", "end_day"), if_known(F.col("_tied"), "start_day")
+    )
+    return (
+        intervals.withColumn("_interval", F.monotonically_increasing_id())
+        .select("*", _boundaries().alias("_day", "_is_start"))
+        .withColumns(counts)
+        .withColumn(name, counted)
+        .where(is_start)
+        .drop("_interval", "_day", "_is_start", *counts)
+    )
+
+
+def count_overlaps(
+    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], name: str, *, whole: bool = False
+) -> DataFrame:
+    """Add to some of the intervals a struct that counts those of their key, themselves included.
+
+    ``overlapping`` is the number that start before one ends, less the number that end by its
+    start, and ``same_start`` the number that start with it. A count is null if the key or a day
+    that it needs is.
+
+    If the rows are the ``whole`` of the intervals, they are counted among themselves after a single
+    shuffle. Only those of hot keys are then joined to counts per day.
+    """
+    if not whole:
+        return _look_up_overlaps(rows, intervals, keys, name)
+    tasks, is_hot = plan_shuffle(intervals, keys)
+    hot = _look_up_overlaps(rows.where(is_hot), intervals.where(is_hot), keys, name)
+    others = _sweep_overlaps(rows.where(~is_hot).repartition(tasks, *keys), keys, name)
+    return hot.unionByName(others)
+
+
 def split_by_period(intervals: DataFrame, period: str) -> DataFrame:
     """Cut intervals at the turn of each ``"month"`` or ``"year"``, named in ``period_start``."""
     months = _MONTHS_PER_PERIOD[period]

@@ -10,12 +10,15 @@ from statistics import fmean
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from idlewatt.sources.files import Location
 
 FILE_BYTES_PER_TASK = 4 << 20
+ROWS_PER_TASK = 50_000
 
 _FILES_MEASURED = 64
+_MAX_HOT_KEYS = 10_000
 
 
 def _task_count(rows: DataFrame) -> int | None:
@@ -35,6 +38,20 @@ def spread_in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
 
 
+def plan_shuffle(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """Give the number of tasks that some rows need, and a test for whether a row's key is hot.
+
+    A hot key has more than one task's share of the rows. Only the largest ten thousand are singled
+    out, which bounds what is collected; any other key has less than a ten-thousandth of the rows.
+    """
+    row_count, key_hash = rows.count(), F.xxhash64(*keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(row_count / ROWS_PER_TASK))
+    hot = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > row_count / tasks)
+    largest = hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return tasks, key_hash.isin([row["hash"] for row in largest])
+
+
 def aggregate_days(
     rows: DataFrame, keys: Sequence[str], day: str, *aggregates: Column
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports for each facility, across its units. Events of unknown units are left out.
 
-One facility may hold a large share of all events, so its events are counted per day before they
-are put in order, and are never paired with each other.
+One facility may hold a large share of all events. Such a facility's events are counted per day
+before they are put in order, and no events are ever paired with each other.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -114,8 +114,8 @@ def sister_overlaps(outages: DataFrame, plants: DataFrame) -> DataFrame:
     """
     days = with_days(outages).select("outage_key", "plant_key", "start_day", "end_day")
     events = materialize(with_facility(days, plants))
-    within_unit = count_overlaps(events, events, ["plant_key"], "unit")
-    return count_overlaps(within_unit, events, ["facility_id"], "site").select(
+    within_site = count_overlaps(events, events, ["facility_id"], "site", whole=True)
+    return count_overlaps(within_site, events, ["plant_key"], "unit", whole=True).select(
         "outage_key",
         "facility_id",
         (F.col("site.overlapping") - F.col("unit.overlapping")).alias("overlapping_events"),

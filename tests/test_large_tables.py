@@ -21,7 +21,9 @@ from tests.support import (
     day,
     measured,
     midnight,
+    outage_rows,
     plan_nodes,
+    plant_row,
     recorded_plans,
     rows_of,
     write_dataset,
@@ -137,3 +139,28 @@ def test_stored_keys_are_gathered_as_masks(spark, long_outage_dir):
     keys = ingest_steps.scan_existing_state(spark, long_outage_dir)
     assert rows_of(keys) == [(day(n), "A", "1") for n in range(2000)]
     assert sum(shuffled_rows(keys)) < 40
+
+
+def sites_dir(folder, facilities: list[str]) -> str:
+    """Write a star with a unit for each entry of ``facilities``, and twenty events for each."""
+    plants = [plant_row(key, facility, str(key)) for key, facility in enumerate(facilities)]
+    events = [(key, day(9 * n + key % 4), 2) for key in range(len(plants)) for n in range(20)]
+    return write_dataset(folder, {"star_plants": plants, "star_outages": outage_rows(events)})
+
+
+def test_overlaps_take_one_shuffle_by_facility_and_one_by_unit(spark, tmp_path):
+    data_dir = sites_dir(tmp_path, [str(key // 2) for key in range(40)])
+    assert shuffled_rows(reports.concurrent_site_outages(spark, data_dir)) == [800, 800]
+
+
+def test_only_the_events_of_a_hot_facility_are_joined_to_counts_per_day(spark, tmp_path):
+    data_dir = sites_dir(tmp_path, ["large"] * 20 + [str(key // 2) for key in range(20)])
+    overlaps = reports.concurrent_site_outages(spark, data_dir)
+    assert measured(overlaps, "Join", "numOutputRows") == [400, 400]
+    assert_matches_sql(overlaps, reports_sql.SISTER_OVERLAPS, data_dir)
+
+
+def test_the_tasks_of_a_shuffle_grow_with_its_rows(spark):
+    table = spark.range(20 * partitions.ROWS_PER_TASK).withColumn("key", F.col("id") % 100)
+    tasks, is_hot = partitions.plan_shuffle(table, ["key"])
+    assert tasks == 20 and table.where(is_hot).isEmpty()

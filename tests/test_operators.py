@@ -81,6 +81,17 @@ def test_intervals_merge_and_overlap_as_their_days_do(spark, drawn):
     assert rows_of(intervals.running_counts(table, ["key"]), "key", "day") == sorted(boundaries)
 
 
+@pytest.mark.parametrize("tasks", ["1", "3"], ids=["no_hot_key", "one_hot_key"])
+def test_odd_intervals_count_the_same_with_and_without_joins(spark, tasks):
+    days = [None, day(1), day(2), day(3)]
+    spans = [(key, start, end) for key in (None, 1, 2, 2) for start in days for end in days]
+    table = frame(spark, spans, INTERVALS)
+    joined = intervals.count_overlaps(table, table, ["key"], "counts")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        whole = intervals.count_overlaps(table, table, ["key"], "counts", whole=True)
+    assert rows_of(whole, *table.columns, "counts.*") == rows_of(joined, *table.columns, "counts.*")
+
+
 def test_an_interval_that_ends_with_a_month_stays_out_of_the_next(spark):
     empty = (2, date(2024, 5, 1), date(2024, 5, 1))
     table = frame(spark, [(1, date(2023, 12, 31), date(2024, 3, 1)), empty], INTERVALS)
