stream_outage_events: hand Python fewer, larger groups of reports

Symptom: The stream took 5276 CPU seconds a GB on 1.5 million reports, 4800 of them in Python.
Evidence: The stateful stage took 74 of 76 task seconds, with 4 of JVM CPU. It called into Python once for each unit, and every call builds several pandas frames, which costs far more than merging the unit's days.
Fix: A facility's units whose generators differ only in the last character share one state entry and one call, so an entry stays small even at a huge facility. Days are gathered over ten Arrow batches before the shuffle, and a call returns one untyped frame. stream_unit_status shares this code. The state's layout changes, so Spark refuses to resume an existing events or status folder; start those streams in a new one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 793 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 36 -> 34 MB; at 6 GB of input CPU 5986 -> 3425 s, shuffle 0.90 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.53 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 42 -> 38 MB; with hot keys, at 1 GB of input CPU 1303 -> 865 s, shuffle 0.13 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 35 -> 34 MB.

@@ -1,24 +1,33 @@
 """The state of a unit in a stream: its runs of consecutive days. This runs inside tasks.
 
-Days count from the epoch, and a run's end is exclusive.
+Days count from the epoch, and a run's end is exclusive. A few sister units share one entry of the
+state store, which holds their runs by generator.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
-RUNS = "starts array<int>, ends array<int>"
+RUNS = "starts map<string, array<int>>, ends map<string, array<int>>"
 UNIT_DAYS = "facility string, generator string, days array<int>"
 UNIT_RUNS = "facility string, generator string, start int, end int, latest_end int"
 
+_RUN_COLUMNS = pd.Index(["facility", "generator", "start", "end", "latest_end"])
+
+# Reports come day by day, so a unit seldom repeats within a single Arrow batch.
+_BATCHES_GATHERED = 10
+
 
 def gather_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch of reports to one row per unit, so that a hot unit shuffles few rows."""
-    for batch in batches:
-        units = pa.table(batch).group_by(["facility", "generator"], use_threads=False)
+    """Reduce every few batches of reports to one row per unit, so a hot unit shuffles few rows."""
+    for first in batches:
+        reports = pa.Table.from_batches([first, *islice(batches, _BATCHES_GATHERED - 1)])
+        units = reports.group_by(["facility", "generator"], use_threads=False)
         gathered = units.aggregate([("day", "distinct")])
         yield from gathered.rename_columns({"day_distinct": "days"}).to_batches()
 
@@ -32,14 +41,28 @@ def merge_runs(starts: list[int], ends: list[int], days: np.ndarray) -> tuple[li
 
 
 def add_days(
-    unit: tuple[str, str], chunks: Iterator[pd.DataFrame], state: GroupState
+    sisters: tuple[str, str], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add a batch's days to a unit's runs. If that changes any, give a row for each of them."""
-    runs = before = state.get if state.exists else ([], [])
+    """Add a batch's days to sister units' runs, and give all runs of the units that it changes."""
+    facility, _ = sisters
+    starts, ends = state.get if state.exists else ({}, {})
+    changed = set()
     for chunk in chunks:
-        runs = merge_runs(*runs, np.concatenate(chunk["days"].to_numpy()))
-    if runs != before:
-        state.update(runs)
-        (facility, generator), (starts, ends) = unit, runs
-        bounds = {"start": starts, "end": ends, "latest_end": ends[-1]}
-        yield pd.DataFrame({"facility": facility, "generator": generator, **bounds})
+        arrived = defaultdict(list)
+        for generator, days in zip(chunk["generator"].to_numpy(), chunk["days"].to_numpy()):
+            arrived[generator].append(days)
+        for generator, days in arrived.items():
+            before = starts.get(generator, []), ends.get(generator, [])
+            runs = merge_runs(*before, np.concatenate(days))
+            if runs != before:
+                starts[generator], ends[generator] = runs
+                changed.add(generator)
+    if changed:
+        state.update((starts, ends))
+        rows = [
+            (facility, generator, start, end, ends[generator][-1])
+            for generator in sorted(changed)
+            for start, end in zip(starts[generator], ends[generator])
+        ]
+        # Inferring a type for each column would cost several times as much as merging the runs.
+        yield pd.DataFrame(np.array(rows, object), columns=_RUN_COLUMNS, dtype=object)

@@ -25,14 +25,21 @@ STATUS = schema_of(facility=TEXT, generator=TEXT, out_since=DATE, last_day=DATE,
 
 
 def _runs_of_changed_units(arrivals: DataFrame) -> DataFrame:
-    """Give all the runs of each unit to which a batch brings a new day."""
+    """Give all the runs of each unit to which a batch brings a new day.
+
+    Spark's call into Python for a state entry costs far more than merging a unit's days. So the
+    units of a facility share an entry if their generators differ only in the last character, as
+    ``1`` and ``2`` do. The alphabet bounds such a series, however many units the facility has.
+    """
+    series = F.left("generator", F.length("generator") - 1)
     # A day may come years late, so no state can expire.
     timeout = GroupStateTimeout.NoTimeout
     return (
         valid_reports(normalize(arrivals))
         .select(*UNIT, F.unix_date("period").alias("day"))
         .mapInArrow(run_state.gather_days, run_state.UNIT_DAYS)
-        .groupBy(*UNIT)
+        .withColumn("series", series)
+        .groupBy("facility", "series")
         .applyInPandasWithState(
             run_state.add_days, run_state.UNIT_RUNS, run_state.RUNS, "update", timeout
         )

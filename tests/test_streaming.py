@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -181,6 +182,47 @@ def test_a_long_outage_takes_little_state_and_its_repeats_change_none(spark, tmp
     assert rows_of(event_table(spark, str(output)).read(), "duration_hours") == [(24 * len(days),)]
 
 
+def state_updates(spark, folder, batch, reports):
+    """Stream ``(facility, generator, day)`` into events, and count the changed state entries."""
+    rows = [
+        (1, batch, NOON, number and midnight(day(number)), facility, None, generator)
+        for facility, generator, number in reports
+    ]
+    write_table(folder / "landing" / f"{batch}.parquet", rows, schemas.ARRIVALS)
+    arrivals = read_landing(spark, str(folder / "landing"), schemas.ARRIVALS)
+    stream = units.keep_events_current(arrivals, str(folder / "events"))
+    stream.awaitTermination()
+    return stream.lastProgress.stateOperators[0].numRowsUpdated
+
+
+def test_sister_units_share_state_but_a_large_facility_is_split(spark, tmp_path):
+    reports = [("A", str(generator), 1) for generator in range(300)]
+    assert state_updates(spark, tmp_path, 0, reports) == 30
+    assert event_table(spark, str(tmp_path / "events")).read().count() == 300
+
+
+def test_sister_units_stay_apart_and_only_the_changed_one_is_rewritten(spark, tmp_path):
+    generators = ["", " ", "1", "2", "é", "1 ", "1.0", "10"]
+    reports = [("A", generator, number) for generator in generators for number in (1, 3, 3)]
+    incomplete = [(None, "1", 2), ("A", None, 2), ("A", "1", None)]
+    state_updates(spark, tmp_path, 0, reports + incomplete)
+    assert state_updates(spark, tmp_path, 1, [*reports, ("A", "2", 2)]) == 1
+
+    output = str(tmp_path / "events")
+    unchanged = [(generator, 24.0) for generator in generators if generator != "2"]
+    events = rows_of(event_table(spark, output).read(), "generator", "duration_hours")
+    assert sorted(events) == sorted([*unchanged, *unchanged, ("2", 72.0)])
+    folder = VersionedFolder(spark, output)
+    assert rows_of(folder.read_parts(folder.parts("rows")[1:]), "generator") == [("2",)]
+
+
+def test_a_units_days_are_gathered_across_a_bounded_number_of_arrow_batches():
+    reports = [{"facility": ["A"], "generator": ["1"], "day": [number]} for number in range(25)]
+    gathered = pa.Table.from_batches(run_state.gather_days(map(pa.record_batch, reports)))
+    days = [sorted(some) for some in gathered["days"].to_pylist()]
+    assert days == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
+
+
 @pytest.mark.parametrize(
     ("query", "row_count"),
     [
