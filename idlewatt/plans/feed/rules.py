@@ -12,11 +12,12 @@ from idlewatt.functions.feed_json import record_field
 from idlewatt.schemas import FEED_FIELDS, REPORT_KEY
 from idlewatt.sources.raw_table import is_valid, valid_reports
 
+_COLUMNS = {sent: column for column, sent in FEED_FIELDS.items()}
+
 
 def _field(name: str) -> Column:
     """Give a record's field by its name in the feed, whether or not it has a column of its own."""
-    columns = {sent: column for column, sent in FEED_FIELDS.items()}
-    return F.col(columns[name]) if name in columns else record_field(F.col("extra_fields"), name)
+    return F.col(_COLUMNS[name]) if name in _COLUMNS else record_field(F.col("extra_fields"), name)
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,10 @@ class RecordRules:
         """Drop the normalized records that lack a required field."""
         return valid_reports(records).where(self.is_complete())
 
-    def key(self) -> Column:
-        """Give a normalized record's key fields as one struct."""
-        fields = [_field(name).alias(f"_{place}") for place, name in enumerate(self.key_fields)]
-        return F.struct(*fields)
+    def key(self) -> dict[str, Column]:
+        """Give a normalized record's key fields, each under its column's name if it has one."""
+        fields = enumerate(self.key_fields)
+        return {_COLUMNS.get(name, f"_key_{place}"): _field(name) for place, name in fields}
 
 
 DEFAULT_RULES = RecordRules()

@@ -11,6 +11,7 @@ from idlewatt.errors import AccessDeniedError, IncompleteFeedError
 from idlewatt.operators.rows import keep_last, keep_last_in_order, lowest_last, union_by_name
 from idlewatt.plans.feed import loads
 from idlewatt.plans.feed.pages import LandedFeed
+from idlewatt.plans.feed.rules import RecordRules
 from idlewatt.plans.ingest.merges import stored_order
 from idlewatt.schemas import REPORT_KEY
 from idlewatt.session import materialize, observed, side_by_side
@@ -77,6 +78,21 @@ def load_full(feed: LandedFeed, raw_path: str, *, strict: bool = False) -> LoadR
     return LoadResult(rows, written, collected - written, endings)
 
 
+def _append_winners(table: RawTable, records: DataFrame, rules: RecordRules) -> DataFrame:
+    """Append one complete record for each key, and return them as written.
+
+    If keys begin with the day, the shuffle that picks the records also lays out their files.
+    """
+    key, order = rules.key(), [lowest_last("run_id"), "pos"]
+    rivals = rules.complete(records).withColumns(key)
+    in_day_order = rules.key_fields[0] == "period"
+    if in_day_order:
+        winners = keep_last_in_order(materialize(rivals), list(key), order)
+    else:
+        winners = keep_last(rivals, list(key), order)
+    return table.append(winners.select(*loads.RECORD_COLUMNS), in_day_order=in_day_order)
+
+
 def load_incremental(feed: LandedFeed, raw_path: str, *, strict: bool = False) -> LoadResult:
     """Add one row for each unseen key to the raw table, or load in full if there is no table.
 
@@ -93,9 +109,7 @@ def load_incremental(feed: LandedFeed, raw_path: str, *, strict: bool = False) -
     endings, collected = _check_endings(load, strict)
     is_incomplete = ~feed.rules.is_complete()
     records, incomplete = observed(load.records, F.count_if(is_incomplete))
-    keyed = feed.rules.complete(records).withColumn("_key", feed.rules.key())
-    rows = keep_last(keyed, ["_key"], [lowest_last("run_id"), "pos"]).select(*loads.RECORD_COLUMNS)
-    rows = table.append(rows) if collected else load.records.limit(0)
+    rows = _append_winners(table, records, feed.rules) if collected else load.records.limit(0)
     written = table.rows_written
     dropped = incomplete() if written else load.records.where(is_incomplete).count()
     logger.info("incremental load added %d rows and dropped %d", written, dropped)

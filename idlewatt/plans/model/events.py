@@ -12,7 +12,7 @@ from idlewatt.functions.text import quoted
 from idlewatt.operators import day_runs
 from idlewatt.operators.joins import lookup
 from idlewatt.operators.numbering import close_gaps, number_rows, stamp_order
-from idlewatt.operators.partitions import aggregate_days
+from idlewatt.operators.partitions import aggregate_days, plan_shuffle
 from idlewatt.operators.rows import repeat_rows
 from idlewatt.plans.model.dimensions import latest_name
 from idlewatt.schemas import UNIT
@@ -32,12 +32,11 @@ def unit_events(reports: DataFrame) -> DataFrame:
 def _key_runs(blocks: DataFrame, unit_facts: Column) -> DataFrame:
     """Turn one row per unit and block of packed days into keyed intervals.
 
-    The shuffle that gathers each unit is by range, so it puts the units in order, and their events
-    with them, without any join. A unit's first event carries the aggregate ``unit_facts``.
+    The blocks must be partitioned by ranges of units. That puts the units in order, and their
+    events with them, without any join. A unit's first event carries the aggregate ``unit_facts``.
     """
     units = (
-        blocks.repartitionByRange(*UNIT)
-        .groupBy(*UNIT)
+        blocks.groupBy(*UNIT)
         .agg(unit_facts.alias("unit_facts"), F.collect_list("packed_days").alias("packed_days"))
         .sortWithinPartitions(*UNIT)
     )
@@ -54,7 +53,25 @@ def _key_runs(blocks: DataFrame, unit_facts: Column) -> DataFrame:
 
 def keyed_intervals(reports: DataFrame) -> DataFrame:
     """Give each event its ``plant_key`` and ``outage_key``, both from 1 without gaps."""
-    return _key_runs(day_runs.pack_days(reports, UNIT, "period"), F.lit(None)).drop("unit_facts")
+    blocks = day_runs.pack_days(reports, UNIT, "period").repartitionByRange(*UNIT)
+    return _key_runs(blocks, F.lit(None)).drop("unit_facts")
+
+
+def _name_facts() -> list[Column]:
+    """Aggregate named blocks to a ``plant_name``, ``has_several_names`` and ``report_count``."""
+    # As a struct, a null name takes part in min and max.
+    name = F.struct("facility_name")
+    return [
+        latest_name("packed_days.last"),
+        (F.bool_or("has_several_names") | (F.min(name) != F.max(name))).alias("has_several_names"),
+        F.sum("report_count").alias("report_count"),
+    ]
+
+
+def _merge_names(blocks: DataFrame) -> DataFrame:
+    """Reduce named blocks to one for each unit and block of days, under its latest name."""
+    merged = blocks.groupBy(*UNIT, "block").agg(day_runs.merge_packed(), *_name_facts())
+    return merged.withColumnRenamed("plant_name", "facility_name")
 
 
 def keyed_units_and_intervals(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,26 +80,19 @@ def keyed_units_and_intervals(reports: DataFrame) -> tuple[DataFrame, DataFrame]
     A unit has its ``plant_name``, its ``report_count`` and whether it ``has_several_names``.
     """
     # Grouping by the name keeps the large first aggregate free of text values, and so of sorting.
-    # As a struct, a null name takes part in min and max.
-    name = F.struct("facility_name")
-    blocks = (
-        day_runs.pack_days(reports, [*UNIT, "facility_name"], "period")
-        .groupBy(*UNIT, "block")
-        .agg(
-            day_runs.merge_packed(),
-            latest_name("packed_days.last").alias("facility_name"),
-            F.min(name).alias("least_name"),
-            F.max(name).alias("greatest_name"),
-            F.sum("packed_rows").alias("report_count"),
-        )
+    packed = day_runs.pack_days(reports, [*UNIT, "facility_name"], "period")
+    # A unit's blocks repeat its ids and name, which compress in a shuffle if they are neighbours.
+    named = (
+        materialize(packed.sortWithinPartitions(*UNIT))
+        .withColumnRenamed("packed_rows", "report_count")
+        .withColumn("has_several_names", F.lit(False))
     )
+    # A block seldom has two names, so merging them earns a shuffle of its own only for hot units.
+    _, is_hot = plan_shuffle(named, UNIT)
+    blocks = named.where(~is_hot).unionByName(_merge_names(named.where(is_hot)))
+    blocks = _merge_names(blocks.repartitionByRange(*UNIT))
     # Blocks share no day, so the last day of each puts their names in the right order.
-    facts = F.struct(
-        latest_name("packed_days.last"),
-        (F.min("least_name") != F.max("greatest_name")).alias("has_several_names"),
-        F.sum("report_count").alias("report_count"),
-    )
-    keyed = _key_runs(blocks, facts)
+    keyed = _key_runs(blocks, F.struct(*_name_facts()))
     units = keyed.where(F.isnotnull("unit_facts")).select("plant_key", *UNIT, "unit_facts.*")
     return units, keyed.drop("unit_facts")
 

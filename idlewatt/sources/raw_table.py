@@ -220,9 +220,12 @@ class RawTable:
         self._commit([part])
         return self._folder.read_parts([part])
 
-    def append(self, reports: DataFrame) -> DataFrame:
-        """Add rows, all or none, and return them as written. They may bring new columns."""
-        keys, part = self.keys(), self._stage(_by_month(reports))
+    def append(self, reports: DataFrame, *, in_day_order: bool = False) -> DataFrame:
+        """Add rows, all or none, and return them as written. They may bring new columns.
+
+        Rows that are partitioned ``in_day_order`` already are written without another shuffle.
+        """
+        keys, part = self.keys(), self._stage(reports if in_day_order else _by_month(reports))
         written = self._folder.read_parts([part])
         if not self.rows_written:
             return written

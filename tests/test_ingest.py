@@ -84,6 +84,17 @@ def test_period_formats_and_required_and_key_fields_reach_a_load(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("key_fields", [("period", "kind"), ("kind", "period")])
+def test_records_that_lack_the_same_key_field_are_copies(spark, tmp_path, key_fields):
+    pages = [
+        page(record(2, "A"), record(2, "B", name=None)),
+        page(record(2, "C", kind="forced"), record(2, "C", kind="forced")),
+    ]
+    feed = landed(spark, pages, RecordRules(key_fields=key_fields))
+    added = feed_loads.load_incremental(feed, stored_table(spark, tmp_path, [1])).rows
+    assert rows_of(added, "facility", "pos") == [("B", 1), ("C", 1)]
+
+
 def test_a_period_stored_as_a_number_is_not_taken_for_nanoseconds(spark, tmp_path):
     schema = schemas.schema_of(**dict.fromkeys(schemas.REPORT_COLUMNS, schemas.LONG))
     path = write_table(tmp_path / "raw.parquet", [(20230105, 1, 1, 1), (2024, 1, 1, 1)], schema)

@@ -12,13 +12,16 @@ from idlewatt.plans.ingest import queries as ingest
 from idlewatt.plans.ingest import steps as ingest_steps
 from idlewatt.plans.model import duckdb_sql as model_sql
 from idlewatt.plans.model import queries as model
+from idlewatt.plans.model.events import keyed_units_and_intervals
 from idlewatt.plans.reports import duckdb_sql as reports_sql
 from idlewatt.plans.reports import queries as reports
+from idlewatt.schemas import REPORTS
 from idlewatt.session import temporary_settings
 from tests.support import (
     NOON,
     assert_matches_sql,
     day,
+    frame,
     measured,
     midnight,
     outage_rows,
@@ -164,3 +167,38 @@ def test_the_tasks_of_a_shuffle_grow_with_its_rows(spark):
     table = spark.range(20 * partitions.ROWS_PER_TASK).withColumn("key", F.col("id") % 100)
     tasks, is_hot = partitions.plan_shuffle(table, ["key"])
     assert tasks == 20 and table.where(is_hot).isEmpty()
+
+
+def test_an_incremental_load_picks_and_lays_out_its_rows_in_one_shuffle(spark, messy_dir):
+    with recorded_plans(spark) as plans:
+        added = ingest.ingest_incremental(spark, messy_dir)
+    without_index = [plan for plan in plans if "/data/day_index-" not in plan]
+    assert shuffles_of_the_raw_write(without_index) == {"rangepartitioning"}
+    assert_matches_sql(added, ingest_sql.INCREMENTAL_LOAD, messy_dir)
+
+
+@pytest.mark.parametrize(("tasks", "is_hot"), [("1", False), ("20", True)])
+def test_only_hot_units_have_their_names_merged_in_a_shuffle_of_their_own(spark, tasks, is_hot):
+    names = {
+        "kept": {1: "Old", 2: "Old", 100: "Old"},
+        "lost": {1: "Old", 2: None},
+        "lost later": {1: "Old", 100: None},
+        "nameless": {1: None, 100: None},
+        "renamed": {1: "New", 2: "Old", 100: "Old"},
+        "renamed later": {1: "New", 100: "Old"},
+    }
+    reports = [(day(n), site, name, "1") for site in names for n, name in names[site].items()]
+    settings = {"spark.sql.shuffle.partitions": tasks}
+    with temporary_settings(spark, settings), recorded_plans(spark) as plans:
+        units, events = keyed_units_and_intervals(frame(spark, reports * 2, REPORTS))
+    by_block = r"hashpartitioning\(facility#\d+, generator#\d+, block#"
+    assert any(re.search(by_block, plan) for plan in plans) == is_hot
+    assert rows_of(units, "plant_key", "plant_name", "has_several_names", "report_count") == [
+        (1, "Old", False, 6),
+        (2, "Old", True, 4),
+        (3, "Old", True, 4),
+        (4, None, False, 4),
+        (5, "Old", True, 6),
+        (6, "Old", True, 4),
+    ]
+    assert rows_of(events, "outage_key") == [(key,) for key in range(1, 12)]
